@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftworks.functions.rows import union_all
+from liftworks.operators.joins import CountedKeys
 from liftworks.sources.readers import local_rows
 from liftworks.sources.workspace import checkpoint
 
@@ -20,40 +21,52 @@ _HASH_SLOTS = 2**14
 _LEAST_PROBABILITY = 1e-12
 
 
-def fit_classifier(rows: DataFrame, features: Sequence[str], label: str, ridge: float = 1.0) -> PipelineModel:
-    """Fit the 0/1 `label` to text `features`.
+def count_cells(examples: DataFrame) -> DataFrame:
+    """The distinct examples without their `user_id`, each with the number of `users` it stands for."""
+    return checkpoint(examples.groupBy(examples.drop("user_id").columns).agg(F.count("*").alias("users")))
+
+
+def fit_classifier(cells: DataFrame, features: Sequence[str], label: str, ridge: float = 1.0) -> PipelineModel:
+    """Fit the 0/1 `label` of `count_cells` to their text `features`.
 
     `ridge` is the precision of a normal prior on each weight: it tames rare values and fades as
-    data grows. Half a row of each label is added, so that even empty or one-sided data has a fit.
+    data grows. Half a user of each label is added, so that even empty or one-sided data has a fit.
     """
-    cells = rows.groupBy(*features, F.col(label).cast("double").alias("label")).agg(F.count("*").alias("weight"))
-    prior = local_rows(rows.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
+    prior = local_rows(cells.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, users double")
+    training = union_all([cells.select(*features, F.col(label).cast("double").alias("label"), "users"), prior])
     # Rebalancing leaves as few tasks per iteration as the cells need; sorting makes fits repeatable.
-    cells = checkpoint(union_all([cells, prior]).hint("rebalance", *features).sortWithinPartitions(*features, "label"))
+    training = checkpoint(training.hint("rebalance", *features).sortWithinPartitions(*features, "label"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_SLOTS)
     regression = LogisticRegression(
-        weightCol="weight",
-        regParam=ridge / cells.agg(F.sum("weight")).first()[0],
+        weightCol="users",
+        regParam=ridge / training.agg(F.sum("users")).first()[0],
         standardization=False,
         tol=1e-8,
         maxIter=200,
         rawPredictionCol="",
         predictionCol="",
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
+    return PipelineModel([hasher, regression.fit(hasher.transform(training))])
 
 
-def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+def with_probability(cells: DataFrame, model: PipelineModel, name: str) -> DataFrame:
     """Add the modelled chance of label 1, strictly between 0 and 1, as column `name`."""
     chance = vector_to_array(F.col("probability"))[1]
     bounded = F.greatest(F.least(chance, F.lit(1 - _LEAST_PROBABILITY)), F.lit(_LEAST_PROBABILITY))
-    return model.transform(rows).select(*rows.columns, bounded.alias(name))
+    return model.transform(cells).select(*cells.columns, bounded.alias(name))
+
 
+def spread_scores(
+    examples: DataFrame, scored_cells: DataFrame, traits: Sequence[str], scores: Sequence[str]
+) -> DataFrame:
+    """Add to each example the `scores` of the cells that share its non-null `traits`.
 
-def log_loss(label: str, probability: str) -> Column:
-    """An aggregate: the mean negative log of the chance given to what happened."""
-    chance = F.col(probability)
-    return F.avg(-F.log(F.when(F.col(label).cast("boolean"), chance).otherwise(1 - chance)))
+    A lookup in generated code costs a small part of running the model once more for every user.
+    """
+    per_traits = scored_cells.groupBy(*traits).agg(
+        F.sum("users").alias("users"), *(F.max(name).alias(name) for name in scores)
+    )
+    return CountedKeys(per_traits, traits, "users").join(examples, "inner", add=scores)
 
 
 def data_split(is_test: Column) -> Column:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftworks.definitions import CONFIRMATION, DIMENSIONS, UNKNOWN_SEGMENT
-from liftworks.learning.classifier import data_split, fit_classifier, in_split, log_loss, with_probability
+from liftworks.learning.classifier import data_split, fit_classifier, in_split, spread_scores, with_probability
 
 FEATURES = (*DIMENSIONS, "weekday")
 
@@ -25,21 +25,30 @@ def purchase_examples(visitors: DataFrame, test_from: date) -> DataFrame:
     )
 
 
-def fit_propensity(examples: DataFrame) -> PipelineModel:
-    """Learn from the training examples only."""
-    return fit_classifier(examples.where(in_split("train")), FEATURES, "purchased")
+def fit_propensity(cells: DataFrame) -> PipelineModel:
+    """Learn from the counted examples, the training ones only."""
+    return fit_classifier(cells.where(in_split("train")), FEATURES, "purchased")
 
 
-def score_visitors(examples: DataFrame, model: PipelineModel) -> DataFrame:
+def score_visitors(examples: DataFrame, cells: DataFrame, model: PipelineModel) -> DataFrame:
     """Every example's `score`, its modelled chance to purchase."""
-    return with_probability(examples, model, "score").drop(*FEATURES)
+    return spread_scores(examples, with_probability(cells, model, "score"), FEATURES, ["score"]).drop(*FEATURES)
 
 
-def score_quality(scores: DataFrame) -> DataFrame:
+def score_quality(cells: DataFrame, model: PipelineModel) -> DataFrame:
     """Per data split: visitors, their purchase rate, their mean score and the log loss."""
-    return scores.groupBy("data_split").agg(
-        F.count("*").alias("visitors"),
-        F.avg(F.col("purchased").cast("int")).alias("purchase_rate"),
-        F.avg("score").alias("mean_score"),
-        log_loss("purchased", "score").alias("log_loss"),
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("users")) / F.sum("users")
+
+    purchased, score = F.col("purchased"), F.col("score")
+    return (
+        with_probability(cells, model, "score")
+        .groupBy("data_split")
+        .agg(
+            F.sum("users").alias("visitors"),
+            mean(purchased.cast("int")).alias("purchase_rate"),
+            mean(score).alias("mean_score"),
+            mean(-F.log(F.when(purchased, score).otherwise(1 - score))).alias("log_loss"),
+        )
     )

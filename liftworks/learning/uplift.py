@@ -12,8 +12,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftworks.definitions import ARMS
-from liftworks.learning.classifier import data_split, fit_classifier, in_split, with_probability
+from liftworks.definitions import ARMS, UNKNOWN_SEGMENT
+from liftworks.learning.classifier import data_split, fit_classifier, in_split, spread_scores, with_probability
 from liftworks.operators.experiment import ARM_COUNTS, arm_counts, with_interval
 
 _HOURS_PER_PART = 6
@@ -32,30 +32,35 @@ def conversion_examples(users: DataFrame, test_from: date) -> DataFrame:
         data_split(F.to_date(time) >= test_from),
         F.dayname(time).alias("weekday"),
         F.floor(F.hour(time) / _HOURS_PER_PART).cast("string").alias("day_part"),
-    )
+    ).fillna(UNKNOWN_SEGMENT, _TRAITS)
 
 
 def _under(examples: DataFrame, arm: Column) -> DataFrame:
     return examples.withColumns({"arm": arm} | {f"arm_{trait}": F.concat_ws("/", arm, trait) for trait in _TRAITS})
 
 
-def fit_uplift(examples: DataFrame) -> PipelineModel:
-    """Learn from the training examples only, each under the arm it was really in."""
-    return fit_classifier(_under(examples.where(in_split("train")), F.col("experiment_group")), _FEATURES, "converted")
+def fit_uplift(cells: DataFrame) -> PipelineModel:
+    """Learn from the counted examples, the training ones only, each under the arm it was really in."""
+    return fit_classifier(_under(cells.where(in_split("train")), F.col("experiment_group")), _FEATURES, "converted")
 
 
-def score_uplift(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Every example's `p_control` and `p_treatment`, and their difference `uplift_pp`."""
+def _score_cells(cells: DataFrame, model: PipelineModel) -> DataFrame:
     for arm in ARMS:
-        examples = with_probability(_under(examples, F.lit(arm)), model, f"p_{arm}")
-    uplift = (F.col("p_treatment") - F.col("p_control")) * 100.0
-    return examples.drop(*_FEATURES, "weekday", "day_part").withColumn("uplift_pp", uplift)
+        cells = with_probability(_under(cells, F.lit(arm)), model, f"p_{arm}")
+    return cells.withColumn("uplift_pp", (F.col("p_treatment") - F.col("p_control")) * 100.0)
+
+
+def score_uplift(examples: DataFrame, cells: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every example's `p_control` and `p_treatment`, and their difference `uplift_pp`."""
+    scores = ["p_control", "p_treatment", "uplift_pp"]
+    return spread_scores(examples, _score_cells(cells, model), _TRAITS, scores).drop("weekday", "day_part")
 
 
-def lift_by_band(scores: DataFrame, band_pp: float = 0.5) -> DataFrame:
+def lift_by_band(cells: DataFrame, model: PipelineModel, band_pp: float = 0.5) -> DataFrame:
     """The observed lift of held-out users per band of predicted uplift. In a good model both rise together."""
-    banded = scores.where(in_split("test")).withColumn("band", F.floor(F.col("uplift_pp") / band_pp))
-    return with_interval(arm_counts(banded, ["band"])).select(
+    held_out = _score_cells(cells.where(in_split("test")), model)
+    banded = held_out.withColumn("band", F.floor(F.col("uplift_pp") / band_pp))
+    return with_interval(arm_counts(banded, ["band"], weight=F.col("users"))).select(
         (F.col("band") * band_pp).alias("predicted_from_pp"),
         ((F.col("band") + 1) * band_pp).alias("predicted_to_pp"),
         *ARM_COUNTS,

@@ -121,7 +121,7 @@ def contaminated_users(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def exclude_contaminated(valid: DataFrame, contaminated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The valid rows without any row of the `contaminated_users`, who tend to include the bots."""
     counted = contaminated.withColumn("rows", F.col("control_rows") + F.col("treatment_rows"))
-    return CountedKeys(counted, [*by, "user_id"], "rows").join(valid, "left_anti").select(*valid.columns)
+    return CountedKeys(counted, [*by, "user_id"], "rows").join(valid, "left_anti")
 
 
 def first_exposure(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -148,12 +148,13 @@ def busiest_span(rows: DataFrame, span: timedelta) -> DataFrame:
     sum. That sum is taken within each minute and then across minutes, so a bot's rows are spread
     over as many tasks as it has minutes.
     """
-    time = F.col("event_timestamp")
+    time, count = F.col("event_timestamp"), F.col("count")
+    changes = [{"moment": time, "change": count}, {"moment": time + F.lit(span), "change": -count}]
     steps = (
         rows.where(time.isNotNull())
-        .select("user_id", as_rows([{"moment": time, "change": 1}, {"moment": time + F.lit(span), "change": -1}]))
-        .groupBy("user_id", "moment")
-        .agg(F.sum("change").alias("change"))
+        .groupBy("user_id", time)
+        .count()
+        .select("user_id", as_rows(changes))
         .withColumn("minute", minute_number(F.col("moment")))
     )
     minutes = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from liftworks.definitions import CONFIRMATION, HOME, PAYMENT, SEARCH
 from liftworks.functions.clock import seconds_between
 from liftworks.operators.joins import DEFAULT_LIMITS, JoinLimits, hot_keys, salted_join
-from liftworks.sources.workspace import checkpoint
+from liftworks.sources.workspace import checkpoint_as_table
 
 VIEW, CLICK, SIGNUP, PURCHASE = "view", "click", "signup", "purchase"
 
@@ -53,7 +53,7 @@ def ordered_paths(
     key = ["user_id", "day"]
     events = placed_events(events).where(F.col("event_type").isin(*steps)).withColumn("day", F.to_date("ts"))
     entry = F.min(F.when(F.col("event_type") == steps[0], F.col("ts")))
-    user_days = checkpoint(events.groupBy(*key).agg(entry.alias("at_1"), F.count("*").alias("events")))
+    user_days = checkpoint_as_table(events.groupBy(*key).agg(entry.alias("at_1"), F.count("*").alias("events")))
     busy_days = hot_keys(user_days, key, "events", limits)
 
     paths = user_days.where(F.col("at_1").isNotNull()).select("user_id", "at_1")

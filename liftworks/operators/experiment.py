@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftworks.definitions import ALPHA, ARMS, MONTH_DAYS, PRACTICAL_LIFT_PP, Z_95
@@ -17,7 +17,7 @@ from liftworks.functions.clock import whole_days_between
 from liftworks.functions.distributions import chi_square_tail, normal_two_sided_tail
 from liftworks.functions.proportions import Comparison, Sample
 from liftworks.functions.rates import percent
-from liftworks.functions.rows import as_rows, is_true
+from liftworks.functions.rows import as_rows, is_true, total
 from liftworks.operators.cleaning import in_arm
 from liftworks.operators.joins import side_by_side
 
@@ -42,11 +42,15 @@ READOUT_COLUMNS = (
 )
 
 
-def arm_counts(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with each arm's users and conversions."""
+def arm_counts(results: DataFrame, by: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
+    """One row per group with each arm's users and conversions. A row stands for `weight` users, or one."""
+
+    def count(condition: Column) -> Column:
+        return F.count_if(condition) if weight is None else total(F.when(condition, weight))
+
     return results.groupBy(*by).agg(
-        *(F.count_if(in_arm(arm)).alias(f"n_{arm}") for arm in ARMS),
-        *(F.count_if(in_arm(arm) & (F.col("converted") == 1)).alias(f"conv_{arm}") for arm in ARMS),
+        *(count(in_arm(arm)).alias(f"n_{arm}") for arm in ARMS),
+        *(count(in_arm(arm) & (F.col("converted") == 1)).alias(f"conv_{arm}") for arm in ARMS),
     )
 
 

@@ -80,21 +80,23 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: Dat
 class CountedKeys:
     """Keys with their row counts, ready to be joined back to the rows that were counted.
 
-    Such a join is skewed by construction, since the keys of interest are the frequent ones. The
+    Such a join is skewed by construction, since the frequent keys are among those of interest. The
     keys are computed once and measured: few are broadcast, and many are joined with salt.
     """
 
     def __init__(self, counts: DataFrame, key: Sequence[str], count: str, limits: JoinLimits = DEFAULT_LIMITS):
         self.counts = checkpoint(counts)
         self._key = list(key)
-        self._lookup = self.counts.select(*key, count)
-        self._hot = None if _fits_broadcast(self._lookup, limits) else hot_keys(self._lookup, key, count, limits)
+        self._hot = None if _fits_broadcast(self.counts, limits) else hot_keys(self.counts, key, count, limits)
 
-    def join(self, rows: DataFrame, how: str) -> DataFrame:
-        """`rows` joined to the keys and their count: 'inner', 'left', 'left_semi' or 'left_anti'."""
+    def join(self, rows: DataFrame, how: str, add: Sequence[str] = ()) -> DataFrame:
+        """Join `rows` to the keys and the columns in `add`: 'inner', 'left', 'left_semi' or 'left_anti'."""
+        lookup = self.counts.select(*self._key, *add)
         if self._hot is None:
-            return rows.join(F.broadcast(self._lookup), self._key, how)
-        return salted_join(rows, self._lookup, self._key, self._hot, how)
+            joined = rows.join(F.broadcast(lookup), self._key, how)
+        else:
+            joined = salted_join(rows, lookup, self._key, self._hot, how)
+        return joined.select(*rows.columns, *add)
 
 
 def side_by_side(main: DataFrame, other: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -19,7 +19,7 @@ from liftworks.functions.distributions import chi_square_tail
 from liftworks.functions.rows import total, union_all
 from liftworks.operators.cleaning import in_arm
 from liftworks.operators.joins import CountedKeys
-from liftworks.sources.workspace import checkpoint
+from liftworks.sources.workspace import checkpoint, checkpoint_as_table
 
 _PAIR = ["experiment_a", "experiment_b"]
 _TALLIES = ("shared_users", "treated_in_a", "treated_in_b", "treated_in_both")
@@ -31,10 +31,10 @@ def experiment_overlap(clean: DataFrame, min_shared: int = 20, narrow_limit: int
     `chi2` is Pearson's statistic for the two-by-two table of their arms. It is null if either
     experiment has all shared users in one arm.
     """
-    members = checkpoint(clean.select("user_id", "experiment_id", in_arm(TREATMENT).alias("treated")))
+    members = checkpoint_as_table(clean.select("user_id", "experiment_id", in_arm(TREATMENT).alias("treated")))
     breadths = members.groupBy("user_id").agg(F.count("*").alias("breadth"))
     wide_users = CountedKeys(breadths.where(F.col("breadth") > narrow_limit), ["user_id"], "breadth")
-    wide = checkpoint(wide_users.join(members, "inner"))
+    wide = checkpoint(wide_users.join(members, "inner", add=["breadth"]))
 
     narrow_tallies = _narrow_tallies(wide_users.join(members, "left_anti"))
     candidates = _sum_tallies(narrow_tallies, _wide_candidates(wide, min_shared, narrow_limit))

@@ -124,7 +124,7 @@ def sift_rows(rows: DataFrame, checks: Sequence[Check]) -> SiftedRows:
         else:
             copies = f"_copies_{index}"
             repeated = check_unique(rows, check.column, check.within).withColumnRenamed("n_records", copies)
-            marked = CountedKeys(repeated, [*check.within, check.column], copies).join(marked, "left")
+            marked = CountedKeys(repeated, [*check.within, check.column], copies).join(marked, "left", add=[copies])
             breaks.append(F.col(copies).isNotNull())
 
     is_broken = F.greatest(*breaks, F.lit(False))

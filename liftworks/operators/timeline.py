@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from liftworks.definitions import ALPHA, ARMS, CONTROL, MIN_ARM_USERS, TREATMENT
 from liftworks.functions.clock import seconds_between, whole_days_between
 from liftworks.functions.rates import percent
-from liftworks.functions.rows import as_rows, total, union_all
-from liftworks.operators.cleaning import first_outcome, in_arm
+from liftworks.functions.rows import as_rows, record, total, union_all
+from liftworks.operators.cleaning import first_outcome, in_arm, users_of_summaries
 from liftworks.operators.experiment import (
     ARM_COUNTS,
     EFFECT,
@@ -21,6 +21,7 @@ from liftworks.operators.experiment import (
     with_lift,
     with_verdict,
 )
+from liftworks.operators.joins import DEFAULT_LIMITS, CountedKeys, JoinLimits
 
 
 def _timed(rows: DataFrame) -> DataFrame:
@@ -112,63 +113,60 @@ def srm_by_day(clean: DataFrame, alpha: float = ALPHA, by: Sequence[str] = ()) -
     return srm_check(dated, alpha, (*by, "exposure_date"))
 
 
-def _first_two(valid: DataFrame, moment: Column) -> DataFrame:
-    """Per clean user: their arm, and the `first` and `second` distinct non-null value of `moment`.
-
-    Spark applies the limit of two within each task before shuffling, so a monitor's many visits
-    never meet in one place.
-    """
-    earliest_first = Window.partitionBy("user_id", "experiment_group").orderBy(F.asc_nulls_last("moment"))
-    is_treated = in_arm(TREATMENT)
-    return (
-        valid.select("user_id", "experiment_group", moment.alias("moment"))
-        .distinct()
-        .withColumn("position", F.row_number().over(earliest_first))
-        .where(F.col("position") <= 2)
-        .groupBy("user_id")
-        .agg(
-            (F.min(is_treated) == F.max(is_treated)).alias("is_clean"),
-            F.when(F.max(is_treated), TREATMENT).otherwise(CONTROL).alias("experiment_group"),
-            F.min("moment").alias("first"),
-            F.min(F.when(F.col("position") == 2, F.col("moment"))).alias("second"),
-        )
-        .where(F.col("is_clean") & F.col("first").isNotNull())
-    )
+def _clean_visits(valid: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per clean user: their arm, and the `aggregates` of all their valid rows."""
+    per_user = valid.groupBy("user_id").agg(*(F.bool_or(in_arm(arm)).alias(f"in_{arm}") for arm in ARMS), *aggregates)
+    return users_of_summaries(per_user).drop("landing_page")
 
 
 def retention_by_arm(valid: DataFrame, horizons: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """The share of each arm's clean users who come back on a later day within each horizon."""
-    days_away = F.datediff("second", "first")
-    per_horizon = F.array(
-        *(
-            F.struct(F.lit(days).alias("horizon_days"), F.count_if(days_away <= days).alias("returned_users"))
-            for days in horizons
-        )
+    # However many rows a monitor has, its set of days is no longer than the calendar.
+    days = F.sort_array(F.collect_set(F.to_date("event_timestamp"))).alias("days")
+    days_away = F.datediff(F.get("days", 1), F.get("days", 0))
+    per_horizon = (
+        record({"horizon_days": horizon, "users": F.count("*"), "returned_users": F.count_if(days_away <= horizon)})
+        for horizon in horizons
     )
     return (
-        _first_two(valid, F.to_date("event_timestamp"))
+        _clean_visits(valid, days)
+        .where(F.size("days") > 0)
         .groupBy("experiment_group")
-        .agg(F.count("*").alias("users"), per_horizon.alias("horizons"))
-        .select("experiment_group", "users", F.inline("horizons"))
-        .select("experiment_group", "horizon_days", "users", "returned_users")
+        .agg(F.array(*per_horizon).alias("horizons"))
+        .select("experiment_group", F.inline("horizons"))
         .withColumn("return_pct", percent(F.col("returned_users"), F.col("users")))
     )
 
 
+def return_gaps(valid: DataFrame, limits: JoinLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Per clean user who came back, the seconds between their two earliest distinct times."""
+    time = F.col("event_timestamp")
+    spans = _clean_visits(valid, F.min(time).alias("first"), F.max(time).alias("last"), F.count(time).alias("visits"))
+    returning = CountedKeys(spans.where(F.col("last") > F.col("first")).drop("last"), ["user_id"], "visits", limits)
+    return (
+        returning.join(valid.select("user_id", time), "inner", add=["experiment_group", "first"])
+        .where(time > F.col("first"))
+        .groupBy("user_id", "experiment_group", "first")
+        .agg(seconds_between(F.col("first"), F.min(time)).alias("gap_seconds"))
+        .drop("first")
+    )
+
+
 def return_gap_quantiles(
     valid: DataFrame, ranks: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:
-    """Approximate percentiles, per arm, of the seconds between a clean user's first two visits.
+    """Approximate percentiles of `return_gaps` per arm.
 
     Each is an observed gap whose rank is off by at most 1/`accuracy` of the arm's gaps.
     """
-    gap = seconds_between(F.col("first"), F.col("second"))
-    quantiles = F.percentile_approx(gap, [rank / 100 for rank in ranks], accuracy)
+    quantiles = F.percentile_approx("gap_seconds", [rank / 100 for rank in ranks], accuracy)
+    per_rank = as_rows(
+        {"percentile_rank": rank, "gaps": F.col("gaps"), "gap_seconds": F.col("quantiles")[index]}
+        for index, rank in enumerate(ranks)
+    )
     return (
-        _first_two(valid, F.col("event_timestamp"))
-        .where(F.col("second").isNotNull())
+        return_gaps(valid)
         .groupBy("experiment_group")
-        .agg(F.count("*").alias("gaps"), F.map_from_arrays(F.lit(list(ranks)), quantiles).alias("quantiles"))
-        .select("experiment_group", "gaps", F.explode("quantiles").alias("percentile_rank", "gap_seconds"))
-        .select("experiment_group", "percentile_rank", "gaps", "gap_seconds")
+        .agg(F.count("*").alias("gaps"), quantiles.alias("quantiles"))
+        .select("experiment_group", per_rank)
     )

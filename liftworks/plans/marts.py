@@ -6,7 +6,7 @@ models tolerate null and repeated ids. `plans.warehouse` is the strict alternati
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,7 @@ from liftworks.plans.models import (
     USERS,
     Models,
 )
+from liftworks.session import run_together
 from liftworks.sources.tables import StoredTable, write_mart
 
 PORTFOLIO_RESULTS = "mart_portfolio_results"
@@ -43,24 +44,26 @@ def publish_mart(rows: DataFrame, name: str, output_dir: str, checks: Sequence[C
     return StoredTable(rows.sparkSession, f"{output_dir}/{name}").replace(rows, verify=verify)
 
 
-def _report_sources(
-    models: Models, staged: Sequence[str], mart: str, output_dir: str, checks: Sequence[Check]
-) -> None:
+def _build(
+    rows: DataFrame, name: str, models: Models, staged: Iterable[str], output_dir: str, checks: Sequence[Check]
+) -> DataFrame:
+    """Publish a mart while the checks on its `staged` sources run."""
+    actions = [partial(publish_mart, rows, name, output_dir, checks)]
     if source_checks := checks_of(staged, checks):
-        report_checks(models, source_checks, f"{output_dir}/{mart}_source_checks")
+        actions.append(partial(report_checks, models, source_checks, f"{output_dir}/{name}_source_checks"))
+    return run_together(rows.sparkSession, actions)[0]
 
 
 def build_funnel_metrics(models: Models, output_dir: str, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
     """Replace the mart of users, loss and cumulative conversion per step; return it as stored."""
-    _report_sources(models, list(STEP_MODELS.values()), FUNNEL_METRICS, output_dir, checks)
-    stored = publish_mart(funnel.funnel_metrics(models.step_flags()), FUNNEL_METRICS, output_dir, checks)
+    metrics = funnel.funnel_metrics(models.step_flags())
+    stored = _build(metrics, FUNNEL_METRICS, models, STEP_MODELS.values(), output_dir, checks)
     return funnel.ordered_report(stored, ["step_order"])
 
 
 def build_funnel_segments(models: Models, output_dir: str, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
     """Replace the mart of funnel counts and rates per device and gender; return it as stored."""
-    _report_sources(models, [*STEP_MODELS.values(), USERS], FUNNEL_SEGMENTS, output_dir, checks)
-    return publish_mart(models[FUNNEL_SEGMENTS], FUNNEL_SEGMENTS, output_dir, checks)
+    return _build(models[FUNNEL_SEGMENTS], FUNNEL_SEGMENTS, models, [*STEP_MODELS.values(), USERS], output_dir, checks)
 
 
 def build_experiment_results(models: Models, output_dir: str, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
@@ -68,8 +71,7 @@ def build_experiment_results(models: Models, output_dir: str, checks: Sequence[C
 
     A build that stops leaves the earlier mart in place, and can simply be run again.
     """
-    _report_sources(models, [LOG, USER_COUNTRIES], EXPERIMENT_RESULTS, output_dir, checks)
-    return publish_mart(models[EXPERIMENT_RESULTS], EXPERIMENT_RESULTS, output_dir, checks)
+    return _build(models[EXPERIMENT_RESULTS], EXPERIMENT_RESULTS, models, [LOG, USER_COUNTRIES], output_dir, checks)
 
 
 def build_portfolio_results(log: DataFrame, countries: DataFrame, output_dir: str) -> DataFrame:

@@ -77,17 +77,20 @@ class Models(dict[str, DataFrame]):
     Assigning to a name puts other rows in its place for the models that are asked for afterwards.
     """
 
-    def __init__(self, scan: Callable[[Source], DataFrame]):
+    def __init__(self, spark: SparkSession, scan: Callable[[Source], DataFrame]):
         super().__init__()
+        self.spark = spark
         self._scan = scan
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Models:
-        return cls(partial(scan_parquet, spark, folder))
+        """Models over the Parquet tables in `folder`."""
+        return cls(spark, partial(scan_parquet, spark, folder))
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, multiline: bool = False) -> Models:
-        return cls(partial(scan_csv, spark, folder, multiline=multiline))
+        """Models over the CSV exports in `folder`."""
+        return cls(spark, partial(scan_csv, spark, folder, multiline=multiline))
 
     def __missing__(self, name: str) -> DataFrame:
         if model := MODELS.get(name):

@@ -10,9 +10,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from liftworks.learning import propensity, uplift
+from liftworks.learning.classifier import count_cells
 from liftworks.sources.readers import local_rows
 from liftworks.sources.tables import read_mart, write_mart
-from liftworks.sources.workspace import checkpoint
+from liftworks.sources.workspace import checkpoint_as_table
 
 logger = logging.getLogger(__name__)
 
@@ -30,21 +31,22 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
 
 
 def score_purchase_propensity(visitors: DataFrame, output_dir: str, test_from: date) -> DataFrame:
-    """Store `propensity_model`, the `propensity_scores` it gives, and their `propensity_quality`."""
+    """Store `propensity_model` and its `propensity_quality`; return the stored model's scores."""
     spark = visitors.sparkSession
-    examples = checkpoint(propensity.purchase_examples(visitors, test_from))
-    store_model(spark, propensity.fit_propensity(examples), f"{output_dir}/propensity_model")
+    examples = checkpoint_as_table(propensity.purchase_examples(visitors, test_from))
+    cells = count_cells(examples)
+    store_model(spark, propensity.fit_propensity(cells), f"{output_dir}/propensity_model")
 
     model = load_model(spark, f"{output_dir}/propensity_model")
-    scores = write_mart(propensity.score_visitors(examples, model), f"{output_dir}/propensity_scores")
-    for split in write_mart(propensity.score_quality(scores), f"{output_dir}/propensity_quality").collect():
+    for split in write_mart(propensity.score_quality(cells, model), f"{output_dir}/propensity_quality").collect():
         logger.info("log loss on %d %s visitors: %.6f", split.visitors, split.data_split, split.log_loss)
-    return scores
+    return propensity.score_visitors(examples, cells, model)
 
 
 def score_conversion_uplift(users: DataFrame, output_dir: str, test_from: date) -> DataFrame:
-    """Store `uplift_scores` for all clean users, and `uplift_bands`, the lift seen among held-out ones."""
-    examples = checkpoint(uplift.conversion_examples(users, test_from))
-    scores = write_mart(uplift.score_uplift(examples, uplift.fit_uplift(examples)), f"{output_dir}/uplift_scores")
-    write_mart(uplift.lift_by_band(scores), f"{output_dir}/uplift_bands")
-    return scores
+    """Store `uplift_bands`, the lift seen among held-out users; return all clean users' scores."""
+    examples = checkpoint_as_table(uplift.conversion_examples(users, test_from))
+    cells = count_cells(examples)
+    model = uplift.fit_uplift(cells)
+    write_mart(uplift.lift_by_band(cells, model), f"{output_dir}/uplift_bands")
+    return uplift.score_uplift(examples, cells, model)

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from liftworks.functions.rows import union_all
 from liftworks.operators.quality import Check, quality_report
@@ -38,28 +38,36 @@ class Outcome(NamedTuple):
 
 
 class WarehouseBuild:
-    """One build of the warehouse, which may take several attempts."""
+    """One build of the warehouse, which may take several attempts.
 
-    def __init__(self, spark: SparkSession, models: Models, output_dir: str, checks: Sequence[Check] = DECLARED_CHECKS):
+    Use it in a `with` block. Checks and dependents read a model several times, so for the length of
+    the block the parsed sources and the intermediate models are cached.
+    """
+
+    def __init__(self, models: Models, output_dir: str, checks: Sequence[Check] = DECLARED_CHECKS):
         if unknown := {check.model for check in checks} - set(MODELS):
             raise ValueError(f"checks are declared for unknown models: {sorted(unknown)}")
-        self._spark = spark
-        self._models = models
+        self._spark = models.spark
+        # Models that the caller has put together already would not see the rows being set aside.
+        self._models = Models(models.spark, lambda source: models[source.name])
         self._output_dir = output_dir
         self._checks = checks
         self._outcomes: dict[str, Outcome] = {name: Outcome(SKIPPED) for name in MODELS}
+        self._cached: list[DataFrame] = []
+
+    def __enter__(self) -> WarehouseBuild:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        while self._cached:
+            self._cached.pop().unpersist()
 
     def attempt(self) -> Mapping[str, Outcome]:
         """Build and check, layer by layer, each model that has not passed yet but whose parents have."""
-        try:
-            for layer in (STAGING, INTERMEDIATE, MARTS):
-                due = [model for model in layer if self._is_due(model)]
-                outcomes = run_together(self._spark, (partial(self._build, model) for model in due))
-                self._outcomes.update(zip((model.name for model in due), outcomes, strict=True))
-        finally:
-            for model in INTERMEDIATE:
-                if model.name in self._models:
-                    self._models[model.name].unpersist()
+        for layer in (STAGING, INTERMEDIATE, MARTS):
+            due = [model for model in layer if self._is_due(model)]
+            outcomes = run_together(self._spark, (partial(self._build, model) for model in due))
+            self._outcomes.update(zip((model.name for model in due), outcomes, strict=True))
         return dict(self._outcomes)
 
     def set_aside_bad_rows(self) -> DataFrame:
@@ -77,13 +85,16 @@ class WarehouseBuild:
         parents = (self._outcomes[name] for name in model.inputs if name in MODELS)
         return self._outcomes[model.name].status != PASSED and all(parent.status == PASSED for parent in parents)
 
+    def _cache(self, rows: DataFrame) -> None:
+        if not rows.is_cached:
+            self._cached.append(rows.persist())
+
     def _build(self, model: Model) -> Outcome:
         rows = self._models[model.name]
         if model in MARTS:
             rows = write_mart(rows, f"{self._output_dir}/{model.name}")
-        elif model in INTERMEDIATE:
-            # Its checks and its marts all read it.
-            rows.persist()
+        else:
+            self._cache(rows if model in INTERMEDIATE else self._models[model.inputs[0]])
         publish_view(rows, model.name)
 
         checks = checks_of([model.name], self._checks)
@@ -96,24 +107,21 @@ class WarehouseBuild:
 
 
 def build_warehouse(
-    spark: SparkSession,
-    raw_dir: str,
-    output_dir: str,
-    checks: Sequence[Check] = DECLARED_CHECKS,
-    set_aside: bool = True,
-    multiline: bool = False,
+    models: Models, output_dir: str, checks: Sequence[Check] = DECLARED_CHECKS, set_aside: bool = True
 ) -> DataFrame:
-    """Build the warehouse from the seven CSV exports in `raw_dir`; return each attempt's outcomes.
+    """Build the warehouse of, say, `Models.from_csv(spark, raw_dir)`; return each attempt's outcomes.
 
     Without `set_aside` there is only the first attempt. The outcomes are stored as `build_status`
     and the rows set aside as `set_aside_rows`. A build that stops can simply be run again.
     """
-    build = WarehouseBuild(spark, Models.from_csv(spark, raw_dir, multiline), output_dir, checks)
-    attempts = [build.attempt()]
-    if set_aside:
-        build.set_aside_bad_rows()
-        attempts.append(build.attempt())
+    with WarehouseBuild(models, output_dir, checks) as build:
+        attempts = [build.attempt()]
+        if set_aside:
+            build.set_aside_bad_rows()
+            attempts.append(build.attempt())
     status = [
-        (number, name, *outcome) for number, outcomes in enumerate(attempts, start=1) for name, outcome in outcomes.items()
+        (number, name, *outcome)
+        for number, outcomes in enumerate(attempts, start=1)
+        for name, outcome in outcomes.items()
     ]
-    return write_mart(local_rows(spark, status, _STATUS_SCHEMA).coalesce(1), f"{output_dir}/{BUILD_STATUS}")
+    return write_mart(local_rows(models.spark, status, _STATUS_SCHEMA).coalesce(1), f"{output_dir}/{BUILD_STATUS}")

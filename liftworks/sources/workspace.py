@@ -37,3 +37,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """`checkpoint` for rows that grow with the users: Parquet is far smaller and is read by column."""
+    folder = new_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from liftworks.session import scoped_settings
 
-# State per user outgrows the heap, so it goes to RocksDB unless the session says otherwise.
+# Unless the session says otherwise, state goes to RocksDB, since state per user outgrows the heap.
+# Keeping count of its rows would cost a second lookup for every write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

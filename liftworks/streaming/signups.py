@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftworks.functions.rows import as_rows, is_true, union_all
 from liftworks.operators.events import PURCHASE, SIGNUP, placed_events
-from liftworks.operators.joins import Selection
+from liftworks.operators.joins import Selection, hot_keys, salted_join
 from liftworks.sources.tables import KeyedTable, StoredTable
 from liftworks.streaming.job import StreamJob
 
@@ -76,8 +76,9 @@ class SignupAbandonment(StreamJob):
         """The new and the newly settled signups. A settled one has no deadline."""
         deadline = F.col("signup_ts") + F.lit(_GRACE)
         is_settled = is_true((F.col("last_that_day") >= F.col("signup_ts")) | (F.col("first_next_day") <= deadline))
+        busy_days = hot_keys(signups.groupBy(*_USER_DAY).count(), _USER_DAY, "count")
         return (
-            signups.join(purchases.drop("is_new"), _USER_DAY, "left")
+            salted_join(signups, purchases.drop("is_new"), _USER_DAY, busy_days, "left")
             .where(F.col("is_new") | is_settled)
             .select(*_USER_DAY, "signup_ts", F.when(~is_settled, deadline).alias("deadline"))
         )
