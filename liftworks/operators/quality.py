@@ -17,7 +17,7 @@ NOT_NULL, UNIQUE, ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
 
 @dataclass(frozen=True)
 class Check:
-    """A rule for one column of a model.
+    """A rule for one column of a model. Empty text counts as null, as it does in a CSV file.
 
     - not_null fails once per null row.
     - unique fails once per non-null value that repeats, among rows that agree on `within`.
@@ -48,24 +48,29 @@ def by_model(checks: Iterable[Check]) -> dict[str, list[Check]]:
     return grouped
 
 
-def _is_unlisted(column: str, values: Sequence) -> Column:
-    return F.col(column).isNotNull() & ~F.col(column).isin(list(values))
+def _is_missing(rows: DataFrame, column: str) -> Column:
+    value = F.col(column)
+    return value.isNull() | (value == "") if dict(rows.dtypes)[column] == "string" else value.isNull()
+
+
+def _is_unlisted(rows: DataFrame, column: str, values: Sequence) -> Column:
+    return ~_is_missing(rows, column) & ~F.col(column).isin(list(values))
 
 
 def check_not_null(rows: DataFrame, column: str) -> DataFrame:
     """The rows in which `column` is null."""
-    return rows.where(F.col(column).isNull())
+    return rows.where(_is_missing(rows, column))
 
 
 def check_unique(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
     """The non-null values of `column` that repeat, each with its `n_records`."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy(*within, column).agg(F.count("*").alias("n_records"))
+    counts = rows.where(~_is_missing(rows, column)).groupBy(*within, column).agg(F.count("*").alias("n_records"))
     return counts.where(F.col("n_records") > 1)
 
 
 def check_accepted_values(rows: DataFrame, column: str, values: Sequence) -> DataFrame:
     """The non-null values of `column` that are not among `values`, each with its `n_records`."""
-    return rows.where(_is_unlisted(column, values)).groupBy(column).agg(F.count("*").alias("n_records"))
+    return rows.where(_is_unlisted(rows, column, values)).groupBy(column).agg(F.count("*").alias("n_records"))
 
 
 def quality_report(tables: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
@@ -86,15 +91,15 @@ def _audit(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         return (total(count) / passes).cast("long")
 
     for index, check in enumerate(checks):
-        name, value = f"check_{index}", F.col(check.column)
+        name, value, is_missing = f"check_{index}", F.col(check.column), _is_missing(rows, check.column)
         if check.kind == NOT_NULL:
-            null_counts.append(F.count_if(value.isNull()).alias(name))
+            null_counts.append(F.count_if(is_missing).alias(name))
             failures.append(over_all_rows(name).alias(name))
         elif check.kind == UNIQUE:
-            suspects[name] = F.when(value.isNotNull(), F.struct(*check.within, value)) if check.within else value
+            suspects[name] = F.when(~is_missing, F.struct(*check.within, value) if check.within else value)
             failures.append(F.count_if(F.col(name).isNotNull() & (F.col("rows") > 1)).alias(name))
         else:
-            suspects[name] = F.when(_is_unlisted(check.column, check.values), value)
+            suspects[name] = F.when(_is_unlisted(rows, check.column, check.values), value)
             failures.append(F.count(name).alias(name))
 
     rows = rows.withColumns(suspects)
@@ -118,9 +123,9 @@ def sift_rows(rows: DataFrame, checks: Sequence[Check]) -> SiftedRows:
     marked, breaks = rows, []
     for index, check in enumerate(checks):
         if check.kind == NOT_NULL:
-            breaks.append(F.col(check.column).isNull())
+            breaks.append(_is_missing(rows, check.column))
         elif check.kind == ACCEPTED_VALUES:
-            breaks.append(_is_unlisted(check.column, check.values))
+            breaks.append(_is_unlisted(rows, check.column, check.values))
         else:
             copies = f"_copies_{index}"
             repeated = check_unique(rows, check.column, check.within).withColumnRenamed("n_records", copies)

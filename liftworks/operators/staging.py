@@ -1,6 +1,6 @@
 """Staging: give raw rows their types and analysis names. No row is dropped or merged.
 
-Empty text becomes null, as it does in a CSV file. `keep` names further columns to pass through.
+`keep` names further columns to pass through.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def stage_step(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def stage_users(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Visitor profiles, with device and gender in lower case."""
+    """Visitor profiles, with device and gender in lower case, and null where empty."""
     return raw.select(
         *keep,
         _user_id(),
@@ -35,8 +35,8 @@ def stage_users(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def name_exposures(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Exposure rows under their analysis names, with their text exactly as delivered."""
+def stage_experiment(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The exposure log. Arms and pages stay exactly as delivered, so filters on them reach the scan."""
     return raw.select(
         *keep,
         _user_id(),
@@ -47,11 +47,6 @@ def name_exposures(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def stage_experiment(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The exposure log. Arms and pages keep their case and white space."""
-    return name_exposures(raw, keep).withColumns({name: _text(name) for name in ("experiment_group", "landing_page")})
-
-
 def stage_countries(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Where experiment users live."""
+    """Where experiment users live; null where empty."""
     return raw.select(*keep, _user_id(), _text("country").alias("country"))

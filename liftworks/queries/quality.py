@@ -21,7 +21,8 @@ MODELS_SQL = f"""
 WITH {EXPERIMENT},
 stg_funnel_home AS (FROM home_page_table), stg_funnel_search AS (FROM search_page_table),
 stg_funnel_payment AS (FROM payment_page_table), stg_funnel_confirmation AS (FROM payment_confirmation_table),
-stg_users AS ({STAGE_USERS_SQL}), stg_experiment AS ({STAGE_EXPERIMENT_SQL}), stg_countries AS ({STAGE_COUNTRIES_SQL}),
+stg_users AS ({STAGE_USERS_SQL}), stg_countries AS ({STAGE_COUNTRIES_SQL}),
+stg_experiment AS (SELECT *, nullif(grp, '') AS experiment_group FROM ab_data),
 int_user_journey AS ({USER_JOURNEY_SQL}), int_experiment AS (FROM results),
 mart_funnel_metrics AS ({FUNNEL_METRICS_SQL}), mart_funnel_segments AS ({FUNNEL_SEGMENTS_SQL}),
 mart_experiment_results AS (FROM results)"""

@@ -53,10 +53,7 @@ def stage_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.from_parquet(spark, data_dir)[LOG]
 
 
-STAGE_EXPERIMENT_SQL = """
-SELECT user_id, ts AS event_timestamp, nullif(grp, '') AS experiment_group,
-       nullif(landing_page, '') AS landing_page, converted
-FROM ab_data"""
+STAGE_EXPERIMENT_SQL = "SELECT * RENAME (ts AS event_timestamp, grp AS experiment_group) FROM ab_data"
 
 
 def stage_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ table has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,10 +39,10 @@ class _Version(NamedTuple):
     def name(self) -> str:
         return f"{self.number:012d}-{self.kind}-{self.token}"
 
-    @classmethod
-    def parse(cls, name: str) -> _Version:
-        number, kind, token = name.split("-")
-        return cls(int(number), kind, token)
+
+def _versions_among(names: Iterable[str]) -> list[_Version]:
+    matches = (re.fullmatch(rf"([0-9]{{12}})-({_FULL}|{_CHANGES})-([0-9a-f]{{32}})", name) for name in names)
+    return sorted(_Version(int(match[1]), match[2], match[3]) for match in matches if match)
 
 
 class StoredTable:
@@ -99,11 +100,11 @@ class StoredTable:
         if latest < 0:
             return []
         used = {*self._live(), *(self._live(latest) if self.exists(latest) else ())}
-        written = sorted(_Version.parse(name) for name in self._folder.names_in(".") if name != _MARKERS)
+        written = _versions_among(self._folder.names_in("."))
         return [self._folder.child(v.name) for v in written if v not in used and v.number <= latest]
 
     def _published(self, before: int | None = None) -> list[_Version]:
-        versions = sorted(_Version.parse(name) for name in self._folder.names_in(_MARKERS))
+        versions = _versions_among(self._folder.names_in(_MARKERS))
         return [version for version in versions if before is None or version.number < before]
 
     def _next_number(self) -> int:

@@ -9,7 +9,7 @@ from liftworks.functions.rows import union_all
 from liftworks.operators import cleaning
 from liftworks.operators.diagnostics import hourly_exposures
 from liftworks.operators.joins import Selection
-from liftworks.operators.staging import name_exposures, stage_experiment
+from liftworks.operators.staging import stage_experiment
 from liftworks.sources.tables import AppendTable, KeyedTable, StoredTable
 from liftworks.streaming.job import StreamJob
 from liftworks.streaming.sightings import sightings
@@ -23,7 +23,7 @@ class ExposureIngest(StreamJob):
         self._exposures = AppendTable(spark, f"{folder}/exposures")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        rows = name_exposures(arrivals)
+        rows = stage_experiment(arrivals)
         return sightings(rows, rows.columns, {"seen": F.lit(True)}).where(~F.col("before.seen")).select(*rows.columns)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -56,3 +58,10 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         (name, str(kind)) for name, kind in zip(expected.columns, expected.types, strict=True)
     ]
     assert_rows(actual, expected.fetchall())
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

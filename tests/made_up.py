@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
@@ -164,3 +165,51 @@ def odd_tables(seed: int = 7) -> Tables:
         catalog.EVENTS: odd_events(rng),
     }
     return {**tables, catalog.CSV_FILES: odd_csv_files(rng, tables)}
+
+
+def _exposure(user: int, time: str, arm: str, page: str, converted: int) -> tuple:
+    return user, datetime.fromisoformat(time), arm, page, converted
+
+
+# Visitor 99 never saw home, 4 skipped search, and 7 and 8 have no profile. In the log, user 3 saw
+# the wrong page, 4 saw both arms, 5 converted only on a repeat visit, and 6 has one invalid row.
+SMALL_SHOP: Tables = {
+    **{
+        source: [(user, "page") for user in users]
+        for source, users in zip(
+            catalog.STEP_SOURCES.values(), (range(1, 9), (1, 2, 3, 5, 7, 99), (1, 2, 4, 7), (1, 7)), strict=True
+        )
+    },
+    catalog.PROFILES: [
+        (1, date(2024, 1, 1), "Desktop", "Male"),
+        (2, date(2024, 1, 1), "DESKTOP", "Male"),
+        (3, date(2024, 1, 2), "Desktop", "Female"),
+        (4, date(2024, 1, 2), "Mobile", "Female"),
+        (5, date(2024, 1, 3), "Mobile", "Female"),
+        (6, date(2024, 1, 3), "Mobile", "Male"),
+        (50, date(2024, 1, 4), "Mobile", "Male"),
+    ],
+    catalog.EXPOSURES: [
+        _exposure(1, "2024-01-02 13:00:05", "control", "old_page", 0),
+        _exposure(2, "2024-01-03 09:00", "treatment", "new_page", 1),
+        _exposure(3, "2024-01-04 09:00", "control", "new_page", 1),
+        _exposure(4, "2024-01-05 09:00", "control", "old_page", 0),
+        _exposure(4, "2024-01-06 09:00", "treatment", "new_page", 1),
+        _exposure(5, "2024-01-08 09:00", "treatment", "new_page", 1),
+        _exposure(5, "2024-01-07 09:00", "treatment", "new_page", 0),
+        _exposure(6, "2024-01-09 09:00", "treatment", "old_page", 0),
+        _exposure(6, "2024-01-10 09:00", "control", "old_page", 1),
+        _exposure(7, "2024-01-24 13:00", "treatment", "old_page", 0),
+    ],
+    catalog.USER_COUNTRIES: [(1, "US"), (2, "UK"), (4, "US"), (5, "CA")],
+}
+
+
+def write_csv_exports(folder: Path, tables: Tables) -> str:
+    """Write the warehouse sources as CSV files, with their columns in reverse order."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for source in catalog.WAREHOUSE_SOURCES:
+        with open(folder / f"{source.name}.csv", "w", newline="", encoding="utf-8") as file:
+            rows = [[field.header for field in source.fields], *tables.get(source, ())]
+            csv.writer(file, lineterminator="\n").writerows(reversed(row) for row in rows)
+    return str(folder)
