@@ -120,9 +120,8 @@ def rollup(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of exposures into an incremental per-user mart."""
-    models, merged = _models(spark, args), incremental.ExperimentMart(spark, args.out)
-    merged.merge(models[LOG], models[USER_COUNTRIES])
-    _show(merged.read())
+    models = _models(spark, args)
+    _show(incremental.merge_delivery(models[LOG], models[USER_COUNTRIES], args.out))
 
 
 def load_days(spark: SparkSession, args: Namespace) -> None:

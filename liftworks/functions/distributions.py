@@ -1,104 +1,25 @@
-"""Tail probabilities, which Spark SQL lacks, as column expressions. Null in gives null out.
+"""Tail probabilities as column expressions. Null in gives null out.
 
-These expressions name their argument many times, so pass a plain column, not a long formula.
+Spark SQL has no error function, so these call Apache Commons Math, which ships with Spark. They
+keep about 13 significant digits all the way down to the smallest double.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Numerator and denominator coefficients, highest power first, of the three approximations in
-# W. J. Cody, "Rational Chebyshev approximations for the error function", Math. Comp. 23 (1969).
-_CENTRE = (
-    (0.185777706184603153, 3.16112374387056560, 113.864154151050156, 377.485237685302021, 3209.37758913846947),
-    (1.0, 23.6012909523441209, 244.024637934444173, 1282.61652607737228, 2844.23683343917062),
-)
-_SHOULDER = (
-    (
-        2.15311535474403846e-8,
-        0.564188496988670089,
-        8.88314979438837594,
-        66.1191906371416295,
-        298.635138197400131,
-        881.952221241769090,
-        1712.04761263407058,
-        2051.07837782607147,
-        1230.33935479799725,
-    ),
-    (
-        1.0,
-        15.7449261107098347,
-        117.693950891312499,
-        537.181101862009858,
-        1621.38957456669019,
-        3290.79923573345963,
-        4362.61909014324716,
-        3439.36767414372164,
-        1230.33935480374942,
-    ),
-)
-_FAR_TAIL = (
-    (
-        1.63153871373020978e-2,
-        0.305326634961232344,
-        0.360344899949804439,
-        0.125781726111229246,
-        1.60837851487422766e-2,
-        6.58749161529837803e-4,
-    ),
-    (
-        1.0,
-        2.56852019228982242,
-        1.87295284992346725,
-        0.527905102951428412,
-        6.05183413124413191e-2,
-        2.33520497626869185e-3,
-    ),
-)
-_CENTRE_END = 0.46875
-_SHOULDER_END = 4.0
-_UNDERFLOW = 27.3
-
-
-def _polynomial(x: Column, coefficients: Sequence[float]) -> Column:
-    return reduce(lambda value, term: value * x + term, coefficients[1:], F.lit(coefficients[0]))
-
-
-def _rational(x: Column, numerator: Sequence[float], denominator: Sequence[float]) -> Column:
-    return _polynomial(x, numerator) / _polynomial(x, denominator)
+_GAMMA = "org.apache.commons.math3.special.Gamma"
+# The tail is 0 long before this, and the library's iteration fails on values near infinity.
+_LARGEST_STATISTIC = 1e15
 
 
-def _erfc(x: Column) -> Column:
-    """The complementary error function of a non-negative `x`, to about 13 significant digits."""
-    square = x * x
-    inverse_square = F.try_divide(F.lit(1.0), square)
-    asymptotic = 1.0 / math.sqrt(math.pi) - inverse_square * _rational(inverse_square, *_FAR_TAIL)
-    return (
-        F.when(x <= _CENTRE_END, 1.0 - x * _rational(square, *_CENTRE))
-        .when(x <= _SHOULDER_END, F.exp(-square) * _rational(x, *_SHOULDER))
-        .when(x <= _UNDERFLOW, F.exp(-square) * F.try_divide(asymptotic, x))
-        .when(x.isNotNull(), 0.0)
-    )
+def chi_square_tail(statistic: Column, degrees: Column | int = 1) -> Column:
+    """The chance that a chi-square value with `degrees` degrees of freedom exceeds `statistic`."""
+    tail = F.java_method(F.lit(_GAMMA), F.lit("regularizedGammaQ"), F.lit(degrees) * 0.5, statistic * 0.5)
+    return F.when(statistic > _LARGEST_STATISTIC, 0.0).when(statistic >= 0, tail.cast("double"))
 
 
 def normal_two_sided_tail(z: Column) -> Column:
     """The chance that a standard normal value lies further from 0 than `z`."""
-    return _erfc(F.abs(z) * math.sqrt(0.5))
-
-
-def chi_square_tail(statistic: Column, degrees: int = 1) -> Column:
-    """The chance that a chi-square value with `degrees` degrees of freedom exceeds `statistic`."""
-    if degrees < 1:
-        raise ValueError(f"degrees of freedom must be at least 1, got {degrees}")
-    half = statistic * 0.5
-    tail = _erfc(F.sqrt(half)) if degrees % 2 else F.exp(-half)
-    # Every two further degrees add one term. The logarithm of 0 is null, and so is that term.
-    for lower in range(2 - degrees % 2, degrees, 2):
-        term = F.exp(F.log(half) * (lower / 2) - half - math.lgamma(lower / 2 + 1))
-        tail = tail + F.coalesce(term, F.lit(0.0))
-    return tail
+    return chi_square_tail(z * z)

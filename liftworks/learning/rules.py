@@ -3,7 +3,7 @@
 The result is an ordered list, learnt by sequential covering: find the rule whose payers abandon
 most clearly more than the rest, set those payers aside, and look again. A rule fixes any of device,
 gender and whether search was skipped, and may add a range of dates. A search over so many rules
-flatters its winner, so a quarter of the payers take no part in it and judge the list afterwards.
+flatters its winner, so a quarter of the payers take no part in it and test the list afterwards.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def abandonment_rules(visitors: DataFrame, max_rules: int = 5, min_payers: int =
     while len(rules) < max_rules and (rule := _best_rule(uncovered, min_payers)):
         rules.append(rule)
         uncovered = uncovered.where(~rule.matches())
-    return _judge(cells, [*rules, Rule()])
+    return _evaluate(cells, [*rules, Rule()])
 
 
 def _log_likelihood(abandoners: Column, payers: Column) -> Column:
@@ -138,9 +138,10 @@ def _candidates(cells: DataFrame, usual_rate: float) -> DataFrame:
     return ranges.unionByName(daily.groupBy(*_TRAITS).agg(*sums), allowMissingColumns=True)
 
 
-def _judge(cells: DataFrame, rules: list[Rule]) -> DataFrame:
+def _evaluate(cells: DataFrame, rules: list[Rule]) -> DataFrame:
     numbered = list(enumerate(rules, start=1))
-    listing = local_rows(cells.sparkSession, [(n, str(rule), *asdict(rule).values()) for n, rule in numbered], _RULE_SCHEMA)
+    described = [(number, str(rule), *asdict(rule).values()) for number, rule in numbered]
+    listing = local_rows(cells.sparkSession, described, _RULE_SCHEMA)
     rule_no = F.coalesce(*(F.when(rule.matches(), number) for number, rule in numbered))
     counts = ("payers", "abandoners")
     # The window spans one row per rule.

@@ -91,7 +91,9 @@ def _wide_candidates(wide: DataFrame, min_shared: int, tile_size: int) -> DataFr
 
     tiles = F.ceil(F.col("breadth") / max(tile_size, 1))
     experiment = F.col("experiment_id")
-    in_own_tile = rest.select("user_id", F.pmod(F.xxhash64(experiment), tiles).alias("tile"), experiment.alias(_PAIR[0]))
+    in_own_tile = rest.select(
+        "user_id", F.pmod(F.xxhash64(experiment), tiles).alias("tile"), experiment.alias(_PAIR[0])
+    )
     in_all_tiles = rest.select(
         "user_id", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), experiment.alias(_PAIR[1])
     )
@@ -102,7 +104,7 @@ def _wide_candidates(wide: DataFrame, min_shared: int, tile_size: int) -> DataFr
 def _reachable(candidates: DataFrame, wide: DataFrame, min_shared: int) -> DataFrame:
     """The candidates that reach `min_shared` if their wide users coincide, with how many each side has."""
     for side in "ab":
-        counts = wide.groupBy(F.col("experiment_id").alias(f"experiment_{side}")).agg(F.count("*").alias(f"wide_{side}"))
+        counts = wide.groupBy("experiment_id").count().toDF(f"experiment_{side}", f"wide_{side}")
         candidates = candidates.join(counts, f"experiment_{side}", "left").fillna({f"wide_{side}": 0})
     return candidates.where(F.col("shared_users") + F.least("wide_a", "wide_b") >= min_shared)
 

@@ -104,7 +104,8 @@ def _audit(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
     rows = rows.withColumns(suspects)
     groups = rows.groupingSets([[name] for name in suspects], *suspects) if passes > 1 else rows.groupBy(*suspects)
-    totals = groups.agg(F.count("*").alias("rows"), *null_counts).agg(over_all_rows("rows").alias("row_count"), *failures)
+    counted = groups.agg(F.count("*").alias("rows"), *null_counts)
+    totals = counted.agg(over_all_rows("rows").alias("row_count"), *failures)
     return totals.select(
         "row_count", as_rows(check.label | {"failures": F.col(f"check_{index}")} for index, check in enumerate(checks))
     )

@@ -116,7 +116,8 @@ def familywise_error(effects: DataFrame, alpha: float = ALPHA, by: Sequence[str]
 
 def with_familywise_error(effects: DataFrame, alpha: float = ALPHA, by: Sequence[str] = ()) -> DataFrame:
     """Add `familywise_error` to every test. The window spans no more rows than there are planned tests."""
-    return effects.withColumn("familywise_error", _false_positive_risk(F.count("*").over(Window.partitionBy(*by)), alpha))
+    tests = F.count("*").over(Window.partitionBy(*by))
+    return effects.withColumn("familywise_error", _false_positive_risk(tests, alpha))
 
 
 def stratified_lift(
@@ -136,7 +137,6 @@ def stratified_lift(
     strata = Window.partitionBy(*by)
     common_lift = F.try_divide(F.sum(precision * lift).over(strata), F.sum(precision).over(strata))
     is_testable = (F.count("*") >= 2) & (F.min(variance) > 0)
-    tails = [F.when(F.col("strata") == k, chi_square_tail(F.col("cochran_q"), k - 1)) for k in range(2, len(values) + 1)]
     return (
         subgroup_counts(results, dim, values, min_n, by)
         .withColumns({"size": EFFECT.size.cast("double"), "lift": EFFECT.difference, "variance": EFFECT.variance})
@@ -148,5 +148,5 @@ def stratified_lift(
             (100.0 * F.sqrt(F.sum(size * size * variance)) / F.sum(size)).alias("se_pp"),
             F.when(is_testable, F.sum(precision * F.col("deviation") ** 2)).alias("cochran_q"),
         )
-        .withColumn("heterogeneity_p", F.coalesce(*tails, F.lit(None).cast("double")))
+        .withColumn("heterogeneity_p", chi_square_tail(F.col("cochran_q"), F.col("strata") - 1))
     )

@@ -43,6 +43,7 @@ def readout_as_of_each_day(valid: DataFrame, alpha: float = ALPHA, by: Sequence[
     valid = _timed(valid).withColumn("day", F.to_date("event_timestamp"))
     control_day, treatment_day = F.col(f"{CONTROL}_day"), F.col(f"{TREATMENT}_day")
     entry = F.least(control_day, treatment_day)
+    in_both_arms = control_day.isNotNull() & treatment_day.isNotNull()
     stays = (
         valid.groupBy(*by, "user_id")
         .agg(
@@ -53,7 +54,7 @@ def readout_as_of_each_day(valid: DataFrame, alpha: float = ALPHA, by: Sequence[
             {
                 "experiment_group": F.when(entry == control_day, CONTROL).otherwise(TREATMENT),
                 "entry": entry,
-                "exit": F.when(control_day.isNotNull() & treatment_day.isNotNull(), F.greatest(control_day, treatment_day)),
+                "exit": F.when(in_both_arms, F.greatest(control_day, treatment_day)),
             }
         )
     )

@@ -64,7 +64,10 @@ def purchase_rate_decomposition(visitors: DataFrame, dim: str = "device") -> Dat
     )
     # A month takes part in two comparisons: its own, and as the earlier side of the next month's.
     sides = as_rows(
-        [{"month_start": F.col("month"), "is_later": True}, {"month_start": F.add_months("month", 1), "is_later": False}]
+        [
+            {"month_start": F.col("month"), "is_later": True},
+            {"month_start": F.add_months("month", 1), "is_later": False},
+        ]
     )
     later, earlier = F.col("is_later"), ~F.col("is_later")
     month = Window.partitionBy("month_start")

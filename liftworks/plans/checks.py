@@ -17,6 +17,8 @@ from liftworks.sources.tables import write_mart
 
 logger = logging.getLogger(__name__)
 
+_LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 class FailedChecks(Exception):
     """A table broke checks that it must pass before it is published."""
@@ -79,7 +81,7 @@ def sift_staged(models: Models, name: str, checks: Sequence[Check]) -> SiftedRow
     (source,) = model.inputs
     staged = model.build(models[source].withColumn("delivered", F.struct("*")), keep=["delivered"])
     sifted = sift_rows(staged, checks)
-    delivered_row = F.to_json("delivered", {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    delivered_row = F.to_json("delivered", _LOSSLESS_JSON)
     return SiftedRows(
         passing=sifted.passing.drop("delivered"),
         failing=sifted.failing.select(

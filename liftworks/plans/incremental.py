@@ -4,40 +4,55 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftworks.functions.rows import union_all
 from liftworks.operators import cleaning, revisions, trends
 from liftworks.operators.joins import Selection
-from liftworks.sources.tables import KeyedTable, StoredTable
-from liftworks.sources.workspace import checkpoint
+from liftworks.plans.models import EXPERIMENT_RESULTS
+from liftworks.sources.tables import StoredTable
+from liftworks.sources.workspace import cached
 
+USER_SUMMARIES = "user_summaries"
 
-class ExperimentMart:
-    """The per-user experiment mart, fed one delivery of exposures at a time.
 
-    It stores each user's summary beside their country, and keeps those of contaminated users so
-    that they can never return. The result always equals a full build from all deliveries, in
-    whatever order they came.
-    """
+def _mart_rows(summaries: DataFrame, countries: DataFrame) -> DataFrame:
+    return cleaning.experiment_results(cleaning.attach_country(cleaning.users_of_summaries(summaries), countries))
+
+
+def update_experiment_mart(
+    mart: StoredTable, summaries: DataFrame, countries: DataFrame, version: int | None = None
+) -> None:
+    """Insert or update the clean users among the cached `summaries`, and delete the contaminated ones."""
+    current = _mart_rows(summaries, Selection(summaries.select("user_id")).narrow(countries))
+    withdrawn = summaries.where(~cleaning.is_clean()).select("user_id")
+    is_withdrawn = F.col("experiment_group").isNull()
+    mart.upsert(union_all([current, withdrawn]), ["user_id"], delete_where=is_withdrawn, version=version)
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._users = KeyedTable(spark, path, ["user_id"])
 
-    def merge(self, log: DataFrame, countries: DataFrame) -> None:
-        """Merge a staged delivery. Only the users whom it changes are written."""
-        arrived = cleaning.user_summaries(cleaning.valid_assignments(log))
-        if self._users.exists():
-            arrived = checkpoint(arrived)
-            touched = Selection(arrived.select("user_id"))
-            known = self._users.read(narrow=touched.narrow).drop("country")
-            arrived = revisions.revised_summaries(known, arrived).select("user_id", "after.*")
-            countries = touched.narrow(countries)
-        self._users.upsert(cleaning.attach_country(arrived, countries))
+def merge_delivery(log: DataFrame, countries: DataFrame, output_dir: str) -> DataFrame:
+    """Merge a staged delivery of exposures into the per-user mart; return the mart as stored.
+
+    The first delivery builds the mart. Beside it, `user_summaries` keeps what later ones need to
+    know, contaminated users included, so no delivery is read twice and only the users whom one
+    changes are written. The result equals a full build from all deliveries, in any order. A mart
+    that another job built has no summaries, and merging into it is an error.
+    """
+    spark = log.sparkSession
+    mart, summaries = (StoredTable(spark, f"{output_dir}/{name}") for name in (EXPERIMENT_RESULTS, USER_SUMMARIES))
+    with cached(cleaning.user_summaries(cleaning.valid_assignments(log))) as arrived:
+        if not mart.exists():
+            summaries.replace(arrived)
+            mart.replace(_mart_rows(arrived, countries))
+            return mart.read()
 
-    def read(self) -> DataFrame:
-        """One row per clean user, as in `cleaning.experiment_results`."""
-        return cleaning.experiment_results(cleaning.users_of_summaries(self._users.read()))
+        known = summaries.read(narrow=Selection(arrived.select("user_id")).narrow)
+        with cached(revisions.revised_summaries(known, arrived).select("user_id", "after.*")) as changed:
+            # The mart goes first: after a stop in between, the old summaries lead to the same changes again.
+            update_experiment_mart(mart, changed, countries)
+            summaries.upsert(changed, ["user_id"])
+    return mart.read()
 
 
 def load_daily_funnel(
@@ -45,14 +60,14 @@ def load_daily_funnel(
 ) -> DataFrame:
     """Replace a range of days in the stored funnel counts per day and device; return the whole table.
 
-    Both ends are included, and a missing end is open. A covered day that no longer has visitors
-    disappears. Other days keep their rows, and with them the `load_no` that last wrote them.
+    Both ends are included, and a missing end is open. Only covered days are written, each row with
+    this `load_no`, and a covered row that no longer has visitors is deleted.
     """
-    day = F.col("session_date")
+    day, key = F.col("session_date"), ["session_date", "device"]
     covered = day.between(first_date or day, last_date or day)
     rows = trends.daily_counts(visitors.where(covered)).withColumn("load_no", F.lit(load_no))
     table = StoredTable(visitors.sparkSession, path)
     if table.exists():
-        # The table has a few rows per day, so carrying the other days over costs next to nothing.
-        rows = table.read().where(~covered).unionByName(rows)
-    return table.replace(rows.hint("rebalance"))
+        rows = rows.join(table.read().where(covered).select(*key), key, "full")
+    table.upsert(rows, key, delete_where=F.col("load_no").isNull())
+    return table.read()

@@ -26,7 +26,7 @@ from liftworks.plans.models import (
     Models,
 )
 from liftworks.session import run_together
-from liftworks.sources.tables import StoredTable, write_mart
+from liftworks.sources.tables import write_mart
 
 PORTFOLIO_RESULTS = "mart_portfolio_results"
 
@@ -41,7 +41,7 @@ def publish_mart(rows: DataFrame, name: str, output_dir: str, checks: Sequence[C
     """Replace a mart in full, but only if the written rows pass its checks; return it as stored."""
     own_checks = checks_of([name], checks)
     verify = partial(require_checks, checks=own_checks) if own_checks else None
-    return StoredTable(rows.sparkSession, f"{output_dir}/{name}").replace(rows, verify=verify)
+    return write_mart(rows, f"{output_dir}/{name}", verify)
 
 
 def _build(

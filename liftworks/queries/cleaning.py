@@ -8,7 +8,7 @@ from liftworks.definitions import CONTROL, TREATMENT
 from liftworks.operators import cleaning, diagnostics, revisions
 from liftworks.operators.staging import stage_experiment
 from liftworks.plans.exports import export_arm_cohort
-from liftworks.plans.incremental import ExperimentMart
+from liftworks.plans.incremental import merge_delivery
 from liftworks.plans.models import CLEAN_USERS, EXPERIMENT_RESULTS, LOG, USER_COUNTRIES, Models
 from liftworks.queries import shared_sql
 from liftworks.queries.shared_sql import ARM_COLUMNS, BOTH_DELIVERIES, EXPERIMENT, IS_VALID, RESULT_COLUMNS, statistics
@@ -103,11 +103,9 @@ ARM_COHORT_EXPORT_SQL = f"{EXPERIMENT_RESULTS_SQL} WHERE experiment_group = 'tre
 
 def experiment_mart_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the per-user mart, merge the later delivery into it, and return it as stored."""
-    models = Models.from_parquet(spark, data_dir)
-    mart = ExperimentMart(spark, new_folder(spark, "experiment-mart"))
-    mart.merge(models[LOG], models[USER_COUNTRIES])
-    mart.merge(_later_log(spark, data_dir), models[USER_COUNTRIES])
-    return mart.read()
+    models, folder = Models.from_parquet(spark, data_dir), new_folder(spark, "experiment-mart")
+    merge_delivery(models[LOG], models[USER_COUNTRIES], folder)
+    return merge_delivery(_later_log(spark, data_dir), models[USER_COUNTRIES], folder)
 
 
 EXPERIMENT_MART_MERGE_SQL = f"WITH {shared_sql.cleaning(BOTH_DELIVERIES)} SELECT {RESULT_COLUMNS} FROM results"

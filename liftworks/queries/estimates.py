@@ -20,7 +20,8 @@ def approx_funnel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cumulative_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch of users per experiment and day, and estimate daily and cumulative reach."""
-    daily = sketches.daily_user_sketches(stage_portfolio(scan_parquet(spark, data_dir, PORTFOLIO_EXPOSURES)), PER_EXPERIMENT)
+    log = stage_portfolio(scan_parquet(spark, data_dir, PORTFOLIO_EXPOSURES))
+    daily = sketches.daily_user_sketches(log, PER_EXPERIMENT)
     return sketches.cumulative_reach(write_mart(daily, new_folder(spark, "daily-sketches")), PER_EXPERIMENT)
 
 
@@ -36,7 +37,8 @@ def approx_return_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def bootstrap_lift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lift's 95% interval from 1,000 resamples of users, overall and per country."""
-    return resampling.bootstrap_interval(subgroups.scope_counts(Models.from_parquet(spark, data_dir)[EXPERIMENT_RESULTS]))
+    results = Models.from_parquet(spark, data_dir)[EXPERIMENT_RESULTS]
+    return resampling.bootstrap_interval(subgroups.scope_counts(results))
 
 
 def aa_split_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ GENDER_EFFECT_WITHIN_DEVICE_SQL = f"""
 WITH {VISITORS},
 strata AS (
     SELECT count(*)::DOUBLE AS n, (count(*) FILTER (gender = 'female'))::DOUBLE AS women,
-           count(*) FILTER (completed_purchase) AS done, count(*) FILTER (gender = 'female' AND completed_purchase) AS a,
+           count(*) FILTER (completed_purchase) AS done,
+           count(*) FILTER (gender = 'female' AND completed_purchase) AS a,
            women - a AS b, done - a AS c, n - women - c AS d
     FROM visitors WHERE visited_payment AND gender IN ('female', 'male') AND device IN ('desktop', 'mobile')
     GROUP BY device HAVING n >= 2)

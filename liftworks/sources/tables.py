@@ -3,8 +3,8 @@
 Overwriting a Parquet folder deletes the old files first, so a stopped job leaves nothing to read.
 Here every write goes to a new subfolder and is published by creating one empty marker file:
 
-    <table>/000000000000-full-1f3a.../part-*.parquet
-    <table>/_published/000000000000-full-1f3a...
+    <table>/000000000007-full-1f3a.../part-*.parquet
+    <table>/_published/0000000000/000000000007-full-1f3a...
 
 Nothing is ever deleted; `StoredTable.unused_folders` tells a retention job what it may drop. A
 table has one writer at a time and any number of readers.
@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,9 +25,8 @@ from pyspark.sql.types import StructType
 from liftworks.sources.folders import Folder
 
 _MARKERS = "_published"
-_SCHEMA_FILE = "_schema.json"
-_FULL = "full"
-_CHANGES = "changes"
+_LAYOUT_FILE = "_layout.json"
+_FULL, _APPENDED, _CHANGED = "full", "appended", "changed"
 
 
 class _Version(NamedTuple):
@@ -39,16 +38,26 @@ class _Version(NamedTuple):
     def name(self) -> str:
         return f"{self.number:012d}-{self.kind}-{self.token}"
 
+    @property
+    def marker(self) -> str:
+        """Markers are filed by the hundred, so that finding the latest stays quick for a long-lived stream."""
+        return f"{_MARKERS}/{self.number // 100:010d}/{self.name}"
+
+
+def _newest_first(names: Iterable[str]) -> list[_Version]:
+    matches = (re.fullmatch(r"([0-9]{12})-([a-z]+)-([0-9a-f]{32})", name) for name in names)
+    return sorted((_Version(int(match[1]), match[2], match[3]) for match in matches if match), reverse=True)
 
-def _versions_among(names: Iterable[str]) -> list[_Version]:
-    matches = (re.fullmatch(rf"([0-9]{{12}})-({_FULL}|{_CHANGES})-([0-9a-f]{{32}})", name) for name in names)
-    return sorted(_Version(int(match[1]), match[2], match[3]) for match in matches if match)
+
+def _overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    untouched = rows.join(changes.select(*key), list(key), "left_anti").select(*rows.columns)
+    return untouched.unionByName(changes.where(~F.col("_deleted")).select(*rows.columns))
 
 
 class StoredTable:
-    """A Parquet table that is replaced in full.
+    """A Parquet table that is replaced in full, and in between may take either appends or upserts.
 
-    Versions are numbered from 0. A stream passes its batch number as `version` and reads with
+    Writes are numbered from 0. A stream passes its batch number as `version` and reads with
     `before`, which makes a replayed batch harmless: it sees what it saw the first time, and a
     version that is published already is not written again.
     """
@@ -58,18 +67,26 @@ class StoredTable:
         self._folder = Folder(spark, path)
 
     def exists(self, before: int | None = None) -> bool:
-        return bool(self._published(before))
+        """Whether anything has been published, or had been before the given version."""
+        return any(self._published(before))
 
-    def has_version(self, version: int) -> bool:
-        """Whether `version` is the latest published one. An earlier one is an error."""
-        latest = self._next_number() - 1
-        if version < latest:
-            raise ValueError(f"{self._folder.path} is at version {latest} and cannot go back to {version}")
-        return version == latest
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or those as they stood before the given version.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those as they stood before the given version."""
-        return self._scan(self._live(before))
+        `narrow` may drop rows by their key, and does so before anything is shuffled.
+        """
+
+        def scan(versions: Sequence[_Version]) -> DataFrame:
+            return narrow(self._scan(versions)) if narrow else self._scan(versions)
+
+        full, *later = self._live(before)
+        if not later or later[0].kind == _APPENDED:
+            return scan([full, *later])
+        key, changes = self._layout(later[0])["key"], scan(later)
+        if len(later) > 1:
+            age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        return _overlay(scan([full]), changes, key)
 
     def replace(
         self,
@@ -78,131 +95,117 @@ class StoredTable:
         version: int | None = None,
         partition_by: Sequence[str] = (),
         verify: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        """Make `rows` the table's whole contents and return them as stored.
+    ) -> None:
+        """Make `rows` the table's whole contents.
 
-        `verify` is shown the written rows before any reader is; if it raises, the earlier
-        contents stay.
+        `verify` is shown the written rows before any reader is. If it raises, the earlier contents stay.
         """
-        self._write(rows, _FULL, version, partition_by, verify)
-        return self.read()
+        self._write(rows, _FULL, version, partition_by=partition_by, verify=verify)
+
+    def append(self, rows: DataFrame, *, version: int | None = None) -> None:
+        """Add `rows` to the table."""
+        self._write(rows, _APPENDED if self.exists() else _FULL, version)
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        *,
+        delete_where: Column | bool = False,
+        version: int | None = None,
+        max_pending: int = 16,
+    ) -> None:
+        """Apply one change per non-null `key`: a delete where `delete_where` holds, else an insert or update.
+
+        Only the changes are written, and readers lay them over the last full version. After
+        `max_pending` upserts, the next one folds them all into a new full version.
+        """
+        number = self._next_number() if version is None else version
+        marked = changes.withColumn("_deleted", F.lit(delete_where))
+        if not self.exists():
+            self._write(marked.where(~F.col("_deleted")).drop("_deleted"), _FULL, number)
+        elif len(self._live()) > max_pending:
+            self._write(_overlay(self.read(), marked, key), _FULL, number)
+        else:
+            self._write(marked.withColumn("_version", F.lit(number).cast("long")), _CHANGED, number, key=key)
 
     def current_folders(self) -> list[str]:
-        """The Parquet folders that make up the table now, for readers outside this library."""
+        """The Parquet folders that make up the table now, oldest first. After `replace` there is one."""
         return [self._folder.child(version.name) for version in self._live()]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and of stopped writes that a later write has overtaken.
+        """Folders of replaced versions, and of stopped writes that a later write has overtaken.
 
         What the latest version replaced still counts as used, by slow readers and replayed batches.
         """
         latest = self._next_number() - 1
-        if latest < 0:
-            return []
-        used = {*self._live(), *(self._live(latest) if self.exists(latest) else ())}
-        written = _versions_among(self._folder.names_in("."))
-        return [self._folder.child(v.name) for v in written if v not in used and v.number <= latest]
+        used = {version for before in (None, latest) if self.exists(before) for version in self._live(before)}
+        unused = (version for version in _newest_first(self._folder.names_in(".")) if version not in used)
+        return [self._folder.child(version.name) for version in unused if version.number <= latest]
 
-    def _published(self, before: int | None = None) -> list[_Version]:
-        versions = _versions_among(self._folder.names_in(_MARKERS))
-        return [version for version in versions if before is None or version.number < before]
+    def _published(self, before: int | None = None) -> Iterator[_Version]:
+        """The published versions, newest first."""
+        for hundred in sorted(self._folder.names_in(_MARKERS), reverse=True):
+            versions = _newest_first(self._folder.names_in(f"{_MARKERS}/{hundred}"))
+            yield from (version for version in versions if before is None or version.number < before)
 
     def _next_number(self) -> int:
-        published = self._published()
-        return published[-1].number + 1 if published else 0
+        return next((version.number + 1 for version in self._published()), 0)
 
     def _live(self, before: int | None = None) -> list[_Version]:
-        """The last full version and everything published after it."""
-        published = self._published(before)
-        if not published:
-            raise FileNotFoundError(f"no table has been stored at {self._folder.path}")
-        start = max(index for index, version in enumerate(published) if version.kind == _FULL)
-        return published[start:]
+        """The last full version and everything published after it, oldest first."""
+        live = []
+        for version in self._published(before):
+            live.append(version)
+            if version.kind == _FULL:
+                return live[::-1]
+        raise FileNotFoundError(f"no table has been stored at {self._folder.path}")
+
+    def _layout(self, version: _Version) -> dict:
+        return json.loads(self._folder.read_text(f"{version.name}/{_LAYOUT_FILE}"))
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._folder.read_text(f"{versions[0].name}/{_SCHEMA_FILE}")))
-        folders = [self._folder.child(version.name) for version in versions]
-        return self._spark.read.schema(schema).parquet(*folders)
+        reader = self._spark.read.schema(StructType.fromJson(self._layout(versions[0])["schema"]))
+        return reader.parquet(*(self._folder.child(version.name) for version in versions))
 
     def _write(
         self,
         rows: DataFrame,
         kind: str,
         number: int | None,
+        *,
+        key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        if number is None:
-            number = self._next_number()
-        elif self.has_version(number):
+        latest = next(self._published(), None)
+        version = _Version(latest.number + 1 if latest else 0, kind, uuid.uuid4().hex)
+        if latest and number == latest.number:
             return
-        version = _Version(number, kind, uuid.uuid4().hex)
+        if number not in (None, version.number):
+            raise ValueError(f"{self._folder.path} expects version {version.number} next, not {number}")
+        if latest and {kind, latest.kind} == {_APPENDED, _CHANGED}:
+            raise ValueError(f"{self._folder.path} cannot take both appends and upserts")
+
         rows.write.partitionBy(*partition_by).parquet(self._folder.child(version.name))
-        self._folder.create(f"{version.name}/{_SCHEMA_FILE}", rows.schema.json())
+        layout = {"schema": rows.schema.jsonValue(), "key": list(key)}
+        self._folder.create(f"{version.name}/{_LAYOUT_FILE}", json.dumps(layout))
         if verify:
             verify(self._scan([version]))
-        if self._next_number() > number:
+        if self._next_number() != version.number:
             raise RuntimeError(f"another job wrote to {self._folder.path} in the meantime")
-        self._folder.create(f"{_MARKERS}/{version.name}")
-
-
-class AppendTable(StoredTable):
-    """A stored table that grows by batches of rows."""
-
-    def append(self, rows: DataFrame, *, version: int | None = None) -> None:
-        self._write(rows, _CHANGES if self.exists() else _FULL, version)
-
-
-class KeyedTable(StoredTable):
-    """A stored table with one row per non-null key, which takes inserts, updates and deletes.
-
-    An upsert writes only the changed rows, and readers lay them over the last full version. After
-    `max_pending` upserts, the next one folds them all into a new full version.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_pending: int = 16):
-        super().__init__(spark, path)
-        self._key = list(key)
-        self._max_pending = max_pending
-
-    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `narrow` may drop rows by their key, and does so before anything is shuffled."""
-
-        def scan(versions: Sequence[_Version]) -> DataFrame:
-            return narrow(self._scan(versions)) if narrow else self._scan(versions)
-
-        full, *pending = self._live(before)
-        if not pending:
-            return scan([full])
-        changes = scan(pending)
-        if len(pending) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return self._overlay(scan([full]), changes)
-
-    def upsert(self, changes: DataFrame, *, delete_where: Column | None = None, version: int | None = None) -> None:
-        """Apply one change per key: a delete where `delete_where` holds, else an insert or update."""
-        number = self._next_number() if version is None else version
-        marked = changes.withColumn("_deleted", F.lit(False) if delete_where is None else delete_where)
-        if not self.exists():
-            self._write(marked.where(~F.col("_deleted")).drop("_deleted"), _FULL, number)
-        elif len(self._live()) > self._max_pending:
-            self._write(self._overlay(self.read(), marked), _FULL, number)
-        else:
-            self._write(marked.withColumn("_version", F.lit(number).cast("long")), _CHANGES, number)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(*self._key), self._key, "left_anti").select(*rows.columns)
-        return untouched.unionByName(changes.where(~F.col("_deleted")).select(*rows.columns))
+        self._folder.create(version.marker)
 
 
-def write_mart(rows: DataFrame, path: str) -> DataFrame:
+def write_mart(rows: DataFrame, path: str, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Store `rows` at `path`, replacing what was there in full, and return them as stored."""
-    return StoredTable(rows.sparkSession, path).replace(rows)
+    table = StoredTable(rows.sparkSession, path)
+    table.replace(rows, verify=verify)
+    return table.read()
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    """Read what `write_mart` stored last, without touching the raw files."""
+    """Read the table that any job has stored at `path`, without touching the raw files."""
     return StoredTable(spark, path).read()
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftworks.functions.rows import union_all
 from liftworks.operators import cleaning
 from liftworks.operators.diagnostics import hourly_exposures
-from liftworks.operators.joins import Selection
 from liftworks.operators.staging import stage_experiment
-from liftworks.sources.tables import AppendTable, KeyedTable, StoredTable
+from liftworks.plans.incremental import update_experiment_mart
+from liftworks.plans.models import EXPERIMENT_RESULTS
+from liftworks.sources.tables import StoredTable
 from liftworks.streaming.job import StreamJob
 from liftworks.streaming.sightings import sightings
 
@@ -20,7 +20,7 @@ class ExposureIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._exposures = AppendTable(spark, f"{folder}/exposures")
+        self._exposures = StoredTable(spark, f"{folder}/exposures")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         rows = stage_experiment(arrivals)
@@ -43,17 +43,13 @@ class CleanUsers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, countries: DataFrame):
         super().__init__(spark, folder)
         self._countries = countries
-        self._mart = KeyedTable(spark, f"{folder}/experiment_results", ["user_id"])
+        self._mart = StoredTable(spark, f"{folder}/{EXPERIMENT_RESULTS}")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return cleaning.user_summaries(cleaning.valid_assignments(stage_experiment(arrivals)))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        countries = Selection(batch.select("user_id")).narrow(self._countries)
-        current = cleaning.experiment_results(cleaning.attach_country(cleaning.users_of_summaries(batch), countries))
-        withdrawn = batch.where(~cleaning.is_clean()).select("user_id")
-        changes = union_all([current, withdrawn])
-        self._mart.upsert(changes, delete_where=F.col("experiment_group").isNull(), version=batch_no)
+        update_experiment_mart(self._mart, batch, self._countries, version=batch_no)
 
     def read(self) -> DataFrame:
         return self._mart.read()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from liftworks.session import scoped_settings
+from liftworks.sources.workspace import cached
 
 # Unless the session says otherwise, state goes to RocksDB, since state per user outgrows the heap.
 # Keeping count of its rows would cost a second lookup for every write.
@@ -70,9 +71,6 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
         # State is committed by computing the batch, so that happens once and in full, even when
         # `store` reads it twice or finds a replayed batch stored already.
-        batch.persist()
-        try:
+        with cached(batch):
             batch.write.format("noop").mode("append").save()
             self.store(batch, batch_no)
-        finally:
-            batch.unpersist()

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftworks.definitions import ALPHA, ARMS
+from liftworks.functions.rows import union_all
 from liftworks.operators import cleaning, experiment, revisions
 from liftworks.operators.experiment import ARM_COUNTS, EFFECT
 from liftworks.operators.joins import Selection
 from liftworks.plans.models import PER_EXPERIMENT, stage_portfolio
-from liftworks.sources.tables import AppendTable, KeyedTable, StoredTable
+from liftworks.sources.tables import StoredTable
+from liftworks.sources.workspace import cached
 from liftworks.streaming.job import StreamJob
 from liftworks.streaming.sightings import sightings
 
@@ -22,7 +24,7 @@ class ContaminationAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._alerts = AppendTable(spark, f"{folder}/alerts")
+        self._alerts = StoredTable(spark, f"{folder}/alerts")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         valid = cleaning.valid_assignments(stage_portfolio(arrivals))
@@ -50,7 +52,7 @@ class PortfolioMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, alpha: float = ALPHA):
         super().__init__(spark, folder)
         self._alpha = alpha
-        self._users = KeyedTable(spark, f"{folder}/user_summaries", _MEMBER)
+        self._users = StoredTable(spark, f"{folder}/user_summaries")
         self._scoreboard = StoredTable(spark, f"{folder}/scoreboard")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -58,17 +60,14 @@ class PortfolioMonitor(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         arrived = cleaning.user_summaries(batch, PER_EXPERIMENT)
-        has_history = self._scoreboard.exists(before=batch_no)
-        known = self._users.read(batch_no, Selection(batch.select(*_MEMBER)).narrow) if has_history else arrived.limit(0)
-        revised = revisions.revised_summaries(known, arrived, PER_EXPERIMENT).persist()
-        try:
-            self._users.upsert(revised.select(*_MEMBER, "after.*"), version=batch_no)
-            counts = revisions.arm_count_changes(revised, PER_EXPERIMENT)
-            if has_history:
-                counts = counts.unionByName(self._scoreboard.read(batch_no).select(*counts.columns))
+        known, totals = arrived.limit(0), []
+        if batch_no > 0:
+            known = self._users.read(before=batch_no, narrow=Selection(batch.select(*_MEMBER)).narrow)
+            totals = [self._scoreboard.read(before=batch_no)]
+        with cached(revisions.revised_summaries(known, arrived, PER_EXPERIMENT)) as revised:
+            self._users.upsert(revised.select(*_MEMBER, "after.*"), _MEMBER, version=batch_no)
+            counts = union_all([*totals, revisions.arm_count_changes(revised, PER_EXPERIMENT)])
             self._scoreboard.replace(self._score(counts), version=batch_no)
-        finally:
-            revised.unpersist()
 
     def read(self) -> DataFrame:
         return self._scoreboard.read()

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from liftworks.functions.rows import as_rows, is_true, union_all
 from liftworks.operators.events import PURCHASE, SIGNUP, placed_events
 from liftworks.operators.joins import Selection, hot_keys, salted_join
-from liftworks.sources.tables import KeyedTable, StoredTable
+from liftworks.sources.tables import StoredTable
 from liftworks.streaming.job import StreamJob
 
 _GRACE = timedelta(days=1)
-_USER_DAY = ["user_id", "day"]
+_USER_DAY = ("user_id", "day")
+_SIGNUP = (*_USER_DAY, "signup_ts")
 
 
 class SignupAbandonment(StreamJob):
@@ -30,55 +31,56 @@ class SignupAbandonment(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._purchases = KeyedTable(spark, f"{folder}/purchase_times", _USER_DAY)
-        self._unsettled = KeyedTable(spark, f"{folder}/unsettled_signups", [*_USER_DAY, "signup_ts"])
+        self._purchases = StoredTable(spark, f"{folder}/purchase_times")
+        self._unsettled = StoredTable(spark, f"{folder}/unsettled_signups")
         self._clock = StoredTable(spark, f"{folder}/latest_event")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return placed_events(arrivals).withColumn("day", F.to_date("ts"))
+        return placed_events(arrivals).withColumns({"day": F.to_date("ts"), "is_new": F.lit(True)})
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        time, day = F.col("ts"), F.col("day")
-        signups = batch.where(F.col("event_type") == SIGNUP).select(*_USER_DAY, time.alias("signup_ts"))
-        purchases = batch.where(F.col("event_type") == PURCHASE).select(
-            "user_id",
-            as_rows(
-                [
-                    {"day": day, "last_that_day": time, "first_next_day": None},
-                    {"day": F.date_sub(day, 1), "last_that_day": None, "first_next_day": time},
-                ]
-            ),
-        )
+        time = F.col("ts")
+        signups = batch.where(F.col("event_type") == SIGNUP).select(*_USER_DAY, "is_new", time.alias("signup_ts"))
+        purchases = _purchase_times(batch)
         times = batch.select(time.alias("latest_ts"))
-        signups, purchases = (rows.withColumn("is_new", F.lit(True)) for rows in (signups, purchases))
-        if self._clock.exists(before=batch_no):
+        if batch_no > 0:
             touched = Selection(union_all([signups, purchases]).select(*_USER_DAY))
-            signups = union_all([signups, self._unsettled.read(batch_no, touched.narrow)])
-            purchases = union_all([purchases, self._purchases.read(batch_no, touched.narrow)])
-            times = union_all([times, self._clock.read(batch_no)])
+            signups = union_all([signups, self._unsettled.read(before=batch_no, narrow=touched.narrow)])
+            purchases = union_all([purchases, self._purchases.read(before=batch_no, narrow=touched.narrow)])
+            times = union_all([times, self._clock.read(before=batch_no)])
 
         is_new = is_true(F.bool_or("is_new")).alias("is_new")
         purchases = purchases.groupBy(*_USER_DAY).agg(
             F.max("last_that_day").alias("last_that_day"), F.min("first_next_day").alias("first_next_day"), is_new
         )
-        signups = signups.groupBy(*_USER_DAY, "signup_ts").agg(is_new)
-        self._purchases.upsert(purchases.where("is_new").drop("is_new"), version=batch_no)
-        self._unsettled.upsert(self._judge(signups, purchases), delete_where=F.col("deadline").isNull(), version=batch_no)
-        # The clock goes last: readers take it as the sign that the batch is stored in full.
+        verdicts = _settle(signups.groupBy(*_SIGNUP).agg(is_new), purchases.drop("is_new"))
+        self._purchases.upsert(purchases.where("is_new").drop("is_new"), _USER_DAY, version=batch_no)
+        self._unsettled.upsert(verdicts, _SIGNUP, delete_where=F.col("deadline").isNull(), version=batch_no)
+        # The clock goes last, so that no reader finds a signup overdue which this batch settles.
         self._clock.replace(times.agg(F.max("latest_ts").alias("latest_ts")), version=batch_no)
 
     def read(self) -> DataFrame:
         is_overdue = F.col("deadline") < self._clock.read().scalar()
         return self._unsettled.read().where(is_overdue).select("user_id", "signup_ts", "deadline")
 
-    @staticmethod
-    def _judge(signups: DataFrame, purchases: DataFrame) -> DataFrame:
-        """The new and the newly settled signups. A settled one has no deadline."""
-        deadline = F.col("signup_ts") + F.lit(_GRACE)
-        is_settled = is_true((F.col("last_that_day") >= F.col("signup_ts")) | (F.col("first_next_day") <= deadline))
-        busy_days = hot_keys(signups.groupBy(*_USER_DAY).count(), _USER_DAY, "count")
-        return (
-            salted_join(signups, purchases.drop("is_new"), _USER_DAY, busy_days, "left")
-            .where(F.col("is_new") | is_settled)
-            .select(*_USER_DAY, "signup_ts", F.when(~is_settled, deadline).alias("deadline"))
-        )
+
+def _purchase_times(events: DataFrame) -> DataFrame:
+    """Each purchase twice: for the signups of its own day, and for those of the day before."""
+    time, day = F.col("ts"), F.col("day")
+    roles = [
+        {"day": day, "last_that_day": time, "first_next_day": None},
+        {"day": F.date_sub(day, 1), "last_that_day": None, "first_next_day": time},
+    ]
+    return events.where(F.col("event_type") == PURCHASE).select("user_id", "is_new", as_rows(roles))
+
+
+def _settle(signups: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The new and the newly settled signups. A settled one has no deadline."""
+    deadline = F.col("signup_ts") + F.lit(_GRACE)
+    is_settled = is_true((F.col("last_that_day") >= F.col("signup_ts")) | (F.col("first_next_day") <= deadline))
+    busy_days = hot_keys(signups.groupBy(*_USER_DAY).count(), _USER_DAY, "count")
+    return (
+        salted_join(signups, purchases, _USER_DAY, busy_days, "left")
+        .where(F.col("is_new") | is_settled)
+        .select(*_SIGNUP, F.when(~is_settled, deadline).alias("deadline"))
+    )

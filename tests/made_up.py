@@ -28,7 +28,10 @@ BOT, MONITOR = 2**63 - 1, -(2**63)
 
 # The logs span the night on which New York, the tests' session time zone, skips an hour.
 _START = datetime(2025, 3, 8, 22)
-_ODD_TEXTS = (None, "", " ", "Unknown", "MÓVIL", "Mobile ", 'say "hi", twice', "two\nlines", "c:\\temp\\", "NULL", "😀", "ﬁ")
+_ODD_TEXTS = (
+    *(None, "", " ", "NULL", "Unknown", "Mobile ", "MÓVIL", "😀", "ﬁ"),
+    *('"', '""', 'say "hi", twice', "two\nlines", "cut\r", "cr\r\nlf", "c:\\temp\\", "#note", "nul\0"),
+)
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -139,7 +142,7 @@ def odd_csv_files(rng: random.Random, tables: Tables) -> list[tuple]:
             text = text[:cut] + rng.choice(noise) + text[cut + rng.randrange(2) :]
         return text
 
-    texts = [("ab_data", ""), ("ab_data", ""), ("countries", ""), ("other", "\ufeff\r\n\n"), ("other", "b,,b,\"a\",page")]
+    texts = [("ab_data", ""), ("ab_data", ""), ("countries", ""), ("other", "\ufeff\r\n\n"), ("other", 'b,,b,"a",page')]
     for source in rng.choices(catalog.WAREHOUSE_SOURCES, k=120):
         columns = [*range(len(source.fields)), *rng.choice(((), (), (), (-1,), (-1, -1), (0,)))]
         rng.shuffle(columns)

@@ -32,7 +32,13 @@ def test_each_rule_removes_its_rows(models_of):
     )
     assert_rows(
         diagnostics.cleaning_waterfall(models[LOG]).drop("fate_order"),
-        [("unusable", 0, 0, 0), ("mismatched", 3, 3, 1), ("contaminated", 2, 1, 1), ("repeat", 1, 1, 1), ("kept", 4, 4, 2)],
+        [
+            ("unusable", 0, 0, 0),
+            ("mismatched", 3, 3, 1),
+            ("contaminated", 2, 1, 1),
+            ("repeat", 1, 1, 1),
+            ("kept", 4, 4, 2),
+        ],
     )
 
 

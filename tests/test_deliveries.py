@@ -63,7 +63,8 @@ def _accepted(data_dir, source_name, fields):
 
 
 def test_exposure_files(spark, data_dir):
-    assert_rows(deliveries.ingest_exposure_csv(spark, data_dir), _accepted(data_dir, "ab_data", catalog.EXPOSURES.fields))
+    expected = _accepted(data_dir, "ab_data", catalog.EXPOSURES.fields)
+    assert_rows(deliveries.ingest_exposure_csv(spark, data_dir), expected)
 
 
 def test_country_files(spark, data_dir):
@@ -87,7 +88,8 @@ def test_step_files(spark, data_dir):
 
 
 def _files(spark, source_name, *texts):
-    return local_rows(spark, [(number, source_name, text) for number, text in enumerate(texts)], catalog.CSV_FILES.schema)
+    rows = [(number, source_name, text) for number, text in enumerate(texts)]
+    return local_rows(spark, rows, catalog.CSV_FILES.schema)
 
 
 def test_rejects_are_stored_with_file_position_reason_and_text(spark, tmp_path):
@@ -110,7 +112,11 @@ def test_rejects_are_stored_with_file_position_reason_and_text(spark, tmp_path):
 @pytest.mark.parametrize(
     ("data_type", "sound", "malformed"),
     [
-        ("bigint", ["-0", "007", str(-(2**63)), "0" * 40 + "1"], ["+1", "1.0", "1e3", "1 ", "-", "٣", str(2**63), "1L"]),
+        (
+            "bigint",
+            ["-0", "007", str(-(2**63)), "0" * 40 + "1"],
+            ["+1", "1.0", "1e3", "1 ", "-", "٣", str(2**63), "1L"],
+        ),
         ("int", [str(2**31 - 1)], [str(2**31)]),
         ("date", ["2024-02-29", "0001-01-01"], ["2025-02-29", "2025-1-01", "2025-01", "0000-01-01", "2025-01-01T"]),
         (
@@ -135,5 +141,6 @@ def test_very_long_lines_are_read_whole(spark):
 
 
 def test_dates_before_the_gregorian_calendar_can_be_stored(spark, tmp_path):
-    loaded = ingest.ingest_profiles(_files(spark, "user_table", "user_id,date,device,sex\n1,0025-03-01,A,B"), str(tmp_path))
+    files = _files(spark, "user_table", "user_id,date,device,sex\n1,0025-03-01,A,B")
+    loaded = ingest.ingest_profiles(files, str(tmp_path))
     assert_rows(loaded.staged, [(0, 1, datetime(25, 3, 1).date(), "a", "b")])

@@ -56,16 +56,19 @@ def test_cumulative_reach(spark, data_dir):
 
 
 def test_heavy_users_are_found_and_light_ones_are_not(spark, data_dir):
-    exact = dict(run_sql("SELECT user_id, count(*) FROM ab_data WHERE user_id IS NOT NULL GROUP BY ALL", data_dir).fetchall())
+    counts = "SELECT user_id, count(*) FROM ab_data WHERE user_id IS NOT NULL GROUP BY ALL"
+    exact = dict(run_sql(counts, data_dir).fetchall())
     total = sum(exact.values())
     found = dict(estimates.approx_heavy_users(spark, data_dir).collect())
     assert {user for user, rows in exact.items() if rows >= 0.003 * total} <= set(found)
-    assert all(exact[user] >= 0.002 * total and abs(rows - exact[user]) <= 0.001 * total for user, rows in found.items())
+    for user, rows in found.items():
+        assert exact[user] >= 0.002 * total and abs(rows - exact[user]) <= 0.001 * total
 
 
 def test_hundreds_of_heavy_users_among_a_million_others(spark):
     user = F.when(F.col("id") % 1000 < 600, F.col("id") % 200).otherwise(F.col("id"))
-    found = dict(sketches.frequent_users(spark.range(3_000_000, numPartitions=16).select(user.alias("user_id"))).collect())
+    log = spark.range(3_000_000, numPartitions=16).select(user.alias("user_id"))
+    found = dict(sketches.frequent_users(log).collect())
     assert found == pytest.approx(dict.fromkeys(range(200), 9000), abs=750)
 
 
@@ -75,7 +78,8 @@ def test_return_gaps_are_exact_when_users_are_too_many_to_broadcast(spark, odd_d
 
 
 def test_return_gap_quantiles_hold_their_ranks(spark, data_dir):
-    gaps = dict(run_sql(f"SELECT experiment_group, list_sort(list(gap_seconds)) FROM ({GAPS}) GROUP BY ALL", data_dir).fetchall())
+    per_arm = f"SELECT experiment_group, list_sort(list(gap_seconds)) FROM ({GAPS}) GROUP BY ALL"
+    gaps = dict(run_sql(per_arm, data_dir).fetchall())
     rows = estimates.approx_return_gap_quantiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == [(arm, rank) for arm in sorted(gaps) for rank in (25, 50, 75, 90, 99)]
     for arm, rank, count, gap in rows:
@@ -90,7 +94,8 @@ def test_bootstrap_agrees_with_the_wald_interval_and_with_itself(spark, data_dir
         scoped AS (SELECT 'All' AS scope, * FROM results
                    UNION ALL SELECT country, * FROM results WHERE country IN ('US', 'UK', 'CA')),
         {statistics("scoped", "scope")}
-        SELECT scope, lift_pp, ci_low_pp, ci_high_pp, 100 * sqrt(v) FROM stats WHERE smaller_arm >= 100 ORDER BY scope"""
+        SELECT scope, lift_pp, ci_low_pp, ci_high_pp, 100 * sqrt(v)
+        FROM stats WHERE smaller_arm >= 100 ORDER BY scope"""
     found = sorted(estimates.bootstrap_lift_interval(spark, data_dir).collect())
     for row, (scope, lift, low, high, error) in zip(found, run_sql(wald, data_dir).fetchall(), strict=True):
         assert (row.scope, row.lift_pp) == (scope, pytest.approx(lift))
@@ -103,7 +108,8 @@ def test_bootstrap_from_counts_equals_resampling_the_users(spark):
     counts = local_rows(spark, [(400, 300, 12, 45), (400, 300, 9, 45), (400, 300, 12, 291), (99, 300, 12, 45)], schema)
     (row,) = resampling.bootstrap_interval(counts, resamples=20_000).collect()
     pick = np.random.default_rng(1).choice
-    lifts = pick(np.arange(300) < 45, (20_000, 300)).mean(axis=1) - pick(np.arange(400) < 12, (20_000, 400)).mean(axis=1)
+    control, treatment = np.arange(400) < 12, np.arange(300) < 45
+    lifts = pick(treatment, (20_000, 300)).mean(axis=1) - pick(control, (20_000, 400)).mean(axis=1)
     assert (row.ci_low_pp, row.ci_high_pp) == pytest.approx(tuple(np.percentile(lifts * 100, [2.5, 97.5])), abs=0.2)
 
 
@@ -120,7 +126,8 @@ def test_aa_splits_fire_at_about_the_nominal_rate(spark, data_dir):
         n_b = users - row.n_a
         gap = row.conv_a / row.n_a - (conversions - row.conv_a) / n_b
         assert abs(row.n_a - users / 2) <= 3 * math.sqrt(users)
-        assert row.p_value == pytest.approx(math.erfc(abs(gap) / math.sqrt(2 * rate * (1 - rate) * users / row.n_a / n_b)))
+        z = gap / math.sqrt(rate * (1 - rate) * (1 / row.n_a + 1 / n_b))
+        assert row.p_value == pytest.approx(math.erfc(abs(z) / math.sqrt(2)))
     assert 1 <= sum(row.p_value < 0.05 for row in rows) <= 25
     assert 65 <= sum(row.p_value < 0.5 for row in rows) <= 135
 

@@ -27,9 +27,11 @@ CASES = {
 
 def users_of(spark, cases, key="case"):
     """Expand counts into one row per user."""
-    counts = local_rows(spark, [(name, *row) for name, row in cases.items()], f"`{key}` string, x0 int, n0 int, x1 int, n1 int")
+    schema = f"`{key}` string, x0 int, n0 int, x1 int, n1 int"
+    counts = local_rows(spark, [(name, *row) for name, row in cases.items()], schema)
     arms = as_rows(
-        {"experiment_group": arm, "x": F.col(f"x{i}"), "n": F.col(f"n{i}")} for i, arm in enumerate(("control", "treatment"))
+        {"experiment_group": arm, "x": F.col(f"x{i}"), "n": F.col(f"n{i}")}
+        for i, arm in enumerate(("control", "treatment"))
     )
     return (
         counts.select(key, arms)

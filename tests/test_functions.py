@@ -47,9 +47,8 @@ def test_report_percent_rounds_as_numpy_does(spark):
 
 
 def test_clock_ignores_the_hour_that_the_session_zone_skips(spark):
-    rows = local_rows(
-        spark, [(datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 10, 2, 45, 0, 500000))], "a timestamp_ntz, b timestamp_ntz"
-    )
+    times = (datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 10, 2, 45, 0, 500000))
+    rows = local_rows(spark, [times], "a timestamp_ntz, b timestamp_ntz")
     a, b = F.col("a"), F.col("b")
     measures = rows.select(
         clock.whole_days_between(a, b),

@@ -70,7 +70,7 @@ def test_reports_come_in_reading_order(spark, odd_dir):
 
 def test_loss_can_be_negative(spark):
     metrics = funnel.step_metrics(local_rows(spark, [(10, 2, 5, 0)], COUNTS))
-    assert_rows(metrics.select("step_order", "drop_off_count", "drop_off_pct").where("step_order = 3"), [(3, -3, -150.0)])
+    assert_rows(metrics.where("step_order = 3").select("drop_off_count", "drop_off_pct"), [(-3, -150.0)])
 
 
 @pytest.mark.parametrize(
@@ -163,5 +163,6 @@ def test_ordered_funnel_is_strict_in_order_and_inclusive_at_the_deadline(spark):
 
 
 def test_ordered_funnel_is_the_same_when_busy_days_are_salted(spark, odd_dir):
-    salted = events.ordered_funnel(scan_parquet(spark, odd_dir, EVENTS), limits=JoinLimits(rows_per_salt=5, hot_keys=20))
+    limits = JoinLimits(rows_per_salt=5, hot_keys=20)
+    salted = events.ordered_funnel(scan_parquet(spark, odd_dir, EVENTS), limits=limits)
     assert_matches_sql(salted, EVENT_ORDERED_FUNNEL_SQL, odd_dir)

@@ -37,8 +37,11 @@ def _assert_is_maximum_likelihood(fit, users):
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_logistic_model_maximises_the_likelihood(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
-    sql = f"WITH {EXPERIMENT} SELECT experiment_group, country, converted FROM results WHERE country IN ('US', 'UK', 'CA')"
-    _assert_is_maximum_likelihood(learning.conversion_logistic_model(spark, data_dir).collect(), run_sql(sql, data_dir).fetchall())
+    users = f"""
+        WITH {EXPERIMENT}
+        SELECT experiment_group, country, converted FROM results WHERE country IN ('US', 'UK', 'CA')"""
+    fit = learning.conversion_logistic_model(spark, data_dir).collect()
+    _assert_is_maximum_likelihood(fit, run_sql(users, data_dir).fetchall())
 
 
 def test_logistic_model_converges_on_extreme_rates(spark):
@@ -92,7 +95,8 @@ def test_propensity_recovers_the_true_chances_of_held_out_visitors(spark, tmp_pa
 
 def test_held_out_labels_change_the_reported_loss_but_no_score(spark, odd_dir, tmp_path):
     visitors, test_from = Models.from_parquet(spark, odd_dir).visitors(), date(2025, 4, 1)
-    all_buy = visitors.withColumn("completed_purchase", F.expr("completed_purchase OR (session_date >= '2025-04-01') <=> true"))
+    bought = F.when(F.col("session_date") >= test_from, True).otherwise(F.col("completed_purchase"))
+    all_buy = visitors.withColumn("completed_purchase", bought)
     scores = scoring.score_purchase_propensity(visitors, str(tmp_path), test_from).select("user_id", "score").collect()
     relabelled = scoring.score_purchase_propensity(all_buy, str(tmp_path), test_from).collect()
 
@@ -143,9 +147,11 @@ def test_rules_recover_the_planted_outage(spark, odd_dir):
 
     payers = f"""
         WITH {VISITORS}
-        SELECT if(device = 'desktop' AND month(session_date) = 3, 1, 2), count(*), count(*) FILTER (NOT completed_purchase)
+        SELECT if(device = 'desktop' AND month(session_date) = 3, 1, 2),
+               count(*), count(*) FILTER (NOT completed_purchase)
         FROM visitors WHERE visited_payment GROUP BY ALL"""
-    assert_rows(((row.rule_no, row.payers, row.abandoners) for row in (first, *others)), run_sql(payers, odd_dir).fetchall())
+    counted = [(row.rule_no, row.payers, row.abandoners) for row in (first, *others)]
+    assert_rows(counted, run_sql(payers, odd_dir).fetchall())
 
 
 def test_no_rule_is_learnt_from_noise_or_from_nothing(spark, odd_dir, empty_dir):

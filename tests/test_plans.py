@@ -7,13 +7,12 @@ import logging
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from liftworks.definitions import SEARCH
 from liftworks.operators.staging import stage_experiment
 from liftworks.plans import exports, marts, reports
 from liftworks.plans.checks import FailedChecks, parse_checks
-from liftworks.plans.incremental import ExperimentMart, load_daily_funnel
+from liftworks.plans.incremental import load_daily_funnel, merge_delivery, update_experiment_mart
 from liftworks.plans.models import (
     EXPERIMENT_RESULTS,
     FUNNEL_METRICS,
@@ -40,7 +39,10 @@ FAULTY_SHOP = {**SMALL_SHOP, SEARCHES: [*SMALL_SHOP[SEARCHES], (1, "again"), (No
 
 @pytest.fixture
 def csv_models(spark, tmp_path_factory):
-    return lambda tables: Models.from_csv(spark, write_csv_exports(tmp_path_factory.mktemp("csv"), tables), multiline=True)
+    def models(tables):
+        return Models.from_csv(spark, write_csv_exports(tmp_path_factory.mktemp("csv"), tables), multiline=True)
+
+    return models
 
 
 def _users_per_step(spark, folder):
@@ -65,7 +67,8 @@ def test_the_restart_sets_bad_rows_aside_and_passes(spark, csv_models, tmp_path)
     assert {row.status for row in status} == {"passed"}
     assert {row.model: row.row_count for row in status} == {name: spark.table(name).count() for name in MODELS}
     assert _users_per_step(spark, tmp_path) == [8, 4, 4, 2]
-    assert {path.name for path in tmp_path.iterdir()} & set(MODELS) == {FUNNEL_METRICS, FUNNEL_SEGMENTS, EXPERIMENT_RESULTS}
+    stored = {path.name for path in tmp_path.iterdir()}
+    assert stored & set(MODELS) == {FUNNEL_METRICS, FUNNEL_SEGMENTS, EXPERIMENT_RESULTS}
     assert "InMemoryTableScan" not in executed_plan(spark.table(JOURNEY))
 
     set_aside = read_mart(spark, f"{tmp_path}/set_aside_rows").collect()
@@ -89,7 +92,9 @@ def test_checks_on_an_unknown_model_are_refused(csv_models, tmp_path):
     ],
     ids=["metrics", "segments", "results"],
 )
-def test_marts_from_dirty_csv_report_faults_and_carry_on(spark, csv_models, odd_tables, odd_dir, tmp_path, build, name, sql, checks):
+def test_marts_from_dirty_csv_report_faults_and_carry_on(
+    spark, csv_models, odd_tables, odd_dir, tmp_path, build, name, sql, checks
+):
     assert_matches_sql(build(csv_models(odd_tables), str(tmp_path)), sql, odd_dir)
     assert [row.passed for row in read_mart(spark, f"{tmp_path}/{name}_source_checks").collect()] == [False] * checks
 
@@ -101,21 +106,30 @@ def test_a_mart_that_fails_its_checks_is_not_published(spark, models_of, tmp_pat
     assert read_mart(spark, f"{tmp_path}/{EXPERIMENT_RESULTS}").count() == 4
 
 
-def test_merging_in_any_order_after_a_stop_and_twice_equals_a_full_build(spark, odd_dir, tmp_path):
-    models, mart = Models.from_parquet(spark, odd_dir), ExperimentMart(spark, str(tmp_path))
+def test_merging_out_of_order_after_a_stop_and_twice_equals_a_full_build(spark, odd_dir, tmp_path, monkeypatch):
+    models, folder = Models.from_parquet(spark, odd_dir), str(tmp_path)
     later = stage_experiment(scan_parquet(spark, odd_dir, catalog.LATER_EXPOSURES))
-    countries = models[USER_COUNTRIES]
-    mart.merge(later, countries)
-    before = mart.read().collect()
+    merge_delivery(later, models[USER_COUNTRIES], folder)
+
+    def stop_between_the_two_tables(*args):
+        update_experiment_mart(*args)
+        raise RuntimeError("power cut")
 
-    with pytest.raises(Exception, match="lost executor"):
-        mart.merge(models[LOG], countries.withColumn("country", F.coalesce("country", F.raise_error("lost executor"))))
-    assert_rows(mart.read(), before)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr("liftworks.plans.incremental.update_experiment_mart", stop_between_the_two_tables)
+        merge_delivery(models[LOG], models[USER_COUNTRIES], folder)
 
     for delivery in (models[LOG], later):
-        mart.merge(delivery, countries)
-        assert_matches_sql(mart.read(), EXPERIMENT_MART_MERGE_SQL, odd_dir)
-    assert spark.read.parquet(StoredTable(spark, tmp_path).current_folders()[-1]).isEmpty()
+        assert_matches_sql(merge_delivery(delivery, models[USER_COUNTRIES], folder), EXPERIMENT_MART_MERGE_SQL, odd_dir)
+    last_write = StoredTable(spark, f"{folder}/{EXPERIMENT_RESULTS}").current_folders()[-1]
+    assert spark.read.parquet(last_write).isEmpty()
+
+
+def test_merging_into_a_mart_without_summaries_is_refused(models_of, tmp_path):
+    models = models_of(SMALL_SHOP)
+    marts.publish_mart(models[EXPERIMENT_RESULTS], EXPERIMENT_RESULTS, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="user_summaries"):
+        merge_delivery(models[LOG], models[USER_COUNTRIES], str(tmp_path))
 
 
 def test_a_load_replaces_exactly_the_days_it_covers(models_of, tmp_path):
@@ -138,7 +152,8 @@ def test_funnel_reports_deliver_their_side_tables_in_order(spark, models_of, tmp
     stored = reports.deliver(spark, tables, str(tmp_path))
     assert [row["Users"] for row in stored["dropoff_table"].collect()] == [8, 5, 4, 2]
     assert [row.gender for row in stored["gender_choices"].collect()] == ["female", "male"]
-    assert_rows(stored["gender_rollup"].select("gender", "home_users", "payment_users"), [("female", 3, 1), ("male", 3, 2)])
+    by_gender = stored["gender_rollup"].select("gender", "home_users", "payment_users")
+    assert_rows(by_gender, [("female", 3, 1), ("male", 3, 2)])
 
 
 def test_readout_warns_of_an_uneven_split_and_takes_its_thresholds(spark, models_of, tmp_path, caplog):
@@ -149,9 +164,12 @@ def test_readout_warns_of_an_uneven_split_and_takes_its_thresholds(spark, models
     marts.publish_mart(models[EXPERIMENT_RESULTS], EXPERIMENT_RESULTS, str(tmp_path))
 
     with caplog.at_level(logging.WARNING, "liftworks"):
-        readout = reports.experiment_readout(spark, str(tmp_path), models[LOG], alpha=0.3, threshold_pp=6, horizon_days=2)
+        readout = reports.experiment_readout(
+            spark, str(tmp_path), models[LOG], alpha=0.3, threshold_pp=6, horizon_days=2
+        )
     assert "sample ratio mismatch: 100 control and 200 treatment users" in caplog.text
-    assert_rows(readout.select("verdict", "practical", "test_days", "monthly_delta"), [("GO", "below_threshold", 1, 30.0)])
+    decision = readout.select("verdict", "practical", "test_days", "monthly_delta")
+    assert_rows(decision, [("GO", "below_threshold", 1, 30.0)])
 
     headline = reports.experiment_dashboard(spark, str(tmp_path))["experiment_headline"]
     assert_rows(headline.select("srm_flag", "rel_lift_pct", "ci_low_pp"), [(True, 50.0, readout.first().ci_low_pp)])

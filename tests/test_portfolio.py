@@ -64,7 +64,8 @@ def test_lifts_that_differ_only_by_chance_shrink_all_the_way(spark, experiments)
 @pytest.mark.parametrize("narrow_limit", [1, 3, 1000])
 def test_overlap_is_exact_wherever_wide_users_begin(spark, odd_dir, narrow_limit):
     clean = cleaning.clean_users(stage_portfolio(scan_parquet(spark, odd_dir, PORTFOLIO_EXPOSURES)), PER_EXPERIMENT)
-    assert_matches_sql(overlap.experiment_overlap(clean, narrow_limit=narrow_limit), queries.PORTFOLIO_OVERLAP_SQL, odd_dir)
+    pairs = overlap.experiment_overlap(clean, narrow_limit=narrow_limit)
+    assert_matches_sql(pairs, queries.PORTFOLIO_OVERLAP_SQL, odd_dir)
 
 
 def _assert_near_simulation(rows):
@@ -73,7 +74,8 @@ def _assert_near_simulation(rows):
         control = draw(1 + row.conv_control, 1 + row.n_control - row.conv_control, 400_000)
         gaps = draw(1 + row.conv_treatment, 1 + row.n_treatment - row.conv_treatment, 400_000) - control
         assert 0 <= row.prob_meaningful <= row.prob_better <= 1
-        assert (row.prob_better, row.prob_meaningful) == pytest.approx(((gaps > 0).mean(), (gaps > 0.01).mean()), abs=0.004)
+        assert row.prob_better == pytest.approx((gaps > 0).mean(), abs=0.004)
+        assert row.prob_meaningful == pytest.approx((gaps > 0.01).mean(), abs=0.004)
 
 
 def test_probability_to_beat_matches_simulation(spark, data_dir):

@@ -37,7 +37,12 @@ def test_a_misspelt_kind_is_refused():
 def test_nulls_fail_per_row_and_the_others_per_value(users):
     assert_rows(
         quality_report({"users": users}, CHECKS).drop("model", "passed"),
-        [("user_id", NOT_NULL, 2, 7), ("device", NOT_NULL, 1, 7), ("user_id", UNIQUE, 1, 7), ("device", ACCEPTED_VALUES, 1, 7)],
+        [
+            ("user_id", NOT_NULL, 2, 7),
+            ("device", NOT_NULL, 1, 7),
+            ("user_id", UNIQUE, 1, 7),
+            ("device", ACCEPTED_VALUES, 1, 7),
+        ],
     )
 
 

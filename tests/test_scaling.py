@@ -64,7 +64,8 @@ def test_scans_read_only_the_columns_and_tables_in_use(spark, odd_dir, large_inp
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third are exact copies with key 0."""
-    return spark.range(30_000, numPartitions=60).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 9000).alias("key"))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 9000)
+    return spark.range(30_000, numPartitions=60).select(key.alias("key"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

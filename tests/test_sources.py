@@ -12,7 +12,7 @@ from liftworks.session import scoped_settings
 from liftworks.sources import workspace
 from liftworks.sources.catalog import USER_COUNTRIES, WAREHOUSE_SOURCES
 from liftworks.sources.readers import local_rows, scan_csv
-from liftworks.sources.tables import AppendTable, KeyedTable, StoredTable
+from liftworks.sources.tables import StoredTable, read_mart, write_mart
 from tests.compare import assert_rows
 from tests.made_up import write_csv_exports
 
@@ -52,7 +52,7 @@ def test_replacing_leaves_no_stale_rows_and_earlier_readers_undisturbed(spark, t
     table = StoredTable(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
         table.read()
-    earlier = table.replace(spark.range(3))
+    earlier = write_mart(spark.range(3), tmp_path)
     table.replace(spark.range(2, 4))
     assert_rows(StoredTable(spark, tmp_path).read(), [(2,), (3,)])
     assert_rows(spark.read.parquet(*table.current_folders()), [(2,), (3,)])
@@ -66,7 +66,7 @@ def test_a_write_that_dies_halfway_changes_nothing_and_can_be_run_again(spark, t
     with pytest.raises(Exception, match="lost executor"):
         table.replace(spark.range(1000, numPartitions=4).select(dying))
     assert table.read().count() == 3
-    assert table.replace(spark.range(1000)).count() == 1000
+    assert write_mart(spark.range(1000), tmp_path).count() == 1000
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path):
@@ -88,21 +88,24 @@ def test_unused_folders_spare_the_current_and_the_previous_version(spark, tmp_pa
 
 
 def test_a_numbered_version_is_written_once(spark, tmp_path):
-    table = AppendTable(spark, tmp_path)
+    table = StoredTable(spark, tmp_path)
     for version in (0, 1, 1):
         table.append(spark.range(1), version=version)
     assert (table.read().count(), table.read(before=1).count()) == (2, 1)
-    with pytest.raises(ValueError, match="cannot go back"):
-        table.append(spark.range(1), version=0)
+    for version in (0, 3):
+        with pytest.raises(ValueError, match="expects version 2"):
+            table.append(spark.range(1), version=version)
+    with pytest.raises(ValueError, match="both appends and upserts"):
+        table.upsert(spark.range(1), ["id"])
 
 
-def test_keyed_table_follows_a_dict_through_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path, ["key"], max_pending=2), {}
+def test_upserts_follow_a_dict_through_compactions(spark, tmp_path):
+    table, expected = StoredTable(spark, tmp_path), {}
     for changes in ({1: "a", 2: "b", 9: None}, {2: "c", 3: "d"}, {1: None, 2: "e"}, {1: "f", 3: None}, {}, {2: None}):
         rows = local_rows(spark, changes.items(), "key long, value string")
-        table.upsert(rows, delete_where=F.col("value").isNull())
+        table.upsert(rows, ["key"], delete_where=F.col("value").isNull(), max_pending=2)
         expected = {key: value for key, value in (expected | changes).items() if value}
-        assert_rows(table.read(), expected.items())
+        assert_rows(read_mart(spark, tmp_path), expected.items())
         assert len(table.current_folders()) <= 3
 
 

@@ -95,7 +95,8 @@ def test_contamination_alerts(spark, tmp_path, odd_tables):
         contaminated = cleaning.contaminated_users(cleaning.valid_assignments(stage_portfolio(raw)), PER_EXPERIMENT)
         return contaminated.select("experiment_id", "user_id").collect()
 
-    _follows_batch(spark, tmp_path, ContaminationAlerts, PORTFOLIO_EXPOSURES, odd_tables[PORTFOLIO_EXPOSURES], batch_result)
+    rows = odd_tables[PORTFOLIO_EXPOSURES]
+    _follows_batch(spark, tmp_path, ContaminationAlerts, PORTFOLIO_EXPOSURES, rows, batch_result)
 
 
 def _scoreboard(raw):
