@@ -52,6 +52,7 @@ UNKNOWN_COUNTRY = "Unknown"
 # Default decision thresholds.
 ALPHA = 0.05
 Z_95 = 1.96
+Z_POWER_80 = 0.8416
 PRACTICAL_LIFT_PP = 1.0
 MIN_ARM_USERS = 100
 MONTH_DAYS = 30

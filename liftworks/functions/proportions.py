@@ -71,11 +71,15 @@ class Comparison:
         return F.sqrt(self.variance) * z_crit * 100.0
 
     @property
-    def z_stat(self) -> Column:
-        """The z statistic with pooled variance, which suits a test of 'no difference'."""
+    def pooled_error(self) -> Column:
+        """The standard error of the difference if both share one rate, which suits a test of that."""
         pooled = F.try_divide(self.sample.successes + self.baseline.successes, self.size)
         inverse_sizes = F.try_divide(F.lit(1.0), self.sample.size) + F.try_divide(F.lit(1.0), self.baseline.size)
-        return F.try_divide(self.difference, F.sqrt(pooled * (1.0 - pooled) * inverse_sizes))
+        return F.sqrt(pooled * (1.0 - pooled) * inverse_sizes)
+
+    @property
+    def z_stat(self) -> Column:
+        return F.try_divide(self.difference, self.pooled_error)
 
     @property
     def size_chi2(self) -> Column:

@@ -11,13 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftworks.definitions import CONFIRMATION, DEVICES, DIMENSIONS, GENDERS, PAYMENT, Z_95
+from liftworks.definitions import CONFIRMATION, DEVICES, DIMENSIONS, GENDERS, PAYMENT, Z_95, Z_POWER_80
 from liftworks.functions.distributions import chi_square_tail, normal_two_sided_tail
 from liftworks.functions.proportions import Comparison, Sample
 from liftworks.functions.rows import total
 
-Z_POWER_80 = 0.8416
-
 
 def is_payer() -> Column:
     return F.col(PAYMENT.flag)

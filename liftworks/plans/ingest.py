@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftworks.functions.rows import union_all
 from liftworks.operators import staging
 from liftworks.operators.deliveries import parse_records
 from liftworks.sources.catalog import EXPOSURES, PROFILES, STEP_SOURCES, USER_COUNTRIES, USER_ID, Source
@@ -48,6 +49,13 @@ def _records_of(files: DataFrame, source: Source) -> DataFrame:
     return parse_records(files.where(F.col("source_name") == source.name), source.fields)
 
 
+def _step_records(files: DataFrame) -> DataFrame:
+    """The source decides a record's `step_order`, so `page` is not needed."""
+    names = [source.name for source in STEP_SOURCES.values()]
+    records = parse_records(files.where(F.col("source_name").isin(names)), [USER_ID])
+    return records.withColumn("step_order", F.array_position(F.lit(names), F.col("source_name")).cast("int"))
+
+
 def ingest_exposures(files: DataFrame, path: str) -> Ingested:
     """Load the exposure logs among `files`."""
     return _store(_records_of(files, EXPOSURES), staging.stage_experiment, path)
@@ -64,8 +72,15 @@ def ingest_countries(files: DataFrame, path: str) -> Ingested:
 
 
 def ingest_steps(files: DataFrame, path: str) -> Ingested:
-    """Load the files of all funnel steps. The source decides `step_order`; `page` is not needed."""
-    names = [source.name for source in STEP_SOURCES.values()]
-    records = parse_records(files.where(F.col("source_name").isin(names)), [USER_ID])
-    step_order = F.array_position(F.lit(names), F.col("source_name")).cast("int")
-    return _store(records.withColumn("step_order", step_order), staging.stage_step, path, keep=["step_order"])
+    """Load the files of all funnel steps."""
+    return _store(_step_records(files), staging.stage_step, path, keep=["step_order"])
+
+
+def dry_run(files: DataFrame) -> DataFrame:
+    """What loading `files` would do: per source, the records accepted and those rejected for each reason."""
+    records = [_step_records(files), *(_records_of(files, source) for source in (PROFILES, EXPOSURES, USER_COUNTRIES))]
+    return (
+        union_all(records)
+        .groupBy("source_name", F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"))
+        .agg(F.count("*").alias("records"), F.min("file_id").alias("first_file_id"))
+    )

@@ -8,6 +8,7 @@ intermediate models become views. Marts are stored, and a skipped mart keeps its
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -17,9 +18,10 @@ from liftworks.functions.rows import union_all
 from liftworks.operators.quality import Check, quality_report
 from liftworks.plans.checks import DECLARED_CHECKS, checks_of, log_failures, sift_staged
 from liftworks.plans.models import INTERMEDIATE, MARTS, MODELS, STAGING, Model, Models
-from liftworks.session import run_together
+from liftworks.session import run_together, scoped_settings
 from liftworks.sources.readers import local_rows
 from liftworks.sources.tables import publish_view, write_mart
+from liftworks.sources.workspace import cached
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 BUILD_STATUS = "build_status"
@@ -27,6 +29,8 @@ SET_ASIDE_ROWS = "set_aside_rows"
 
 _STATUS_SCHEMA = "attempt int, model string, status string, failed_checks int, row_count bigint"
 _SET_ASIDE_SCHEMA = "model string, column_name string, check_name string, user_id bigint, delivered_row string"
+# Without this a cached model keeps every shuffle partition, however small, and so do its mart's files.
+_RIGHT_SIZED_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 class Outcome(NamedTuple):
@@ -53,14 +57,14 @@ class WarehouseBuild:
         self._output_dir = output_dir
         self._checks = checks
         self._outcomes: dict[str, Outcome] = {name: Outcome(SKIPPED) for name in MODELS}
-        self._cached: list[DataFrame] = []
+        self._held = ExitStack()
 
     def __enter__(self) -> WarehouseBuild:
+        self._held.enter_context(scoped_settings(self._spark, _RIGHT_SIZED_CACHES))
         return self
 
     def __exit__(self, *error: object) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
+        self._held.close()
 
     def attempt(self) -> Mapping[str, Outcome]:
         """Build and check, layer by layer, each model that has not passed yet but whose parents have."""
@@ -87,7 +91,7 @@ class WarehouseBuild:
 
     def _cache(self, rows: DataFrame) -> None:
         if not rows.is_cached:
-            self._cached.append(rows.persist())
+            self._held.enter_context(cached(rows))
 
     def _build(self, model: Model) -> Outcome:
         rows = self._models[model.name]

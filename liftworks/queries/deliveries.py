@@ -55,3 +55,8 @@ def ingest_step_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_country_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered country lists into typed, staged rows, setting malformed records aside."""
     return ingest.ingest_countries(scan_parquet(spark, data_dir, CSV_FILES), new_folder(spark, "countries")).staged
+
+
+def csv_load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, how many delivered records a load would accept, and reject for each reason."""
+    return ingest.dry_run(scan_parquet(spark, data_dir, CSV_FILES))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftworks.operators import cleaning, experiment, overlap, portfolio, resampling, subgroups, timeline
+from liftworks.operators import cleaning, experiment, overlap, portfolio, precision, resampling, subgroups, timeline
 from liftworks.plans.marts import build_portfolio_results
-from liftworks.plans.models import PER_EXPERIMENT, USER_COUNTRIES, Models, stage_portfolio
+from liftworks.plans.models import LOG, PER_EXPERIMENT, USER_COUNTRIES, Models, stage_portfolio
 from liftworks.queries.shared_sql import (
     ARM_COLUMNS,
     IS_TESTED_COUNTRY,
@@ -112,6 +112,53 @@ SELECT experiment_id, users, test_days, users / test_days * 30 AS monthly_users,
 FROM stats JOIN ({EXPERIMENT_DURATION_SQL}) USING (experiment_id)"""
 
 
+def portfolio_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole evaluation of every experiment, from the split check to the ship decision."""
+    return experiment.experiment_readout(_clean_users(spark, data_dir), _log(spark, data_dir), by=PER_EXPERIMENT)
+
+
+PORTFOLIO_READOUT_SQL = f"""
+{_BY_EXPERIMENT}
+SELECT experiment_id, {ARM_COLUMNS}, srm_p, srm_flag, z_stat, p_value, stats.lift_pp, rel_lift_pct, ci_low_pp,
+       ci_high_pp, practical, test_days, monthly_users, monthly_delta, verdict
+FROM stats JOIN ({PORTFOLIO_MONTHLY_IMPACT_SQL}) USING (experiment_id)"""
+
+
+def portfolio_detectable_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest lift each experiment could detect, and the users it would need to detect one point."""
+    return precision.detectable_lift(_arm_counts(spark, data_dir), by=PER_EXPERIMENT)
+
+
+PORTFOLIO_DETECTABLE_LIFT_SQL = f"""
+{_BY_EXPERIMENT}
+SELECT experiment_id, users,
+       nullif(280.16 * sqrt(rate * (1 - rate) * users / n_control / n_treatment), 0) AS detectable_lift_pp,
+       ceil(users * pow(detectable_lift_pp, 2))::BIGINT AS users_needed
+FROM (SELECT *, (conv_control + conv_treatment) / users AS rate FROM stats WHERE smaller_arm > 0)"""
+
+
+def portfolio_history_adjusted_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's lift, adjusted for how its users converted during the earlier page experiment."""
+    history = precision.conversion_history(Models.from_parquet(spark, data_dir)[LOG])
+    return precision.history_adjusted_lift(_clean_users(spark, data_dir), history, by=PER_EXPERIMENT)
+
+
+PORTFOLIO_HISTORY_ADJUSTED_LIFT_SQL = f"""
+{_BY_EXPERIMENT},
+sloped AS (
+    SELECT *, coalesce(covar_pop(converted, past) OVER w / nullif(var_pop(past) OVER w, 0), 0) AS slope
+    FROM (SELECT *, coalesce((SELECT avg(converted) FROM ab_data a
+                              WHERE a.user_id = clean.user_id AND a.converted IN (0, 1)), 0) AS past FROM clean)
+    WINDOW w AS (PARTITION BY experiment_id)),
+arms AS (
+    SELECT experiment_id, experiment_group, slope, avg(converted - slope * past) AS mean,
+           var_pop(converted - slope * past) / count(*) AS variance
+    FROM sloped GROUP BY ALL)
+SELECT experiment_id, lift_pp, slope, 100 * sum(if(experiment_group = 'control', -mean, mean)) AS adjusted_lift_pp,
+       196 * sqrt(sum(variance)) AS half_width_pp, 100 * sum(variance) / nullif(min(v), 0) AS variance_left_pct
+FROM stats JOIN arms USING (experiment_id) WHERE smaller_arm >= 100 GROUP BY ALL"""
+
+
 def portfolio_country_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country tests for every experiment, judged plainly and with the correction for three tests."""
     countries = Models.from_parquet(spark, data_dir)[USER_COUNTRIES]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from datetime import datetime
 
 import pytest
@@ -48,18 +49,40 @@ def _typed(text, data_type):
     raise ValueError(text)
 
 
-def _accepted(data_dir, source_name, fields):
+def _read_record(header, cells, fields):
+    """A record's outcome and, if it is accepted, its values."""
+    if header is None or any(header.count(field.header) != 1 for field in fields):
+        return "header", None
+    if cells is None or len(cells) != len(header):
+        return "quoting" if cells is None else "field_count", None
+    values = []
+    for field in fields:
+        try:
+            values.append(_typed(cells[header.index(field.header)], field.data_type))
+        except ValueError:
+            return f"malformed {field.header}", None
+    return "accepted", values
+
+
+def _read_files(data_dir, source_name, fields):
     files = run_sql(f"SELECT file_id, csv_text FROM raw_csv_files WHERE source_name = '{source_name}'", data_dir)
     for file_id, text in files.fetchall():
         records = [_split(line) for line in text.removeprefix("\ufeff").replace("\r\n", "\n").split("\n") if line]
-        header = records[0] if records else None
-        if header is None or any(header.count(field.header) != 1 for field in fields):
-            continue
-        for cells in (cells for cells in records[1:] if cells and len(cells) == len(header)):
-            try:
-                yield file_id, *[_typed(cells[header.index(field.header)], field.data_type) for field in fields]
-            except ValueError:
-                continue
+        yield from ((file_id, *_read_record(records[0], cells, fields)) for cells in records[1:])
+
+
+def _accepted(data_dir, source_name, fields):
+    return [(file_id, *values) for file_id, _, values in _read_files(data_dir, source_name, fields) if values]
+
+
+def test_dry_run_gives_every_record_its_outcome(spark, data_dir):
+    files = defaultdict(list)
+    for source in catalog.WAREHOUSE_SOURCES:
+        fields = [catalog.USER_ID] if source in catalog.STEP_SOURCES.values() else source.fields
+        for file_id, outcome, _ in _read_files(data_dir, source.name, fields):
+            files[source.name, outcome].append(file_id)
+    expected = [(*key, len(ids), min(ids)) for key, ids in files.items()]
+    assert_rows(deliveries.csv_load_dry_run(spark, data_dir), expected)
 
 
 def test_exposure_files(spark, data_dir):

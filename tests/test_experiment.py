@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from liftworks.functions.rows import as_rows
-from liftworks.operators import cleaning, experiment, subgroups
+from liftworks.operators import cleaning, experiment, precision, subgroups
 from liftworks.plans.models import PER_EXPERIMENT, stage_portfolio
 from liftworks.sources.catalog import PORTFOLIO_EXPOSURES
 from liftworks.sources.readers import local_rows, scan_parquet
 from tests.compare import assert_rows
 
+COUNTS = ", ".join(f"{name} long" for name in experiment.ARM_COUNTS)
+
 # Conversions and users of control, then of treatment.
 CASES = {
     "win": (200, 2000, 260, 2000),
@@ -73,8 +76,7 @@ def test_undefined_statistics_are_null_and_never_ship(spark):
 
 
 def test_counts_beyond_the_square_root_of_a_long_do_not_overflow(spark):
-    schema = ", ".join(f"{name} long" for name in experiment.ARM_COUNTS)
-    counts = local_rows(spark, [(4 * 10**12, 10**12, 4 * 10**11, 2 * 10**11)], schema)
+    counts = local_rows(spark, [(4 * 10**12, 10**12, 4 * 10**11, 2 * 10**11)], COUNTS)
     judged = experiment.with_verdict(experiment.with_split_check(counts))
     assert_rows(judged.select("chi2", "srm_p", "p_value", "verdict"), [(1.8e12, 0.0, 0.0, "GO")])
 
@@ -105,6 +107,24 @@ def test_heterogeneity_needs_variance_in_every_stratum(spark):
     assert_rows(subgroups.stratified_lift(users).drop("se_pp"), [(2, 10.0, None, None)])
 
 
+def test_history_explains_away_a_lift_that_came_from_keener_users(spark):
+    # Past buyers convert at 80% and others at 10% in both arms, but treatment drew more past buyers.
+    users = users_of(spark, {"past buyer": (320, 400, 480, 600), "other": (60, 600, 40, 400)})
+    users = users.withColumn("user_id", F.xxhash64("case", "experiment_group", "user_id"))
+    history = users.where(F.col("case") == "past buyer").select("user_id", F.lit(1.0).alias("past_rate"))
+    row = precision.history_adjusted_lift(users, history).first()
+    assert (row.lift_pp, row.slope, row.adjusted_lift_pp) == pytest.approx((14, 0.7, 0), abs=1e-9)
+    assert row.variance_left_pct == pytest.approx(100 * 0.25 / (0.38 * 0.62 + 0.52 * 0.48))
+
+
+def test_the_detectable_lift_is_found_four_times_in_five(spark):
+    counts = experiment.arm_counts(users_of(spark, {"flat": (3000, 10_000, 3000, 10_000)}))
+    lift = precision.detectable_lift(counts).first().detectable_lift_pp / 100
+    draws = np.random.default_rng(0).binomial(10_000, [0.3 - lift / 2, 0.3 + lift / 2], (5000, 2)).tolist()
+    reruns = local_rows(spark, [(10_000, 10_000, *draw) for draw in draws], COUNTS)
+    assert experiment.with_ztest(reruns).where("significant").count() / 5000 == pytest.approx(0.8, abs=0.02)
+
+
 @pytest.mark.parametrize("key", [4, 51, 52])
 def test_a_grouped_readout_equals_a_separate_one(spark, odd_dir, key):
     log = stage_portfolio(scan_parquet(spark, odd_dir, PORTFOLIO_EXPOSURES))
