@@ -1,12 +1,13 @@
 """Delivered CSV files, held one per row as `file_id`, `source_name` and `csv_text`.
 
-Every file has its own header and its own faults, so each is judged by itself, in the task that
-reads it. No text is shuffled.
+Every file has its own header and its own faults, so each is read by itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,29 +22,23 @@ from liftworks.sources.workspace import checkpoint
 _FILE = ("file_id", "source_name")
 
 
-def parse_records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def parse_records(files: DataFrame, fields: Sequence[Field], large_file_bytes: int = 2**22) -> DataFrame:
     """One row per record after a header, with the typed `fields` and a `reject_reason`, null if sound.
 
     The reason is the first that applies: 'header' if that does not name each field exactly once,
     'quoting', 'field_count', or 'malformed <column>'. `record_no` counts a file's records from 1,
     and `record` keeps the text of a rejected one.
+
+    A file is parsed in the task that reads it, unless it exceeds `large_file_bytes`: the lines of
+    those are first spread over the cluster.
     """
-    header = F.col("header")
-    named_once = [F.size(F.filter(header, _equal_to(field.header))) == 1 for field in fields]
+    is_large = F.octet_length("csv_text") > large_file_bytes
+    spread = _record_lines(files.where(is_large), fields).repartition("file_id", "record_no")
     records = (
-        files.select(*_FILE, lines_of(F.col("csv_text")).alias("lines"))
-        .withColumn("header", F.transform(split_record(F.get("lines", 0)), field_text))
-        .select(
-            *_FILE,
-            "lines",
-            is_true(F.least(*named_once, header.isNotNull())).alias("header_is_sound"),
-            F.size(header).alias("width"),
-            *((F.array_position(header, field.header) - 1).cast("int").alias(field.name) for field in fields),
-        )
-        .select("*", F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("index", "record"))
+        _record_lines(files.where(~is_large), fields)
+        .unionByName(spread)
         .withColumn("cells", split_record(F.col("record")))
-        .withColumns({f"{field.name}_cell": F.get("cells", F.col(field.name)) for field in fields})
-        .withColumns({f"{field.name}_text": field_text(F.col(f"{field.name}_cell")) for field in fields})
+        .withColumns({f"{field.name}_text": field_text(F.get("cells", f"{field.name}_position")) for field in fields})
         .withColumns({field.name: strict_cast(F.col(f"{field.name}_text"), field.data_type) for field in fields})
     )
     reason = (
@@ -56,15 +51,37 @@ def parse_records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         reason = reason.when(is_malformed, f"malformed {field.header}")
     return records.withColumn("reject_reason", reason).select(
         *_FILE,
-        (F.col("index") + 1).alias("record_no"),
+        "record_no",
         "reject_reason",
         F.when(F.col("reject_reason").isNotNull(), F.col("record")).alias("record"),
         *(field.name for field in fields),
     )
 
 
-def _equal_to(text: str):
-    return lambda name: name == text
+def _record_lines(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Each line after a header, with that header's soundness and width and the position of each field."""
+    header = F.col("header")
+
+    def is_named_once(field: Field) -> Column:
+        return F.size(header) - F.size(F.array_remove(header, field.header)) == 1
+
+    def position(field: Field) -> Column:
+        return (F.array_position(header, field.header) - 1).cast("int").alias(f"{field.name}_position")
+
+    return (
+        files.select(*_FILE, lines_of(F.col("csv_text")).alias("lines"))
+        .withColumn("header", F.transform(split_record(F.get("lines", 0)), field_text))
+        .select(
+            *_FILE,
+            "lines",
+            is_true(reduce(and_, map(is_named_once, fields))).alias("header_is_sound"),
+            F.size(header).alias("width"),
+            *map(position, fields),
+        )
+        .select("*", F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("index", "record"))
+        .withColumn("record_no", F.col("index") + 1)
+        .drop("lines", "index")
+    )
 
 
 def _headers_of(source: Source) -> Column:

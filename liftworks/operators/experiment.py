@@ -126,24 +126,29 @@ def with_impact(
     )
 
 
-def arm_conversion(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per arm with users: their number and share, conversions and conversion rate."""
+def arm_totals(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per arm, even an empty one: its users, those of both arms, and its conversions."""
     arms = as_rows(
-        {"experiment_group": arm, "users": F.col(f"n_{arm}"), "conversions": F.col(f"conv_{arm}")} for arm in ARMS
+        {
+            "experiment_group": arm,
+            "users": F.col(f"n_{arm}"),
+            "total_users": EFFECT.size,
+            "conversions": F.col(f"conv_{arm}"),
+        }
+        for arm in ARMS
     )
+    return arm_counts(results, by).select(*by, arms)
+
+
+def arm_conversion(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per arm with users: their number and share, conversions and conversion rate."""
+    users, conversions = F.col("users"), F.col("conversions")
+    share = percent(users, F.col("total_users")).alias("share_pct")
     return (
-        arm_counts(results, by)
-        .select(*by, EFFECT.size.alias("total_users"), arms)
-        .where(F.col("users") > 0)
-        .select(
-            *by,
-            "experiment_group",
-            "users",
-            "total_users",
-            percent(F.col("users"), F.col("total_users")).alias("share_pct"),
-            "conversions",
-            (F.col("conversions") / F.col("users")).alias("conversion_rate"),
-        )
+        arm_totals(results, by)
+        .where(users > 0)
+        .select(*by, "experiment_group", users, "total_users", share, conversions)
+        .withColumn("conversion_rate", conversions / users)
     )
 
 

@@ -67,11 +67,13 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: Dat
     Under 'right', a lookup row of a hot key also comes out unmatched for each salt without rows.
     """
     key, hot, salts = list(key), F.broadcast(hot), F.coalesce("_salts", F.lit(1))
+    # A null key matches nothing, so its rows may go anywhere.
+    is_unmatchable = F.greatest(*(F.col(name).isNull() for name in key), F.lit(False))
     # Exact copies of a row differ only in where they were read, so that goes into the salt.
     spread = (
-        rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
+        rows.withColumn("_salt", F.hash(F.spark_partition_id(), *rows.columns))
         .join(hot, key, "left")
-        .withColumn("_salt", F.pmod("_salt", salts).cast("int"))
+        .withColumn("_salt", F.when(is_unmatchable, F.col("_salt")).otherwise(F.pmod("_salt", salts)))
     )
     copies = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(copies.drop("_salts"), [*key, "_salt"], how).drop("_salt")

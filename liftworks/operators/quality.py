@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftworks.functions.rates import percent
-from liftworks.functions.rows import as_rows, record, total, union_all
+from liftworks.functions.rows import record, total, union_all
 from liftworks.operators.joins import CountedKeys
 
 NOT_NULL, UNIQUE, ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
@@ -83,31 +83,33 @@ def quality_report(tables: Mapping[str, DataFrame], checks: Iterable[Check]) ->
 
 def _audit(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """All checks of one model from a single scan, with a grouping set per check that counts values."""
-    suspects, null_counts, failures = {}, [], []
-    passes = max(sum(check.kind != NOT_NULL for check in checks), 1)
+    sets = max(sum(check.kind != NOT_NULL for check in checks), 1)
+    keys, null_counts, failures = {}, [], []
 
     def over_all_rows(count: str) -> Column:
         # Every grouping set holds every row once.
-        return (total(count) / passes).cast("long")
+        return (total(count) / sets).cast("long")
 
     for index, check in enumerate(checks):
-        name, value, is_missing = f"check_{index}", F.col(check.column), _is_missing(rows, check.column)
+        key, nulls, value = f"key_{index}", f"nulls_{index}", F.col(check.column)
+        null_counts.append(F.count_if(_is_missing(rows, check.column)).alias(nulls))
         if check.kind == NOT_NULL:
-            null_counts.append(F.count_if(is_missing).alias(name))
-            failures.append(over_all_rows(name).alias(name))
+            failures.append(over_all_rows(nulls))
         elif check.kind == UNIQUE:
-            suspects[name] = F.when(~is_missing, F.struct(*check.within, value) if check.within else value)
-            failures.append(F.count_if(F.col(name).isNotNull() & (F.col("rows") > 1)).alias(name))
+            # A plain column as the key lets a model that is partitioned by it skip the shuffle.
+            keys[key] = F.struct(*check.within, value) if check.within else value
+            failures.append(F.count_if(F.col(key).isNotNull() & (F.col("rows") - F.col(nulls) > 1)))
         else:
-            suspects[name] = F.when(_is_unlisted(rows, check.column, check.values), value)
-            failures.append(F.count(name).alias(name))
-
-    rows = rows.withColumns(suspects)
-    groups = rows.groupingSets([[name] for name in suspects], *suspects) if passes > 1 else rows.groupBy(*suspects)
-    counted = groups.agg(F.count("*").alias("rows"), *null_counts)
-    totals = counted.agg(over_all_rows("rows").alias("row_count"), *failures)
-    return totals.select(
-        "row_count", as_rows(check.label | {"failures": F.col(f"check_{index}")} for index, check in enumerate(checks))
+            keys[key] = F.when(_is_unlisted(rows, check.column, check.values), value)
+            failures.append(F.count(key))
+
+    keyed = rows.withColumns(keys)
+    groups = keyed.groupingSets([[key] for key in keys], *keys) if sets > 1 else keyed.groupBy(*keys)
+    results = F.array(*(record(check.label | {"failures": n}) for check, n in zip(checks, failures, strict=True)))
+    return (
+        groups.agg(F.count("*").alias("rows"), *null_counts)
+        .agg(over_all_rows("rows").alias("row_count"), results.alias("results"))
+        .select("row_count", F.inline("results"))
     )
 
 
@@ -137,7 +139,7 @@ def sift_rows(rows: DataFrame, checks: Sequence[Check]) -> SiftedRows:
     labels = F.array(*(F.when(broken, record(check.label)) for check, broken in zip(checks, breaks, strict=True)))
     return SiftedRows(
         passing=marked.where(~is_broken).select(*rows.columns),
-        failing=marked.where(is_broken).select(F.inline(F.array_compact(labels)), *rows.columns),
+        failing=marked.where(is_broken).select(F.inline(labels), *rows.columns).dropna(subset="check_name"),
     )
 
 

@@ -14,7 +14,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"

@@ -38,7 +38,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    # Without fresh column identities, Spark may fail to join a checkpoint back to the rows it came from.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def checkpoint_as_table(rows: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from collections import defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from liftworks.operators.deliveries import parse_records
 from liftworks.plans import ingest
 from liftworks.queries import deliveries
+from liftworks.session import scoped_settings
 from liftworks.sources import catalog
 from liftworks.sources.readers import local_rows
 from tests.compare import assert_rows, run_sql
@@ -163,6 +165,15 @@ def test_very_long_lines_are_read_whole(spark):
     assert_rows(records.select("user_id", "country"), [(1, value), (2, "US")])
 
 
+def test_a_large_file_is_parsed_by_many_tasks(spark):
+    files = _files(spark, "any", "\n".join(["user_id", *map(str, range(5000))]), "user_id\n-1")
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        records = parse_records(files, [catalog.USER_ID], large_file_bytes=100)
+        rows = records.select("record_no", "user_id", F.spark_partition_id()).collect()
+    assert_rows((row[:2] for row in rows), [(1, -1), *enumerate(range(5000), start=1)])
+    assert len({task for *_, task in rows}) >= 8
+
+
 def test_dates_before_the_gregorian_calendar_can_be_stored(spark, tmp_path):
     files = _files(spark, "user_table", "user_id,date,device,sex\n1,0025-03-01,A,B")
     loaded = ingest.ingest_profiles(files, str(tmp_path))

@@ -75,8 +75,10 @@ def test_salting_does_not_change_a_join(skewed, large_inputs, how):
     assert_rows(salted, skewed.join(counts.select("key"), "key", how).collect())
 
 
-def test_salting_spreads_a_hot_key_over_the_tasks(skewed, large_inputs):
-    joined = CountedKeys(skewed.groupBy("key").count(), ["key"], "count", NO_BROADCAST).join(skewed, "inner")
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_salting_spreads_a_hot_key_over_the_tasks(skewed, large_inputs, hot_key):
+    rows = skewed.replace(0, hot_key)
+    joined = CountedKeys(rows.groupBy("key").count(), ["key"], "count", NO_BROADCAST).join(rows, "left")
     per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
     assert max(row["count"] for row in per_task) < 30_000 / 5
 

@@ -109,6 +109,13 @@ def test_upserts_follow_a_dict_through_compactions(spark, tmp_path):
         assert len(table.current_folders()) <= 3
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_checkpoint_can_be_joined_back_to_its_origin(spark, adaptive):
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        rows = spark.range(6).selectExpr("id % 2 AS key")
+        assert rows.join(workspace.checkpoint(rows.groupBy("key").count()), "key").count() == 6
+
+
 def test_output_goes_to_the_folder_that_the_session_names():
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=None)
     assert workspace.new_folder(session, "marts").startswith("hdfs:///shared/liftworks/marts-")
