@@ -1,27 +1,26 @@
 """Pairs of experiments that share users, and whether they assign those users independently.
 
 Most users are in a handful of experiments, but a monitor is in all of them, and pairing up its
-experiments would take quadratic time. So users are split by how many experiments they are in:
-
-- A narrow user's few experiments are paired up directly, once per distinct combination.
-- Wide users are looked up only for pairs that can still reach the minimum overlap.
-
-The counts are exact wherever the line between the two is drawn.
+experiments would take quadratic time. Prefix filtering avoids that and stays exact. If two
+experiments share at least k users, the narrowest of them is not among the k - 1 widest users of
+either. So each experiment sets those aside, candidate pairs come from the other users alone, and
+the few set aside are then looked up for the candidates that can still reach k.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftworks.definitions import TREATMENT
 from liftworks.functions.distributions import chi_square_tail
-from liftworks.functions.rows import total, union_all
+from liftworks.functions.rows import union_all
 from liftworks.operators.cleaning import in_arm
 from liftworks.operators.joins import CountedKeys
 from liftworks.sources.workspace import checkpoint, checkpoint_as_table
 
-_PAIR = ["experiment_a", "experiment_b"]
+_SIDES = ("a", "b")
+_PAIR = ("experiment_a", "experiment_b")
 _TALLIES = ("shared_users", "treated_in_a", "treated_in_b", "treated_in_both")
 
 
@@ -29,103 +28,68 @@ def experiment_overlap(clean: DataFrame, min_shared: int = 20, narrow_limit: int
     """Every pair of experiments with at least `min_shared` clean users in common.
 
     `chi2` is Pearson's statistic for the two-by-two table of their arms. It is null if either
-    experiment has all shared users in one arm.
+    experiment has all shared users in one arm. Users in no more than `narrow_limit` experiments are
+    not worth setting aside; the result does not depend on that number.
     """
     members = checkpoint_as_table(clean.select("user_id", "experiment_id", in_arm(TREATMENT).alias("treated")))
     breadths = members.groupBy("user_id").agg(F.count("*").alias("breadth"))
     wide_users = CountedKeys(breadths.where(F.col("breadth") > narrow_limit), ["user_id"], "breadth")
     wide = checkpoint(wide_users.join(members, "inner", add=["breadth"]))
 
-    narrow_tallies = _narrow_tallies(wide_users.join(members, "left_anti"))
-    candidates = _sum_tallies(narrow_tallies, _wide_candidates(wide, min_shared, narrow_limit))
-    reachable = checkpoint(_reachable(candidates, wide, min_shared))
-    tallies = _sum_tallies(reachable, _wide_tallies(reachable, wide)).where(F.col("shared_users") >= min_shared)
+    position = F.row_number().over(Window.partitionBy("experiment_id").orderBy(F.desc("breadth"), "user_id"))
+    set_aside = wide.withColumn("position", position).where(F.col("position") < min_shared)
+    others = [wide_users.join(members, "left_anti"), wide.join(set_aside, ["experiment_id", "user_id"], "left_anti")]
+    candidates = checkpoint(_within_reach(_tally(_pair_up(union_all(others), narrow_limit)), set_aside, min_shared))
 
     shared, in_a, in_b, in_both = map(F.col, _TALLIES)
     n, a, b, both = (column.cast("double") for column in (shared, in_a, in_b, in_both))
-    return tallies.select(
-        *_PAIR,
-        shared,
-        (shared - in_a - in_b + 2 * in_both).alias("same_arm_users"),
-        F.try_divide(n * (n * both - a * b) ** 2, a * (n - a) * b * (n - b)).alias("chi2"),
-    ).withColumn("p_value", chi_square_tail(F.col("chi2")))
-
-
-def _tally(users: Column, treated_a: Column, treated_b: Column) -> list[Column]:
-    conditions = (F.lit(True), treated_a, treated_b, treated_a & treated_b)
-    return [F.when(holds, users).alias(name) for name, holds in zip(_TALLIES, conditions, strict=True)]
-
-
-def _sum_tallies(*frames: DataFrame) -> DataFrame:
-    return union_all(frames).groupBy(*_PAIR).agg(*(total(name).alias(name) for name in _TALLIES))
-
-
-def _narrow_tallies(narrow: DataFrame) -> DataFrame:
-    """What narrow users add to each pair. Users with the same experiments and arms are paired once."""
     return (
-        narrow.groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("experiment_id", "treated"))).alias("memberships"))
-        .where(F.size("memberships") > 1)
-        .groupBy("memberships")
-        .agg(F.count("*").alias("users"))
-        .select("*", F.posexplode("memberships").alias("position", "a"))
-        .withColumn("b", F.explode(F.slice("memberships", F.col("position") + 2, F.size("memberships"))))
+        union_all([candidates, _tally(_look_up(candidates, wide))])
+        .groupBy(*_PAIR)
+        .agg(*(F.sum(name).alias(name) for name in _TALLIES))
+        .where(shared >= min_shared)
         .select(
-            F.col("a.experiment_id").alias("experiment_a"),
-            F.col("b.experiment_id").alias("experiment_b"),
-            *_tally(F.col("users"), F.col("a.treated"), F.col("b.treated")),
+            *_PAIR,
+            shared,
+            (shared - in_a - in_b + 2 * in_both).alias("same_arm_users"),
+            F.try_divide(n * (n * both - a * b) ** 2, a * (n - a) * b * (n - b)).alias("chi2"),
         )
+        .withColumn("p_value", chi_square_tail(F.col("chi2")))
     )
 
 
-def _wide_candidates(wide: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
-    """The pairs that wide users might lift to `min_shared` without any narrow user.
+def _as_side(members: DataFrame, side: str) -> DataFrame:
+    return members.drop("breadth").withColumnsRenamed({"experiment_id": f"experiment_{side}", "treated": f"in_{side}"})
 
-    Of that many shared users, the narrowest is not among either experiment's `min_shared - 1`
-    widest. So those need not be paired up, which as a rule leaves nobody. Whoever is left has
-    their experiments cut into tiles, so that no task pairs up all of one user's.
-    """
-    widest_first = Window.partitionBy("experiment_id").orderBy(F.desc("breadth"), "user_id")
-    widest = wide.withColumn("position", F.row_number().over(widest_first)).where(F.col("position") < min_shared)
-    rest = wide.join(widest, ["experiment_id", "user_id"], "left_anti")
-
-    tiles = F.ceil(F.col("breadth") / max(tile_size, 1))
-    experiment = F.col("experiment_id")
-    in_own_tile = rest.select(
-        "user_id", F.pmod(F.xxhash64(experiment), tiles).alias("tile"), experiment.alias(_PAIR[0])
-    )
-    in_all_tiles = rest.select(
-        "user_id", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), experiment.alias(_PAIR[1])
-    )
-    pairs = in_own_tile.join(in_all_tiles.hint("merge"), ["user_id", "tile"])
-    return pairs.where(F.col("experiment_a") < F.col("experiment_b")).select(*_PAIR)
 
+def _tally(shared: DataFrame) -> DataFrame:
+    """Reduce rows of a pair and one shared user's arms to the pair's `_TALLIES`."""
+    in_a, in_b = F.col("in_a"), F.col("in_b")
+    counts = (F.count("*"), F.count_if(in_a), F.count_if(in_b), F.count_if(in_a & in_b))
+    return shared.groupBy(*_PAIR).agg(*(count.alias(name) for name, count in zip(_TALLIES, counts, strict=True)))
 
-def _reachable(candidates: DataFrame, wide: DataFrame, min_shared: int) -> DataFrame:
-    """The candidates that reach `min_shared` if their wide users coincide, with how many each side has."""
-    for side in "ab":
-        counts = wide.groupBy("experiment_id").count().toDF(f"experiment_{side}", f"wide_{side}")
-        candidates = candidates.join(counts, f"experiment_{side}", "left").fillna({f"wide_{side}": 0})
-    return candidates.where(F.col("shared_users") + F.least("wide_a", "wide_b") >= min_shared)
 
+def _pair_up(members: DataFrame, tile_size: int) -> DataFrame:
+    """Match up each user's experiments. A wide user's are cut into tiles, so no task gets all of theirs."""
+    tiles = F.coalesce(F.ceil(F.col("breadth") / tile_size), F.lit(1))
+    in_own_tile = _as_side(members.withColumn("tile", F.pmod(F.xxhash64("experiment_id"), tiles)), "a")
+    in_all_tiles = _as_side(members.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))), "b")
+    return in_own_tile.join(in_all_tiles.hint("merge"), ["user_id", "tile"]).where(F.col(_PAIR[0]) < F.col(_PAIR[1]))
 
-def _wide_tallies(reachable: DataFrame, wide: DataFrame) -> DataFrame:
-    """What wide users add to each pair: those of the side with fewer are looked up in the other."""
-    from_a = F.col("from_a")
 
-    def either(if_from_a: str, otherwise: str) -> Column:
-        return F.when(from_a, F.col(if_from_a)).otherwise(F.col(otherwise))
+def _within_reach(tallies: DataFrame, set_aside: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that reach `min_shared` if they share all the users that either has set `aside`."""
+    # Each list is shorter than `min_shared`.
+    lists = set_aside.groupBy("experiment_id").agg(F.collect_list("user_id"))
+    for side in _SIDES:
+        tallies = tallies.join(lists.toDF(f"experiment_{side}", f"aside_{side}"), f"experiment_{side}", "left")
+    aside = F.array_union(*(F.coalesce(f"aside_{side}", F.array()) for side in _SIDES)).alias("aside")
+    return tallies.select(*_PAIR, *_TALLIES, aside).where(F.col("shared_users") + F.size("aside") >= min_shared)
 
-    def side(name: str) -> DataFrame:
-        return wide.select("user_id", F.col("experiment_id").alias(name), F.col("treated").alias(f"{name}_treated"))
 
-    return (
-        reachable.select(*_PAIR, (F.col("wide_a") <= F.col("wide_b")).alias("from_a"))
-        .withColumns({"fewer": either(*_PAIR), "more": either(*reversed(_PAIR))})
-        .join(side("fewer"), "fewer")
-        .join(side("more"), ["more", "user_id"])
-        .select(
-            *_PAIR,
-            *_tally(F.lit(1), either("fewer_treated", "more_treated"), either("more_treated", "fewer_treated")),
-        )
-    )
+def _look_up(candidates: DataFrame, wide: DataFrame) -> DataFrame:
+    """The users set aside who are in both experiments of a candidate pair."""
+    shared = candidates.select(*_PAIR, F.explode("aside").alias("user_id"))
+    for side in _SIDES:
+        shared = shared.join(_as_side(wide, side), [f"experiment_{side}", "user_id"])
+    return shared

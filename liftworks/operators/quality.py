@@ -98,7 +98,8 @@ def _audit(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         elif check.kind == UNIQUE:
             # A plain column as the key lets a model that is partitioned by it skip the shuffle.
             keys[key] = F.struct(*check.within, value) if check.within else value
-            failures.append(F.count_if(F.col(key).isNotNull() & (F.col("rows") - F.col(nulls) > 1)))
+            rows_with_a_value = F.col("rows") - F.col(nulls)
+            failures.append(F.count_if(F.col(key).isNotNull() & (rows_with_a_value > 1)))
         else:
             keys[key] = F.when(_is_unlisted(rows, check.column, check.values), value)
             failures.append(F.count(key))

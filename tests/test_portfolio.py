@@ -68,6 +68,14 @@ def test_overlap_is_exact_wherever_wide_users_begin(spark, odd_dir, narrow_limit
     assert_matches_sql(pairs, queries.PORTFOLIO_OVERLAP_SQL, odd_dir)
 
 
+def test_monitors_in_every_experiment_are_counted_without_being_paired_up(spark):
+    # Pairing up the three monitors' experiments would make 15 billion rows.
+    monitors = spark.range(300_000).selectExpr("id div 3 AS experiment_id", "-1 - id % 3 AS user_id")
+    people = spark.range(66).selectExpr("id % 2 + if(id < 34, 0, 10) AS experiment_id", "id div 2 AS user_id")
+    pairs = overlap.experiment_overlap(monitors.union(people).selectExpr("*", "'control' AS experiment_group"))
+    assert_rows(pairs, [(0, 1, 20, 20, None, None)])
+
+
 def _assert_near_simulation(rows):
     draw = np.random.default_rng(0).beta
     for row in rows:
