@@ -18,7 +18,7 @@ from liftworks.operators.journey import step_sightings
 from liftworks.operators.quality import Check
 from liftworks.operators.segments import rollup_selected
 from liftworks.plans import exports, incremental, ingest, marts, reports, warehouse
-from liftworks.plans.checks import DECLARED_CHECKS, parse_checks, report_checks
+from liftworks.plans.checks import DECLARED_CHECKS, FailedChecks, parse_checks, report_checks
 from liftworks.plans.models import (
     EXPERIMENT_RESULTS,
     FUNNEL_METRICS,
@@ -39,6 +39,7 @@ from liftworks.streaming.portfolio import ContaminationAlerts, PortfolioMonitor
 from liftworks.streaming.signups import SignupAbandonment
 
 CHECKS_FAILED = 1
+TABLE_MISSING = 2
 
 _MARTS = {
     FUNNEL_METRICS: marts.build_funnel_metrics,
@@ -260,8 +261,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if `build` or `check` ends with a failed check."""
+    """Run one job. The exit status is 1 if it ends with a failed check, and 2 if it lacks a stored table."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("liftworks").setLevel(logging.INFO)
-    return args.run(get_session(), args) or 0
+    try:
+        return args.run(get_session(), args) or 0
+    except (FailedChecks, FileNotFoundError) as error:
+        logging.getLogger(__name__).error("%s", error)
+        return CHECKS_FAILED if isinstance(error, FailedChecks) else TABLE_MISSING

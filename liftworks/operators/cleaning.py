@@ -139,10 +139,10 @@ def user_countries(countries: DataFrame) -> DataFrame:
 def attach_country(users: DataFrame, countries: DataFrame) -> DataFrame:
     """Add each user's country from the staged list; null where it has none.
 
-    The list grows with the users, so this is a shuffle join. For a single experiment both sides
+    The list grows with the users, so it is never broadcast. For a single experiment both sides
     are partitioned by user already and it moves no further data.
     """
-    return users.join(user_countries(countries), "user_id", "left").select(*users.columns, "country")
+    return users.join(user_countries(countries).hint("merge"), "user_id", "left").select(*users.columns, "country")
 
 
 def experiment_results(clean: DataFrame, missing: str = UNKNOWN_COUNTRY, by: Sequence[str] = ()) -> DataFrame:

@@ -51,15 +51,20 @@ def counting_profiles(users: DataFrame, dims: Sequence[str] = DIMENSIONS) -> Dat
     )
 
 
+def _with_profile(flags: DataFrame, users: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Both sides grow with the visitors and are partitioned by them already, so a broadcast never pays."""
+    return flags.join(counting_profiles(users, dims).hint("merge"), "user_id", "left")
+
+
 def user_journey(flags: DataFrame, users: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Add each visitor's `dims` to their step flags; they stay null without a profile."""
     others = [name for name in flags.columns if name != "user_id"]
-    return flags.join(counting_profiles(users, dims), "user_id", "left").select("user_id", *dims, *others)
+    return _with_profile(flags, users, dims).select("user_id", *dims, *others)
 
 
 def dated_visitors(flags: DataFrame, users: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Add each visitor's `session_date` and `dims` to their step flags; missing `dims` read 'unknown'."""
-    return fill_unknown(flags.join(counting_profiles(users, dims), "user_id", "left"), dims)
+    return fill_unknown(_with_profile(flags, users, dims), dims)
 
 
 def fill_unknown(rows: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:

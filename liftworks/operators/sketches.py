@@ -20,15 +20,18 @@ from liftworks.operators.journey import step_sightings
 _THETA_BITS = 16
 # A HyperLogLog sketch of 2^14 registers takes 16 kB and has a standard error of 0.8%.
 _HLL_BITS = 14
-# Each reading task makes a sketch; they are merged in this many groups before the final merge.
+# Each reading task makes a sketch; they are merged in this many groups first, so no task merges them all.
 _MERGE_GROUPS = 256
 
 
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def step_sketches(steps: Mapping[Step, DataFrame]) -> DataFrame:
     """One theta sketch of ids per step that has any. Unlike HyperLogLog, these can be intersected."""
     return (
-        step_sightings(steps)
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        _with_merge_group(step_sightings(steps))
         .groupBy("step_order", "merge_group")
         .agg(F.theta_sketch_agg("user_id", _THETA_BITS).alias("sketch"))
         .groupBy("step_order")
@@ -87,12 +90,17 @@ def frequent_users(log: DataFrame, min_share: float = 0.0025) -> DataFrame:
     The frequent-items sketch overestimates by at most a tenth of `min_share` of all rows.
     """
     most_possible = math.ceil(1 / (0.9 * min_share))
-    tracked = math.ceil(30 / min_share)
-    top = F.call_function("approx_top_k", F.col("user_id"), F.lit(most_possible), F.lit(tracked))
+    tracked = F.lit(math.ceil(30 / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("user_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        log.where(F.col("user_id").isNotNull())
-        .agg(F.count("*").alias("all_rows"), top.alias("top"))
-        .select("all_rows", F.inline("top"))
+        _with_merge_group(log.select("user_id").dropna())
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        # Without a key, a task that gets no sketch would make an empty one, which Spark cannot serialise.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("all_rows"), merged.alias("sketch"))
+        .select("all_rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_possible))))
         .where(F.col("count") >= F.col("all_rows") * min_share)
         .select(F.col("item").alias("user_id"), F.col("count").alias("approx_rows"))
     )

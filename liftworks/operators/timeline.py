@@ -154,7 +154,7 @@ def return_gaps(valid: DataFrame, limits: JoinLimits = DEFAULT_LIMITS) -> DataFr
 
 
 def return_gap_quantiles(
-    valid: DataFrame, ranks: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 10_000
+    valid: DataFrame, ranks: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 2000
 ) -> DataFrame:
     """Approximate percentiles of `return_gaps` per arm.
 

@@ -48,3 +48,8 @@ def test_failed_checks_set_the_exit_status(spark, tmp_path):
     assert main(["check", "--raw", raw, "--out", f"{tmp_path}/report", "--checks", f"{tmp_path}/checks.toml"]) == 1
     assert read_mart(spark, f"{tmp_path}/report").count() == 1
     assert main(["build", "--raw", raw, "--out", f"{tmp_path}/marts", "--no-set-aside"]) == 1
+
+
+def test_a_missing_mart_is_reported_plainly(spark, tmp_path, caplog):
+    assert main(["rollup", "device", "mobile", "--marts", str(tmp_path)]) == 2
+    assert "no table has been stored" in caplog.text

@@ -16,6 +16,7 @@ from liftworks.queries import estimates
 from liftworks.queries.cleaning import valid_assignments
 from liftworks.queries.funnel import FUNNEL_STEPS_SQL
 from liftworks.queries.shared_sql import EXPERIMENT, statistics
+from liftworks.session import scoped_settings
 from liftworks.sources.readers import local_rows
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 
@@ -65,10 +66,12 @@ def test_heavy_users_are_found_and_light_ones_are_not(spark, data_dir):
         assert exact[user] >= 0.002 * total and abs(rows - exact[user]) <= 0.001 * total
 
 
-def test_hundreds_of_heavy_users_among_a_million_others(spark):
+@pytest.mark.parametrize("tasks", [2, 16])
+def test_hundreds_of_heavy_users_among_a_million_others(spark, tasks):
     user = F.when(F.col("id") % 1000 < 600, F.col("id") % 200).otherwise(F.col("id"))
-    log = spark.range(3_000_000, numPartitions=16).select(user.alias("user_id"))
-    found = dict(sketches.frequent_users(log).collect())
+    log = spark.range(3_000_000, numPartitions=tasks).select(user.alias("user_id"))
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = dict(sketches.frequent_users(log).collect())
     assert found == pytest.approx(dict.fromkeys(range(200), 9000), abs=750)
 
 
