@@ -2,4 +2,7 @@
 
 Where an operator takes `by`, those columns join every grouping key, so that one job evaluates many
 funnels or experiments and each comes out as it would on its own.
+
+Most are lazy. One that reads an intermediate result several times computes it when called, into
+the folder that `spark.checkpoint.dir` names.
 """

@@ -145,9 +145,9 @@ def attach_country(users: DataFrame, countries: DataFrame) -> DataFrame:
     return users.join(user_countries(countries).hint("merge"), "user_id", "left").select(*users.columns, "country")
 
 
-def experiment_results(clean: DataFrame, missing: str = UNKNOWN_COUNTRY, by: Sequence[str] = ()) -> DataFrame:
-    """The per-user mart: arm, page, outcome and country, which is never null."""
-    return clean.withColumn("country", F.coalesce("country", F.lit(missing))).select(*by, *RESULT_COLUMNS)
+def experiment_results(clean: DataFrame, missing: str = UNKNOWN_COUNTRY, keep: Sequence[str] = ()) -> DataFrame:
+    """The per-user mart: arm, page, outcome and country, which is never null, after any columns in `keep`."""
+    return clean.withColumn("country", F.coalesce("country", F.lit(missing))).select(*keep, *RESULT_COLUMNS)
 
 
 def arm_cohort(results: DataFrame, arm: str, country: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from liftworks.definitions import CONFIRMATION, DEVICES, DIMENSIONS, GENDERS, PA
 from liftworks.functions.distributions import chi_square_tail, normal_two_sided_tail
 from liftworks.functions.proportions import Comparison, Sample
 from liftworks.functions.rows import total
+from liftworks.sources.workspace import checkpoint
 
 
 def is_payer() -> Column:
@@ -119,22 +120,16 @@ def followup_sample_size(
 ) -> DataFrame:
     """Users per arm, and days of a segment's usual payer traffic, to detect a lift in completion.
 
-    Both are null for a lift that would take completion above 100%.
+    Usual traffic is payers per date on which anyone visited. Both figures are null for a lift that
+    would take completion above 100%.
     """
-    daily = payer_counts(visitors, [dim, "session_date"])
-    # Each daily row counts towards its segment and towards its date, so one pass gives both.
-    segment = F.when(F.col(dim).isin(*values), F.col(dim))
-    margins = (
-        daily.withColumn(dim, segment)
-        .groupingSets([[dim], ["session_date"]], dim, "session_date")
-        .agg(F.sum("payers").alias("payers"), F.sum("completers").alias("completers"))
-    )
-    chosen = F.when(F.col(dim).isNotNull() & (F.col("payers") > 0), F.struct(dim, "payers", "completers"))
+    daily = checkpoint(payer_counts(visitors, [dim, "session_date"]))
     plans = (
-        margins.agg(F.count("session_date").alias("days"), F.collect_list(chosen).alias("segments"))
-        .select("days", F.inline("segments"))
+        daily.where(F.col(dim).isin(*values) & (F.col("payers") > 0))
+        .groupBy(dim)
+        .agg(F.sum("payers").alias("payers"), (F.sum("completers") / F.sum("payers")).alias("baseline_rate"))
+        .withColumn("days", daily.agg(F.count_distinct("session_date")).scalar())
         .withColumn("lift_pp", F.explode(F.lit(list(lifts_pp))))
-        .withColumn("baseline_rate", F.col("completers") / F.col("payers"))
     )
     baseline, lift = F.col("baseline_rate"), F.col("lift_pp") / 100.0
     target = baseline + lift

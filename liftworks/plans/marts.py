@@ -77,7 +77,7 @@ def build_experiment_results(models: Models, output_dir: str, checks: Sequence[C
 def build_portfolio_results(log: DataFrame, countries: DataFrame, output_dir: str) -> DataFrame:
     """Replace the mart of one clean row per experiment and user, from the staged log of all experiments."""
     clean = cleaning.attach_country(cleaning.clean_users(log, PER_EXPERIMENT), countries)
-    results = cleaning.experiment_results(clean, by=PER_EXPERIMENT)
+    results = cleaning.experiment_results(clean, keep=PER_EXPERIMENT)
     return publish_mart(results, PORTFOLIO_RESULTS, output_dir, _PORTFOLIO_CHECKS)
 
 

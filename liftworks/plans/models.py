@@ -114,7 +114,7 @@ class Models(dict[str, DataFrame]):
     def timed_results(self) -> DataFrame:
         """The per-user experiment mart with the `event_timestamp` of each counting row."""
         users = cleaning.attach_country(cleaning.clean_users(self[LOG]), self[USER_COUNTRIES])
-        return cleaning.experiment_results(users, by=["event_timestamp"])
+        return cleaning.experiment_results(users, keep=["event_timestamp"])
 
 
 def stage_portfolio(raw: DataFrame) -> DataFrame:

@@ -10,10 +10,14 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftworks.definitions import ARMS, EXPECTED_PAGES
+from liftworks.functions.rows import as_rows
 from liftworks.sources import catalog
 from liftworks.sources.catalog import Source
+from liftworks.sources.readers import local_rows
 
 Tables = Mapping[Source, Sequence[tuple]]
 
@@ -216,3 +220,18 @@ def write_csv_exports(folder: Path, tables: Tables) -> str:
             rows = [[field.header for field in source.fields], *tables.get(source, ())]
             csv.writer(file, lineterminator="\n").writerows(reversed(row) for row in rows)
     return str(folder)
+
+
+def users_of(spark: SparkSession, cases: Mapping[str, tuple[int, ...]], key: str = "case") -> DataFrame:
+    """One row per user, from each case's conversions and users of control and then of treatment."""
+    schema = f"`{key}` string, x0 int, n0 int, x1 int, n1 int"
+    counts = local_rows(spark, [(name, *row) for name, row in cases.items()], schema)
+    arms = as_rows(
+        {"experiment_group": arm, "x": F.col(f"x{i}"), "n": F.col(f"n{i}")} for i, arm in enumerate(ARMS)
+    )
+    return (
+        counts.select(key, arms)
+        .where("n > 0")
+        .withColumn("user_id", F.explode(F.sequence(F.lit(1), "n")))
+        .select(key, "user_id", "experiment_group", (F.col("user_id") <= F.col("x")).cast("int").alias("converted"))
+    )

@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from liftworks.functions.rows import as_rows
 from liftworks.operators import cleaning, experiment, precision, subgroups
 from liftworks.plans.models import PER_EXPERIMENT, stage_portfolio
 from liftworks.sources.catalog import PORTFOLIO_EXPOSURES
 from liftworks.sources.readers import local_rows, scan_parquet
 from tests.compare import assert_rows
+from tests.made_up import users_of
 
 COUNTS = ", ".join(f"{name} long" for name in experiment.ARM_COUNTS)
 
@@ -28,22 +28,6 @@ CASES = {
 }
 
 
-def users_of(spark, cases, key="case"):
-    """Expand counts into one row per user."""
-    schema = f"`{key}` string, x0 int, n0 int, x1 int, n1 int"
-    counts = local_rows(spark, [(name, *row) for name, row in cases.items()], schema)
-    arms = as_rows(
-        {"experiment_group": arm, "x": F.col(f"x{i}"), "n": F.col(f"n{i}")}
-        for i, arm in enumerate(("control", "treatment"))
-    )
-    return (
-        counts.select(key, arms)
-        .where("n > 0")
-        .withColumn("user_id", F.explode(F.sequence(F.lit(1), "n")))
-        .select(key, "user_id", "experiment_group", (F.col("user_id") <= F.col("x")).cast("int").alias("converted"))
-    )
-
-
 def test_ztest_interval_and_verdict(spark):
     counts = experiment.arm_counts(users_of(spark, CASES), ["case"])
     judged = experiment.with_verdict(experiment.with_practical_class(experiment.with_interval(counts)))

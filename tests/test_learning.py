@@ -17,7 +17,7 @@ from liftworks.queries import learning
 from liftworks.queries.shared_sql import EXPERIMENT, VISITORS
 from liftworks.sources.tables import read_mart
 from tests.compare import assert_rows, run_sql
-from tests.test_experiment import users_of
+from tests.made_up import users_of
 
 TERMS = ["intercept", "treatment", "country_uk", "country_ca"]
 

@@ -99,6 +99,16 @@ def test_contamination_alerts(spark, tmp_path, odd_tables):
     _follows_batch(spark, tmp_path, ContaminationAlerts, PORTFOLIO_EXPOSURES, rows, batch_result)
 
 
+def test_an_alert_is_raised_once_even_if_the_cached_batch_is_lost(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, PORTFOLIO_EXPOSURES), ContaminationAlerts(spark, str(tmp_path))
+    store = job.store
+    job.store = lambda batch, batch_no: store(batch.unpersist(blocking=True), batch_no)
+    control, treatment = (1, 7, None, "control", "old_page", 0), (1, 7, None, "treatment", "new_page", 0)
+    for row, alerts in ((control, []), (treatment, [(1, 7)]), (treatment, [(1, 7)])):
+        inbox.deliver([row])
+        assert_rows(job.catch_up(inbox.stream(), partitions=2), alerts)
+
+
 def _scoreboard(raw):
     counts = experiment.arm_counts(cleaning.clean_users(stage_portfolio(raw), PER_EXPERIMENT), PER_EXPERIMENT)
     return experiment.with_split_check(experiment.with_lift(counts)).drop("rel_lift_pct", "chi2").collect()
