@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftworks.session import scoped_settings
+
 _SETTING = "spark.checkpoint.dir"
 
+# Without this a cache keeps every shuffle partition, however small, and so do the files written from it.
+_RIGHT_SIZED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_SETTINGS_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in `spark.checkpoint.dir`.
@@ -52,7 +59,9 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a `with` block. What a lost executor held is computed again."""
+    with _SETTINGS_LOCK, scoped_settings(rows.sparkSession, _RIGHT_SIZED_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
