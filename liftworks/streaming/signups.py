@@ -7,10 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftworks.functions.rows import as_rows, is_true, union_all
+from liftworks.functions.rows import is_true, union_all
 from liftworks.operators.events import PURCHASE, SIGNUP, placed_events
 from liftworks.operators.joins import Selection, hot_keys, salted_join
 from liftworks.sources.tables import StoredTable
+from liftworks.sources.workspace import cached
 from liftworks.streaming.job import StreamJob
 
 _GRACE = timedelta(days=1)
@@ -31,56 +32,69 @@ class SignupAbandonment(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._purchases = StoredTable(spark, f"{folder}/purchase_times")
+        self._days = StoredTable(spark, f"{folder}/user_days")
         self._unsettled = StoredTable(spark, f"{folder}/unsettled_signups")
         self._clock = StoredTable(spark, f"{folder}/latest_event")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return placed_events(arrivals).withColumns({"day": F.to_date("ts"), "is_new": F.lit(True)})
+        return placed_events(arrivals).withColumn("day", F.to_date("ts"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        time = F.col("ts")
-        signups = batch.where(F.col("event_type") == SIGNUP).select(*_USER_DAY, "is_new", time.alias("signup_ts"))
-        purchases = _purchase_times(batch)
-        times = batch.select(time.alias("latest_ts"))
+        signups, days = _signups_and_days(batch)
+        times = batch.select("ts")
         if batch_no > 0:
-            touched = Selection(union_all([signups, purchases]).select(*_USER_DAY))
+            touched = Selection(days.select(*_USER_DAY))
             signups = union_all([signups, self._unsettled.read(before=batch_no, narrow=touched.narrow)])
-            purchases = union_all([purchases, self._purchases.read(before=batch_no, narrow=touched.narrow)])
+            days = union_all([days, self._days.read(before=batch_no, narrow=touched.narrow)])
             times = union_all([times, self._clock.read(before=batch_no)])
 
-        is_new = is_true(F.bool_or("is_new")).alias("is_new")
-        purchases = purchases.groupBy(*_USER_DAY).agg(
-            F.max("last_that_day").alias("last_that_day"), F.min("first_next_day").alias("first_next_day"), is_new
-        )
-        verdicts = _settle(signups.groupBy(*_SIGNUP).agg(is_new), purchases.drop("is_new"))
-        self._purchases.upsert(purchases.where("is_new").drop("is_new"), _USER_DAY, version=batch_no)
-        self._unsettled.upsert(verdicts, _SIGNUP, delete_where=F.col("deadline").isNull(), version=batch_no)
+        with cached(_touched_days(days)) as current:
+            self._days.upsert(current, _USER_DAY, version=batch_no)
+            verdicts = _settle(signups, current)
+            self._unsettled.upsert(verdicts, _SIGNUP, delete_where=F.col("deadline").isNull(), version=batch_no)
         # The clock goes last, so that no reader finds a signup overdue which this batch settles.
-        self._clock.replace(times.agg(F.max("latest_ts").alias("latest_ts")), version=batch_no)
+        self._clock.replace(times.agg(F.max("ts").alias("ts")), version=batch_no)
 
     def read(self) -> DataFrame:
         is_overdue = F.col("deadline") < self._clock.read().scalar()
         return self._unsettled.read().where(is_overdue).select("user_id", "signup_ts", "deadline")
 
 
-def _purchase_times(events: DataFrame) -> DataFrame:
-    """Each purchase twice: for the signups of its own day, and for those of the day before."""
-    time, day = F.col("ts"), F.col("day")
-    roles = [
-        {"day": day, "last_that_day": time, "first_next_day": None},
-        {"day": F.date_sub(day, 1), "last_that_day": None, "first_next_day": time},
+def _signups_and_days(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch's signups, and what its events say about each user's days. Both are marked `is_new`."""
+    time = F.col("ts")
+    signups, purchases = (events.where(F.col("event_type") == kind) for kind in (SIGNUP, PURCHASE))
+    days = [
+        signups.select(*_USER_DAY, F.lit(1).alias("signup_rows")),
+        purchases.select(*_USER_DAY, time.alias("last_that_day")),
+        purchases.select("user_id", F.date_sub("day", 1).alias("day"), time.alias("first_next_day")),
     ]
-    return events.where(F.col("event_type") == PURCHASE).select("user_id", "is_new", as_rows(roles))
+    is_new = F.lit(True).alias("is_new")
+    return signups.select(*_USER_DAY, time.alias("signup_ts"), is_new), union_all(days).select("*", is_new)
+
+
+def _touched_days(days: DataFrame) -> DataFrame:
+    """All that is known of each user-day with a new row."""
+    return (
+        days.groupBy(*_USER_DAY)
+        .agg(
+            F.sum("signup_rows").alias("signup_rows"),
+            F.max("last_that_day").alias("last_that_day"),
+            F.min("first_next_day").alias("first_next_day"),
+            F.bool_or("is_new").alias("is_touched"),
+        )
+        .where("is_touched")
+        .drop("is_touched")
+    )
 
 
-def _settle(signups: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The new and the newly settled signups. A settled one has no deadline."""
+def _settle(signups: DataFrame, days: DataFrame) -> DataFrame:
+    """New signups that are unsettled, with their deadline, and stored ones now settled, without."""
     deadline = F.col("signup_ts") + F.lit(_GRACE)
     is_settled = is_true((F.col("last_that_day") >= F.col("signup_ts")) | (F.col("first_next_day") <= deadline))
-    busy_days = hot_keys(signups.groupBy(*_USER_DAY).count(), _USER_DAY, "count")
+    distinct = signups.groupBy(*_SIGNUP).agg(F.bool_or(F.col("is_new").isNull()).alias("is_stored"))
     return (
-        salted_join(signups, purchases, _USER_DAY, busy_days, "left")
-        .where(F.col("is_new") | is_settled)
+        salted_join(distinct, days, _USER_DAY, hot_keys(days, _USER_DAY, "signup_rows"), "inner")
+        .where(F.col("is_stored") == is_settled)
         .select(*_SIGNUP, F.when(~is_settled, deadline).alias("deadline"))
     )
