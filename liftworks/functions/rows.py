@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,14 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*(record(fields) for fields in records)))
 
 
+def aggregate_into_rows(rows: DataFrame, records: Iterable[Mapping[str, object]], by: Sequence[str] = ()) -> DataFrame:
+    """One row per `by` group and record, whose fields are aggregates or plain values.
+
+    Unlike grouping by a label, this shuffles one row per group, and keeps records that nothing counts towards.
+    """
+    return rows.groupBy(*by).agg(F.array(*map(record, records)).alias("_records")).select(*by, F.inline("_records"))
+
+
 def nulls_last(*columns: str) -> Column:
     """A struct that orders by the columns in turn, nulls last, and holds them under their names."""
     fields = []

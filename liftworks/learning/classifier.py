@@ -75,4 +75,5 @@ def data_split(is_test: Column) -> Column:
 
 
 def in_split(name: str) -> Column:
+    """Whether a row belongs to the named `data_split`."""
     return F.col("data_split") == name

@@ -30,6 +30,8 @@ _RULE_SCHEMA = (
 )
 # Date ranges are sought above several bars, each this far from the usual rate towards 100%.
 _BARS = (0.1, 0.25, 0.5, 0.75)
+# Payers are held out if their id's signed 64-bit hash is at least this.
+_TOP_QUARTER = 2**62
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,10 @@ class Rule:
         parts = [f"{name} is {value}" for name, value in (("device", self.device), ("gender", self.gender)) if value]
         if self.skipped_search is not None:
             parts.append("skipped search" if self.skipped_search else "came through search")
-        if self.first_date:
+        if self.first_date != self.last_date:
             parts.append(f"visited from {self.first_date} to {self.last_date}")
+        elif self.first_date:
+            parts.append(f"visited on {self.first_date}")
         return " and ".join(parts) or "all other payers"
 
 
@@ -65,7 +69,7 @@ def abandonment_rules(visitors: DataFrame, max_rules: int = 5, min_payers: int =
     """
     cells = checkpoint(
         visitors.where(is_payer())
-        .withColumns({"skipped_search": ~F.col(SEARCH.flag), "held_out": F.xxhash64("user_id") >= 2**62})
+        .withColumns({"skipped_search": ~F.col(SEARCH.flag), "held_out": F.xxhash64("user_id") >= _TOP_QUARTER})
         .groupBy(*_TRAITS, "session_date", "held_out")
         .agg(F.count("*").alias("payers"), F.count_if(is_abandoner()).alias("abandoners"))
     )

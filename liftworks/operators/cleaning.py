@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftworks.definitions import CONTROL, EXPECTED_PAGES, TREATMENT, UNKNOWN_COUNTRY
+from liftworks.definitions import ARMS, CONTROL, EXPECTED_PAGES, TREATMENT, UNKNOWN_COUNTRY
 from liftworks.operators.joins import CountedKeys
 
 SUMMARY_COLUMNS = ("in_control", "in_treatment", "event_timestamp", "converted")
@@ -26,6 +26,7 @@ RESULT_COLUMNS = ("user_id", "experiment_group", "landing_page", "converted", "c
 
 
 def in_arm(arm: str) -> Column:
+    """Whether a row is of exactly this arm."""
     return F.col("experiment_group") == arm
 
 
@@ -57,14 +58,9 @@ def first_outcome(where: Column | None = None) -> Column:
     return F.when(first_time.isNull(), F.min(F.when(where, outcome))).when(first_miss == first_time, 0).otherwise(1)
 
 
-def summary_aggregates() -> list[Column]:
-    """The aggregates that reduce a user's valid rows to `SUMMARY_COLUMNS`."""
-    return [
-        F.bool_or(in_arm(CONTROL)).alias("in_control"),
-        F.bool_or(in_arm(TREATMENT)).alias("in_treatment"),
-        F.min("event_timestamp").alias("event_timestamp"),
-        first_outcome().alias("converted"),
-    ]
+def arms_seen() -> list[Column]:
+    """Two aggregates, `in_control` and `in_treatment`: whether a group has a row of that arm."""
+    return [F.bool_or(in_arm(arm)).alias(f"in_{arm}") for arm in ARMS]
 
 
 def user_summaries(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +69,8 @@ def user_summaries(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The state has a fixed width, so a bot's rows collapse to one in each task before the shuffle.
     It works on a stream too.
     """
-    return valid.groupBy(*by, "user_id").agg(*summary_aggregates())
+    counting_row = (F.min("event_timestamp").alias("event_timestamp"), first_outcome().alias("converted"))
+    return valid.groupBy(*by, "user_id").agg(*arms_seen(), *counting_row)
 
 
 def is_clean() -> Column:

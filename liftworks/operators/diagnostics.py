@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from liftworks.definitions import ARMS, CONTROL, EXPECTED_PAGES, TREATMENT
 from liftworks.functions.clock import minute_number, start_of_hour
 from liftworks.functions.rates import percent
-from liftworks.functions.rows import as_rows, is_true, record, total
+from liftworks.functions.rows import aggregate_into_rows, as_rows, is_true, record, total
 from liftworks.operators.cleaning import first_outcome, in_arm, is_usable, shows_own_page
 from liftworks.operators.experiment import ARM_COUNTS, with_lift, with_ztest
 from liftworks.operators.joins import DEFAULT_LIMITS, CountedKeys, JoinLimits
@@ -47,19 +47,41 @@ def cleaning_waterfall(
         "repeat": (F.when(clean, valid_rows - 1), F.when(clean, valid_conversions - outcome)),
         "kept": (F.when(clean, 1), F.when(clean, outcome)),
     }
-    totals = [
-        record(
-            {
-                "fate_order": order,
-                "fate": fate,
-                "row_count": total(rows),
-                "users": F.count_if(F.col("user_id").isNotNull() & (rows > 0)),
-                "conversions": total(conversions),
-            }
-        )
+    totals = (
+        {
+            "fate_order": order,
+            "fate": fate,
+            "row_count": total(rows),
+            "users": F.count_if(F.col("user_id").isNotNull() & (rows > 0)),
+            "conversions": total(conversions),
+        }
         for order, (fate, (rows, conversions)) in enumerate(fates.items(), start=1)
-    ]
-    return per_user.groupBy(*by).agg(F.array(*totals).alias("fates")).select(*by, F.inline("fates"))
+    )
+    return aggregate_into_rows(per_user, totals, by)
+
+
+def _arm_histories(valid: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per user: their rows and conversions in each arm, and the `arm` and outcome of their `first` row."""
+    counts, firsts = [], []
+    for arm in ARMS:
+        time, rows = F.min(F.when(in_arm(arm), F.col("event_timestamp"))), F.count_if(in_arm(arm))
+        counts += [rows.alias(f"{arm}_rows"), F.count_if(in_arm(arm) & _is_conversion()).alias(f"{arm}_conversions")]
+        first = {"is_untimed": time.isNull(), "time": time, "converted": first_outcome(in_arm(arm)), "arm": arm}
+        firsts.append(F.when(rows > 0, record(first)))
+    return valid.groupBy(*by, "user_id").agg(*counts, F.least(*firsts).alias("first"))
+
+
+def _counts_by_policy(arm: str) -> dict[str, dict[str, Column]]:
+    """Aggregates over `_arm_histories`: one arm's units and conversions under each policy."""
+    first_here, converted_first = F.col("first.arm") == arm, F.col("first.converted") == 1
+    clean_here = first_here & (F.least(*(f"{name}_rows" for name in ARMS)) == 0)
+    counts = {
+        "standard": (F.count_if(clean_here), F.count_if(clean_here & converted_first)),
+        "first_touch": (F.count_if(first_here), F.count_if(first_here & converted_first)),
+        "any_conversion": (F.count_if(clean_here), F.count_if(clean_here & (F.col(f"{arm}_conversions") > 0))),
+        "per_row": (total(f"{arm}_rows"), total(f"{arm}_conversions")),
+    }
+    return {policy: {f"n_{arm}": units, f"conv_{arm}": conversions} for policy, (units, conversions) in counts.items()}
 
 
 def cleaning_rule_sensitivity(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -70,39 +92,9 @@ def cleaning_rule_sensitivity(valid: DataFrame, by: Sequence[str] = ()) -> DataF
     - any_conversion: clean users, converted if any of their rows is.
     - per_row: every valid row on its own.
     """
-    per_arm = []
-    for arm in ARMS:
-        time, rows = F.min(F.when(in_arm(arm), F.col("event_timestamp"))), F.count_if(in_arm(arm))
-        first = {"is_untimed": time.isNull(), "time": time, "converted": first_outcome(in_arm(arm)), "arm": arm}
-        per_arm += [
-            rows.alias(f"{arm}_rows"),
-            F.count_if(in_arm(arm) & _is_conversion()).alias(f"{arm}_conversions"),
-            F.when(rows > 0, record(first)).alias(f"{arm}_first"),
-        ]
-    per_user = (
-        valid.groupBy(*by, "user_id").agg(*per_arm).withColumn("first", F.least(*(f"{arm}_first" for arm in ARMS)))
-    )
-
-    def units_and_conversions(arm: str) -> dict[str, tuple[Column, Column]]:
-        first_here = F.col("first.arm") == arm
-        clean_here = first_here & (F.least(*(f"{name}_rows" for name in ARMS)) == 0)
-        converted_first = F.col("first.converted") == 1
-        return {
-            "standard": (F.count_if(clean_here), F.count_if(clean_here & converted_first)),
-            "first_touch": (F.count_if(first_here), F.count_if(first_here & converted_first)),
-            "any_conversion": (F.count_if(clean_here), F.count_if(clean_here & (F.col(f"{arm}_conversions") > 0))),
-            "per_row": (total(f"{arm}_rows"), total(f"{arm}_conversions")),
-        }
-
-    policies: dict[str, dict[str, object]] = {}
-    for arm in ARMS:
-        for policy, (units, conversions) in units_and_conversions(arm).items():
-            policies.setdefault(policy, {"policy": policy}).update({f"n_{arm}": units, f"conv_{arm}": conversions})
-    counts = (
-        per_user.groupBy(*by)
-        .agg(F.array(*map(record, policies.values())).alias("policies"))
-        .select(*by, F.inline("policies"))
-    )
+    control, treatment = map(_counts_by_policy, ARMS)
+    policies = ({"policy": policy} | control[policy] | treatment[policy] for policy in control)
+    counts = aggregate_into_rows(_arm_histories(valid, by), policies, by)
     return with_ztest(with_lift(counts)).select(*by, "policy", *ARM_COUNTS, "lift_pp", "p_value")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from liftworks.definitions import CONFIRMATION, HOME, PAYMENT, SEARCH
 from liftworks.functions.clock import seconds_between
+from liftworks.functions.rows import aggregate_into_rows
 from liftworks.operators.joins import DEFAULT_LIMITS, JoinLimits, hot_keys, salted_join
 from liftworks.sources.workspace import checkpoint_as_table
 
@@ -78,20 +79,14 @@ def ordered_funnel(
     limits: JoinLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Per entry date and step of `ordered_paths`: entries that reach it, and their mean time to it."""
-    per_step = F.array(
-        *(
-            F.struct(
-                F.lit(order).alias("step_order"),
-                F.lit(event_type).alias("step"),
-                F.count(f"at_{order}").alias("users"),
-                F.avg(seconds_between(F.col("at_1"), F.col(f"at_{order}"))).alias("mean_seconds"),
-            )
-            for order, event_type in enumerate(steps, start=1)
-        )
-    )
-    return (
-        ordered_paths(events, steps, window, limits)
-        .groupBy(F.to_date("at_1").alias("entry_date"))
-        .agg(per_step.alias("steps"))
-        .select("entry_date", F.inline("steps"))
+    per_step = (
+        {
+            "step_order": order,
+            "step": event_type,
+            "users": F.count(f"at_{order}"),
+            "mean_seconds": F.avg(seconds_between(F.col("at_1"), F.col(f"at_{order}"))),
+        }
+        for order, event_type in enumerate(steps, start=1)
     )
+    paths = ordered_paths(events, steps, window, limits).withColumn("entry_date", F.to_date("at_1"))
+    return aggregate_into_rows(paths, per_step, ["entry_date"])

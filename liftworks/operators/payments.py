@@ -1,7 +1,6 @@
 """Who abandons the payment page, whether segments really differ there, and what a follow-up needs.
 
-Payers are visitors who reach payment. Completers are payers who also reach confirmation, and
-abandoners are the other payers. All operators take the rows of `journey.dated_visitors`.
+All operators take the rows of `journey.dated_visitors`.
 """
 
 from __future__ import annotations
@@ -19,14 +18,17 @@ from liftworks.sources.workspace import checkpoint
 
 
 def is_payer() -> Column:
+    """Whether a visitor reached payment."""
     return F.col(PAYMENT.flag)
 
 
 def is_completer() -> Column:
+    """Whether a visitor reached both payment and confirmation."""
     return is_payer() & F.col(CONFIRMATION.flag)
 
 
 def is_abandoner() -> Column:
+    """Whether a visitor reached payment but not confirmation."""
     return is_payer() & ~F.col(CONFIRMATION.flag)
 
 

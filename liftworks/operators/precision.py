@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from liftworks.definitions import ARMS, CONTROL, MIN_ARM_USERS, PRACTICAL_LIFT_PP, TREATMENT, Z_95, Z_POWER_80
 from liftworks.functions.rates import percent
+from liftworks.functions.rows import record
 from liftworks.operators.cleaning import in_arm, is_usable
 from liftworks.operators.experiment import EFFECT, with_both_arms
 
@@ -47,43 +48,48 @@ def history_adjusted_lift(
     Utilizing Pre-Experiment Data", 2013). The history must predate the experiment. A user without
     one has a past rate of 0. The slope is fitted per group, which needs `min_n` users in each arm.
     """
-    past, outcome = F.coalesce("past_rate", F.lit(0.0)), F.col("converted")
-    moments = []
-    for arm in ARMS:
-        x, y = F.when(in_arm(arm), past), F.when(in_arm(arm), outcome)
-        moments.append(
-            F.struct(
-                F.count(y).alias("users"),
-                F.avg(x).alias("past"),
-                F.avg(y).alias("rate"),
-                F.var_pop(x).alias("past_variance"),
-                F.covar_pop(x, y).alias("covariance"),
-            ).alias(arm)
-        )
-
-    def lift_pp(slope: Column | float) -> Column:
-        control, treatment = (F.col(f"{arm}.rate") - slope * F.col(f"{arm}.past") for arm in (CONTROL, TREATMENT))
-        return (treatment - control) * 100.0
-
-    def variance(slope: Column | float) -> Column:
-        def of(arm: Column) -> Column:
-            residual = arm["rate"] * (1 - arm["rate"]) + slope * (slope * arm["past_variance"] - 2 * arm["covariance"])
-            return F.greatest(residual, F.lit(0.0)) / arm["users"]
-
-        return of(F.col(CONTROL)) + of(F.col(TREATMENT))
-
-    slope = F.col("slope")
+    past, slope = F.coalesce("past_rate", F.lit(0.0)), F.col("slope")
     return (
         clean.join(history, "user_id", "left")
         .groupBy(*by)
-        .agg(F.coalesce(F.regr_slope(outcome, past), F.lit(0.0)).alias("slope"), *moments)
+        .agg(
+            F.coalesce(F.regr_slope("converted", past), F.lit(0.0)).alias("slope"),
+            *(_arm_moments(arm, past).alias(arm) for arm in ARMS),
+        )
         .where(F.least(*(f"{arm}.users" for arm in ARMS)) >= max(min_n, 1))
         .select(
             *by,
-            lift_pp(0.0).alias("lift_pp"),
+            _lift_pp(0.0).alias("lift_pp"),
             slope,
-            lift_pp(slope).alias("adjusted_lift_pp"),
-            (F.sqrt(variance(slope)) * z_crit * 100.0).alias("half_width_pp"),
-            percent(variance(slope), variance(0.0)).alias("variance_left_pct"),
+            _lift_pp(slope).alias("adjusted_lift_pp"),
+            (F.sqrt(_lift_variance(slope)) * z_crit * 100.0).alias("half_width_pp"),
+            percent(_lift_variance(slope), _lift_variance(0.0)).alias("variance_left_pct"),
         )
     )
+
+
+def _arm_moments(arm: str, past: Column) -> Column:
+    """An aggregate from which one arm's adjusted mean and variance follow for any slope, without a second pass."""
+    x, y = F.when(in_arm(arm), past), F.when(in_arm(arm), F.col("converted"))
+    return record(
+        {
+            "users": F.count(y),
+            "past": F.avg(x),
+            "rate": F.avg(y),
+            "past_variance": F.var_pop(x),
+            "covariance": F.covar_pop(x, y),
+        }
+    )
+
+
+def _lift_pp(slope: Column | float) -> Column:
+    control, treatment = (F.col(f"{arm}.rate") - slope * F.col(f"{arm}.past") for arm in (CONTROL, TREATMENT))
+    return (treatment - control) * 100.0
+
+
+def _lift_variance(slope: Column | float) -> Column:
+    def of_mean(arm: Column) -> Column:
+        residual = arm["rate"] * (1 - arm["rate"]) + slope * (slope * arm["past_variance"] - 2 * arm["covariance"])
+        return F.greatest(residual, F.lit(0.0)) / arm["users"]
+
+    return of_mean(F.col(CONTROL)) + of_mean(F.col(TREATMENT))

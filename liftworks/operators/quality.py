@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftworks.functions.rates import percent
-from liftworks.functions.rows import record, total, union_all
+from liftworks.functions.rows import aggregate_into_rows, record, total, union_all
 from liftworks.operators.joins import CountedKeys
 
 NOT_NULL, UNIQUE, ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
@@ -106,12 +106,11 @@ def _audit(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
     keyed = rows.withColumns(keys)
     groups = keyed.groupingSets([[key] for key in keys], *keys) if sets > 1 else keyed.groupBy(*keys)
-    results = F.array(*(record(check.label | {"failures": n}) for check, n in zip(checks, failures, strict=True)))
-    return (
-        groups.agg(F.count("*").alias("rows"), *null_counts)
-        .agg(over_all_rows("rows").alias("row_count"), results.alias("results"))
-        .select("row_count", F.inline("results"))
+    row_count = over_all_rows("rows")
+    results = (
+        check.label | {"failures": count, "row_count": row_count} for check, count in zip(checks, failures, strict=True)
     )
+    return aggregate_into_rows(groups.agg(F.count("*").alias("rows"), *null_counts), results)
 
 
 @dataclass(frozen=True)
@@ -180,18 +179,13 @@ def key_coverage(tables: Mapping[str, DataFrame], pairs: Sequence[tuple[str, str
         .agg(*(F.bool_or(F.col("origin") == index).alias(f"in_{name}") for index, name in enumerate(names)))
     )
     coverage = (
-        record(
-            {
-                "child_table": child,
-                "parent_table": parent,
-                "child_ids": F.count_if(f"in_{child}"),
-                "missing_ids": F.count_if(F.col(f"in_{child}") & ~F.col(f"in_{parent}")),
-            }
-        )
+        {
+            "child_table": child,
+            "parent_table": parent,
+            "child_ids": F.count_if(f"in_{child}"),
+            "missing_ids": F.count_if(F.col(f"in_{child}") & ~F.col(f"in_{parent}")),
+        }
         for child, parent in pairs
     )
-    return (
-        listed.agg(F.array(*coverage).alias("pairs"))
-        .select(F.inline("pairs"))
-        .withColumn("missing_pct", percent(F.col("missing_ids"), F.col("child_ids")))
-    )
+    missing_pct = percent(F.col("missing_ids"), F.col("child_ids"))
+    return aggregate_into_rows(listed, coverage).withColumn("missing_pct", missing_pct)

@@ -110,6 +110,7 @@ def dropoff_matrix(
     rows: str = "device",
     cols: str = "gender",
     col_values: Sequence[str] = (*GENDERS, UNKNOWN_SEGMENT),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Payment drop-off with a row per known value of `rows` and a column per one of `col_values`.
 
@@ -118,14 +119,14 @@ def dropoff_matrix(
     cells = {f"{cols}_{value}": F.when(F.col(cols) == value, F.col("payment_dropoff_pct")) for value in col_values}
     return (
         known_segments(segments, rows)
-        .groupBy(rows)
+        .groupBy(*by, rows)
         .agg(*(F.avg(cell).alias(name) for name, cell in cells.items()))
         .dropna(how="all", subset=list(cells))
     )
 
 
 def segment_gap(rollup: DataFrame, dim: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each compared segment's share of their traffic, and how much more it abandons than the best."""
+    """For the few segments in `rollup`: each one's share of their traffic, and its drop-off over the best."""
     compared = Window.partitionBy(*by)
     return rollup.select(
         *by,
@@ -140,7 +141,7 @@ def segment_gap(rollup: DataFrame, dim: str, by: Sequence[str] = ()) -> DataFram
 def opportunity_size(
     rollup: DataFrame, dim: str, monthly_users: float, lift_pp: float = 2.0, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Share monthly traffic out between the compared segments, and price a supposed lift in each."""
+    """Share monthly traffic out between the few segments in `rollup`, and price a supposed lift in each."""
     share = F.try_divide(HOME.users, F.sum(HOME.users).over(Window.partitionBy(*by)))
     return (
         rollup.select(*by, dim, HOME.users, share.alias("traffic_share"))

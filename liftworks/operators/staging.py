@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +35,12 @@ def stage_users(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def stage_experiment(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The exposure log. Arms and pages stay exactly as delivered, so filters on them reach the scan."""
-    return raw.select(
+def stage_experiment(raw: DataFrame, keep: Sequence[str] = (), arms: Mapping[str, str] | None = None) -> DataFrame:
+    """The exposure log. Arms and pages stay exactly as delivered, so filters on them reach the scan.
+
+    For a log that calls its arms something else, `arms` maps those names to 'control' and 'treatment'.
+    """
+    staged = raw.select(
         *keep,
         _user_id(),
         F.col("ts").cast("timestamp_ntz").alias("event_timestamp"),
@@ -45,6 +48,7 @@ def stage_experiment(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "landing_page",
         F.col("converted").cast("int").alias("converted"),
     )
+    return staged.replace(dict(arms), subset="experiment_group") if arms else staged
 
 
 def stage_countries(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

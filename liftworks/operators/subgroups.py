@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from liftworks.definitions import ALPHA, COUNTRIES, MIN_ARM_USERS
 from liftworks.functions.distributions import chi_square_tail
 from liftworks.functions.rates import round_half_even
-from liftworks.functions.rows import as_rows, is_true, total
+from liftworks.functions.rows import aggregate_into_rows, is_true, total
 from liftworks.operators.experiment import ARM_COUNTS, EFFECT, arm_counts, with_both_arms, with_ztest
 
 OVERALL = "All"
@@ -31,19 +31,11 @@ def scope_counts(results: DataFrame, dim: str = "country", values: Sequence[str]
     """Arm counts per `scope`, from one pass: 'All' and each planned subgroup, even if it is empty."""
     scopes = {OVERALL: F.lit(True)} | {value: F.col(dim) == value for value in values}
     planned = results.withColumn(dim, F.when(F.col(dim).isin(*values), F.col(dim)))
-    wide = arm_counts(planned, [dim]).agg(
-        *(
-            total(F.when(in_scope, F.col(name))).alias(f"{name}_{index}")
-            for index, in_scope in enumerate(scopes.values())
-            for name in ARM_COUNTS
-        )
-    )
-    return wide.select(
-        as_rows(
-            {"scope": scope} | {name: F.col(f"{name}_{index}") for name in ARM_COUNTS}
-            for index, scope in enumerate(scopes)
-        )
+    per_scope = (
+        {"scope": scope} | {name: total(F.when(in_scope, F.col(name))) for name in ARM_COUNTS}
+        for scope, in_scope in scopes.items()
     )
+    return aggregate_into_rows(arm_counts(planned, [dim]), per_scope)
 
 
 def printed_effect() -> list[Column]:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from liftworks.definitions import ALPHA, ARMS, CONTROL, MIN_ARM_USERS, TREATMENT
 from liftworks.functions.clock import seconds_between, whole_days_between
 from liftworks.functions.rates import percent
-from liftworks.functions.rows import as_rows, record, total, union_all
-from liftworks.operators.cleaning import first_outcome, in_arm, users_of_summaries
+from liftworks.functions.rows import aggregate_into_rows, as_rows, total, union_all
+from liftworks.operators.cleaning import arms_seen, first_outcome, in_arm, users_of_summaries
 from liftworks.operators.experiment import (
     ARM_COUNTS,
     EFFECT,
@@ -114,29 +114,23 @@ def srm_by_day(clean: DataFrame, alpha: float = ALPHA, by: Sequence[str] = ()) -
     return srm_check(dated, alpha, (*by, "exposure_date"))
 
 
-def _clean_visits(valid: DataFrame, *aggregates: Column) -> DataFrame:
+def _clean_visits(valid: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per clean user: their arm, and the `aggregates` of all their valid rows."""
-    per_user = valid.groupBy("user_id").agg(*(F.bool_or(in_arm(arm)).alias(f"in_{arm}") for arm in ARMS), *aggregates)
-    return users_of_summaries(per_user).drop("landing_page")
+    return users_of_summaries(valid.groupBy(*by, "user_id").agg(*arms_seen(), *aggregates)).drop("landing_page")
 
 
-def retention_by_arm(valid: DataFrame, horizons: Sequence[int] = (1, 7, 30)) -> DataFrame:
+def retention_by_arm(valid: DataFrame, horizons: Sequence[int] = (1, 7, 30), by: Sequence[str] = ()) -> DataFrame:
     """The share of each arm's clean users who come back on a later day within each horizon."""
     # However many rows a monitor has, its set of days is no longer than the calendar.
     days = F.sort_array(F.collect_set(F.to_date("event_timestamp"))).alias("days")
     days_away = F.datediff(F.get("days", 1), F.get("days", 0))
     per_horizon = (
-        record({"horizon_days": horizon, "users": F.count("*"), "returned_users": F.count_if(days_away <= horizon)})
+        {"horizon_days": horizon, "users": F.count("*"), "returned_users": F.count_if(days_away <= horizon)}
         for horizon in horizons
     )
-    return (
-        _clean_visits(valid, days)
-        .where(F.size("days") > 0)
-        .groupBy("experiment_group")
-        .agg(F.array(*per_horizon).alias("horizons"))
-        .select("experiment_group", F.inline("horizons"))
-        .withColumn("return_pct", percent(F.col("returned_users"), F.col("users")))
-    )
+    dated = _clean_visits(valid, days, by=by).where(F.size("days") > 0)
+    counts = aggregate_into_rows(dated, per_horizon, (*by, "experiment_group"))
+    return counts.withColumn("return_pct", percent(F.col("returned_users"), F.col("users")))
 
 
 def return_gaps(valid: DataFrame, limits: JoinLimits = DEFAULT_LIMITS) -> DataFrame:

@@ -20,14 +20,17 @@ def pooled_z(x1: str, n1: str, x0: str, n0: str) -> str:
 
 
 def half_even(value: str, decimals: int) -> str:
+    """The scaled value rounded half to even."""
     return f"(round_even(({value}) * 1e{decimals}, 0) / 1e{decimals})"
 
 
 def mart_pct(part: str, whole: str) -> str:
+    """A percentage as the marts store it."""
     return f"(round(1e2 * ({part}) / nullif({whole}, 0) * 100) / 100)"
 
 
 def report_pct(part: str, whole: str) -> str:
+    """A percentage as reports show it."""
     return half_even(f"({part}) / nullif({whole}, 0) * 100", 2)
 
 

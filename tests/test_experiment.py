@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftworks.operators import cleaning, experiment, precision, subgroups
+from liftworks.operators.staging import stage_experiment
 from liftworks.plans.models import PER_EXPERIMENT, stage_portfolio
-from liftworks.sources.catalog import PORTFOLIO_EXPOSURES
+from liftworks.sources.catalog import EXPOSURES, PORTFOLIO_EXPOSURES
 from liftworks.sources.readers import local_rows, scan_parquet
 from tests.compare import assert_rows
 from tests.made_up import users_of
@@ -109,6 +110,14 @@ def test_the_detectable_lift_is_found_four_times_in_five(spark):
     assert experiment.with_ztest(reruns).where("significant").count() / 5000 == pytest.approx(0.8, abs=0.02)
 
 
+def test_swapping_the_arms_negates_z_and_keeps_p(spark, odd_dir):
+    raw = scan_parquet(spark, odd_dir, EXPOSURES)
+    swapped_log = stage_experiment(raw, arms={"control": "treatment", "treatment": "control"})
+    swapped = cleaning.clean_users(swapped_log, expected_pages={"control": "new_page", "treatment": "old_page"})
+    plain = experiment.proportion_ztest(cleaning.clean_users(stage_experiment(raw))).first()
+    assert_rows(experiment.proportion_ztest(swapped).select("z_stat", "p_value"), [(-plain.z_stat, plain.p_value)])
+
+
 @pytest.mark.parametrize("key", [4, 51, 52])
 def test_a_grouped_readout_equals_a_separate_one(spark, odd_dir, key):
     log = stage_portfolio(scan_parquet(spark, odd_dir, PORTFOLIO_EXPOSURES))

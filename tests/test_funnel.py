@@ -68,6 +68,13 @@ def test_reports_come_in_reading_order(spark, odd_dir):
     assert devices == sorted(devices) and "unknown" not in devices
 
 
+def test_segments_add_up_to_the_funnel_and_losses_to_its_span(spark, odd_dir):
+    models = Models.from_parquet(spark, odd_dir)
+    steps = models[FUNNEL_METRICS].collect()
+    assert_rows(funnel.summed_counts(models[FUNNEL_SEGMENTS]), [[step.users for step in steps]])
+    assert sum(step.drop_off_count for step in steps) == steps[0].users - steps[-1].users
+
+
 def test_loss_can_be_negative(spark):
     metrics = funnel.step_metrics(local_rows(spark, [(10, 2, 5, 0)], COUNTS))
     assert_rows(metrics.where("step_order = 3").select("drop_off_count", "drop_off_pct"), [(-3, -150.0)])

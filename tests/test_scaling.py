@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from liftworks.operators.joins import CountedKeys, JoinLimits, Selection, side_by_side
 from liftworks.queries import all_queries
+from liftworks.queries.cleaning import HEAVY_USER_REPORT_SQL, heavy_user_report
+from liftworks.queries.portfolio import PORTFOLIO_OVERLAP_SQL, portfolio_overlap
 from liftworks.session import scoped_settings
 from liftworks.sources.readers import local_rows
-from tests.compare import assert_rows, executed_plan
+from tests.compare import assert_matches_sql, assert_rows, executed_plan
 
 NO_BROADCAST = JoinLimits(broadcast_rows=0, rows_per_salt=100)
 
@@ -61,6 +63,20 @@ def test_scans_read_only_the_columns_and_tables_in_use(spark, odd_dir, large_inp
     assert "page:string" not in plan and "sex:string" not in plan and "search_page_table" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(heavy_user_report, HEAVY_USER_REPORT_SQL), (portfolio_overlap, PORTFOLIO_OVERLAP_SQL)],
+    ids=["heavy users", "overlap"],
+)
+def test_a_half_computed_result_survives_the_loss_of_all_that_executors_hold(spark, odd_dir, query, sql):
+    result = query(spark, odd_dir)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for blocks in spark._jsc.getPersistentRDDs().values():
+        blocks.unpersist(True)
+    assert_matches_sql(result, sql, odd_dir)
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third are exact copies with key 0."""
