@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,23 +32,19 @@ def _fits_broadcast(rows: DataFrame, limits: JoinLimits) -> bool:
     return rows.agg(total(sum(text_bytes, F.lit(16.0)) / 16)).first()[0] <= limits.broadcast_rows
 
 
-class Selection:
-    """The keys that one load touches, to cut a large table down to them before it is shuffled.
+def key_filter(keys: DataFrame, limits: JoinLimits = DEFAULT_LIMITS) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a large table down towards the rows with one of the `keys`, without a shuffle.
 
-    `keys` are measured once, so they should be checkpointed or cached.
+    It is a Bloom filter with one hash, broadcast as at most `limits.broadcast_rows` words of 64 bits
+    however many keys there are. It never drops a wanted row. Of the others it lets 1.5% through at
+    a million keys and 14% at ten million, so an exact join must follow.
     """
-
-    def __init__(self, keys: DataFrame, limits: JoinLimits = DEFAULT_LIMITS):
-        self._keys = keys if _fits_broadcast(keys, limits) else None
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """At least the rows that have one of the keys.
-
-        Keys too many to broadcast narrow nothing, and leave the work to the join that follows.
-        """
-        if self._keys is None:
-            return rows
-        return rows.join(F.broadcast(self._keys), self._keys.columns, "left_semi").select(*rows.columns)
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(max(limits.broadcast_rows, 1)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    may_match = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return lambda rows: rows.join(words, may_match, "left_semi")
 
 
 def hot_keys(counts: DataFrame, key: Sequence[str], count: str, limits: JoinLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -89,6 +85,7 @@ class CountedKeys:
     def __init__(self, counts: DataFrame, key: Sequence[str], count: str, limits: JoinLimits = DEFAULT_LIMITS):
         self.counts = checkpoint(counts)
         self._key = list(key)
+        self._limits = limits
         self._hot = None if _fits_broadcast(self.counts, limits) else hot_keys(self.counts, key, count, limits)
 
     def join(self, rows: DataFrame, how: str, add: Sequence[str] = ()) -> DataFrame:
@@ -97,6 +94,8 @@ class CountedKeys:
         if self._hot is None:
             joined = rows.join(F.broadcast(lookup), self._key, how)
         else:
+            if how in ("inner", "left_semi"):
+                rows = rows.transform(key_filter(lookup.select(*self._key), self._limits))
             joined = salted_join(rows, lookup, self._key, self._hot, how)
         return joined.select(*rows.columns, *add)
 

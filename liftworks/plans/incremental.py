@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftworks.functions.rows import union_all
 from liftworks.operators import cleaning, revisions, trends
-from liftworks.operators.joins import Selection
+from liftworks.operators.joins import key_filter
 from liftworks.plans.models import EXPERIMENT_RESULTS
 from liftworks.sources.tables import StoredTable
 from liftworks.sources.workspace import cached
@@ -25,7 +25,7 @@ def update_experiment_mart(
     mart: StoredTable, summaries: DataFrame, countries: DataFrame, version: int | None = None
 ) -> None:
     """Insert or update the clean users among the cached `summaries`, and delete the contaminated ones."""
-    current = _mart_rows(summaries, Selection(summaries.select("user_id")).narrow(countries))
+    current = _mart_rows(summaries, countries.transform(key_filter(summaries.select("user_id"))))
     withdrawn = summaries.where(~cleaning.is_clean()).select("user_id")
     is_withdrawn = F.col("experiment_group").isNull()
     mart.upsert(union_all([current, withdrawn]), ["user_id"], delete_where=is_withdrawn, version=version)
@@ -47,7 +47,7 @@ def merge_delivery(log: DataFrame, countries: DataFrame, output_dir: str) -> Dat
             mart.replace(_mart_rows(arrived, countries))
             return mart.read()
 
-        known = summaries.read(narrow=Selection(arrived.select("user_id")).narrow)
+        known = summaries.read(narrow=key_filter(arrived.select("user_id")))
         with cached(revisions.revised_summaries(known, arrived).select("user_id", "after.*")) as changed:
             # The mart goes first: after a stop in between, the old summaries lead to the same changes again.
             update_experiment_mart(mart, changed, countries)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from liftworks.definitions import DIMENSIONS, FUNNEL, HOME, Step
 from liftworks.operators.funnel import summed_counts
-from liftworks.operators.joins import Selection
+from liftworks.operators.joins import key_filter
 from liftworks.operators.journey import dated_visitors
 from liftworks.sources.tables import StoredTable
 from liftworks.streaming.job import StreamJob
@@ -39,7 +39,7 @@ class FunnelSegments(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        profiles = Selection(batch.select("user_id")).narrow(self._users)
+        profiles = self._users.transform(key_filter(batch.select("user_id")))
         counts = dated_visitors(batch, profiles).drop("user_id", "session_date")
         if self._counts.exists(before=batch_no):
             counts = counts.unionByName(self._counts.read(before=batch_no))

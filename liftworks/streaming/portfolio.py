@@ -9,7 +9,7 @@ from liftworks.definitions import ALPHA, ARMS
 from liftworks.functions.rows import union_all
 from liftworks.operators import cleaning, experiment, revisions
 from liftworks.operators.experiment import ARM_COUNTS, EFFECT
-from liftworks.operators.joins import Selection
+from liftworks.operators.joins import key_filter
 from liftworks.plans.models import PER_EXPERIMENT, stage_portfolio
 from liftworks.sources.tables import StoredTable
 from liftworks.sources.workspace import cached
@@ -62,7 +62,7 @@ class PortfolioMonitor(StreamJob):
         arrived = cleaning.user_summaries(batch, PER_EXPERIMENT)
         known, totals = arrived.limit(0), []
         if batch_no > 0:
-            known = self._users.read(before=batch_no, narrow=Selection(batch.select(*_MEMBER)).narrow)
+            known = self._users.read(before=batch_no, narrow=key_filter(batch.select(*_MEMBER)))
             totals = [self._scoreboard.read(before=batch_no)]
         with cached(revisions.revised_summaries(known, arrived, PER_EXPERIMENT)) as revised:
             self._users.upsert(revised.select(*_MEMBER, "after.*"), _MEMBER, version=batch_no)

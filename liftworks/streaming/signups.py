@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftworks.functions.rows import is_true, union_all
 from liftworks.operators.events import PURCHASE, SIGNUP, placed_events
-from liftworks.operators.joins import Selection, hot_keys, salted_join
+from liftworks.operators.joins import hot_keys, key_filter, salted_join
 from liftworks.sources.tables import StoredTable
 from liftworks.sources.workspace import cached
 from liftworks.streaming.job import StreamJob
@@ -43,9 +43,9 @@ class SignupAbandonment(StreamJob):
         signups, days = _signups_and_days(batch)
         times = batch.select("ts")
         if batch_no > 0:
-            touched = Selection(days.select(*_USER_DAY))
-            signups = union_all([signups, self._unsettled.read(before=batch_no, narrow=touched.narrow)])
-            days = union_all([days, self._days.read(before=batch_no, narrow=touched.narrow)])
+            touched = key_filter(days.select(*_USER_DAY))
+            signups = union_all([signups, self._unsettled.read(before=batch_no, narrow=touched)])
+            days = union_all([days, self._days.read(before=batch_no, narrow=touched)])
             times = union_all([times, self._clock.read(before=batch_no)])
 
         with cached(_touched_days(days)) as current:

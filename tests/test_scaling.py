@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from liftworks.operators.joins import CountedKeys, JoinLimits, Selection, side_by_side
+from liftworks.operators.joins import CountedKeys, JoinLimits, key_filter, side_by_side
 from liftworks.queries import all_queries
 from liftworks.queries.cleaning import HEAVY_USER_REPORT_SQL, heavy_user_report
 from liftworks.queries.portfolio import PORTFOLIO_OVERLAP_SQL, portfolio_overlap
@@ -100,11 +100,21 @@ def test_salting_spreads_a_hot_key_over_the_tasks(skewed, large_inputs, hot_key)
 
 
 def test_a_broadcast_depends_on_the_measured_size(spark, large_inputs):
-    limits = JoinLimits(broadcast_rows=100)
     table = spark.range(1000).selectExpr("string(id) AS key")
+
+    def is_shuffled(keys):
+        counted = CountedKeys(keys.groupBy("key").count(), ["key"], "count", JoinLimits(broadcast_rows=100))
+        return "SortMergeJoin" in executed_plan(counted.join(table, "inner"))
+
     few, many, long = table.limit(10), table.limit(101), table.limit(2).selectExpr("repeat(key, 10000) AS key")
-    assert "Broadcast" in executed_plan(Selection(few, limits).narrow(table))
-    assert not any("Broadcast" in executed_plan(Selection(keys, limits).narrow(table)) for keys in (many, long))
+    assert [is_shuffled(keys) for keys in (few, many, long)] == [False, True, True]
+
+
+@pytest.mark.parametrize(("words", "most_rows"), [(1, 100_000), (100, 20_000), (1_000_000, 1010)])
+def test_a_key_filter_of_any_size_keeps_every_wanted_row(spark, words, most_rows):
+    table, keys = spark.range(100_000), spark.range(0, 100_000, 100)
+    kept = {row.id for row in table.transform(key_filter(keys, JoinLimits(broadcast_rows=words))).collect()}
+    assert kept >= set(range(0, 100_000, 100)) and len(kept) <= most_rows
 
 
 def test_side_by_side_matches_null_keys_and_keeps_only_the_main_groups(spark):
