@@ -44,7 +44,8 @@ def _step_up(distinct: DataFrame, test_count: int) -> DataFrame:
     """The q-value of each distinct p-value: the least `p * tests / rank` at or above it.
 
     Both the rank and that minimum are running values over all p-values. Each is taken within a
-    block and completed from one summary row per block.
+    block and completed from one summary row per block. Only those bounded rows are ranked in one
+    task and broadcast.
     """
     log_p = F.coalesce(F.log("p_value"), F.lit(_LOG_OF_ZERO))
     blocked = distinct.withColumn("block", F.floor(log_p * _BLOCKS_PER_LOG_UNIT))

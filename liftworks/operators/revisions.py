@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from liftworks.definitions import ARMS, CONTROL, TREATMENT
 from liftworks.functions.rows import is_true, record, total
-from liftworks.operators.cleaning import SUMMARY_COLUMNS
+from liftworks.operators.cleaning import SUMMARY_COLUMNS, user_summaries
+from liftworks.operators.joins import key_filter
 
 
 def _merged(known: Column, arrived: Column) -> Column:
@@ -33,10 +34,7 @@ def _counted_outcome(summary: Column) -> Column:
 
 
 def revised_summaries(known: DataFrame, arrived: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The users whose summary `arrived` changes, with structs `before` (null if new) and `after`.
-
-    Any further columns of `known` are passed on, and are null for new users.
-    """
+    """The users whose summary `arrived` changes, with structs `before` (null if new) and `after`."""
 
     def packed(summaries: DataFrame, name: str) -> DataFrame:
         return summaries.withColumn(name, F.struct(*SUMMARY_COLUMNS)).drop(*SUMMARY_COLUMNS)
@@ -50,8 +48,13 @@ def revised_summaries(known: DataFrame, arrived: DataFrame, by: Sequence[str] =
     )
 
 
-def mart_changes(revised: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The revisions that show in the per-user mart, each as an 'insert', 'update' or 'delete'."""
+def mart_changes(earlier: DataFrame, later: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What the valid rows of a `later` delivery do to the mart: each user's 'insert', 'update' or 'delete'.
+
+    Only that delivery's users can change, so most of the `earlier` valid rows are never shuffled.
+    """
+    known = user_summaries(earlier.transform(key_filter(later.select(*by, "user_id"))), by)
+    revised = revised_summaries(known, user_summaries(later, by), by)
     old, new = F.col("old_converted"), F.col("new_converted")
     was_treated = F.coalesce("before.in_treatment", "after.in_treatment")
     return (

@@ -113,9 +113,8 @@ EXPERIMENT_MART_MERGE_SQL = f"WITH {shared_sql.cleaning(BOTH_DELIVERIES)} SELECT
 
 def experiment_mart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whom the later delivery adds to, changes in or removes from the mart."""
-    known = cleaning.user_summaries(valid_assignments(spark, data_dir))
-    arrived = cleaning.user_summaries(cleaning.valid_assignments(_later_log(spark, data_dir)))
-    return revisions.mart_changes(revisions.revised_summaries(known, arrived))
+    later = cleaning.valid_assignments(_later_log(spark, data_dir))
+    return revisions.mart_changes(valid_assignments(spark, data_dir), later)
 
 
 EXPERIMENT_MART_CHANGES_SQL = f"""

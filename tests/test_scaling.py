@@ -35,7 +35,6 @@ def large_inputs(spark):
         ("funnel_segments", 2),
         ("ship_verdict", 1),
         ("experiment_results", 2),
-        ("experiment_mart_changes", 2),
         ("exposure_cleaning_waterfall", 1),
         ("cleaning_rule_sensitivity", 1),
         ("readout_as_of_each_day", 1),
@@ -52,6 +51,13 @@ def test_each_input_is_shuffled_by_user_at_most_once(spark, odd_dir, large_input
     assert not any("Broadcast" in line for line in plan)
 
 
+def test_mart_changes_broadcast_only_the_key_filter_and_shuffle_each_delivery_once(spark, odd_dir, large_inputs):
+    plan = executed_plan(all_queries()["experiment_mart_changes"](spark, odd_dir)).splitlines()
+    inputs = [plan[index + 1] for index, line in enumerate(plan) if "Exchange hashpartitioning(user_id" in line]
+    assert ["partial_" in line for line in inputs] == [True, True]
+    assert ["_bits" in plan[index + 1] for index, line in enumerate(plan) if "BroadcastExchange" in line] == [True]
+
+
 def test_cleaning_needs_no_sort_and_filters_in_the_scan(spark, odd_dir, large_inputs):
     plan = executed_plan(all_queries()["ship_verdict"](spark, odd_dir))
     assert "Sort" not in plan
