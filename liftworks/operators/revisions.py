@@ -18,14 +18,11 @@ from liftworks.operators.joins import key_filter
 
 
 def _merged(known: Column, arrived: Column) -> Column:
-    def counting_row(summary: Column) -> Column:
-        time = summary["event_timestamp"]
-        return record({"is_untimed": time.isNull(), "time": time, "converted": summary["converted"]})
-
-    first = F.least(counting_row(known), counting_row(arrived))
-    both = {f"in_{arm}": known[f"in_{arm}"] | arrived[f"in_{arm}"] for arm in ARMS}
-    both |= {"event_timestamp": first["time"], "converted": first["converted"]}
-    return F.when(known.isNull(), arrived).otherwise(record(both))
+    """The summary of the rows behind both; `known` is null for a new user."""
+    first_time = F.least(known["event_timestamp"], arrived["event_timestamp"])
+    outcomes = (F.when(side["event_timestamp"].eqNullSafe(first_time), side["converted"]) for side in (known, arrived))
+    arms = {f"in_{arm}": is_true(known[f"in_{arm}"]) | arrived[f"in_{arm}"] for arm in ARMS}
+    return record(arms | {"event_timestamp": first_time, "converted": F.least(*outcomes)})
 
 
 def _counted_outcome(summary: Column) -> Column:
