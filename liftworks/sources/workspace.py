@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,10 +42,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for a job that reads them several times."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    # Spark reads the setting only at start-up, and the session may have been given it later.
+    if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     # Without fresh column identities, Spark may fail to join a checkpoint back to the rows it came from.
     return rows.checkpoint().toDF(*rows.columns)
 

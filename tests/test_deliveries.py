@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from liftworks.functions.csv_text import field_text, split_record
 from liftworks.operators.deliveries import parse_records
 from liftworks.plans import ingest
 from liftworks.queries import deliveries
@@ -77,6 +79,15 @@ def _accepted(data_dir, source_name, fields):
     return [(file_id, *values) for file_id, _, values in _read_files(data_dir, source_name, fields) if values]
 
 
+def test_every_short_line_splits_as_it_does_character_by_character(spark):
+    lines = ["".join(chars) for length in range(1, 8) for chars in product('a,"', repeat=length)]
+    texts = local_rows(spark, [(line,) for line in lines], "line string")
+    found = dict(texts.select("line", F.transform(split_record(F.col("line")), field_text)).collect())
+    for line in lines:
+        cells = _split(line)
+        assert found[line] == (cells and [cell or None for cell in cells]), line
+
+
 def test_dry_run_gives_every_record_its_outcome(spark, data_dir):
     files = defaultdict(list)
     for source in catalog.WAREHOUSE_SOURCES:

@@ -121,6 +121,13 @@ def test_output_goes_to_the_folder_that_the_session_names():
     assert workspace.new_folder(session, "marts").startswith("hdfs:///shared/liftworks/marts-")
 
 
+def test_checkpoints_follow_a_folder_that_is_named_after_start_up(spark, tmp_path):
+    with scoped_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with scoped_settings(spark, {"spark.checkpoint.dir": tmp_path.as_uri()}):
+            workspace.checkpoint(spark.range(3))
+    assert list(tmp_path.glob("*/rdd-*"))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
