@@ -31,7 +31,7 @@ from liftworks.plans.models import (
 from liftworks.queries import all_queries
 from liftworks.session import get_session
 from liftworks.sources import catalog
-from liftworks.sources.readers import scan_arrivals, scan_parquet
+from liftworks.sources.readers import scan_arrivals, scan_delivered_files, scan_parquet
 from liftworks.sources.tables import StoredTable, read_mart, write_mart
 from liftworks.streaming.exposures import CleanUsers, ExposureIngest, HourlyExposures
 from liftworks.streaming.funnel import FunnelSegments
@@ -144,7 +144,8 @@ def export_abandoners(spark: SparkSession, args: Namespace) -> None:
 
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load delivered CSV files, setting malformed records aside."""
-    loaded = _INGESTS[args.name](scan_parquet(spark, args.data, catalog.CSV_FILES), args.out)
+    files = scan_delivered_files(spark, args.data) if args.loose else scan_parquet(spark, args.data, catalog.CSV_FILES)
+    loaded = _INGESTS[args.name](files, args.out)
     _show(loaded.staged)
     _show(loaded.rejected.groupBy("reject_reason").count())
 
@@ -240,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(load_csv, "--data", "--out")
     add("name", choices=_INGESTS)
+    add("--loose", action="store_true", help="read <data>/<source name>/*.csv instead of the raw_csv_files table")
 
     add = command(stream, "--format", "--out")
     add("name", choices=[*_STREAMS, "clean-users", "funnel-segments"])

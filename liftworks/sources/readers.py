@@ -22,7 +22,7 @@ def scan_csv(spark: SparkSession, root: str, source: Source, multiline: bool = F
     """Read `<root>/<name>.csv`, finding columns by header name, in any order, and ignoring extras.
 
     A missing column, a malformed value, or a file whose header differs from the others' stops the
-    job; `operators.deliveries` is the way in for files that cannot be trusted so far. Set
+    job; `scan_delivered_files` is the way in for files that cannot be trusted so far. Set
     `multiline` if quoted values hold line breaks, at the price that a file can no longer be split
     between tasks.
     """
@@ -39,6 +39,21 @@ def scan_csv(spark: SparkSession, root: str, source: Source, multiline: bool = F
     return rows.select(*(F.col(field.header).alias(field.name) for field in source.fields))
 
 
+def scan_delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read each `<root>/<source name>/*.csv` whole, as one row for `operators.deliveries`.
+
+    `file_id` is a hash of the file's `path`: the same on every run, but in no order. Spark skips
+    files of no bytes.
+    """
+    path = F.col("_metadata.file_path")
+    return spark.read.text(f"{root}/*/*.csv", wholetext=True).select(
+        F.xxhash64(path).alias("file_id"),
+        F.element_at(F.split(path, "/"), -2).alias("source_name"),
+        F.col("value").alias("csv_text"),
+        path.alias("path"),
+    )
+
+
 def scan_arrivals(spark: SparkSession, folder: str, source: Source, files_per_batch: int = 1000) -> DataFrame:
     """Read the Parquet files that arrive anywhere under `folder` as a stream, oldest first."""
     reader = spark.readStream.schema(source.schema)

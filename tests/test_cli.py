@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 
 from liftworks.cli import main
+from liftworks.plans.ingest import read_ingested
 from liftworks.sources.catalog import EXPOSURES, USER_COUNTRIES
+from liftworks.sources.readers import scan_delivered_files
 from liftworks.sources.tables import read_mart
+from tests.compare import assert_rows
 from tests.made_up import SMALL_SHOP, write_csv_exports, write_rows
 
 
@@ -50,6 +53,19 @@ def test_failed_checks_set_the_exit_status(spark, tmp_path):
     assert main(["build", "--raw", raw, "--out", f"{tmp_path}/marts", "--no-set-aside"]) == 1
 
 
+def test_loose_files_with_different_headers_are_loaded(spark, tmp_path):
+    (tmp_path / "files" / "countries").mkdir(parents=True)
+    # The stray letter in the last record is made up for the test.
+    for name, text in (("monday", "user_id,country\n1,US\n"), ("tuesday", "country,user_id\nUK,2\nCA,x3\n")):
+        (tmp_path / "files" / "countries" / f"{name}.csv").write_text(text)
+    assert main(["load-csv", "countries", "--loose", "--data", f"{tmp_path}/files", "--out", f"{tmp_path}/out"]) == 0
+
+    loaded = read_ingested(spark, f"{tmp_path}/out")
+    assert_rows(loaded.staged.drop("file_id"), [(1, "US"), (2, "UK")])
+    (reject,) = loaded.rejected.join(scan_delivered_files(spark, f"{tmp_path}/files"), "file_id").collect()
+    assert reject.record == "CA,x3" and reject.path.endswith("tuesday.csv")
+
+
 def test_a_missing_mart_is_reported_plainly(spark, tmp_path, caplog):
     assert main(["rollup", "device", "mobile", "--marts", str(tmp_path)]) == 2
     assert "no table has been stored" in caplog.text
