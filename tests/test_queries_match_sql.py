@@ -30,7 +30,7 @@ def comparisons(request, spark, data_dir):
         assert_matches_sql(result, STATEMENTS[name], data_dir)
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 
