@@ -16,6 +16,11 @@ class Folder:
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, so that it means the same outside Spark."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -35,5 +40,9 @@ class Folder:
         with closing(self._files.open(self._resolve(name))) as stream:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
 
+    def remove(self, name: str) -> None:
+        """Delete a file or subfolder. This is only for one that the running job has made itself."""
+        self._files.delete(self._resolve(name), True)
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.child(name))

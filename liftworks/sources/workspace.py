@@ -5,16 +5,25 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from liftworks.session import scoped_settings
+from liftworks.sources.folders import Folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 _SETTING = "spark.checkpoint.dir"
 
+# All that this process writes into the shared folder lies under one name that no other process has.
+_RUN_FOLDER = f"liftworks/run-{uuid.uuid4().hex}"
+
+# Nothing reads a stored table's shuffle files again, yet they would stay until the next garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Without this a cache keeps every shuffle partition, however small, and so do the files written from it.
 _RIGHT_SIZED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _SETTINGS_LOCK = threading.Lock()
@@ -37,7 +46,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for the output of one run."""
-    return f"{shared_folder(spark).rstrip('/')}/liftworks/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def release_workspace(spark: SparkSession) -> None:
+    """Delete every `new_folder` of this process. DataFrames that read from one stop working."""
+    Folder(spark, shared_folder(spark)).remove(_RUN_FOLDER)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -52,8 +66,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     """`checkpoint` for rows that grow with the users: Parquet is far smaller and is read by column."""
-    folder = new_folder(rows.sparkSession, "intermediate")
-    rows.write.parquet(folder)
+    return _write_and_reread(rows, new_folder(rows.sparkSession, "intermediate"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `checkpoint_as_table` whose tables are deleted when the `with` block ends."""
+    parent, _, name = new_folder(spark, "scratch").rpartition("/")
+    try:
+        with scoped_settings(spark, _DROP_SHUFFLE_FILES):
+            yield lambda rows: _write_and_reread(rows, f"{parent}/{name}/{uuid.uuid4().hex}")
+    finally:
+        Folder(spark, parent).remove(name)
+
+
+def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
