@@ -2,7 +2,8 @@
 
 Examples are laid out as a prefix tree with counts. Going outwards from the root, each state is
 merged into an earlier one if a Hoeffding test cannot tell their futures apart. A fixed prefix such
-as `AKIA` survives as a chain of states, and the random part after it folds into a loop.
+as `AKIA` survives as a chain of states, and the random part after it folds into a loop. A loop
+cannot count, so the symbol that ends a string also tells its length.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ import numpy as np
 
 ALPHABET = string.ascii_letters + string.digits + "+/_.=-"
 _END = len(ALPHABET)
-_SYMBOLS = _END + 1
+_LONGEST_TOLD = 65
+_SYMBOLS = _END + _LONGEST_TOLD + 1
 _TO_SYMBOLS = bytes.maketrans(ALPHABET.encode(), bytes(range(_END)))
 
 # The chance that each state sets aside for symbols it has not seen.
@@ -34,8 +36,8 @@ class _State:
 def learn_automaton(examples: Iterable[str], significance: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
     """Two tables by state and symbol: the next state, and the symbol's cost in bits.
 
-    State 0 is the start and the last symbol ends a string. Symbols that a state has not seen lead to
-    a last state, in which all are equally likely. The order of the examples does not matter.
+    State 0 is the start. A symbol that a state has not seen is dear, and leads on to the most
+    visited state. The order of the examples does not matter.
     """
     kept, margin = [_prefix_tree(examples)], math.sqrt(math.log(2 / significance) / 2)
     while edge := _busiest_open_edge(kept):
@@ -48,12 +50,10 @@ def learn_automaton(examples: Iterable[str], significance: float = 0.05) -> tupl
         else:
             kept.append(state)
 
-    moves = np.full((len(kept) + 1, _SYMBOLS), len(kept), np.int32)
-    chances = np.full(moves.shape, 1 / _SYMBOLS)
+    moves = np.full((len(kept), _SYMBOLS), np.argmax([state.counts.total() for state in kept]), np.int32)
     for number, state in enumerate(kept):
-        chances[number] = [_chance(state, symbol) for symbol in range(_SYMBOLS)]
         moves[number, list(state.following)] = [kept.index(child) for child in state.following.values()]
-    return moves, -np.log2(chances)
+    return moves, -np.log2([[_chance(state, symbol) for symbol in range(_SYMBOLS)] for state in kept])
 
 
 class FormatAutomata:
@@ -76,24 +76,24 @@ class FormatAutomata:
         while len(rows):
             symbol = symbols[places]
             bits[rows] += self._bits[states, symbol[:, None]]
-            goes_on = symbol != _END
+            goes_on = symbol < _END
             states = self._moves[states, symbol[:, None]][goes_on]
             rows, places = rows[goes_on], places[goes_on] + 1
         return bits
 
 
 def _encode(value: str) -> bytes:
-    return value.encode().translate(_TO_SYMBOLS) + bytes([_END])
+    return value.encode().translate(_TO_SYMBOLS) + bytes([_END + min(len(value), _LONGEST_TOLD)])
 
 
 def _prefix_tree(examples: Iterable[str]) -> _State:
     root = _State()
     for example in sorted(examples):
-        state = root
-        for symbol in _encode(example)[:-1]:
+        state, (*symbols, end) = root, _encode(example)
+        for symbol in symbols:
             state.counts[symbol] += 1
             state = state.following.get(symbol) or state.following.setdefault(symbol, _State())
-        state.counts[_END] += 1
+        state.counts[end] += 1
     return root
 
 

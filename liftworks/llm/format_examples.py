@@ -30,6 +30,9 @@ def starter_examples(per_format: int, seed: int = 0) -> Iterator[tuple[str, bool
     def words() -> list[str]:
         return rng.choices(_WORDS, k=rng.randint(3, 6))
 
+    def any_word() -> str:
+        return run(string.ascii_lowercase, *range(2, 12))
+
     def number() -> str:
         return run(string.digits, 1, 2, 3, 4)
 
@@ -46,13 +49,16 @@ def starter_examples(per_format: int, seed: int = 0) -> Iterator[tuple[str, bool
         "web_token": lambda: f"eyJ{run(_BASE62, 33)}.eyJ{run(_BASE62, 40, 70)}.{run(_BASE62 + '_-', 43)}",
         "hex_key": lambda: run(_HEX, 32, 40, 64),
         "upper_hex_key": lambda: run(_HEX.upper(), 32, 40, 64),
-        "base64_key": lambda: run(_BASE62 + "+/", 22, 40, 43) + run("=", 0, 1, 2),
+        "base64_key": lambda: run(_BASE62 + rng.choice(["+/", "_-"]), *range(20, 70)) + run("=", 0, 0, 1, 2),
     }
     harmless = {
-        "number": lambda: run(string.digits, 16, 20, 30),
+        "number": lambda: run(string.digits, *range(16, 70)),
         "grouped_number": lambda: run(".-/", 1).join(number() for _ in range(rng.randint(4, 7))),
         "uuid": lambda: "-".join(run(_HEX, length) for length in (8, 4, 4, 4, 12)),
         "upper_uuid": lambda: "-".join(run(_HEX.upper(), length) for length in (8, 4, 4, 4, 12)),
+        "letters": lambda: rng.choice([str.lower, str.title])(run(string.ascii_lowercase, *range(16, 70))),
+        "capitals": lambda: run(string.ascii_uppercase, *range(16, 70)),
+        "foreign_name": lambda: "".join(numbered(any_word()) + run("/._-+", 0, 1, 1) for _ in words()) + any_word(),
         "camel_case": lambda: rng.choice(["", *_WORDS]) + "".join(word.title() for word in words()),
         "constant": lambda: "_".join(map(numbered, words())).upper(),
         "path": lambda: "".join(numbered(word) + run("/._-", 1) for word in words()) + rng.choice(_WORDS),
