@@ -21,7 +21,6 @@ class Boosting:
 
     cycles: int = 40
     learning_rate: float = 0.1
-    tree_depth: int = 2
     smoothing: float = 1.0
     bins: int = 256
     pairs: int = 8
@@ -82,7 +81,7 @@ def fit_additive_model(examples: np.ndarray, labels: np.ndarray, settings: Boost
 
     def gain(term: Term) -> float:
         slope, curvature = _histograms(term, term.cells(examples), labels, log_odds)
-        return float((_tree(slope, curvature, settings.tree_depth, settings.smoothing) * slope).sum())
+        return float((_tree(slope, curvature, settings.smoothing) * slope).sum())
 
     candidates = _blank_terms(examples, list(combinations(features, 2)), settings.pair_bins)
     pairs = sorted(candidates, key=gain, reverse=True)[: settings.pairs]
@@ -112,7 +111,7 @@ def _boost(
     for _ in range(settings.cycles):
         for term, cells in located:
             slope, curvature = _histograms(term, cells, labels, log_odds)
-            step = settings.learning_rate * _tree(slope, curvature, settings.tree_depth, settings.smoothing)
+            step = settings.learning_rate * _tree(slope, curvature, settings.smoothing)
             term.table[...] += step
             log_odds += step.ravel()[cells]
 
@@ -126,19 +125,35 @@ def _histograms(term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.
     ]
 
 
-def _tree(slope: np.ndarray, curvature: np.ndarray, depth: int, smoothing: float) -> np.ndarray:
-    """A greedy tree over a table's cells, given as the Newton step of each cell's leaf."""
-    whole_slope, whole_curvature = slope.sum(), curvature.sum()
-    best_gain, best_split = whole_slope**2 / (whole_curvature + smoothing), None
-    for axis in (axis for axis in range(slope.ndim) if depth and slope.shape[axis] > 1):
-        across = tuple(other for other in range(slope.ndim) if other != axis)
-        low_slope, low_curvature = (np.cumsum(table.sum(across))[:-1] for table in (slope, curvature))
-        gains = low_slope**2 / (low_curvature + smoothing)
-        gains += (whole_slope - low_slope) ** 2 / (whole_curvature - low_curvature + smoothing)
-        if gains.max() > best_gain:
-            best_gain, best_split = gains.max(), ([int(gains.argmax()) + 1], axis)
-    if best_split is None:
-        # Where the model is sure and wrong there is next to no curvature, and a full step would overshoot.
-        return np.full(slope.shape, np.clip(whole_slope / (whole_curvature + smoothing), -4, 4))
-    halves = zip(np.split(slope, *best_split), np.split(curvature, *best_split), strict=True)
-    return np.concatenate([_tree(*half, depth - 1, smoothing) for half in halves], best_split[1])
+def _tree(slope: np.ndarray, curvature: np.ndarray, smoothing: float) -> np.ndarray:
+    """A tree of depth two over a table's cells, given as the Newton step of each cell's leaf.
+
+    Over two features, the first cut is judged together with the best cuts along the other feature
+    below it. On its own, it would show no gain from a pure interaction.
+    """
+    sums = np.stack([slope, curvature])
+    if slope.ndim == 1:
+        halves = np.split(sums, [_cut_gains(sums, smoothing).argmax() + 1], axis=1)
+        return np.concatenate([_stump(half, smoothing) for half in halves if half.size])
+
+    def rows_first(table: np.ndarray) -> np.ndarray:
+        above = table.cumsum(axis=1)
+        sides = above, above[:, -1:] - above
+        last_row = sum(_cut_gains(side, smoothing).max(axis=-1) for side in sides).argmax()
+        is_above = np.arange(table.shape[1])[:, None] <= last_row
+        return np.where(is_above, *(_stump(side[:, last_row], smoothing) for side in sides))
+
+    return max(rows_first(sums), rows_first(sums.swapaxes(1, 2)).T, key=lambda step: (step * slope).sum())
+
+
+def _cut_gains(sums: np.ndarray, smoothing: float) -> np.ndarray:
+    """What a cut after each bin of the last axis would gain. `sums` holds slopes, then curvatures."""
+    low = sums.cumsum(axis=-1)
+    return sum(slope**2 / (curvature + smoothing) for slope, curvature in (low, low[..., -1:] - low))
+
+
+def _stump(sums: np.ndarray, smoothing: float) -> np.ndarray:
+    is_low = np.arange(sums.shape[1]) <= _cut_gains(sums, smoothing).argmax()
+    steps = (slope / (curvature + smoothing) for slope, curvature in (sums @ is_low, sums @ ~is_low))
+    # Where the model is sure and wrong there is next to no curvature, and a full step would overshoot.
+    return np.clip(np.where(is_low, *steps), -4, 4)
