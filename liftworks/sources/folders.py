@@ -31,6 +31,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(folder)]
 
+    def empty_files(self, pattern: str) -> list[str]:
+        """The addresses of the files without a byte that match a glob pattern."""
+        matches = self._files.globStatus(self._resolve(pattern)) or ()
+        return [status.getPath().toUri().toString() for status in matches if not status.getLen() and status.isFile()]
+
     def create(self, name: str, text: str = "") -> None:
         """Write a new small file. It is an error if the file exists."""
         with closing(self._files.create(self._resolve(name), False)) as stream:
@@ -40,6 +45,12 @@ class Folder:
         with closing(self._files.open(self._resolve(name))) as stream:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file another name, in a subfolder that is made if need be."""
+        target = self._resolve(new_name)
+        if not (self._files.mkdirs(target.getParent()) and self._files.rename(self._resolve(name), target)):
+            raise OSError(f"could not move {self.child(name)} to {new_name}")
+
     def remove(self, name: str) -> None:
         """Delete a file or subfolder. This is only for one that the running job has made itself."""
         self._files.delete(self._resolve(name), True)

@@ -5,12 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from liftworks.sources.catalog import Source
+from liftworks.functions.csv_text import strict_cast
+from liftworks.sources.catalog import Field, Source
+from liftworks.sources.folders import Folder
+
+# Spark's CSV reader takes `2025` or `2025-03-04 junk` for a day, so these types are read as text first.
+_LENIENT_TYPES = ("date", "timestamp_ntz")
+
+# By default a file stream silently skips a file that is dated over a week before the newest one.
+_ANY_FILE_AGE = "365000d"
 
 
 def scan_parquet(spark: SparkSession, root: str, source: Source) -> DataFrame:
@@ -29,35 +37,44 @@ def scan_csv(spark: SparkSession, root: str, source: Source, multiline: bool = F
     path = f"{root}/{source.name}.csv"
     reader = spark.read.options(header=True, escape='"', multiLine=multiline, enforceSchema=False, mode="FAILFAST")
     headers = reader.csv(path).columns
-    declared = {field.header: field.data_type for field in source.fields}
-    if missing := [name for name in declared if name not in headers]:
+    declared = {field.header: field.data_type for field in source.fields if field.data_type not in _LENIENT_TYPES}
+    if missing := [field.header for field in source.fields if field.header not in headers]:
         raise ValueError(f"{path} lacks the columns {missing}; its header is {headers}")
 
     # Spark binds a schema by position, so the declared types are laid out in the header's order.
     schema = ", ".join(f"`{name.replace('`', '``')}` {declared.get(name, 'string')}" for name in headers)
-    rows = reader.schema(schema).csv(path)
-    return rows.select(*(F.col(field.header).alias(field.name) for field in source.fields))
+    return reader.schema(schema).csv(path).select(*(_typed(field).alias(field.name) for field in source.fields))
+
+
+def _typed(field: Field) -> Column:
+    value = F.col(field.header)
+    if field.data_type not in _LENIENT_TYPES:
+        return value
+    complaint = F.raise_error(F.concat(F.lit(f"malformed {field.header}: "), value))
+    return F.when(value != "", F.coalesce(strict_cast(value, field.data_type), complaint))
 
 
 def scan_delivered_files(spark: SparkSession, root: str) -> DataFrame:
     """Read each `<root>/<source name>/*.csv` whole, as one row for `operators.deliveries`.
 
-    `file_id` is a hash of the file's `path`: the same on every run, but in no order. Spark skips
-    files of no bytes.
+    `file_id` is a hash of the file's `path`: the same on every run, but in no order. Spark's readers
+    skip files of no bytes, so those are added from a listing, with an empty text.
     """
-    path = F.col("_metadata.file_path")
-    return spark.read.text(f"{root}/*/*.csv", wholetext=True).select(
+    pattern, path = "*/*.csv", F.col("path")
+    texts = spark.read.text(f"{root}/{pattern}", wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
+    empty = local_rows(spark, ((uri, "") for uri in Folder(spark, root).empty_files(pattern)), "path string, value string")
+    return texts.unionByName(empty).select(
         F.xxhash64(path).alias("file_id"),
         F.element_at(F.split(path, "/"), -2).alias("source_name"),
         F.col("value").alias("csv_text"),
-        path.alias("path"),
+        path,
     )
 
 
 def scan_arrivals(spark: SparkSession, folder: str, source: Source, files_per_batch: int = 1000) -> DataFrame:
-    """Read the Parquet files that arrive anywhere under `folder` as a stream, oldest first."""
-    reader = spark.readStream.schema(source.schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    """Read the Parquet files that arrive anywhere under `folder` as a stream, oldest first, however old."""
+    reader = spark.readStream.schema(source.schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
