@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftworks.definitions import ARMS, CONTROL, EXPECTED_PAGES, TREATMENT, UNKNOWN_COUNTRY
-from liftworks.operators.joins import CountedKeys
+from liftworks.operators.joins import CountedKeys, busiest_keys, salted_join
+from liftworks.sources.workspace import checkpoint_as_table
 
 SUMMARY_COLUMNS = ("in_control", "in_treatment", "event_timestamp", "converted")
 RESULT_COLUMNS = ("user_id", "experiment_group", "landing_page", "converted", "country")
@@ -63,14 +64,14 @@ def arms_seen() -> list[Column]:
     return [F.bool_or(in_arm(arm)).alias(f"in_{arm}") for arm in ARMS]
 
 
-def user_summaries(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def user_summaries(valid: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Per user, contaminated or not: the arms seen, and the time and outcome of the counting row.
 
     The state has a fixed width, so a bot's rows collapse to one in each task before the shuffle.
-    It works on a stream too.
+    It works on a stream too. Of any columns in `carry`, the user's least value is kept as well.
     """
     counting_row = (F.min("event_timestamp").alias("event_timestamp"), first_outcome().alias("converted"))
-    return valid.groupBy(*by, "user_id").agg(*arms_seen(), *counting_row)
+    return valid.groupBy(*by, "user_id").agg(*arms_seen(), *counting_row, *(F.min(n).alias(n) for n in carry))
 
 
 def is_clean() -> Column:
@@ -133,13 +134,22 @@ def user_countries(countries: DataFrame) -> DataFrame:
     return countries.dropna(subset=["user_id", "country"]).groupBy("user_id").agg(F.min("country").alias("country"))
 
 
-def attach_country(users: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add each user's country from the staged list; null where it has none.
+def join_per_user(users: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add `facts`, which has one row per user, to the users of each `by` group; null where it has none.
 
-    The list grows with the users, so it is never broadcast. For a single experiment both sides
-    are partitioned by user already and it moves no further data.
+    Both sides grow with the users, so neither is broadcast. Without groups they are partitioned by
+    user already and no further data moves. With groups, a monitor has a row in every one of them,
+    so the rows of the busiest users are salted.
     """
-    return users.join(user_countries(countries).hint("merge"), "user_id", "left").select(*users.columns, "country")
+    if not by:
+        return users.join(facts.hint("merge"), "user_id", "left")
+    members = checkpoint_as_table(users)
+    return salted_join(members, facts, ["user_id"], busiest_keys(members, ["user_id"]), "left")
+
+
+def attach_country(users: DataFrame, countries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add each user's country from the staged list; null where it has none."""
+    return join_per_user(users, user_countries(countries), by).select(*users.columns, "country")
 
 
 def experiment_results(clean: DataFrame, missing: str = UNKNOWN_COUNTRY, keep: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ class JoinLimits:
 
 
 DEFAULT_LIMITS = JoinLimits()
+# For keys such as a user in every experiment, which stand out long before they have many rows.
+FINE_SALTING = JoinLimits(rows_per_salt=1_000)
 
 
 def _fits_broadcast(rows: DataFrame, limits: JoinLimits) -> bool:
@@ -57,6 +60,11 @@ def hot_keys(counts: DataFrame, key: Sequence[str], count: str, limits: JoinLimi
     )
 
 
+def busiest_keys(rows: DataFrame, key: Sequence[str], limits: JoinLimits = FINE_SALTING) -> DataFrame:
+    """The `hot_keys` of rows that are not counted yet. That takes a pass, so they should be stored."""
+    return hot_keys(rows.groupBy(*key).count(), key, "count", limits)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: DataFrame, how: str) -> DataFrame:
     """`rows.join(lookup, key, how)`, with the rows of the `hot` keys spread over several tasks.
 
@@ -66,8 +74,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: Dat
     # A null key matches nothing, so its rows may go anywhere.
     is_unmatchable = F.greatest(*(F.col(name).isNull() for name in key), F.lit(False))
     # Exact copies of a row differ only in where they were read, so that goes into the salt.
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind)]
     spread = (
-        rows.withColumn("_salt", F.hash(F.spark_partition_id(), *rows.columns))
+        rows.withColumn("_salt", F.hash(F.spark_partition_id(), *hashable))
         .join(hot, key, "left")
         .withColumn("_salt", F.when(is_unmatchable, F.col("_salt")).otherwise(F.pmod("_salt", salts)))
     )

@@ -1,4 +1,4 @@
-"""Pairs of experiments that share users, and whether they assign those users independently.
+"""Pairs of experiments that share users: do they assign them independently, and do their effects interact?
 
 Most users are in a handful of experiments, but a monitor is in all of them, and pairing up its
 experiments would take quadratic time. Prefix filtering avoids that and stays exact. If two
@@ -9,19 +9,22 @@ the few set aside are then looked up for the candidates that can still reach k.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+from itertools import permutations, product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftworks.definitions import TREATMENT
-from liftworks.functions.distributions import chi_square_tail
-from liftworks.functions.rows import union_all
+from liftworks.definitions import ALPHA, MIN_ARM_USERS, TREATMENT
+from liftworks.functions.distributions import chi_square_tail, normal_two_sided_tail
+from liftworks.functions.proportions import Comparison, Sample
+from liftworks.functions.rows import as_rows, is_true, union_all
 from liftworks.operators.cleaning import in_arm
-from liftworks.operators.joins import CountedKeys
+from liftworks.operators.joins import CountedKeys, busiest_keys, salted_join
 from liftworks.sources.workspace import checkpoint, checkpoint_as_table
 
 _SIDES = ("a", "b")
 _PAIR = ("experiment_a", "experiment_b")
-_TALLIES = ("shared_users", "treated_in_a", "treated_in_b", "treated_in_both")
 
 
 def experiment_overlap(clean: DataFrame, min_shared: int = 20, narrow_limit: int = 16) -> DataFrame:
@@ -31,23 +34,13 @@ def experiment_overlap(clean: DataFrame, min_shared: int = 20, narrow_limit: int
     experiment has all shared users in one arm. Users in no more than `narrow_limit` experiments are
     not worth setting aside; the result does not depend on that number.
     """
-    members = checkpoint_as_table(clean.select("user_id", "experiment_id", in_arm(TREATMENT).alias("treated")))
-    breadths = members.groupBy("user_id").agg(F.count("*").alias("breadth"))
-    wide_users = CountedKeys(breadths.where(F.col("breadth") > narrow_limit), ["user_id"], "breadth")
-    wide = checkpoint(wide_users.join(members, "inner", add=["breadth"]))
-
-    position = F.row_number().over(Window.partitionBy("experiment_id").orderBy(F.desc("breadth"), "user_id"))
-    set_aside = wide.withColumn("position", position).where(F.col("position") < min_shared)
-    others = [wide_users.join(members, "left_anti"), wide.join(set_aside, ["experiment_id", "user_id"], "left_anti")]
-    candidates = checkpoint(_within_reach(_tally(_pair_up(union_all(others), narrow_limit)), set_aside, min_shared))
-
-    shared, in_a, in_b, in_both = map(F.col, _TALLIES)
+    treated_a, treated_b = F.col("treated_a"), F.col("treated_b")
+    tallies = {"in_a": treated_a, "in_b": treated_b, "in_both": treated_a & treated_b}
+    members = clean.select("user_id", "experiment_id", in_arm(TREATMENT).alias("treated"))
+    shared, in_a, in_b, in_both = map(F.col, ("shared_users", *tallies))
     n, a, b, both = (column.cast("double") for column in (shared, in_a, in_b, in_both))
     return (
-        union_all([candidates, _tally(_look_up(candidates, wide))])
-        .groupBy(*_PAIR)
-        .agg(*(F.sum(name).alias(name) for name in _TALLIES))
-        .where(shared >= min_shared)
+        _count_shared_users(members, tallies, min_shared, narrow_limit)
         .select(
             *_PAIR,
             shared,
@@ -58,15 +51,86 @@ def experiment_overlap(clean: DataFrame, min_shared: int = 20, narrow_limit: int
     )
 
 
-def _as_side(members: DataFrame, side: str) -> DataFrame:
-    return members.drop("breadth").withColumnsRenamed({"experiment_id": f"experiment_{side}", "treated": f"in_{side}"})
+def interaction_effects(
+    clean: DataFrame, min_shared: int = 20, min_n: int = MIN_ARM_USERS, alpha: float = ALPHA, narrow_limit: int = 16
+) -> DataFrame:
+    """For each ordered pair of overlapping experiments, whether the first's lift depends on the other's arm.
+
+    The shared users fall into four cells by their two arms. `interaction_pp` is the first experiment's
+    lift among the other's treated users, less that among its controls. It is tested, with unpooled
+    variances, where every cell has `min_n` users, and `significant` allows for the number of tests.
+    """
+    cells = list(product((0, 1), repeat=2))
+    tallies = {}
+    for a, b in cells:
+        in_cell = (F.col("treated_a") == bool(a)) & (F.col("treated_b") == bool(b))
+        tallies[f"users_{a}{b}"] = in_cell
+        tallies |= {f"conv_{side}_{a}{b}": in_cell & (F.col(f"converted_{side}") == 1) for side in _SIDES}
+
+    def seen_from(side: str, other_side: str) -> dict[str, Column]:
+        row = {"experiment_id": F.col(f"experiment_{side}"), "other_experiment_id": F.col(f"experiment_{other_side}")}
+        for own, other in cells:
+            cell = f"{own}{other}" if side == "a" else f"{other}{own}"
+            row |= {f"n_{own}{other}": F.col(f"users_{cell}"), f"x_{own}{other}": F.col(f"conv_{side}_{cell}")}
+        return row
+
+    in_control, in_treatment = (
+        Comparison(*(Sample(f"n_{own}{other}", f"x_{own}{other}") for own in (1, 0))) for other in (0, 1)
+    )
+    interaction = in_treatment.difference_pp - in_control.difference_pp
+    z_stat = F.try_divide(interaction / 100, F.sqrt(in_control.variance + in_treatment.variance))
+    members = clean.select("user_id", "experiment_id", in_arm(TREATMENT).alias("treated"), "converted")
+    tested = checkpoint(
+        _count_shared_users(members, tallies, min_shared, narrow_limit)
+        .select(as_rows(seen_from(*sides) for sides in permutations(_SIDES)), "shared_users")
+        .select(
+            "experiment_id",
+            "other_experiment_id",
+            "shared_users",
+            in_control.difference_pp.alias("lift_in_control_pp"),
+            in_treatment.difference_pp.alias("lift_in_treatment_pp"),
+            interaction.alias("interaction_pp"),
+            F.when(F.least(in_control.smaller_size, in_treatment.smaller_size) >= min_n, z_stat).alias("z_stat"),
+        )
+        .withColumn("p_value", normal_two_sided_tail(F.col("z_stat")))
+    )
+    tests = tested.dropna(subset="p_value").count()
+    return tested.withColumn("significant", is_true(F.col("p_value") < alpha / max(tests, 1)))
 
 
-def _tally(shared: DataFrame) -> DataFrame:
-    """Reduce rows of a pair and one shared user's arms to the pair's `_TALLIES`."""
-    in_a, in_b = F.col("in_a"), F.col("in_b")
-    counts = (F.count("*"), F.count_if(in_a), F.count_if(in_b), F.count_if(in_a & in_b))
-    return shared.groupBy(*_PAIR).agg(*(count.alias(name) for name, count in zip(_TALLIES, counts, strict=True)))
+def _count_shared_users(
+    members: DataFrame, tallies: Mapping[str, Column], min_shared: int, narrow_limit: int
+) -> DataFrame:
+    """The pairs with at least `min_shared` users: their `shared_users`, and how many meet each of the `tallies`.
+
+    A tally refers to the further columns of `members` as `<name>_a` and `<name>_b`.
+    """
+    counts = {"shared_users": F.count("*")} | {name: F.count_if(holds) for name, holds in tallies.items()}
+
+    def tally(shared: DataFrame) -> DataFrame:
+        return shared.groupBy(*_PAIR).agg(*(count.alias(name) for name, count in counts.items()))
+
+    members = checkpoint_as_table(members)
+    breadths = members.groupBy("user_id").agg(F.count("*").alias("breadth"))
+    wide_users = CountedKeys(breadths.where(F.col("breadth") > narrow_limit), ["user_id"], "breadth")
+    wide = checkpoint(wide_users.join(members, "inner", add=["breadth"]))
+
+    position = F.row_number().over(Window.partitionBy("experiment_id").orderBy(F.desc("breadth"), "user_id"))
+    set_aside = wide.withColumn("position", position).where(F.col("position") < min_shared)
+    others = [wide_users.join(members, "left_anti"), wide.join(set_aside, ["experiment_id", "user_id"], "left_anti")]
+    paired = checkpoint(tally(_pair_up(union_all(others), narrow_limit)))
+    candidates = checkpoint(_within_reach(paired, set_aside, min_shared))
+    return (
+        union_all([candidates, tally(_look_up(candidates, wide))])
+        .groupBy(*_PAIR)
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .where(F.col("shared_users") >= min_shared)
+    )
+
+
+def _as_side(members: DataFrame, side: str) -> DataFrame:
+    members = members.drop("breadth").withColumnRenamed("experiment_id", "experiment")
+    return members.toDF(*(name if name in ("user_id", "tile") else f"{name}_{side}" for name in members.columns))
 
 
 def _pair_up(members: DataFrame, tile_size: int) -> DataFrame:
@@ -78,18 +142,22 @@ def _pair_up(members: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _within_reach(tallies: DataFrame, set_aside: DataFrame, min_shared: int) -> DataFrame:
-    """The pairs that reach `min_shared` if they share all the users that either has set `aside`."""
+    """The pairs that reach `min_shared` if they share all the users that either has set `aside`.
+
+    A site-wide experiment is paired with nearly every other, so this join and the next are salted.
+    """
     # Each list is shorter than `min_shared`.
-    lists = set_aside.groupBy("experiment_id").agg(F.collect_list("user_id"))
-    for side in _SIDES:
-        tallies = tallies.join(lists.toDF(f"experiment_{side}", f"aside_{side}"), f"experiment_{side}", "left")
+    lists, listed = set_aside.groupBy("experiment_id").agg(F.collect_list("user_id")), tallies
+    for side, key in zip(_SIDES, _PAIR, strict=True):
+        listed = salted_join(listed, lists.toDF(key, f"aside_{side}"), [key], busiest_keys(tallies, [key]), "left")
     aside = F.array_union(*(F.coalesce(f"aside_{side}", F.array()) for side in _SIDES)).alias("aside")
-    return tallies.select(*_PAIR, *_TALLIES, aside).where(F.col("shared_users") + F.size("aside") >= min_shared)
+    return listed.select(*tallies.columns, aside).where(F.col("shared_users") + F.size("aside") >= min_shared)
 
 
 def _look_up(candidates: DataFrame, wide: DataFrame) -> DataFrame:
     """The users set aside who are in both experiments of a candidate pair."""
-    shared = candidates.select(*_PAIR, F.explode("aside").alias("user_id"))
+    shared = wanted = candidates.select(*_PAIR, F.explode("aside").alias("user_id"))
     for side in _SIDES:
-        shared = shared.join(_as_side(wide, side), [f"experiment_{side}", "user_id"])
+        key = [f"experiment_{side}", "user_id"]
+        shared = salted_join(shared, _as_side(wide, side), key, busiest_keys(wanted, key), "inner")
     return shared

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from liftworks.definitions import ARMS, CONTROL, MIN_ARM_USERS, PRACTICAL_LIFT_PP, TREATMENT, Z_95, Z_POWER_80
 from liftworks.functions.rates import percent
 from liftworks.functions.rows import record
-from liftworks.operators.cleaning import in_arm, is_usable
+from liftworks.operators.cleaning import in_arm, is_usable, join_per_user
 from liftworks.operators.experiment import EFFECT, with_both_arms
 
 
@@ -39,10 +39,20 @@ def conversion_history(log: DataFrame) -> DataFrame:
     return log.where(is_usable()).groupBy("user_id").agg(F.avg("converted").alias("past_rate"))
 
 
+def converting_days(conversions: DataFrame, before: Column, days: int = 270) -> DataFrame:
+    """Each user's `past_rate`: on what share of the `days` days before a date they converted.
+
+    `conversions` has `user_id` and `conversion_date`. Counting days rather than rows makes resent rows
+    harmless, and keeps a bot from dominating the slope.
+    """
+    recent = conversions.dropna().where(F.datediff(before, "conversion_date").between(1, days))
+    return recent.groupBy("user_id").agg((F.count_distinct("conversion_date") / days).alias("past_rate"))
+
+
 def history_adjusted_lift(
     clean: DataFrame, history: DataFrame, min_n: int = MIN_ARM_USERS, z_crit: float = Z_95, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The lift with what users' `conversion_history` predicts taken out, and its narrower interval.
+    """The lift with what users' `past_rate` in `history` predicts taken out, and its narrower interval.
 
     This is CUPED (Deng et al., "Improving the Sensitivity of Online Controlled Experiments by
     Utilizing Pre-Experiment Data", 2013). The history must predate the experiment. A user without
@@ -50,7 +60,7 @@ def history_adjusted_lift(
     """
     past, slope = F.coalesce("past_rate", F.lit(0.0)), F.col("slope")
     return (
-        clean.join(history, "user_id", "left")
+        join_per_user(clean.select(*by, "user_id", "experiment_group", "converted"), history, by)
         .groupBy(*by)
         .agg(
             F.coalesce(F.regr_slope("converted", past), F.lit(0.0)).alias("slope"),

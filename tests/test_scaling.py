@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from liftworks.operators.cleaning import attach_country
 from liftworks.operators.joins import CountedKeys, JoinLimits, key_filter, side_by_side
 from liftworks.queries import all_queries
 from liftworks.queries.cleaning import HEAVY_USER_REPORT_SQL, heavy_user_report
@@ -22,7 +23,6 @@ def large_inputs(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
-        "spark.sql.maxMetadataStringLength": "1000",
     }
     with scoped_settings(spark, settings):
         yield
@@ -105,6 +105,16 @@ def test_salting_spreads_a_hot_key_over_the_tasks(skewed, large_inputs, hot_key)
     assert max(row["count"] for row in per_task) < 30_000 / 5
 
 
+def test_a_monitor_in_every_experiment_is_spread_over_the_tasks(spark, large_inputs):
+    monitor = spark.range(100_000).selectExpr("id AS experiment_id", "0L AS user_id")
+    users = monitor.union(spark.range(1, 50_001).selectExpr("id % 100", "id"))
+    countries = spark.range(50_000).selectExpr("id AS user_id", "'US' AS country")
+    located = attach_country(users, countries, ["experiment_id"])
+    per_task = located.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("country")).collect()
+    assert [sum(column) for column in zip(*per_task, strict=True)][1:] == [150_000, 149_999]
+    assert max(rows for _, rows, _ in per_task) < 30_000
+
+
 def test_a_broadcast_depends_on_the_measured_size(spark, large_inputs):
     table = spark.range(1000).selectExpr("string(id) AS key")
 
