@@ -30,8 +30,6 @@ _RULE_SCHEMA = (
 )
 # Date ranges are sought above several bars, each this far from the usual rate towards 100%.
 _BARS = (0.1, 0.25, 0.5, 0.75)
-# Payers are held out if their id's signed 64-bit hash is at least this.
-_TOP_QUARTER = 2**62
 
 
 @dataclass(frozen=True)
@@ -61,15 +59,19 @@ class Rule:
         return " and ".join(parts) or "all other payers"
 
 
-def abandonment_rules(visitors: DataFrame, max_rules: int = 5, min_payers: int = 30) -> DataFrame:
+def abandonment_rules(
+    visitors: DataFrame, max_rules: int = 5, min_payers: int = 30, held_out_share: float = 0.25
+) -> DataFrame:
     """Learn up to `max_rules` rules from `journey.dated_visitors`, and end with 'all other payers'.
 
     Each payer counts under the first rule that matches. `confirmed` says whether the rule's
     held-out payers abandon significantly more than the held-out payers of all later rules.
+    A hash of the id holds out `held_out_share` of the payers: they are counted, but suggest no rule.
     """
+    is_held_out = F.xxhash64("user_id") >= (0.5 - held_out_share) * 2.0**64
     cells = checkpoint(
         visitors.where(is_payer())
-        .withColumns({"skipped_search": ~F.col(SEARCH.flag), "held_out": F.xxhash64("user_id") >= _TOP_QUARTER})
+        .withColumns({"skipped_search": ~F.col(SEARCH.flag), "held_out": is_held_out})
         .groupBy(*_TRAITS, "session_date", "held_out")
         .agg(F.count("*").alias("payers"), F.count_if(is_abandoner()).alias("abandoners"))
     )

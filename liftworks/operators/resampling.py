@@ -97,32 +97,35 @@ def probability_to_beat(counts: DataFrame, threshold_pp: float = PRACTICAL_LIFT_
     slices of their own range and integrated against each other, which is good to about 0.001 for
     an arm of one user or of a billion. Rows need users in both arms.
     """
-    margins = np.array([[0.0], [threshold_pp / 100]])
 
-    def posterior(users: int, conversions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def posterior(users: np.ndarray, conversions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """With a row per experiment: the slices' width, and their centres and masses."""
         mean = (conversions + 1) / (users + 2)
         reach = 10 * np.sqrt(mean * (1 - mean) / (users + 3))
-        edges = np.linspace(max(mean - reach, 0.0), min(mean + reach, 1.0), cells + 1)
-        centres = (edges[:-1] + edges[1:]) / 2
+        low = np.maximum(mean - reach, 0.0)
+        width = (np.minimum(mean + reach, 1.0) - low) / cells
+        centres = low + width * (np.arange(cells) + 0.5)
         log_density = conversions * np.log(centres) + (users - conversions) * np.log1p(-centres)
-        mass = np.exp(log_density - log_density.max())
-        return edges, centres, mass / mass.sum()
+        mass = np.exp(log_density - log_density.max(axis=1, keepdims=True))
+        return width, centres, mass / mass.sum(axis=1, keepdims=True)
 
-    def cdf(edges: np.ndarray, mass: np.ndarray, points: np.ndarray) -> np.ndarray:
-        return np.interp(points, edges, np.concatenate([[0.0], mass.cumsum()]))
-
-    def chances(n_control: int, n_treatment: int, conv_control: int, conv_treatment: int) -> np.ndarray:
-        c_edges, c_centres, c_mass = posterior(n_control, conv_control)
-        t_edges, t_centres, t_mass = posterior(n_treatment, conv_treatment)
-        # Sum over the narrower posterior, across whose slices the other's distribution is smooth.
-        if np.ptp(t_edges) <= np.ptp(c_edges):
-            return cdf(c_edges, c_mass, t_centres - margins) @ t_mass
-        return 1.0 - cdf(t_edges, t_mass, c_centres + margins) @ c_mass
+    def exceeds(narrow: tuple, wide: tuple, margin: float) -> np.ndarray:
+        """The chance that one rate exceeds another, whose distribution is smooth across its slices, by a margin."""
+        (_, points, weights), (width, centres, mass) = narrow, wide
+        place = np.clip((points - margin - centres[:, :1]) / width + 0.5, 0, cells)
+        cell = np.minimum(place.astype(int), cells - 1)
+        through_cell, in_cell = (np.take_along_axis(table, cell, axis=1) for table in (mass.cumsum(axis=1), mass))
+        return (weights * (through_cell - (cell + 1 - place) * in_cell)).sum(axis=1)
 
     @F.pandas_udf("better double, meaningful double")
     def integrate(rows: pd.DataFrame) -> pd.DataFrame:
-        table = pd.DataFrame([chances(*row) for row in rows.itertuples(index=False)], columns=["better", "meaningful"])
-        return table.clip(0.0, 1.0)
+        control, treatment = (posterior(rows[[f"n_{arm}"]].to_numpy(), rows[[f"conv_{arm}"]].to_numpy()) for arm in ARMS)
+        is_narrower = (treatment[0] <= control[0]).ravel()
+        chances = {
+            name: np.where(is_narrower, exceeds(treatment, control, margin), 1 - exceeds(control, treatment, -margin))
+            for name, margin in (("better", 0.0), ("meaningful", threshold_pp / 100))
+        }
+        return pd.DataFrame(chances).clip(0.0, 1.0)
 
     return (
         with_both_arms(counts)
