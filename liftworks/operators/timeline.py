@@ -11,7 +11,7 @@ from liftworks.definitions import ALPHA, ARMS, CONTROL, MIN_ARM_USERS, TREATMENT
 from liftworks.functions.clock import seconds_between, whole_days_between
 from liftworks.functions.rates import percent
 from liftworks.functions.rows import aggregate_into_rows, as_rows, total, union_all
-from liftworks.operators.cleaning import arms_seen, first_outcome, in_arm, users_of_summaries
+from liftworks.operators.cleaning import arms_seen, first_outcome, in_arm, users_of_summaries, valid_assignments
 from liftworks.operators.experiment import (
     ARM_COUNTS,
     EFFECT,
@@ -119,6 +119,38 @@ def _clean_visits(valid: DataFrame, *aggregates: Column, by: Sequence[str] = ())
     return users_of_summaries(valid.groupBy(*by, "user_id").agg(*arms_seen(), *aggregates)).drop("landing_page")
 
 
+def time_to_conversion(log: DataFrame) -> DataFrame:
+    """Each arm's cumulative conversion by whole days since first exposure, after Kaplan and Meier (1958).
+
+    Unlike the mart, this counts a clean user's first conversion on any visit. A user without one is
+    censored when the staged `log` ends, so those observed only briefly do not dilute later days.
+    Untimed rows neither start nor end anything. `se_pp` is Greenwood's error; null once all have converted.
+    """
+    time, converted_at = F.col("event_timestamp"), F.col("converted_at")
+    times = F.min(time).alias("start"), F.min(F.when(F.col("converted") == 1, time)).alias("converted_at")
+    end = F.coalesce(converted_at, log.agg(F.max(time)).scalar())
+    days = (
+        _clean_visits(valid_assignments(log), *times)
+        .dropna(subset="start")
+        .withColumn("day_no", whole_days_between(F.col("start"), end).cast("int"))
+        .groupBy("experiment_group", "day_no")
+        .agg(F.count(converted_at).alias("conversions"), F.count_if(converted_at.isNull()).alias("censored"))
+    )
+    # The windows span one row per day of the experiment.
+    arm, at_risk, conversions = Window.partitionBy("experiment_group"), F.col("at_risk"), F.col("conversions")
+    surviving = F.product(1 - conversions / at_risk).over(arm.orderBy("day_no"))
+    spread = F.sum(F.try_divide(conversions / at_risk, at_risk - conversions)).over(arm.orderBy("day_no"))
+    return days.withColumn("at_risk", F.sum(conversions + F.col("censored")).over(arm.orderBy(F.desc("day_no")))).select(
+        "experiment_group",
+        "day_no",
+        "at_risk",
+        "conversions",
+        "censored",
+        (100 * (1 - surviving)).alias("converted_pct"),
+        F.when(surviving > 0, 100 * surviving * F.sqrt(spread)).alias("se_pp"),
+    )
+
+
 def retention_by_arm(valid: DataFrame, horizons: Sequence[int] = (1, 7, 30), by: Sequence[str] = ()) -> DataFrame:
     """The share of each arm's clean users who come back on a later day within each horizon."""
     # However many rows a monitor has, its set of days is no longer than the calendar.

@@ -114,10 +114,10 @@ SHIP_VERDICT_SQL = f"{_OVERALL} SELECT {ARM_COLUMNS}, z_stat, p_value, significa
 
 
 def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean users and evaluate them as one row, from the split check to the ship decision."""
-    log, folder = Models.from_parquet(spark, data_dir)[LOG], new_folder(spark, "readout")
-    write_mart(cleaning.clean_users(log).drop("event_timestamp"), f"{folder}/{EXPERIMENT_RESULTS}")
-    return reports.experiment_readout(spark, folder, log)
+    """Store the per-user mart and evaluate it as one row, from the split check to the ship decision."""
+    models, folder = Models.from_parquet(spark, data_dir), new_folder(spark, "readout")
+    write_mart(models[EXPERIMENT_RESULTS], f"{folder}/{EXPERIMENT_RESULTS}")
+    return reports.experiment_readout(spark, folder, models[LOG])
 
 
 EXPERIMENT_READOUT_SQL = f"""
@@ -248,3 +248,25 @@ FROM (
                AS returned
     FROM (SELECT *, unnest([1, 7, 30]) AS horizon_days FROM clean WHERE ts IS NOT NULL) u)
 GROUP BY ALL"""
+
+
+def time_to_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arm's cumulative conversion by days since first exposure, later visits included."""
+    return timeline.time_to_conversion(Models.from_parquet(spark, data_dir)[LOG])
+
+
+TIME_TO_CONVERSION_SQL = f"""
+WITH {EXPERIMENT},
+spells AS (
+    SELECT *, ((epoch_us(coalesce(hit, (SELECT max(ts) FROM ab_data))) - epoch_us(ts)) // 86400000000)::INT AS day_no
+    FROM (SELECT *, (SELECT min(ts) FROM valid v WHERE v.user_id = u.user_id AND v.converted = 1) AS hit
+          FROM clean u WHERE ts IS NOT NULL)),
+days AS (
+    SELECT experiment_group, d.day_no, count(*) AS at_risk, count(hit) FILTER (s.day_no = d.day_no) AS conversions,
+           count(*) FILTER (s.day_no = d.day_no AND hit IS NULL) AS censored
+    FROM (SELECT DISTINCT experiment_group, day_no FROM spells) d JOIN spells s USING (experiment_group)
+    WHERE s.day_no >= d.day_no GROUP BY ALL)
+SELECT * EXCLUDE (s, g), 100 * (1 - s) AS converted_pct, 100 * nullif(s, 0) * sqrt(g) AS se_pp
+FROM (SELECT *, product((at_risk - conversions) / at_risk) OVER w AS s,
+             sum(1 / nullif(at_risk - conversions, 0) - 1 / at_risk) OVER w AS g
+      FROM days WINDOW w AS (PARTITION BY experiment_group ORDER BY day_no))"""

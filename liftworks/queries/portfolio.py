@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from liftworks.operators import cleaning, experiment, overlap, portfolio, precision, resampling, subgroups, timeline
+from pyspark.sql import functions as F
+
+from liftworks.operators import (
+    cleaning,
+    compliance,
+    experiment,
+    overlap,
+    portfolio,
+    precision,
+    resampling,
+    subgroups,
+    timeline,
+)
 from liftworks.plans.marts import build_portfolio_results
 from liftworks.plans.models import LOG, PER_EXPERIMENT, USER_COUNTRIES, Models, stage_portfolio
 from liftworks.queries.shared_sql import (
+    ALL_EXPERIMENTS,
     ARM_COLUMNS,
+    FOLLOWUPS,
     IS_TESTED_COUNTRY,
     PORTFOLIO,
     RESULT_COLUMNS,
@@ -17,15 +30,15 @@ from liftworks.queries.shared_sql import (
     normal_tail,
     statistics,
 )
-from liftworks.sources.catalog import PORTFOLIO_EXPOSURES
+from liftworks.sources.catalog import CONVERSION_HISTORY, FOLLOWUP_EXPOSURES, PORTFOLIO_EXPOSURES, Source
 from liftworks.sources.readers import scan_parquet
 from liftworks.sources.workspace import new_folder
 
 _BY_EXPERIMENT = f"WITH {PORTFOLIO}, {statistics('clean', 'experiment_id')}"
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_portfolio(scan_parquet(spark, data_dir, PORTFOLIO_EXPOSURES))
+def _log(spark: SparkSession, data_dir: str, source: Source = PORTFOLIO_EXPOSURES) -> DataFrame:
+    return stage_portfolio(scan_parquet(spark, data_dir, source))
 
 
 def _clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,12 +156,12 @@ def portfolio_history_adjusted_lift(spark: SparkSession, data_dir: str) -> DataF
     return precision.history_adjusted_lift(_clean_users(spark, data_dir), history, by=PER_EXPERIMENT)
 
 
-PORTFOLIO_HISTORY_ADJUSTED_LIFT_SQL = f"""
-{_BY_EXPERIMENT},
+def _adjusted_lift_sql(experiments: str, past: str) -> str:
+    return f"""
+WITH {experiments}, {statistics("clean", "experiment_id")},
 sloped AS (
     SELECT *, coalesce(covar_pop(converted, past) OVER w / nullif(var_pop(past) OVER w, 0), 0) AS slope
-    FROM (SELECT *, coalesce((SELECT avg(converted) FROM ab_data a
-                              WHERE a.user_id = clean.user_id AND a.converted IN (0, 1)), 0) AS past FROM clean)
+    FROM (SELECT *, coalesce(({past}), 0) AS past FROM clean)
     WINDOW w AS (PARTITION BY experiment_id)),
 arms AS (
     SELECT experiment_id, experiment_group, slope, avg(converted - slope * past) AS mean,
@@ -159,10 +172,32 @@ SELECT experiment_id, lift_pp, slope, 100 * sum(if(experiment_group = 'control',
 FROM stats JOIN arms USING (experiment_id) WHERE smaller_arm >= 100 GROUP BY ALL"""
 
 
+PORTFOLIO_HISTORY_ADJUSTED_LIFT_SQL = _adjusted_lift_sql(
+    PORTFOLIO, "SELECT avg(converted) FROM ab_data a WHERE a.user_id = clean.user_id AND a.converted IN (0, 1)"
+)
+
+
+def returning_customer_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each follow-up experiment's lift, sharpened by how often its users converted before the follow-ups began."""
+    log = _log(spark, data_dir, FOLLOWUP_EXPOSURES)
+    first_day = log.agg(F.min(F.to_date("event_timestamp"))).scalar()
+    history = precision.converting_days(scan_parquet(spark, data_dir, CONVERSION_HISTORY), before=first_day)
+    return precision.history_adjusted_lift(cleaning.clean_users(log, PER_EXPERIMENT), history, by=PER_EXPERIMENT)
+
+
+RETURNING_CUSTOMER_LIFT_SQL = _adjusted_lift_sql(
+    FOLLOWUPS,
+    """SELECT count(DISTINCT conversion_date) / 270 FROM conversion_history h
+       WHERE h.user_id = clean.user_id
+         AND (SELECT min(ts)::DATE FROM followup_log WHERE experiment_id IS NOT NULL) - conversion_date
+             BETWEEN 1 AND 270""",
+)
+
+
 def portfolio_country_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country tests for every experiment, judged plainly and with the correction for three tests."""
     countries = Models.from_parquet(spark, data_dir)[USER_COUNTRIES]
-    users = cleaning.attach_country(_clean_users(spark, data_dir), countries)
+    users = cleaning.attach_country(_clean_users(spark, data_dir), countries, PER_EXPERIMENT)
     return subgroups.subgroup_judgements(users, by=PER_EXPERIMENT)
 
 
@@ -224,6 +259,57 @@ FROM (
     GROUP BY ALL HAVING count(*) >= 20)"""
 
 
+def portfolio_interaction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For experiments of either log that share users, whether one's effect depends on the arm of the other."""
+    log = _log(spark, data_dir).unionByName(_log(spark, data_dir, FOLLOWUP_EXPOSURES))
+    return overlap.interaction_effects(cleaning.clean_users(log, PER_EXPERIMENT))
+
+
+PORTFOLIO_INTERACTION_EFFECTS_SQL = f"""
+WITH {ALL_EXPERIMENTS},
+shared AS (
+    SELECT a.*, b.experiment_id AS other_experiment_id, b.experiment_group AS other_arm
+    FROM clean a JOIN clean b ON a.user_id = b.user_id AND a.experiment_id <> b.experiment_id),
+{statistics("shared", "experiment_id, other_experiment_id, other_arm")},
+pairs AS (
+    SELECT experiment_id, other_experiment_id, sum(users)::BIGINT AS shared_users,
+           min(lift_pp) FILTER (other_arm = 'control') AS lift_in_control_pp,
+           min(lift_pp) FILTER (other_arm = 'treatment') AS lift_in_treatment_pp,
+           lift_in_treatment_pp - lift_in_control_pp AS interaction_pp,
+           if(min(smaller_arm) >= 100, interaction_pp / 100 / nullif(sqrt(sum(v)), 0), NULL) AS z_stat
+    FROM stats GROUP BY experiment_id, other_experiment_id HAVING shared_users >= 20)
+SELECT *, coalesce(p_value * count(p_value) OVER () < 0.05, false) AS significant
+FROM (SELECT *, {normal_tail("z_stat")} AS p_value FROM pairs)"""
+
+
+def complier_page_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What actually seeing the new page does in every experiment, with wrongly served users kept in."""
+    return compliance.complier_page_effect(_log(spark, data_dir), by=PER_EXPERIMENT)
+
+
+COMPLIER_PAGE_EFFECT_SQL = """
+WITH counted AS (
+    SELECT experiment_id, (grp = 'treatment')::INT AS t, converted AS y, (landing_page = 'new_page')::INT AS s
+    FROM experiment_log
+    WHERE experiment_id IS NOT NULL AND user_id IS NOT NULL AND converted IN (0, 1)
+      AND grp IN ('control', 'treatment') AND landing_page IN ('old_page', 'new_page')
+    QUALIFY count(DISTINCT grp) OVER (PARTITION BY experiment_id, user_id) = 1
+        AND row_number() OVER (PARTITION BY experiment_id, user_id ORDER BY ts NULLS LAST, y, s) = 1),
+effects AS (
+    SELECT experiment_id, count(*) FILTER (t = 0) AS n_control, count(*) FILTER (t = 1) AS n_treatment,
+           count(*) FILTER (s <> t) AS wrong_page_users,
+           100 * (avg(y) FILTER (t = 1) - avg(y) FILTER (t = 0)) AS assigned_lift_pp,
+           avg(s) FILTER (t = 1) - avg(s) FILTER (t = 0) AS uptake_gap,
+           if(uptake_gap > 0 AND least(n_control, n_treatment) >= 100, assigned_lift_pp / uptake_gap, NULL)
+               AS page_effect_pp
+    FROM counted GROUP BY experiment_id HAVING min(t) < max(t)),
+arms AS (
+    SELECT experiment_id, t, var_pop(y - s * page_effect_pp / 100) / count(*) AS variance
+    FROM counted JOIN effects USING (experiment_id) GROUP BY ALL)
+SELECT *, 100 / uptake_gap * (SELECT sqrt(sum(variance)) FROM arms WHERE experiment_id = e.experiment_id) AS se_pp
+FROM effects e"""
+
+
 def portfolio_probability_to_beat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment, the chance that treatment beats control at all, and by a full point."""
     return resampling.probability_to_beat(_arm_counts(spark, data_dir))

@@ -102,6 +102,10 @@ results{suffix} AS (
 
 EXPERIMENT = cleaning()
 PORTFOLIO = cleaning("(FROM experiment_log WHERE experiment_id IS NOT NULL)", "experiment_id, user_id")
+FOLLOWUPS = cleaning("(FROM followup_log WHERE experiment_id IS NOT NULL)", "experiment_id, user_id")
+ALL_EXPERIMENTS = cleaning(
+    "(FROM (FROM experiment_log UNION ALL FROM followup_log) WHERE experiment_id IS NOT NULL)", "experiment_id, user_id"
+)
 BOTH_DELIVERIES = "(FROM ab_data UNION ALL FROM ab_data_delta)"
 
 RESULT_COLUMNS = "user_id, experiment_group, landing_page, converted, country"

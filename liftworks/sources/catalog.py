@@ -61,6 +61,8 @@ EVENTS = Source("events", (USER_ID, Field("ts", "timestamp_ntz"), Field("event_t
 EXPOSURES = Source("ab_data", _EXPOSURE_FIELDS)
 LATER_EXPOSURES = Source("ab_data_delta", _EXPOSURE_FIELDS)
 PORTFOLIO_EXPOSURES = Source("experiment_log", (Field("experiment_id", "bigint"), *_EXPOSURE_FIELDS))
+FOLLOWUP_EXPOSURES = Source("followup_log", PORTFOLIO_EXPOSURES.fields)
+CONVERSION_HISTORY = Source("conversion_history", (USER_ID, Field("conversion_date", "date")))
 USER_COUNTRIES = Source("countries", (USER_ID, Field("country", "string")))
 
 CSV_FILES = Source(

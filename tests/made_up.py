@@ -25,6 +25,8 @@ ALL_SOURCES = (
     *catalog.WAREHOUSE_SOURCES,
     catalog.LATER_EXPOSURES,
     catalog.PORTFOLIO_EXPOSURES,
+    catalog.FOLLOWUP_EXPOSURES,
+    catalog.CONVERSION_HISTORY,
     catalog.EVENTS,
     catalog.CSV_FILES,
 )
@@ -171,7 +173,12 @@ def odd_tables(seed: int = 7) -> Tables:
         catalog.USER_COUNTRIES: _spoil(rng, countries),
         catalog.EVENTS: odd_events(rng),
     }
-    return {**tables, catalog.CSV_FILES: odd_csv_files(rng, tables)}
+    tables[catalog.CSV_FILES] = odd_csv_files(rng, tables)
+    # One experiment goes on from the earlier log, and the others share nearly all their users.
+    followups = [(key, *row) for key in (4, 60, 61, None) for row in odd_exposures(rng, range(900))]
+    days_ago = (-3, 0, 1, 2, 40, 270, 271)
+    history = [(rng.randrange(600), _START.date() - timedelta(rng.choice(days_ago))) for _ in range(2000)]
+    return {**tables, catalog.FOLLOWUP_EXPOSURES: followups, catalog.CONVERSION_HISTORY: _spoil(rng, history)}
 
 
 def _exposure(user: int, time: str, arm: str, page: str, converted: int) -> tuple:
