@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 _SQL_TYPES = {
     "bigint": "BIGINT",
@@ -61,3 +64,32 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of everything that is written as Parquet or checkpointed inside the block."""
+    plans, write, checkpoint = [], DataFrameWriter.parquet, ClassicDataFrame.checkpoint
+
+    def noting_write(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        plans.append(executed_plan(writer._df))
+        write(writer, *args, **options)
+
+    def noting_checkpoint(rows: DataFrame) -> DataFrame:
+        plans.append(executed_plan(rows))
+        return checkpoint(rows)
+
+    with patch.object(DataFrameWriter, "parquet", noting_write):
+        with patch.object(ClassicDataFrame, "checkpoint", noting_checkpoint):
+            yield plans
+
+
+def scans(plans: Iterable[str], of: str) -> list[str]:
+    """The file scans in the plans that mention a text, without those behind a cache."""
+    found, cache_depth = [], math.inf
+    for line in (line for plan in plans for line in plan.splitlines()):
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if depth <= cache_depth:
+            cache_depth = depth if "InMemoryRelation" in line else math.inf
+            found += [line] * ("FileScan" in line and of in line)
+    return found

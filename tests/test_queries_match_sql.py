@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from liftworks.queries import all_queries
-from tests.compare import assert_matches_sql, executed_plan
+from tests.compare import assert_matches_sql, executed_plan, stored_plans
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -21,20 +21,26 @@ UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir):
-    """The selected comparisons, run a few at a time, since each keeps only one core busy."""
+    """The selected comparisons, run a few at a time, since each keeps only one core busy; and all their plans."""
 
     def compare(name):
         result = QUERIES[name](spark, data_dir)
-        plan = executed_plan(result)
-        assert not [node for node in UNSCALABLE_NODES if node in plan]
+        plans.append(executed_plan(result))
         assert_matches_sql(result, STATEMENTS[name], data_dir)
 
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
-    pool.shutdown(cancel_futures=True)
+    own_tests = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(params["name"] for params in own_tests if "name" in params)
+    with stored_plans() as plans, ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(compare, name) for name in selected}
+    return outcomes, plans
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(name, comparisons):
-    comparisons[name].result()
+    outcomes, _ = comparisons
+    outcomes[name].result()
+
+
+def test_no_plan_before_or_after_a_write_has_an_unscalable_step(comparisons):
+    _, plans = comparisons
+    assert not [plan for plan in plans if any(node in plan for node in UNSCALABLE_NODES)]
