@@ -22,21 +22,22 @@ from liftworks.sources.workspace import checkpoint
 _FILE = ("file_id", "source_name")
 
 
-def parse_records(files: DataFrame, fields: Sequence[Field], large_file_bytes: int = 2**22) -> DataFrame:
+def parse_records(
+    files: DataFrame, fields: Sequence[Field], sources: Sequence[Source] = (), spread: bool = False
+) -> DataFrame:
     """One row per record after a header, with the typed `fields` and a `reject_reason`, null if sound.
 
     The reason is the first that applies: 'header' if that does not name each field exactly once,
     'quoting', 'field_count', or 'malformed <column>'. `record_no` counts a file's records from 1,
     and `record` keeps the text of a rejected one.
 
-    A file is parsed in the task that reads it, unless it exceeds `large_file_bytes`: the lines of
-    those are first spread over the cluster.
+    To parse the files of several `sources` in one scan, name them: each file then needs only those
+    fields that its own source has, and the others are null. A file is parsed in the task that reads
+    it. For a delivery of a few very large files, `spread` first deals the lines over the cluster.
     """
-    is_large = F.octet_length("csv_text") > large_file_bytes
-    spread = _record_lines(files.where(is_large), fields).repartition("file_id", "record_no")
+    lines = _record_lines(files, fields, sources)
     records = (
-        _record_lines(files.where(~is_large), fields)
-        .unionByName(spread)
+        (lines.repartition("file_id", "record_no") if spread else lines)
         .withColumn("cells", split_record(F.col("record")))
         .withColumns({f"{field.name}_text": field_text(F.get("cells", f"{field.name}_position")) for field in fields})
         .withColumns({field.name: strict_cast(F.col(f"{field.name}_text"), field.data_type) for field in fields})
@@ -58,15 +59,19 @@ def parse_records(files: DataFrame, fields: Sequence[Field], large_file_bytes: i
     )
 
 
-def _record_lines(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def _record_lines(files: DataFrame, fields: Sequence[Field], sources: Sequence[Source]) -> DataFrame:
     """Each line after a header, with that header's soundness and width and the position of each field."""
     header = F.col("header")
 
+    def is_foreign(field: Field) -> Column:
+        return F.col("source_name").isin([source.name for source in sources if field not in source.fields])
+
     def is_named_once(field: Field) -> Column:
-        return F.size(header) - F.size(F.array_remove(header, field.header)) == 1
+        return is_foreign(field) | (F.size(header) - F.size(F.array_remove(header, field.header)) == 1)
 
     def position(field: Field) -> Column:
-        return (F.array_position(header, field.header) - 1).cast("int").alias(f"{field.name}_position")
+        found = F.when(is_foreign(field), 0).otherwise(F.array_position(header, field.header))
+        return (found - 1).cast("int").alias(f"{field.name}_position")
 
     return (
         files.select(*_FILE, lines_of(F.col("csv_text")).alias("lines"))

@@ -1,7 +1,8 @@
 """Load delivered CSV files into staged tables, setting malformed records aside.
 
 The text is parsed once. Accepted and rejected records go to two partitions of one table, so they
-are published together, and a reader of either never touches the other's files.
+are published together, and a reader of either never touches the other's files. Loads take
+`spread`, which `operators.deliveries.parse_records` explains, for deliveries of very large files.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftworks.functions.rows import union_all
 from liftworks.operators import staging
 from liftworks.operators.deliveries import parse_records
-from liftworks.sources.catalog import EXPOSURES, PROFILES, STEP_SOURCES, USER_COUNTRIES, USER_ID, Source
+from liftworks.sources.catalog import EXPOSURES, PROFILES, STEP_SOURCES, USER_COUNTRIES, USER_ID, WAREHOUSE_SOURCES, Source
 from liftworks.sources.tables import StoredTable
 
+ACCEPTED, REJECTED = "accepted", "rejected"
 _REJECT_COLUMNS = ("source_name", "record_no", "reject_reason", "record")
 
 
@@ -33,54 +34,70 @@ def read_ingested(spark: SparkSession, path: str) -> Ingested:
     """What the last load stored at `path`."""
     records = StoredTable(spark, path).read()
     return Ingested(
-        staged=records.where(F.col("status") == "accepted").drop("status", *_REJECT_COLUMNS),
-        rejected=records.where(F.col("status") == "rejected").select("file_id", *_REJECT_COLUMNS),
+        staged=records.where(F.col("status") == ACCEPTED).drop("status", *_REJECT_COLUMNS),
+        rejected=records.where(F.col("status") == REJECTED).select("file_id", *_REJECT_COLUMNS),
     )
 
 
+def _with_status(records: DataFrame) -> DataFrame:
+    return records.withColumn("status", F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(REJECTED))
+
+
 def _store(records: DataFrame, stage: Callable[..., DataFrame], path: str, keep: Sequence[str] = ()) -> Ingested:
-    status = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
-    staged = stage(records, keep=("file_id", *keep, *_REJECT_COLUMNS)).withColumn("status", status)
-    StoredTable(records.sparkSession, path).replace(staged, partition_by=["status"])
+    staged = _with_status(stage(records, keep=("file_id", *keep, *_REJECT_COLUMNS)))
+    StoredTable(records.sparkSession, path, partition_by=["status"]).replace(staged)
     return read_ingested(records.sparkSession, path)
 
 
-def _records_of(files: DataFrame, source: Source) -> DataFrame:
-    return parse_records(files.where(F.col("source_name") == source.name), source.fields)
+def _records_of(files: DataFrame, source: Source, spread: bool) -> DataFrame:
+    return parse_records(files.where(F.col("source_name") == source.name), source.fields, spread=spread)
 
 
-def _step_records(files: DataFrame) -> DataFrame:
+def _step_records(files: DataFrame, spread: bool) -> DataFrame:
     """The source decides a record's `step_order`, so `page` is not needed."""
     names = [source.name for source in STEP_SOURCES.values()]
-    records = parse_records(files.where(F.col("source_name").isin(names)), [USER_ID])
+    records = parse_records(files.where(F.col("source_name").isin(names)), [USER_ID], spread=spread)
     return records.withColumn("step_order", F.array_position(F.lit(names), F.col("source_name")).cast("int"))
 
 
-def ingest_exposures(files: DataFrame, path: str) -> Ingested:
+def ingest_exposures(files: DataFrame, path: str, spread: bool = False) -> Ingested:
     """Load the exposure logs among `files`."""
-    return _store(_records_of(files, EXPOSURES), staging.stage_experiment, path)
+    return _store(_records_of(files, EXPOSURES, spread), staging.stage_experiment, path)
 
 
-def ingest_profiles(files: DataFrame, path: str) -> Ingested:
+def ingest_profiles(files: DataFrame, path: str, spread: bool = False) -> Ingested:
     """Load the visitor profiles among `files`."""
-    return _store(_records_of(files, PROFILES), staging.stage_users, path)
+    return _store(_records_of(files, PROFILES, spread), staging.stage_users, path)
 
 
-def ingest_countries(files: DataFrame, path: str) -> Ingested:
+def ingest_countries(files: DataFrame, path: str, spread: bool = False) -> Ingested:
     """Load the country lists among `files`."""
-    return _store(_records_of(files, USER_COUNTRIES), staging.stage_countries, path)
+    return _store(_records_of(files, USER_COUNTRIES, spread), staging.stage_countries, path)
 
 
-def ingest_steps(files: DataFrame, path: str) -> Ingested:
+def ingest_steps(files: DataFrame, path: str, spread: bool = False) -> Ingested:
     """Load the files of all funnel steps."""
-    return _store(_step_records(files), staging.stage_step, path, keep=["step_order"])
+    return _store(_step_records(files, spread), staging.stage_step, path, keep=["step_order"])
+
+
+def _all_records(files: DataFrame) -> DataFrame:
+    """The records of all seven sources, from one scan. The source says which step was seen, so `page` is not needed."""
+    fields = dict.fromkeys(field for source in WAREHOUSE_SOURCES for field in source.fields if field.name != "page")
+    known = files.where(F.col("source_name").isin([source.name for source in WAREHOUSE_SOURCES]))
+    return parse_records(known, list(fields), WAREHOUSE_SOURCES)
+
+
+def ingest_all(files: DataFrame, path: str) -> DataFrame:
+    """Load the files of all seven sources; return their records as stored, by `status` and `source_name`."""
+    table = StoredTable(files.sparkSession, path, partition_by=["status", "source_name"])
+    table.replace(_with_status(_all_records(files)))
+    return table.read()
 
 
 def dry_run(files: DataFrame) -> DataFrame:
     """What loading `files` would do: per source, the records accepted and those rejected for each reason."""
-    records = [_step_records(files), *(_records_of(files, source) for source in (PROFILES, EXPOSURES, USER_COUNTRIES))]
     return (
-        union_all(records)
-        .groupBy("source_name", F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"))
+        _all_records(files)
+        .groupBy("source_name", F.coalesce("reject_reason", F.lit(ACCEPTED)).alias("outcome"))
         .agg(F.count("*").alias("records"), F.min("file_id").alias("first_file_id"))
     )

@@ -20,6 +20,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
         .config("spark.ui.enabled", "false")
         # Recording a Python call site for every column expression triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

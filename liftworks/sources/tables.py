@@ -6,27 +6,32 @@ Here every write goes to a new subfolder and is published by creating one empty
     <table>/000000000007-full-1f3a.../part-*.parquet
     <table>/_published/0000000000/000000000007-full-1f3a...
 
-Nothing is ever deleted; `StoredTable.unused_folders` tells a retention job what it may drop. A
-table has one writer at a time and any number of readers.
+A write deletes nothing. `release_unused` drops the superseded folders that this process wrote, and
+`unused_folders` tells a retention job about the others. A table has one writer at a time and any
+number of readers.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import re
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import secrets
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from liftworks.functions.rows import union_all
 from liftworks.sources.folders import Folder
+from liftworks.sources.workspace import RUN_ID
 
 _MARKERS = "_published"
 _LAYOUT_FILE = "_layout.json"
 _FULL, _APPENDED, _CHANGED = "full", "appended", "changed"
+_POSITION = "_position"
 
 
 class _Version(NamedTuple):
@@ -54,21 +59,32 @@ def _overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     return untouched.unionByName(changes.where(~F.col("_deleted")).select(*rows.columns))
 
 
+def _latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
+    return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
 class StoredTable:
     """A Parquet table that is replaced in full, and in between may take either appends or upserts.
 
     Writes are numbered from 0. A stream passes its batch number as `version` and reads with
     `before`, which makes a replayed batch harmless: it sees what it saw the first time, and a
     version that is published already is not written again.
+
+    Small writes are compacted like the digits of a counter. With a `fan_in` of 16, every 16th takes
+    in the 15 before it, every 256th the 255 before it, and so on. After a million writes a row has
+    been rewritten four times at most, and a reader opens under 80 folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), fan_in: int = 16):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._partition_by = partition_by
+        self._fan_in = fan_in
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything has been published, or had been before the given version."""
-        return any(self._published(before))
+        return self._newest(before) is not None
 
     def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows, or those as they stood before the given version.
@@ -81,126 +97,173 @@ class StoredTable:
 
         full, *later = self._live(before)
         if not later or later[0].kind == _APPENDED:
-            return scan([full, *later])
-        key, changes = self._layout(later[0])["key"], scan(later)
-        if len(later) > 1:
-            age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return _overlay(scan([full]), changes, key)
+            rows = scan([full, *later])
+            return rows.orderBy(_POSITION).drop(_POSITION) if _POSITION in rows.columns else rows
+        key = self._layout(later[0])["key"]
+        return _overlay(scan([full]), _latest(scan(later), key) if len(later) > 1 else scan(later), key)
+
+    def note(self) -> object:
+        """What the last `replace` was given as its `note`, if anything."""
+        return self._layout(latest).get("note") if (latest := self._newest()) else None
 
     def replace(
         self,
         rows: DataFrame,
         *,
         version: int | None = None,
-        partition_by: Sequence[str] = (),
         verify: Callable[[DataFrame], None] | None = None,
+        keep_order: bool = False,
+        note: object = None,
     ) -> None:
         """Make `rows` the table's whole contents.
 
         `verify` is shown the written rows before any reader is. If it raises, the earlier contents stay.
+        With `keep_order`, readers get the rows in their present order. A `note`, which may be anything
+        that JSON can hold, is published in the same instant as the rows.
         """
-        self._write(rows, _FULL, version, partition_by=partition_by, verify=verify)
+        if keep_order:
+            rows = rows.withColumn(_POSITION, F.monotonically_increasing_id())
+        if (number := self._claim(version)) is not None:
+            self._write(rows, _FULL, number, {"note": note}, verify)
 
     def append(self, rows: DataFrame, *, version: int | None = None) -> None:
         """Add `rows` to the table."""
-        self._write(rows, _APPENDED if self.exists() else _FULL, version)
+        if (number := self._claim(version, _APPENDED)) is None:
+            return
+        absorbed = self._absorbed_by(number)
+        kind = _FULL if number == 0 or (absorbed and absorbed[0].kind == _FULL) else _APPENDED
+        self._write(self._scan(absorbed).unionByName(rows) if absorbed else rows, kind, number)
 
     def upsert(
-        self,
-        changes: DataFrame,
-        key: Sequence[str],
-        *,
-        delete_where: Column | bool = False,
-        version: int | None = None,
-        max_pending: int = 16,
+        self, changes: DataFrame, key: Sequence[str], *, delete_where: Column | bool = False, version: int | None = None
     ) -> None:
         """Apply one change per non-null `key`: a delete where `delete_where` holds, else an insert or update.
 
-        Only the changes are written, and readers lay them over the last full version. After
-        `max_pending` upserts, the next one folds them all into a new full version.
+        Only the changes are written, and readers lay them over the last full version.
         """
-        number = self._next_number() if version is None else version
-        marked = changes.withColumn("_deleted", F.lit(delete_where))
-        if not self.exists():
-            self._write(marked.where(~F.col("_deleted")).drop("_deleted"), _FULL, number)
-        elif len(self._live()) > max_pending:
-            self._write(_overlay(self.read(), marked, key), _FULL, number)
+        if (number := self._claim(version, _CHANGED)) is None:
+            return
+        marked = changes.withColumns({"_deleted": F.lit(delete_where), "_version": F.lit(number).cast("long")})
+        absorbed = self._absorbed_by(number)
+        if earlier := [version for version in absorbed if version.kind == _CHANGED]:
+            marked = _latest(self._scan(earlier).unionByName(marked), key)
+        if number == 0:
+            self._write(marked.where(~F.col("_deleted")).select(*changes.columns), _FULL, number)
+        elif earlier != absorbed:
+            self._write(_overlay(self._scan(absorbed[:1]), marked, key), _FULL, number)
         else:
-            self._write(marked.withColumn("_version", F.lit(number).cast("long")), _CHANGED, number, key=key)
+            self._write(marked, _CHANGED, number, {"key": list(key)})
 
     def current_folders(self) -> list[str]:
         """The Parquet folders that make up the table now, oldest first. After `replace` there is one."""
         return [self._folder.child(version.name) for version in self._live()]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions, and of stopped writes that a later write has overtaken.
+        """Folders of replaced or compacted versions, and of stopped writes that a later write has overtaken.
 
         What the latest version replaced still counts as used, by slow readers and replayed batches.
         """
+        return [self._folder.child(version.name) for version in self._unused()]
+
+    def release_unused(self) -> None:
+        """Delete those of the `unused_folders` that this process wrote."""
+        for version in self._unused():
+            if version.token.startswith(RUN_ID):
+                self._folder.remove(version.name)
+
+    def _unused(self) -> list[_Version]:
         latest = self._next_number() - 1
         used = {version for before in (None, latest) if self.exists(before) for version in self._live(before)}
-        unused = (version for version in _newest_first(self._folder.names_in(".")) if version not in used)
-        return [self._folder.child(version.name) for version in unused if version.number <= latest]
+        written = _newest_first(self._folder.names_in("."))
+        return [version for version in written if version.number <= latest and version not in used]
 
-    def _published(self, before: int | None = None) -> Iterator[_Version]:
-        """The published versions, newest first."""
-        for hundred in sorted(self._folder.names_in(_MARKERS), reverse=True):
-            versions = _newest_first(self._folder.names_in(f"{_MARKERS}/{hundred}"))
-            yield from (version for version in versions if before is None or version.number < before)
+    def _newest(self, before: int | None = None) -> _Version | None:
+        """The last version that was published, or the last before the given one."""
+        limit = math.inf if before is None else before
+        hundreds = (name for name in sorted(self._folder.names_in(_MARKERS), reverse=True) if int(name) * 100 < limit)
+        listed = (version for name in hundreds for version in _newest_first(self._folder.names_in(f"{_MARKERS}/{name}")))
+        return next((version for version in listed if version.number < limit), None)
 
     def _next_number(self) -> int:
-        return next((version.number + 1 for version in self._published()), 0)
+        return latest.number + 1 if (latest := self._newest()) else 0
+
+    def _claim(self, number: int | None, kind: str = _FULL) -> int | None:
+        """The number for the next write, or None if the given one is published already."""
+        latest = self._newest()
+        expected = latest.number + 1 if latest else 0
+        if latest and number == latest.number:
+            return None
+        if number not in (None, expected):
+            raise ValueError(f"{self._folder.path} expects version {expected} next, not {number}")
+        if latest and {kind, latest.kind} == {_APPENDED, _CHANGED}:
+            raise ValueError(f"{self._folder.path} cannot take both appends and upserts")
+        return expected
+
+    def _first_covered(self, number: int) -> int:
+        """The earliest write whose rows the write of this number takes in; usually only its own."""
+        span = 1
+        while number and number % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return number - span + 1
+
+    def _absorbed_by(self, number: int) -> list[_Version]:
+        first = self._first_covered(number)
+        return [version for version in self._live() if version.number >= first] if first < number else []
 
     def _live(self, before: int | None = None) -> list[_Version]:
-        """The last full version and everything published after it, oldest first."""
+        """The last full version, and what has been published since and not been absorbed, oldest first."""
         live = []
-        for version in self._published(before):
+        while version := self._newest(before):
             live.append(version)
             if version.kind == _FULL:
                 return live[::-1]
+            before = self._layout(version).get("covers_from", version.number)
         raise FileNotFoundError(f"no table has been stored at {self._folder.path}")
 
     def _layout(self, version: _Version) -> dict:
         return json.loads(self._folder.read_text(f"{version.name}/{_LAYOUT_FILE}"))
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(self._layout(versions[0])["schema"]))
-        return reader.parquet(*(self._folder.child(version.name) for version in versions))
+        layout = self._layout(versions[-1])
+        schema, folders = StructType.fromJson(layout["schema"]), [self._folder.child(version.name) for version in versions]
+        if not layout.get("partition_by"):
+            return self._spark.read.schema(schema).parquet(*folders)
+        # Spark finds partitions under one root at a time, and puts their columns last.
+        return union_all(self._spark.read.schema(schema).parquet(folder) for folder in folders).select(*schema.names)
 
     def _write(
         self,
         rows: DataFrame,
         kind: str,
-        number: int | None,
-        *,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        number: int,
+        details: Mapping[str, object] | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        latest = next(self._published(), None)
-        version = _Version(latest.number + 1 if latest else 0, kind, uuid.uuid4().hex)
-        if latest and number == latest.number:
-            return
-        if number not in (None, version.number):
-            raise ValueError(f"{self._folder.path} expects version {version.number} next, not {number}")
-        if latest and {kind, latest.kind} == {_APPENDED, _CHANGED}:
-            raise ValueError(f"{self._folder.path} cannot take both appends and upserts")
-
-        rows.write.partitionBy(*partition_by).parquet(self._folder.child(version.name))
-        layout = {"schema": rows.schema.jsonValue(), "key": list(key)}
-        self._folder.create(f"{version.name}/{_LAYOUT_FILE}", json.dumps(layout))
+        version = _Version(number, kind, RUN_ID + secrets.token_hex(8))
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(self._partition_by), "note": self.note()}
+        if kind != _FULL:
+            kept = [version for version in self._live() if version.number < self._first_covered(number)]
+            layout["covers_from"] = kept[-1].number + 1
+
+        rows.write.partitionBy(*self._partition_by).parquet(self._folder.child(version.name))
+        self._folder.create(f"{version.name}/{_LAYOUT_FILE}", json.dumps({**layout, **(details or {})}))
         if verify:
             verify(self._scan([version]))
-        if self._next_number() != version.number:
+        if self._next_number() != number:
             raise RuntimeError(f"another job wrote to {self._folder.path} in the meantime")
         self._folder.create(version.marker)
 
 
-def write_mart(rows: DataFrame, path: str, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
+def write_mart(
+    rows: DataFrame,
+    path: str,
+    verify: Callable[[DataFrame], None] | None = None,
+    keep_order: bool = False,
+    note: object = None,
+) -> DataFrame:
     """Store `rows` at `path`, replacing what was there in full, and return them as stored."""
     table = StoredTable(rows.sparkSession, path)
-    table.replace(rows, verify=verify)
+    table.replace(rows, verify=verify, keep_order=keep_order, note=note)
     return table.read()
 
 

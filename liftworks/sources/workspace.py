@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import tempfile
 import threading
 import uuid
@@ -18,8 +19,9 @@ Store = Callable[[DataFrame], DataFrame]
 
 _SETTING = "spark.checkpoint.dir"
 
-# All that this process writes into the shared folder lies under one name that no other process has.
-_RUN_FOLDER = f"liftworks/run-{uuid.uuid4().hex}"
+# This marks the folders that this process makes, which are the only ones that it will ever delete.
+RUN_ID = secrets.token_hex(8)
+_RUN_FOLDER = f"liftworks/run-{RUN_ID}"
 
 # Nothing reads a stored table's shuffle files again, yet they would stay until the next garbage collection.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -29,6 +31,10 @@ _RIGHT_SIZED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning
 _SETTINGS_LOCK = threading.Lock()
 
 
+def _named_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in `spark.checkpoint.dir`.
 
@@ -36,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     different folder on every machine, so there the setting is required.
     """
     context = spark.sparkContext
-    if folder := spark.conf.get(_SETTING, None) or context.getCheckpointDir():
+    if folder := _named_folder(spark):
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
@@ -51,7 +57,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def release_workspace(spark: SparkSession) -> None:
     """Delete every `new_folder` of this process. DataFrames that read from one stop working."""
-    Folder(spark, shared_folder(spark)).remove(_RUN_FOLDER)
+    if folder := _named_folder(spark):
+        Folder(spark, folder).remove(_RUN_FOLDER)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -70,11 +77,15 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """A `checkpoint_as_table` whose tables are deleted when the `with` block ends."""
+def scratch_tables(spark: SparkSession, keep_shuffles: bool = False) -> Iterator[Store]:
+    """A `checkpoint_as_table` whose tables are deleted when the `with` block ends.
+
+    Inside the block, each query's shuffle files go as soon as it ends. A job that caches rows
+    should `keep_shuffles`, since lost parts of a cache are computed again from them.
+    """
     parent, _, name = new_folder(spark, "scratch").rpartition("/")
     try:
-        with scoped_settings(spark, _DROP_SHUFFLE_FILES):
+        with scoped_settings(spark, {} if keep_shuffles else _DROP_SHUFFLE_FILES):
             yield lambda rows: _write_and_reread(rows, f"{parent}/{name}/{uuid.uuid4().hex}")
     finally:
         Folder(spark, parent).remove(name)
@@ -87,7 +98,13 @@ def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a `with` block. What a lost executor held is computed again."""
+    """Cache `rows` for the length of a `with` block. What a lost executor held is computed again.
+
+    Rows that are cached already stay so after it.
+    """
+    if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
+        yield rows
+        return
     with _SETTINGS_LOCK, scoped_settings(rows.sparkSession, _RIGHT_SIZED_CACHE):
         rows.persist()
     try:

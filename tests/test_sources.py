@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from liftworks.session import scoped_settings
 from liftworks.sources import workspace
-from liftworks.sources.catalog import USER_COUNTRIES, WAREHOUSE_SOURCES
+from liftworks.sources.catalog import PROFILES, USER_COUNTRIES, WAREHOUSE_SOURCES
 from liftworks.sources.readers import local_rows, scan_csv
 from liftworks.sources.tables import StoredTable, read_mart, write_mart
 from tests.compare import assert_rows
@@ -48,6 +49,14 @@ def test_faulty_csv_stops_the_job(spark, tmp_path, texts, complaint):
         _countries(spark, tmp_path, *texts)
 
 
+# These dates are deliberately misspelt.
+@pytest.mark.parametrize("day", ["2025", "2025-03", "2025-03-04 junk", "2025-02-30"])
+def test_a_partial_date_stops_the_job(spark, tmp_path, day):
+    (tmp_path / "user_table.csv").write_text(f"user_id,date,device,sex\n1,{day},Mobile,Male\n")
+    with pytest.raises(Exception, match=f"malformed date: {day}"):
+        scan_csv(spark, str(tmp_path), PROFILES).collect()
+
+
 def test_replacing_leaves_no_stale_rows_and_earlier_readers_undisturbed(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -99,14 +108,45 @@ def test_a_numbered_version_is_written_once(spark, tmp_path):
         table.upsert(spark.range(1), ["id"])
 
 
-def test_upserts_follow_a_dict_through_compactions(spark, tmp_path):
-    table, expected = StoredTable(spark, tmp_path), {}
-    for changes in ({1: "a", 2: "b", 9: None}, {2: "c", 3: "d"}, {1: None, 2: "e"}, {1: "f", 3: None}, {}, {2: None}):
+@pytest.mark.parametrize("partition_by", [(), ["key"]])
+def test_upserts_follow_a_dict_through_compactions(spark, tmp_path, partition_by):
+    table, expected = StoredTable(spark, tmp_path, partition_by, fan_in=2), {}
+    loads = ({1: "a", 2: "b", 9: None}, {2: "c", 3: "d"}, {1: None, 2: "e"}, {1: "f", 3: None}, {}, {2: None}, {3: "g"}, {1: None})
+    for changes in loads:
         rows = local_rows(spark, changes.items(), "key long, value string")
-        table.upsert(rows, ["key"], delete_where=F.col("value").isNull(), max_pending=2)
+        table.upsert(rows, ["key"], delete_where=F.col("value").isNull())
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_rows(read_mart(spark, tmp_path), expected.items())
         assert len(table.current_folders()) <= 3
+        if changes == {2: None}:
+            table.replace(table.read(), note="rebuilt")
+    assert len(table.current_folders()) == 1 and table.note() == "rebuilt"
+
+
+def test_appends_are_compacted_and_what_this_run_superseded_can_be_released(spark, tmp_path):
+    table, of_another_run = StoredTable(spark, tmp_path, fan_in=3), tmp_path / f"{0:012d}-full-{'0' * 32}"
+    of_another_run.mkdir()
+    for number in range(20):
+        table.append(spark.range(number, number + 1, numPartitions=1), version=number)
+        table.release_unused()
+        assert len(table.current_folders()) <= 1 + 2 * 3
+    assert_rows(table.read(), zip(range(20)))
+    assert_rows(table.read(before=19), zip(range(19)))
+    assert table.unused_folders() == [str(of_another_run)]
+
+
+def test_scratch_tables_and_the_workspace_are_released_but_nothing_beside_them(spark):
+    def folder_of(rows):
+        return Path(urlsplit(rows.inputFiles()[0]).path).parent
+
+    kept, foreign = folder_of(workspace.checkpoint_as_table(spark.range(1))), "liftworks/run-of-another-process"
+    foreign = Path(urlsplit(workspace.shared_folder(spark)).path, foreign)
+    foreign.mkdir()
+    with workspace.scratch_tables(spark) as store:
+        passing = folder_of(store(spark.range(1)))
+    assert kept.exists() and not passing.exists()
+    workspace.release_workspace(spark)
+    assert foreign.exists() and not kept.exists()
 
 
 @pytest.mark.parametrize("adaptive", ["true", "false"])
@@ -118,7 +158,7 @@ def test_a_checkpoint_can_be_joined_back_to_its_origin(spark, adaptive):
 
 def test_output_goes_to_the_folder_that_the_session_names():
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=None)
-    assert workspace.new_folder(session, "marts").startswith("hdfs:///shared/liftworks/marts-")
+    assert workspace.new_folder(session, "marts").startswith(f"hdfs:///shared/liftworks/run-{workspace.RUN_ID}/marts-")
 
 
 def test_checkpoints_follow_a_folder_that_is_named_after_start_up(spark, tmp_path):
