@@ -1,22 +1,51 @@
-"""Audiences for follow-up work. Each export replaces the one before it, and is returned as stored."""
+"""Audiences for follow-up work, as plain Parquet files that any tool can open."""
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame
 
 from liftworks.definitions import ARMS
 from liftworks.operators.cleaning import arm_cohort
 from liftworks.operators.payments import payment_abandoners
-from liftworks.sources.tables import write_mart
+from liftworks.sources.folders import Folder
+
+# Parquet readers pass over names that begin with an underscore.
+REPLACED = "_replaced"
+_EXPORTED_FILE = re.compile(r"export-[0-9a-f]{32}-[0-9]+\.parquet")
+
+
+def export_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Make `rows` what a plain Parquet read of the folder `path` gives, and return them as stored.
+
+    An earlier export stays in place until the new one is written in full. Its files then move to
+    the subfolder `_replaced`. Nothing else in the folder is touched, and nothing in it is deleted.
+    An export that stops can be run again.
+    """
+    folder, token = Folder(rows.sparkSession, path), uuid.uuid4().hex
+    incoming = f"_incoming-{token}"
+    try:
+        rows.write.parquet(folder.child(incoming))
+        for name in filter(_EXPORTED_FILE.fullmatch, folder.names_in(".")):
+            folder.move(name, f"{REPLACED}/{name}")
+        parts = sorted(name for name in folder.names_in(incoming) if name.endswith(".parquet"))
+        names = [f"export-{token}-{number:05d}.parquet" for number in range(len(parts))]
+        for part, name in zip(parts, names, strict=True):
+            folder.move(f"{incoming}/{part}", name)
+    finally:
+        folder.remove(incoming)
+    return rows.sparkSession.read.schema(rows.schema).parquet(*map(folder.child, names))
 
 
 def export_arm_cohort(results: DataFrame, path: str, arm: str, country: str | None = None) -> DataFrame:
     """Export the clean users of one arm, optionally within one country."""
     if arm not in ARMS:
         raise ValueError(f"arm must be one of {ARMS}, got {arm!r}")
-    return write_mart(arm_cohort(results, arm, country), path)
+    return export_rows(arm_cohort(results, arm, country), path)
 
 
 def export_payment_abandoners(visitors: DataFrame, path: str) -> DataFrame:
     """Export the visitors who reached payment and never confirmed."""
-    return write_mart(payment_abandoners(visitors), path)
+    return export_rows(payment_abandoners(visitors), path)
