@@ -19,6 +19,7 @@ from liftworks.operators.quality import Check
 from liftworks.operators.segments import rollup_selected
 from liftworks.plans import exports, incremental, ingest, marts, reports, warehouse
 from liftworks.plans.checks import DECLARED_CHECKS, FailedChecks, parse_checks, report_checks
+from liftworks.plans.from_deliveries import build_from_deliveries
 from liftworks.plans.models import (
     EXPERIMENT_RESULTS,
     FUNNEL_METRICS,
@@ -33,6 +34,7 @@ from liftworks.session import get_session
 from liftworks.sources import catalog
 from liftworks.sources.readers import scan_arrivals, scan_delivered_files, scan_parquet
 from liftworks.sources.tables import StoredTable, read_mart, write_mart
+from liftworks.sources.workspace import release_workspace
 from liftworks.streaming.exposures import CleanUsers, ExposureIngest, HourlyExposures
 from liftworks.streaming.funnel import FunnelSegments
 from liftworks.streaming.portfolio import ContaminationAlerts, PortfolioMonitor
@@ -50,6 +52,7 @@ _REPORTS = {
     "funnel-study": reports.funnel_study,
     "funnel-dashboard": reports.funnel_dashboard,
     "experiment-dashboard": reports.experiment_dashboard,
+    "overview": reports.warehouse_overview,
 }
 _INGESTS = {
     "exposures": ingest.ingest_exposures,
@@ -76,6 +79,10 @@ def _models(spark: SparkSession, args: Namespace) -> Models:
     return Models.from_csv(spark, args.raw, multiline=args.format == "multiline-csv")
 
 
+def _delivered_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    return scan_delivered_files(spark, args.data) if args.loose else scan_parquet(spark, args.data, catalog.CSV_FILES)
+
+
 def _read_checks(path: str) -> tuple[Check, ...]:
     return parse_checks(Path(path).read_text(encoding="utf-8"))
 
@@ -88,6 +95,17 @@ def build(spark: SparkSession, args: Namespace) -> int | None:
     return None if last_attempt.where(F.col("status") != warehouse.PASSED).isEmpty() else CHECKS_FAILED
 
 
+def build_delivered(spark: SparkSession, args: Namespace) -> None:
+    """Build the three marts from delivered CSV files, without resent files and malformed records."""
+    _show(build_from_deliveries(_delivered_files(spark, args), args.out, args.checks))
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a statement over a built warehouse: its marts, and with --raw all twelve models."""
+    warehouse.open_warehouse(spark, args.marts, _models(spark, args) if args.raw else None)
+    _show(spark.sql(args.statement))
+
+
 def mart(spark: SparkSession, args: Namespace) -> None:
     """Rebuild one mart in full, reporting faults in its sources without stopping for them."""
     _show(_MARTS[args.name](_models(spark, args), args.out, args.checks))
@@ -120,15 +138,15 @@ def rollup(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge a delivery of exposures into an incremental per-user mart."""
+    """Merge a delivery of exposures into the per-user mart."""
     models = _models(spark, args)
     _show(incremental.merge_delivery(models[LOG], models[USER_COUNTRIES], args.out))
 
 
 def load_days(spark: SparkSession, args: Namespace) -> None:
     """Replace a range of days in the stored daily funnel counts."""
-    visitors = _models(spark, args).visitors(dims=["device"])
-    _show(incremental.load_daily_funnel(visitors, args.out, args.load_no, args.first_date, args.last_date))
+    models, days = _models(spark, args), (args.first_date, args.last_date)
+    _show(incremental.load_daily_funnel(models.steps(), models[USERS], args.out, args.load_no, *days))
 
 
 def export_cohort(spark: SparkSession, args: Namespace) -> None:
@@ -144,8 +162,7 @@ def export_abandoners(spark: SparkSession, args: Namespace) -> None:
 
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load delivered CSV files, setting malformed records aside."""
-    files = scan_delivered_files(spark, args.data) if args.loose else scan_parquet(spark, args.data, catalog.CSV_FILES)
-    loaded = _INGESTS[args.name](files, args.out)
+    loaded = _INGESTS[args.name](_delivered_files(spark, args), args.out, args.spread)
     _show(loaded.staged)
     _show(loaded.rejected.groupBy("reject_reason").count())
 
@@ -166,7 +183,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     else:
         job = FunnelSegments(spark, args.out, _models(spark, args)[USERS])
         arrivals = step_sightings({step: feed(source) for step, source in catalog.STEP_SOURCES.items()})
-    job.start(arrivals, every=args.every).awaitTermination()
+    job.start(arrivals, every=args.every, tidy=args.tidy).awaitTermination()
     _show(job.read())
 
 
@@ -187,6 +204,7 @@ _SHARED_OPTIONS = {
     "--raw": {"required": True, "help": "folder of the raw sources"},
     "--format": {"choices": ("csv", "multiline-csv", "parquet"), "default": "csv", "help": "of the raw sources"},
     "--data": {"required": True, "help": "folder of the raw Parquet tables"},
+    "--loose": {"action": "store_true", "help": "read <data>/<source name>/*.csv instead of the raw_csv_files table"},
     "--marts": {"required": True, "help": "folder of the stored marts"},
     "--out": {"required": True, "help": "where to store the result"},
     "--checks": {"type": _read_checks, "default": DECLARED_CHECKS, "help": "TOML file of checks to use instead"},
@@ -209,6 +227,12 @@ def _parser() -> argparse.ArgumentParser:
     add = command(build, *raw, "--out", "--checks")
     add("--no-set-aside", dest="set_aside", action="store_false", help="stop after the first attempt")
 
+    command(build_delivered, "--data", "--loose", "--out", "--checks")
+
+    add = command(sql, "--marts", "--format")
+    add("statement")
+    add("--raw", help="folder of the raw sources that the warehouse was built from")
+
     add = command(mart, *raw, "--out", "--checks")
     add("name", choices=_MARTS)
 
@@ -239,9 +263,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(export_abandoners, *raw, "--out")
 
-    add = command(load_csv, "--data", "--out")
+    add = command(load_csv, "--data", "--loose", "--out")
     add("name", choices=_INGESTS)
-    add("--loose", action="store_true", help="read <data>/<source name>/*.csv instead of the raw_csv_files table")
+    add("--spread", action="store_true", help="deal the lines of very large files over the cluster")
 
     add = command(stream, "--format", "--out")
     add("name", choices=[*_STREAMS, "clean-users", "funnel-segments"])
@@ -249,6 +273,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--raw", help="folder of the countries or profiles, for clean-users and funnel-segments")
     add("--every", help="how often to look for files, such as '1 minute'; without it, stop once caught up")
     add("--files-per-batch", type=int, default=1000)
+    add("--tidy", action="store_true", help="delete the table versions that this run writes once they are superseded")
 
     queries = all_queries()
     listing = "\n".join(f"  {name}: {inspect.getdoc(function)}" for name, function in sorted(queries.items()))
@@ -267,8 +292,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("liftworks").setLevel(logging.INFO)
+    spark = get_session()
     try:
-        return args.run(get_session(), args) or 0
+        return args.run(spark, args) or 0
     except (FailedChecks, FileNotFoundError) as error:
         logging.getLogger(__name__).error("%s", error)
         return CHECKS_FAILED if isinstance(error, FailedChecks) else TABLE_MISSING
+    finally:
+        release_workspace(spark)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from liftworks.functions.rates import percent
 from liftworks.functions.rows import aggregate_into_rows, record, total, union_all
-from liftworks.operators.joins import CountedKeys
+from liftworks.operators.joins import CountedKeys, hot_keys, salted_join
 
 NOT_NULL, UNIQUE, ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
 
@@ -73,17 +73,22 @@ def check_accepted_values(rows: DataFrame, column: str, values: Sequence) -> Dat
     return rows.where(_is_unlisted(rows, column, values)).groupBy(column).agg(F.count("*").alias("n_records"))
 
 
-def quality_report(tables: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
-    """One row per check: its `failures`, whether it `passed`, and its model's `row_count`."""
-    report = union_all(_audit(tables[model], its_checks) for model, its_checks in by_model(checks).items())
+def quality_report(
+    tables: Mapping[str, DataFrame], checks: Iterable[Check], repeats: Mapping[Check, DataFrame] | None = None
+) -> DataFrame:
+    """One row per check: its `failures`, whether it `passed`, and its model's `row_count`.
+
+    `repeats` has the result of `check_unique` for any check whose values the caller counts anyway.
+    """
+    report = union_all(_audit(tables[model], own, repeats or {}) for model, own in by_model(checks).items())
     return report.select(
         "model", "column_name", "check_name", "failures", (F.col("failures") == 0).alias("passed"), "row_count"
     )
 
 
-def _audit(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def _audit(rows: DataFrame, checks: Sequence[Check], repeats: Mapping[Check, DataFrame]) -> DataFrame:
     """All checks of one model from a single scan, with a grouping set per check that counts values."""
-    sets = max(sum(check.kind != NOT_NULL for check in checks), 1)
+    sets = max(sum(check.kind != NOT_NULL and check not in repeats for check in checks), 1)
     keys, null_counts, failures = {}, [], []
 
     def over_all_rows(count: str) -> Column:
@@ -95,6 +100,8 @@ def _audit(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         null_counts.append(F.count_if(_is_missing(rows, check.column)).alias(nulls))
         if check.kind == NOT_NULL:
             failures.append(over_all_rows(nulls))
+        elif check in repeats:
+            failures.append(repeats[check].agg(F.count("*")).scalar())
         elif check.kind == UNIQUE:
             # A plain column as the key lets a model that is partitioned by it skip the shuffle.
             keys[key] = F.struct(*check.within, value) if check.within else value
@@ -122,19 +129,37 @@ class SiftedRows:
     failing: DataFrame
 
 
-def sift_rows(rows: DataFrame, checks: Sequence[Check]) -> SiftedRows:
-    """Part the rows that break a check from the rest. All rows of a repeated value break `unique`."""
+def _breaks_alone(rows: DataFrame, check: Check) -> Column:
+    """Whether a row breaks a check other than `unique`, which no other row has a say in."""
+    return _is_missing(rows, check.column) if check.kind == NOT_NULL else _is_unlisted(rows, check.column, check.values)
+
+
+def passing_rows(rows: DataFrame, checks: Sequence[Check], set_aside: Callable[[Check], DataFrame]) -> DataFrame:
+    """The `passing` rows of an earlier `sift_rows`, lazily, given the rows that it `set_aside` for each check."""
+    for check in checks:
+        if check.kind == UNIQUE:
+            key, repeated = [*check.within, check.column], check_unique(set_aside(check), check.column, check.within)
+            rows = salted_join(rows, repeated, key, hot_keys(repeated, key, "n_records"), "left_anti").select(rows.columns)
+        else:
+            rows = rows.where(~_breaks_alone(rows, check))
+    return rows
+
+
+def sift_rows(rows: DataFrame, checks: Sequence[Check], repeats: Mapping[Check, DataFrame] | None = None) -> SiftedRows:
+    """Part the rows that break a check from the rest. All rows of a repeated value break `unique`.
+
+    `repeats` has the result of `check_unique` for any check whose values have been counted already.
+    """
     marked, breaks = rows, []
     for index, check in enumerate(checks):
-        if check.kind == NOT_NULL:
-            breaks.append(_is_missing(rows, check.column))
-        elif check.kind == ACCEPTED_VALUES:
-            breaks.append(_is_unlisted(rows, check.column, check.values))
-        else:
+        if check.kind == UNIQUE:
             copies = f"_copies_{index}"
-            repeated = check_unique(rows, check.column, check.within).withColumnRenamed("n_records", copies)
-            marked = CountedKeys(repeated, [*check.within, check.column], copies).join(marked, "left", add=[copies])
+            repeated = (repeats or {}).get(check) or check_unique(rows, check.column, check.within)
+            counted = CountedKeys(repeated.withColumnRenamed("n_records", copies), [*check.within, check.column], copies)
+            marked = counted.join(marked, "left", add=[copies])
             breaks.append(F.col(copies).isNotNull())
+        else:
+            breaks.append(_breaks_alone(rows, check))
 
     is_broken = F.greatest(*breaks, F.lit(False))
     labels = F.array(*(F.when(broken, record(check.label)) for check, broken in zip(checks, breaks, strict=True)))
@@ -190,3 +215,23 @@ def key_coverage(tables: Mapping[str, DataFrame], pairs: Sequence[tuple[str, str
     )
     missing_pct = percent(F.col("missing_ids"), F.col("child_ids"))
     return aggregate_into_rows(listed, coverage).withColumn("missing_pct", missing_pct)
+
+
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each column of each table: its rows, its nulls and its exact number of other values. One scan each."""
+    return union_all(
+        aggregate_into_rows(
+            rows,
+            (
+                {
+                    "model": model,
+                    "column_name": column,
+                    "row_count": F.count("*"),
+                    "null_rows": F.count("*") - F.count(column),
+                    "distinct_values": F.count_distinct(column),
+                }
+                for column in rows.columns
+            ),
+        )
+        for model, rows in tables.items()
+    )

@@ -4,16 +4,26 @@ from __future__ import annotations
 
 import logging
 import tomllib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from importlib import resources
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from liftworks.functions.rows import union_all
-from liftworks.operators.quality import ACCEPTED_VALUES, Check, SiftedRows, by_model, quality_report, sift_rows
-from liftworks.plans.models import MODELS, STAGING, Models
+from liftworks.operators.quality import (
+    ACCEPTED_VALUES,
+    Check,
+    SiftedRows,
+    by_model,
+    passing_rows,
+    quality_report,
+    sift_rows,
+)
+from liftworks.plans.models import MARTS, MODELS, STAGING, Models
 from liftworks.sources.tables import write_mart
+from liftworks.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -57,9 +67,20 @@ def log_failures(results: Iterable[Row]) -> None:
             logger.warning("check %s", _describe(result))
 
 
-def report_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], path: str) -> DataFrame:
+@contextmanager
+def computed_once(models: Models, checks: Sequence[Check]) -> Iterator[None]:
+    """Inside a `with` block, cache the intermediate models from which a checked mart is made."""
+    parents = {parent for mart in MARTS if checks_of([mart.name], checks) for parent in mart.inputs}
+    with ExitStack() as held:
+        for name in parents:
+            held.enter_context(cached(models[name]))
+        yield
+
+
+def report_checks(models: Models, checks: Sequence[Check], path: str) -> DataFrame:
     """Run the checks, store their report at `path` and warn of failures, which stop nothing."""
-    report = write_mart(quality_report(tables, checks), path)
+    with computed_once(models, checks):
+        report = write_mart(quality_report(models, checks), path)
     log_failures(report.collect())
     return report
 
@@ -71,7 +92,9 @@ def require_checks(rows: DataFrame, checks: Sequence[Check]) -> None:
         raise FailedChecks("; ".join(failed))
 
 
-def sift_staged(models: Models, name: str, checks: Sequence[Check]) -> SiftedRows:
+def sift_staged(
+    models: Models, name: str, checks: Sequence[Check], repeats: Mapping[Check, DataFrame] | None = None
+) -> SiftedRows:
     """Part a staging model's rows by its checks.
 
     A failing row comes with `delivered_row`, the whole source row as JSON, so that rows of all
@@ -80,7 +103,7 @@ def sift_staged(models: Models, name: str, checks: Sequence[Check]) -> SiftedRow
     model = MODELS[name]
     (source,) = model.inputs
     staged = model.build(models[source].withColumn("delivered", F.struct("*")), keep=["delivered"])
-    sifted = sift_rows(staged, checks)
+    sifted = sift_rows(staged, checks, repeats)
     delivered_row = F.to_json("delivered", _LOSSLESS_JSON)
     return SiftedRows(
         passing=sifted.passing.drop("delivered"),
@@ -90,6 +113,19 @@ def sift_staged(models: Models, name: str, checks: Sequence[Check]) -> SiftedRow
     )
 
 
+def without_set_aside(models: Models, name: str, checks: Sequence[Check], set_aside: DataFrame) -> DataFrame:
+    """A staging model as `sift_staged` left it, from the failing rows that were stored then."""
+    model = MODELS[name]
+    (source,) = model.inputs
+    delivered = F.from_json("delivered_row", models[source].schema, _LOSSLESS_JSON).alias("delivered")
+
+    def broke(check: Check) -> DataFrame:
+        is_own = F.least(*(F.col(column) == value for column, value in check.label.items()))
+        return model.build(set_aside.where(is_own).select(delivered).select("delivered.*"))
+
+    return passing_rows(models[name], checks, broke)
+
+
 def store_failing_rows(models: Models, checks: Sequence[Check], path: str) -> DataFrame:
     """Store at `path` every staged row that breaks one of the checks, once per check that it breaks."""
     failing = (sift_staged(models, name, its_checks).failing for name, its_checks in by_model(checks).items())

@@ -2,72 +2,105 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftworks.definitions import Step
 from liftworks.functions.rows import union_all
-from liftworks.operators import cleaning, revisions, trends
+from liftworks.operators import cleaning, journey, revisions, trends
 from liftworks.operators.joins import key_filter
 from liftworks.plans.models import EXPERIMENT_RESULTS
-from liftworks.sources.tables import StoredTable
+from liftworks.sources.tables import StoredTable, write_mart
 from liftworks.sources.workspace import cached
 
 USER_SUMMARIES = "user_summaries"
 
 
-def _mart_rows(summaries: DataFrame, countries: DataFrame) -> DataFrame:
-    return cleaning.experiment_results(cleaning.attach_country(cleaning.users_of_summaries(summaries), countries))
+def _mart_rows(located_summaries: DataFrame) -> DataFrame:
+    return cleaning.experiment_results(cleaning.users_of_summaries(located_summaries))
 
 
-def update_experiment_mart(
-    mart: StoredTable, summaries: DataFrame, countries: DataFrame, version: int | None = None
-) -> None:
-    """Insert or update the clean users among the cached `summaries`, and delete the contaminated ones."""
-    current = _mart_rows(summaries, countries.transform(key_filter(summaries.select("user_id"))))
-    withdrawn = summaries.where(~cleaning.is_clean()).select("user_id")
-    is_withdrawn = F.col("experiment_group").isNull()
-    mart.upsert(union_all([current, withdrawn]), ["user_id"], delete_where=is_withdrawn, version=version)
+def replace_experiment_mart(
+    rows: DataFrame, summaries: DataFrame, output_dir: str, verify: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Replace the per-user mart in full, with the summaries that later merges need; return it as stored.
+
+    Every full build has a table of summaries to itself, and the mart names it in the instant that it
+    is published. So a mart never meets another build's summaries, wherever a build stops.
+    """
+    own_summaries = f"{USER_SUMMARIES}/{uuid.uuid4().hex}"
+    StoredTable(rows.sparkSession, f"{output_dir}/{own_summaries}").replace(summaries)
+    return write_mart(rows, f"{output_dir}/{EXPERIMENT_RESULTS}", verify, note=own_summaries)
+
+
+def update_experiment_mart(mart: StoredTable, located_summaries: DataFrame, version: int | None = None) -> None:
+    """Insert or update the clean users among cached summaries with a `country`, and delete the contaminated."""
+    withdrawn = located_summaries.where(~cleaning.is_clean()).select("user_id")
+    changes, is_withdrawn = union_all([_mart_rows(located_summaries), withdrawn]), F.col("experiment_group").isNull()
+    mart.upsert(changes, ["user_id"], delete_where=is_withdrawn, version=version)
 
 
 def merge_delivery(log: DataFrame, countries: DataFrame, output_dir: str) -> DataFrame:
     """Merge a staged delivery of exposures into the per-user mart; return the mart as stored.
 
-    The first delivery builds the mart. Beside it, `user_summaries` keeps what later ones need to
-    know, contaminated users included, so no delivery is read twice and only the users whom one
-    changes are written. The result equals a full build from all deliveries, in any order. A mart
-    that another job built has no summaries, and merging into it is an error.
+    The mart may come from any full build, and without one the first delivery builds it. Its
+    `user_summaries` keep what later deliveries need to know, contaminated users included, so none is
+    read twice and only the users whom one changes are written. The result equals a full build from
+    all deliveries, in any order. Rows that were stored without summaries cannot be merged into.
     """
-    spark = log.sparkSession
-    mart, summaries = (StoredTable(spark, f"{output_dir}/{name}") for name in (EXPERIMENT_RESULTS, USER_SUMMARIES))
+    mart = StoredTable(log.sparkSession, f"{output_dir}/{EXPERIMENT_RESULTS}")
+    if mart.exists() and not mart.note():
+        raise FileNotFoundError(f"the mart in {output_dir} has no {USER_SUMMARIES}; rebuild it before merging")
     with cached(cleaning.user_summaries(cleaning.valid_assignments(log))) as arrived:
         if not mart.exists():
-            summaries.replace(arrived)
-            mart.replace(_mart_rows(arrived, countries))
-            return mart.read()
+            return replace_experiment_mart(_mart_rows(cleaning.attach_country(arrived, countries)), arrived, output_dir)
 
-        known = summaries.read(narrow=key_filter(arrived.select("user_id")))
-        with cached(revisions.revised_summaries(known, arrived).select("user_id", "after.*")) as changed:
+        summaries = StoredTable(log.sparkSession, f"{output_dir}/{mart.note()}")
+        delivered = key_filter(arrived.select("user_id"))
+        revised = revisions.revised_summaries(summaries.read(narrow=delivered), arrived).select("user_id", "after.*")
+        with cached(cleaning.attach_country(revised, delivered(countries))) as changed:
             # The mart goes first: after a stop in between, the old summaries lead to the same changes again.
-            update_experiment_mart(mart, changed, countries)
-            summaries.upsert(changed, ["user_id"])
+            update_experiment_mart(mart, changed)
+            summaries.upsert(changed.drop("country"), ["user_id"])
     return mart.read()
 
 
+def _visitors_of_days(
+    steps: Mapping[Step, DataFrame], users: DataFrame, is_covered: Callable[[str], Column]
+) -> DataFrame:
+    """The visitors whose counting profile is of a covered day. Hardly any other's rows are shuffled."""
+    may_be_covered = key_filter(users.where(is_covered("signup_date")).select("user_id"))
+    # All profiles of these users stay, since an earlier one would put its user on another day.
+    flags = journey.step_flags({step: may_be_covered(ids) for step, ids in steps.items()})
+    return journey.dated_visitors(flags, may_be_covered(users), ["device"]).where(is_covered("session_date"))
+
+
 def load_daily_funnel(
-    visitors: DataFrame, path: str, load_no: int, first_date: date | None = None, last_date: date | None = None
+    steps: Mapping[Step, DataFrame],
+    users: DataFrame,
+    path: str,
+    load_no: int,
+    first_date: date | None = None,
+    last_date: date | None = None,
 ) -> DataFrame:
     """Replace a range of days in the stored funnel counts per day and device; return the whole table.
 
-    Both ends are included, and a missing end is open. Only covered days are written, each row with
-    this `load_no`, and a covered row that no longer has visitors is deleted.
+    `steps` and `users` are the staged ids and profiles. Both ends of the range are included, and a
+    missing end is open. Only covered days are written, each row with this `load_no`, and a covered
+    row that no longer has visitors is deleted.
     """
-    day, key = F.col("session_date"), ["session_date", "device"]
-    covered = day.between(first_date or day, last_date or day)
-    rows = trends.daily_counts(visitors.where(covered)).withColumn("load_no", F.lit(load_no))
-    table = StoredTable(visitors.sparkSession, path)
+
+    def is_covered(column: str) -> Column:
+        day = F.col(column)
+        return day.between(first_date or day, last_date or day)
+
+    rows = trends.daily_counts(_visitors_of_days(steps, users, is_covered)).withColumn("load_no", F.lit(load_no))
+    table, key = StoredTable(users.sparkSession, path), ["session_date", "device"]
     if table.exists():
-        rows = rows.join(table.read().where(covered).select(*key), key, "full")
+        rows = rows.join(table.read().where(is_covered("session_date")).select(*key), key, "full")
     table.upsert(rows, key, delete_where=F.col("load_no").isNull())
     return table.read()

@@ -6,7 +6,7 @@ models tolerate null and repeated ids. `plans.warehouse` is the strict alternati
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from liftworks.operators import cleaning, funnel
 from liftworks.operators.quality import NOT_NULL, UNIQUE, Check
 from liftworks.plans.checks import DECLARED_CHECKS, checks_of, report_checks, require_checks
+from liftworks.plans.incremental import replace_experiment_mart
 from liftworks.plans.models import (
     EXPERIMENT_RESULTS,
     FUNNEL_METRICS,
@@ -27,6 +28,7 @@ from liftworks.plans.models import (
 )
 from liftworks.session import run_together
 from liftworks.sources.tables import write_mart
+from liftworks.sources.workspace import cached, scratch_tables
 
 PORTFOLIO_RESULTS = "mart_portfolio_results"
 
@@ -37,33 +39,52 @@ _PORTFOLIO_CHECKS = (
 )
 
 
+def _verifier(name: str, checks: Sequence[Check]) -> Callable[[DataFrame], None] | None:
+    own_checks = checks_of([name], checks)
+    return partial(require_checks, checks=own_checks) if own_checks else None
+
+
 def publish_mart(rows: DataFrame, name: str, output_dir: str, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
     """Replace a mart in full, but only if the written rows pass its checks; return it as stored."""
-    own_checks = checks_of([name], checks)
-    verify = partial(require_checks, checks=own_checks) if own_checks else None
-    return write_mart(rows, f"{output_dir}/{name}", verify)
+    return write_mart(rows, f"{output_dir}/{name}", _verifier(name, checks))
+
+
+def publish_experiment_mart(models: Models, output_dir: str, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
+    """`publish_mart` for the per-user experiment mart, such that later deliveries can be merged into it."""
+    verify = _verifier(EXPERIMENT_RESULTS, checks)
+    with cached(models.user_summaries()) as summaries:
+        return replace_experiment_mart(models[EXPERIMENT_RESULTS], summaries, output_dir, verify)
 
 
 def _build(
-    rows: DataFrame, name: str, models: Models, staged: Iterable[str], output_dir: str, checks: Sequence[Check]
+    publish: Callable[[Models], DataFrame], models: Models, staged: Sequence[str], report: str, checks: Sequence[Check]
 ) -> DataFrame:
-    """Publish a mart while the checks on its `staged` sources run."""
-    actions = [partial(publish_mart, rows, name, output_dir, checks)]
-    if source_checks := checks_of(staged, checks):
-        actions.append(partial(report_checks, models, source_checks, f"{output_dir}/{name}_source_checks"))
-    return run_together(rows.sparkSession, actions)[0]
+    """Publish a mart while the checks on its `staged` sources run. Both share one parse of the sources."""
+    if not (source_checks := checks_of(staged, checks)):
+        return publish(models)
+    with scratch_tables(models.spark, keep_shuffles=True) as store:
+        models = models.parsed_once(staged, store)
+        actions = partial(publish, models), partial(report_checks, models, source_checks, f"{report}_source_checks")
+        return run_together(models.spark, actions)[0]
 
 
 def build_funnel_metrics(models: Models, output_dir: str, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
     """Replace the mart of users, loss and cumulative conversion per step; return it as stored."""
-    metrics = funnel.funnel_metrics(models.step_flags())
-    stored = _build(metrics, FUNNEL_METRICS, models, STEP_MODELS.values(), output_dir, checks)
+
+    def publish(parsed: Models) -> DataFrame:
+        return publish_mart(funnel.funnel_metrics(parsed.step_flags()), FUNNEL_METRICS, output_dir, checks)
+
+    stored = _build(publish, models, [*STEP_MODELS.values()], f"{output_dir}/{FUNNEL_METRICS}", checks)
     return funnel.ordered_report(stored, ["step_order"])
 
 
 def build_funnel_segments(models: Models, output_dir: str, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
     """Replace the mart of funnel counts and rates per device and gender; return it as stored."""
-    return _build(models[FUNNEL_SEGMENTS], FUNNEL_SEGMENTS, models, [*STEP_MODELS.values(), USERS], output_dir, checks)
+
+    def publish(parsed: Models) -> DataFrame:
+        return publish_mart(parsed[FUNNEL_SEGMENTS], FUNNEL_SEGMENTS, output_dir, checks)
+
+    return _build(publish, models, [*STEP_MODELS.values(), USERS], f"{output_dir}/{FUNNEL_SEGMENTS}", checks)
 
 
 def build_experiment_results(models: Models, output_dir: str, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
@@ -71,12 +92,13 @@ def build_experiment_results(models: Models, output_dir: str, checks: Sequence[C
 
     A build that stops leaves the earlier mart in place, and can simply be run again.
     """
-    return _build(models[EXPERIMENT_RESULTS], EXPERIMENT_RESULTS, models, [LOG, USER_COUNTRIES], output_dir, checks)
+    publish = partial(publish_experiment_mart, output_dir=output_dir, checks=checks)
+    return _build(publish, models, [LOG, USER_COUNTRIES], f"{output_dir}/{EXPERIMENT_RESULTS}", checks)
 
 
 def build_portfolio_results(log: DataFrame, countries: DataFrame, output_dir: str) -> DataFrame:
     """Replace the mart of one clean row per experiment and user, from the staged log of all experiments."""
-    clean = cleaning.attach_country(cleaning.clean_users(log, PER_EXPERIMENT), countries)
+    clean = cleaning.attach_country(cleaning.clean_users(log, PER_EXPERIMENT), countries, PER_EXPERIMENT)
     results = cleaning.experiment_results(clean, keep=PER_EXPERIMENT)
     return publish_mart(results, PORTFOLIO_RESULTS, output_dir, _PORTFOLIO_CHECKS)
 

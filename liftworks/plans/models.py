@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from liftworks.definitions import DIMENSIONS, FUNNEL, Step
 from liftworks.operators import cleaning, funnel, journey, segments, staging
+from liftworks.session import run_together
 from liftworks.sources import catalog
 from liftworks.sources.catalog import Source
 from liftworks.sources.readers import scan_csv, scan_parquet
+from liftworks.sources.workspace import Store
 
 STEP_MODELS = {step: f"stg_funnel_{step.name}" for step in FUNNEL}
 USERS = "stg_users"
@@ -77,10 +79,11 @@ class Models(dict[str, DataFrame]):
     Assigning to a name puts other rows in its place for the models that are asked for afterwards.
     """
 
-    def __init__(self, spark: SparkSession, scan: Callable[[Source], DataFrame]):
+    def __init__(self, spark: SparkSession, scan: Callable[[Source], DataFrame], is_text: bool = False):
         super().__init__()
         self.spark = spark
         self._scan = scan
+        self._is_text = is_text
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Models:
@@ -90,7 +93,7 @@ class Models(dict[str, DataFrame]):
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, multiline: bool = False) -> Models:
         """Models over the CSV exports in `folder`."""
-        return cls(spark, partial(scan_csv, spark, folder, multiline=multiline))
+        return cls(spark, partial(scan_csv, spark, folder, multiline=multiline), is_text=True)
 
     def __missing__(self, name: str) -> DataFrame:
         if model := MODELS.get(name):
@@ -99,6 +102,28 @@ class Models(dict[str, DataFrame]):
             self[name] = self._scan(_SOURCES[name])
         return self[name]
 
+    def from_sources(self) -> Models:
+        """New models over the same sources, none of which has been put together yet."""
+        return Models(self.spark, lambda source: self[source.name], self._is_text)
+
+    def parsed_once(self, names: Sequence[str], store: Store) -> Models:
+        """These models for a job that reads the named ones several times.
+
+        Where that would parse CSV again each time, they are put in `store`, whose Parquet is read by column.
+        """
+        if not self._is_text:
+            return self
+        parsed = Models(self.spark, lambda source: self[source.name])
+        parsed.update(zip(names, run_together(self.spark, (partial(self._stored, n, store) for n in names)), strict=True))
+        return parsed
+
+    def _stored(self, name: str, store: Store) -> DataFrame:
+        return store(self[name])
+
+    def user_summaries(self) -> DataFrame:
+        """What `int_experiment` is made from, contaminated users included. If this is cached, that reuses it."""
+        return cleaning.user_summaries(cleaning.valid_assignments(self[LOG]))
+
     def steps(self, steps: Sequence[Step] = FUNNEL) -> dict[Step, DataFrame]:
         """The staged ids of the given steps."""
         return {step: self[STEP_MODELS[step]] for step in steps}

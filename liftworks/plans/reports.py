@@ -12,10 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftworks.definitions import ALPHA, DIMENSIONS, HOME, MIN_ARM_USERS, MONTH_DAYS, PRACTICAL_LIFT_PP
+from liftworks.definitions import ALPHA, ARMS, DIMENSIONS, HOME, MIN_ARM_USERS, MONTH_DAYS, PRACTICAL_LIFT_PP
+from liftworks.functions.rates import percent
 from liftworks.functions.rows import union_all
 from liftworks.operators import experiment, funnel, segments, subgroups
-from liftworks.plans.models import EXPERIMENT_RESULTS, FUNNEL_METRICS, FUNNEL_SEGMENTS
+from liftworks.operators.quality import column_profile
+from liftworks.plans.models import EXPERIMENT_RESULTS, FUNNEL_METRICS, FUNNEL_SEGMENTS, Models
+from liftworks.plans.warehouse import open_warehouse
 from liftworks.session import run_together
 from liftworks.sources.tables import read_mart, write_mart
 from liftworks.sources.workspace import checkpoint
@@ -27,8 +30,8 @@ STATED_TEST_DAYS = 21
 
 
 def deliver(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
-    """Store each table under its name in `output_dir`, and return them as stored."""
-    writes = (partial(write_mart, rows, f"{output_dir}/{name}") for name, rows in tables.items())
+    """Store each table under its name in `output_dir`, and return them as stored. Each keeps its row order."""
+    writes = (partial(write_mart, rows, f"{output_dir}/{name}", keep_order=True) for name, rows in tables.items())
     return dict(zip(tables, run_together(spark, writes), strict=True))
 
 
@@ -91,7 +94,8 @@ def experiment_dashboard(
     """What the experiment dashboard shows, from one pass over the per-user mart.
 
     `experiment_breakdown` has the overall result with its verdict, and the uncorrected test in each
-    large enough country. `experiment_headline` has the split check, both lifts and the interval.
+    large enough country. `experiment_headline` has each arm's share of the users, the split check,
+    the z-test, both lifts and the interval.
     """
     counts = checkpoint(subgroups.scope_counts(read_mart(spark, f"{marts_dir}/{EXPERIMENT_RESULTS}")))
     is_overall = F.col("scope") == subgroups.OVERALL
@@ -105,10 +109,26 @@ def experiment_dashboard(
             *(F.when(is_overall, F.col(name)).alias(name) for name in ("verdict", "monthly_delta")),
         )
     )
-    headline = experiment.with_interval(experiment.with_split_check(counts.where(is_overall).drop("scope"), alpha))
+    headline = (
+        counts.where(is_overall)
+        .drop("scope")
+        .withColumns({f"{arm}_share_pct": percent(F.col(f"n_{arm}"), experiment.EFFECT.size) for arm in ARMS})
+        .transform(experiment.with_split_check, alpha)
+        .transform(experiment.with_ztest, alpha)
+        .transform(experiment.with_interval)
+    )
     return {"experiment_breakdown": breakdown, "experiment_headline": headline}
 
 
+def warehouse_overview(spark: SparkSession, marts_dir: str, sources: Models | None = None) -> dict[str, DataFrame]:
+    """A first look at a warehouse that is opened for it: `column_profile` of its models, and `experiment_headline`."""
+    names = open_warehouse(spark, marts_dir, sources)
+    return {
+        "column_profile": column_profile({name: spark.table(name) for name in names}),
+        "experiment_headline": experiment_dashboard(spark, marts_dir)["experiment_headline"],
+    }
+
+
 def experiment_readout(
     spark: SparkSession,
     marts_dir: str,

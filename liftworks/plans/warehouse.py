@@ -3,25 +3,28 @@
 The first attempt takes the sources as delivered. The second sets aside every delivered row that
 breaks a staging check and restarts with the models that have not passed yet. Staging and
 intermediate models become views. Marts are stored, and a skipped mart keeps its earlier contents.
+`open_warehouse` gives any later session the same twelve names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
+from dataclasses import astuple
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from liftworks.functions.rows import union_all
-from liftworks.operators.quality import Check, quality_report
-from liftworks.plans.checks import DECLARED_CHECKS, checks_of, log_failures, sift_staged
-from liftworks.plans.models import INTERMEDIATE, MARTS, MODELS, STAGING, Model, Models
+from liftworks.operators.quality import UNIQUE, Check, by_model, check_unique, quality_report
+from liftworks.plans.checks import DECLARED_CHECKS, checks_of, log_failures, sift_staged, without_set_aside
+from liftworks.plans.incremental import replace_experiment_mart
+from liftworks.plans.models import CLEAN_USERS, EXPERIMENT_RESULTS, INTERMEDIATE, MARTS, MODELS, STAGING, Model, Models
 from liftworks.session import run_together
 from liftworks.sources.readers import local_rows
-from liftworks.sources.tables import publish_view, write_mart
-from liftworks.sources.workspace import cached
+from liftworks.sources.tables import StoredTable, publish_view, write_mart
+from liftworks.sources.workspace import cached, checkpoint_as_table
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 BUILD_STATUS = "build_status"
@@ -42,8 +45,9 @@ class Outcome(NamedTuple):
 class WarehouseBuild:
     """One build of the warehouse, which may take several attempts.
 
-    Use it in a `with` block. Checks and dependents read a model several times, so for the length of
-    the block the parsed sources and the intermediate models are cached.
+    Use it in a `with` block. Checks and dependents read a model several times. So each CSV source is
+    parsed once, into Parquet in the shared folder, and for the length of the block the intermediate
+    models and each source's repeated ids are cached.
     """
 
     def __init__(self, models: Models, output_dir: str, checks: Sequence[Check] = DECLARED_CHECKS):
@@ -51,7 +55,8 @@ class WarehouseBuild:
             raise ValueError(f"checks are declared for unknown models: {sorted(unknown)}")
         self._spark = models.spark
         # Models that the caller has put together already would not see the rows being set aside.
-        self._models = Models(models.spark, lambda source: models[source.name])
+        self._models = models.from_sources().parsed_once([model.inputs[0] for model in STAGING], checkpoint_as_table)
+        self._repeats: dict[Check, DataFrame] = {}
         self._output_dir = output_dir
         self._checks = checks
         self._outcomes: dict[str, Outcome] = {name: Outcome(SKIPPED) for name in MODELS}
@@ -72,36 +77,42 @@ class WarehouseBuild:
         return dict(self._outcomes)
 
     def set_aside_bad_rows(self) -> DataFrame:
-        """Store the rows that made staging models fail, and leave them out of later attempts."""
+        """Store the rows that made staging models fail, with those models' checks; leave them out from now on."""
         failed = [model.name for model in STAGING if self._outcomes[model.name].status == FAILED]
-        sifted = run_together(
-            self._spark, (partial(sift_staged, self._models, name, checks_of([name], self._checks)) for name in failed)
-        )
+        sift = partial(sift_staged, self._models, repeats=self._repeats)
+        sifted = run_together(self._spark, (partial(sift, name, checks_of([name], self._checks)) for name in failed))
         failing = [rows.failing for rows in sifted] or [local_rows(self._spark, [], _SET_ASIDE_SCHEMA)]
-        stored = write_mart(union_all(failing), f"{self._output_dir}/{SET_ASIDE_ROWS}")
+        applied = [astuple(check) for check in checks_of(failed, self._checks)]
+        stored = write_mart(union_all(failing), f"{self._output_dir}/{SET_ASIDE_ROWS}", note=applied)
         self._models.update(zip(failed, (rows.passing for rows in sifted), strict=True))
+        self._repeats.clear()
         return stored
 
     def _is_due(self, model: Model) -> bool:
         parents = (self._outcomes[name] for name in model.inputs if name in MODELS)
         return self._outcomes[model.name].status != PASSED and all(parent.status == PASSED for parent in parents)
 
-    def _cache(self, rows: DataFrame) -> None:
-        if not rows.is_cached:
-            self._held.enter_context(cached(rows))
+    def _cache(self, rows: DataFrame) -> DataFrame:
+        return self._held.enter_context(cached(rows))
 
     def _build(self, model: Model) -> Outcome:
-        rows = self._models[model.name]
-        if model in MARTS:
+        rows, checks = self._models[model.name], checks_of([model.name], self._checks)
+        if model.name == EXPERIMENT_RESULTS:
+            rows = replace_experiment_mart(rows, self._models.user_summaries(), self._output_dir)
+        elif model in MARTS:
             rows = write_mart(rows, f"{self._output_dir}/{model.name}")
-        else:
-            self._cache(rows if model in INTERMEDIATE else self._models[model.inputs[0]])
+        elif model in INTERMEDIATE:
+            if model.name == CLEAN_USERS:
+                self._cache(self._models.user_summaries())
+            self._cache(rows)
+        elif self._outcomes[model.name].status == SKIPPED:
+            for check in (check for check in checks if check.kind == UNIQUE):
+                self._repeats[check] = self._cache(check_unique(rows, check.column, check.within))
         publish_view(rows, model.name)
 
-        checks = checks_of([model.name], self._checks)
         if not checks:
             return Outcome(PASSED, 0, rows.count())
-        results = quality_report({model.name: rows}, checks).collect()
+        results = quality_report({model.name: rows}, checks, self._repeats).collect()
         log_failures(results)
         failed_checks = sum(not result.passed for result in results)
         return Outcome(FAILED if failed_checks else PASSED, failed_checks, results[0].row_count)
@@ -125,4 +136,27 @@ def build_warehouse(
         for number, outcomes in enumerate(attempts, start=1)
         for name, outcome in outcomes.items()
     ]
-    return write_mart(local_rows(models.spark, status, _STATUS_SCHEMA).coalesce(1), f"{output_dir}/{BUILD_STATUS}")
+    rows = local_rows(models.spark, status, _STATUS_SCHEMA).coalesce(1)
+    return write_mart(rows, f"{output_dir}/{BUILD_STATUS}", keep_order=True, note={"set_aside": set_aside})
+
+
+def open_warehouse(spark: SparkSession, output_dir: str, sources: Models | None = None) -> dict[str, DataFrame]:
+    """Make a built warehouse queryable by name in this session, and return its views. Nothing is built or changed.
+
+    Marts are read as stored; one that has never been built is left out. Given the `sources` of the
+    build, such as `Models.from_csv(spark, raw_dir)`, the other nine models become views over them,
+    without the rows that the build set aside.
+    """
+    status, set_aside = (StoredTable(spark, f"{output_dir}/{name}") for name in (BUILD_STATUS, SET_ASIDE_ROWS))
+    marts = {mart.name: StoredTable(spark, f"{output_dir}/{mart.name}") for mart in MARTS}
+    views = {name: table.read() for name, table in marts.items() if table.exists()}
+    if not (views or status.exists()):
+        raise FileNotFoundError(f"no warehouse has been built in {output_dir}")
+    if sources is not None:
+        models = sources.from_sources()
+        if status.exists() and status.note()["set_aside"]:
+            applied = (Check(*names, tuple(values), tuple(within)) for *names, values, within in set_aside.note())
+            failing = set_aside.read()
+            models.update({name: without_set_aside(models, name, own, failing) for name, own in by_model(applied).items()})
+        views = {model.name: models[model.name] for model in (*STAGING, *INTERMEDIATE)} | views
+    return {name: publish_view(rows, name) for name, rows in views.items()}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftworks.operators.deliveries import delivery_audit
 from liftworks.plans import ingest
+from liftworks.plans.from_deliveries import build_from_deliveries
 from liftworks.sources.catalog import CSV_FILES
 from liftworks.sources.readers import scan_parquet
 from liftworks.sources.workspace import new_folder
@@ -60,3 +61,8 @@ def ingest_country_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, how many delivered records a load would accept, and reject for each reason."""
     return ingest.dry_run(scan_parquet(spark, data_dir, CSV_FILES))
+
+
+def warehouse_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all three marts from the delivered files, without resends, and count what was loaded and stored."""
+    return build_from_deliveries(scan_parquet(spark, data_dir, CSV_FILES), new_folder(spark, "warehouse"))

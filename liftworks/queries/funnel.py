@@ -10,10 +10,10 @@ from liftworks.operators import funnel, journey, segments, trends
 from liftworks.plans import reports
 from liftworks.plans.incremental import load_daily_funnel
 from liftworks.plans.marts import refresh_funnel_marts
-from liftworks.plans.models import FUNNEL_SEGMENTS, JOURNEY, Models
+from liftworks.plans.models import FUNNEL_SEGMENTS, JOURNEY, USERS, Models
 from liftworks.queries.shared_sql import STEP_COUNTS, VISITORS, report_pct, step_metrics
 from liftworks.sources.tables import publish_view
-from liftworks.sources.workspace import checkpoint_as_table, new_folder
+from liftworks.sources.workspace import new_folder
 
 
 def step_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,10 +162,9 @@ UNION ALL SELECT 'All Users', 'all', * FROM ({FUNNEL_STEPS_SQL})"""
 
 def funnel_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily counts per device after a load up to 15 March 2025 and one from 1 March on."""
-    visitors = checkpoint_as_table(Models.from_parquet(spark, data_dir).visitors(dims=["device"]).drop("user_id"))
-    path = new_folder(spark, "daily-funnel")
-    load_daily_funnel(visitors, path, load_no=1, last_date=date(2025, 3, 15))
-    return load_daily_funnel(visitors, path, load_no=2, first_date=date(2025, 3, 1))
+    models, path = Models.from_parquet(spark, data_dir), new_folder(spark, "daily-funnel")
+    load_daily_funnel(models.steps(), models[USERS], path, load_no=1, last_date=date(2025, 3, 15))
+    return load_daily_funnel(models.steps(), models[USERS], path, load_no=2, first_date=date(2025, 3, 1))
 
 
 FUNNEL_DAILY_INCREMENTAL_SQL = f"""

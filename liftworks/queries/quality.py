@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftworks.definitions import DEVICES
 from liftworks.operators import quality
-from liftworks.plans.checks import DECLARED_CHECKS, STAGING_CHECKS, store_failing_rows
+from liftworks.plans.checks import DECLARED_CHECKS, STAGING_CHECKS, report_checks, store_failing_rows
 from liftworks.plans.models import LOG, USER_COUNTRIES, USERS, Models
 from liftworks.queries.funnel import FUNNEL_METRICS_SQL, USER_JOURNEY_SQL
 from liftworks.queries.segments import FUNNEL_SEGMENTS_SQL
@@ -50,7 +50,8 @@ def _staging_failures_sql(kind: str, columns: str) -> str:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 43 declared checks across the twelve models. A failed check does not stop the others."""
-    return quality.quality_report(Models.from_parquet(spark, data_dir), DECLARED_CHECKS).drop("row_count")
+    report = report_checks(Models.from_parquet(spark, data_dir), DECLARED_CHECKS, new_folder(spark, "quality"))
+    return report.drop("row_count")
 
 
 QUALITY_REPORT_SQL = MODELS_SQL + " UNION ALL ".join(

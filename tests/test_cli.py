@@ -28,13 +28,16 @@ def folders(spark, tmp_path_factory, odd_dir):
         ("mart mart_funnel_metrics --raw {raw} --out {out}", "Confirmation Page"),
         ("report funnel-study --marts {marts} --out {out}", "Cumulative % (from home)"),
         ("readout --marts {marts} --raw {raw} --alpha 0.1", "NO-GO"),
+        ("sql --marts {marts} --raw {raw} SELECT*FROM`stg_users`", "signup_date"),
+        ("report overview --marts {marts} --out {out}", "treatment_share_pct"),
+        ("build-delivered --data {data} --out {out}", "resent_files"),
         ("rollup device desktop --marts {marts}", "66.67"),
         ("merge --raw {raw} --out {out}", "Unknown"),
         ("load-days --raw {raw} --out {out} --load-no 4 --first-date 2024-01-03", "2024-01-03"),
         ("export-cohort --marts {marts} --out {out} --arm treatment --country UK", "new_page"),
         ("export-abandoners --raw {raw} --out {out}", "2024-01-02"),
         ("load-csv profiles --data {data} --out {out}", "field_count"),
-        ("stream clean-users --inbox {inbox} --raw {raw} --out {out}", "Unknown"),
+        ("stream clean-users --inbox {inbox} --raw {raw} --out {out} --tidy", "Unknown"),
         ("query funnel_counts --data {data} --out {out}", "home_users"),
         ("folders {marts}/mart_funnel_metrics", "-full-"),
     ],

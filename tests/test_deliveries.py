@@ -10,14 +10,22 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from liftworks.definitions import FUNNEL
 from liftworks.functions.csv_text import field_text, split_record
-from liftworks.operators.deliveries import parse_records
+from liftworks.operators.deliveries import delivery_audit, parse_records
 from liftworks.plans import ingest
+from liftworks.plans.from_deliveries import build_from_deliveries
+from liftworks.plans.models import EXPERIMENT_RESULTS, FUNNEL_METRICS, FUNNEL_SEGMENTS, STAGING
 from liftworks.queries import deliveries
+from liftworks.queries.cleaning import EXPERIMENT_RESULTS_SQL
+from liftworks.queries.funnel import FUNNEL_METRICS_SQL
+from liftworks.queries.segments import FUNNEL_SEGMENTS_SQL
 from liftworks.session import scoped_settings
 from liftworks.sources import catalog
-from liftworks.sources.readers import local_rows
-from tests.compare import assert_rows, run_sql
+from liftworks.sources.readers import local_rows, scan_delivered_files, scan_parquet
+from liftworks.sources.tables import read_mart
+from tests.compare import assert_matches_sql, assert_rows, executed_plan, run_sql, scans, stored_plans
+from tests.made_up import write_tables
 
 
 def _split(line):
@@ -179,7 +187,7 @@ def test_very_long_lines_are_read_whole(spark):
 def test_a_large_file_is_parsed_by_many_tasks(spark):
     files = _files(spark, "any", "\n".join(["user_id", *map(str, range(5000))]), "user_id\n-1")
     with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        records = parse_records(files, [catalog.USER_ID], large_file_bytes=100)
+        records = parse_records(files, [catalog.USER_ID], spread=True)
         rows = records.select("record_no", "user_id", F.spark_partition_id()).collect()
     assert_rows((row[:2] for row in rows), [(1, -1), *enumerate(range(5000), start=1)])
     assert len({task for *_, task in rows}) >= 8
@@ -189,3 +197,47 @@ def test_dates_before_the_gregorian_calendar_can_be_stored(spark, tmp_path):
     files = _files(spark, "user_table", "user_id,date,device,sex\n1,0025-03-01,A,B")
     loaded = ingest.ingest_profiles(files, str(tmp_path))
     assert_rows(loaded.staged, [(0, 1, datetime(25, 3, 1).date(), "a", "b")])
+
+
+@pytest.mark.parametrize("query", [deliveries.csv_load_dry_run, deliveries.ingest_exposure_csv])
+def test_a_load_scans_the_delivered_text_once(spark, odd_dir, query):
+    with stored_plans() as plans:
+        plans.append(executed_plan(query(spark, odd_dir)))
+    assert len(scans(plans, "csv_text")) == 1
+
+
+def test_a_loose_file_without_a_byte_is_audited(spark, tmp_path):
+    (tmp_path / "countries").mkdir()
+    (tmp_path / "countries" / "full.csv").write_text("user_id,country\n1,US")
+    (tmp_path / "countries" / "empty.csv").touch()
+    audit = delivery_audit(scan_delivered_files(spark, str(tmp_path)))
+    expected = [("countries", "", 1), ("countries", "country,user_id", 0)]
+    assert_rows(audit.select("source_name", "missing_columns", "data_lines"), expected)
+
+
+def test_marts_from_deliveries_equal_those_of_the_accepted_records(spark, data_dir, tmp_path):
+    audit = run_sql(deliveries.CSV_DELIVERY_AUDIT_SQL, data_dir).fetchall()
+    resent = {file_id: name for file_id, name, *_, resend_of in audit if resend_of is not None}
+    tables, expected = {}, []
+    for model, source in zip(STAGING, catalog.WAREHOUSE_SOURCES, strict=True):
+        fields = [field for field in source.fields if field.name != "page"]
+        records = [values for file_id, _, values in _read_files(data_dir, source.name, fields) if file_id not in resent]
+        tables[source] = [(*values, None)[: len(source.fields)] for values in records if values]
+        counts = len(tables[source]), records.count(None), list(resent.values()).count(source.name)
+        expected += [(model.name, "all", "all", *pair) for pair in zip(("accepted", "rejected", "resent_files"), counts)]
+
+    folder, accepted = str(tmp_path / "out"), write_tables(tmp_path / "accepted", tables)
+    account = build_from_deliveries(scan_parquet(spark, data_dir, catalog.CSV_FILES), folder)
+    marts = {FUNNEL_METRICS: FUNNEL_METRICS_SQL, FUNNEL_SEGMENTS: FUNNEL_SEGMENTS_SQL, EXPERIMENT_RESULTS: EXPERIMENT_RESULTS_SQL}
+    for name, sql in marts.items():
+        assert_matches_sql(read_mart(spark, f"{folder}/{name}"), sql, accepted)
+    assert read_mart(spark, f"{folder}/quality_report").count() == 43
+
+    for step, _, users, *_ in run_sql(FUNNEL_METRICS_SQL, accepted).fetchall():
+        expected.append((FUNNEL_METRICS, step, "all", "users", users))
+    for row in run_sql(FUNNEL_SEGMENTS_SQL, accepted).fetchall():
+        expected += [(FUNNEL_SEGMENTS, *row[:2], step.users, users) for step, users in zip(FUNNEL, row[2:6], strict=True)]
+    cohorts = f"SELECT experiment_group, country, count(*), sum(converted) FROM ({EXPERIMENT_RESULTS_SQL}) GROUP BY ALL"
+    for *cohort, users, conversions in run_sql(cohorts, accepted).fetchall():
+        expected += [(EXPERIMENT_RESULTS, *cohort, "users", users), (EXPERIMENT_RESULTS, *cohort, "conversions", conversions)]
+    assert_rows(account, expected)

@@ -6,6 +6,7 @@ import json
 import logging
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from liftworks.definitions import SEARCH
@@ -21,16 +22,19 @@ from liftworks.plans.models import (
     LOG,
     MODELS,
     USER_COUNTRIES,
+    USERS,
     Models,
 )
-from liftworks.plans.warehouse import build_warehouse
+from liftworks.plans.warehouse import build_warehouse, open_warehouse
 from liftworks.queries.cleaning import EXPERIMENT_MART_MERGE_SQL, EXPERIMENT_RESULTS_SQL
 from liftworks.queries.funnel import FUNNEL_METRICS_SQL
+from liftworks.queries.quality import quality_report
 from liftworks.queries.segments import FUNNEL_SEGMENTS_SQL
+from liftworks.session import scoped_settings
 from liftworks.sources import catalog
 from liftworks.sources.readers import scan_parquet
 from liftworks.sources.tables import StoredTable, read_mart
-from tests.compare import assert_matches_sql, assert_rows, executed_plan
+from tests.compare import assert_matches_sql, assert_rows, executed_plan, scans, stored_plans
 from tests.made_up import SMALL_SHOP, write_csv_exports
 
 SEARCHES = catalog.STEP_SOURCES[SEARCH]
@@ -133,11 +137,12 @@ def test_merging_into_a_mart_without_summaries_is_refused(models_of, tmp_path):
 
 
 def test_a_load_replaces_exactly_the_days_it_covers(models_of, tmp_path):
-    visitors, path = models_of(SMALL_SHOP).visitors(dims=["device"]), str(tmp_path)
+    models, path = models_of(SMALL_SHOP), str(tmp_path)
+    steps, users = models.steps(), models[USERS]
     first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
-    load_daily_funnel(visitors, path, load_no=1)
+    load_daily_funnel(steps, users, path, load_no=1)
     for _ in range(2):
-        stored = load_daily_funnel(visitors.where("device = 'mobile'"), path, 2, first_date=second, last_date=second)
+        stored = load_daily_funnel(steps, users.where("device = 'mobile'"), path, 2, second, second)
         assert_rows(
             stored.select("session_date", "device", "home_users", "load_no"),
             [(first, "desktop", 2, 1), (second, "mobile", 1, 2), (third, "mobile", 2, 1)],
@@ -149,7 +154,9 @@ def test_funnel_reports_deliver_their_side_tables_in_order(spark, models_of, tmp
     tables = reports.funnel_study(spark, str(tmp_path)) | reports.funnel_dashboard(spark, str(tmp_path))
     assert all(str(tmp_path) in file for rows in tables.values() for file in rows.inputFiles())
 
-    stored = reports.deliver(spark, tables, str(tmp_path))
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        stored = {name: read_mart(spark, f"{tmp_path}/{name}") for name in reports.deliver(spark, tables, str(tmp_path))}
+    assert len(stored["dropoff_table"].inputFiles()) > 1
     assert [row["Users"] for row in stored["dropoff_table"].collect()] == [8, 5, 4, 2]
     assert [row.gender for row in stored["gender_choices"].collect()] == ["female", "male"]
     by_gender = stored["gender_rollup"].select("gender", "home_users", "payment_users")
@@ -173,12 +180,85 @@ def test_readout_warns_of_an_uneven_split_and_takes_its_thresholds(spark, models
 
     headline = reports.experiment_dashboard(spark, str(tmp_path))["experiment_headline"]
     assert_rows(headline.select("srm_flag", "rel_lift_pct", "ci_low_pp"), [(True, 50.0, readout.first().ci_low_pp)])
+    shares = headline.select("control_share_pct", "treatment_share_pct", "z_stat")
+    assert_rows(shares, [(100 / 3, 200 / 3, readout.first().z_stat)])
 
 
 def test_an_export_replaces_the_one_before(spark, models_of, tmp_path):
     results, path = models_of(SMALL_SHOP)[EXPERIMENT_RESULTS], str(tmp_path)
+    (tmp_path / "_notes.txt").write_text("not the export's")
     exports.export_arm_cohort(results, path, "control")
-    exports.export_arm_cohort(results, path, "treatment", "UK")
-    assert_rows(read_mart(spark, path), [(2, "treatment", "new_page", 1, "UK")])
+    returned, expected = exports.export_arm_cohort(results, path, "treatment", "UK"), [(2, "treatment", "new_page", 1, "UK")]
+    for rows in (returned, spark.read.parquet(path), spark.read.parquet(path, recursiveFileLookup=True)):
+        assert_rows(rows, expected)
+    assert pq.read_table(path).num_rows == 1 and (tmp_path / "_notes.txt").exists()
     with pytest.raises(ValueError, match="arm must be"):
         exports.export_arm_cohort(results, path, "Treatment")
+
+
+def test_an_export_that_fails_leaves_the_earlier_one_and_foreign_files_in_place(spark, tmp_path):
+    (tmp_path / "export-own.parquet").touch()
+    earlier = exports.export_rows(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="power cut"):
+        exports.export_rows(spark.range(9).selectExpr("int(raise_error('power cut')) AS id"), str(tmp_path))
+    assert earlier.count() == 3
+    assert exports.export_rows(spark.range(0), str(tmp_path)).isEmpty() and (tmp_path / "export-own.parquet").exists()
+
+
+@pytest.mark.parametrize("rebuild", [marts.build_experiment_results, build_warehouse])
+def test_a_user_whom_a_full_build_excluded_never_returns_by_a_merge(spark, models_of, tmp_path, monkeypatch, rebuild):
+    start, folder = datetime(2025, 3, 1), str(tmp_path)
+    first = [(user, start, "control", "old_page", 0) for user in (1, 2)]
+    both = models_of({catalog.EXPOSURES: [*first, (2, start, "treatment", "new_page", 0)]})
+
+    def merge(rows):
+        models = models_of({catalog.EXPOSURES: rows})
+        return merge_delivery(models[LOG], models[USER_COUNTRIES], folder).select("user_id", "converted")
+
+    merge(first)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("liftworks.plans.incremental.write_mart", lambda *args, **options: 1 / 0)
+        rebuild(both, folder)
+    # That rebuild stopped between its two tables, so the mart and its summaries are still the earlier ones.
+    assert_rows(merge([(2, datetime(2025, 2, 2), "control", "old_page", 1)]), [(1, 0), (2, 1)])
+    rebuild(both, folder)
+    assert_rows(merge([(user, datetime(2025, 2, 1), "control", "old_page", 1) for user in (1, 2, 3)]), [(1, 1), (3, 1)])
+
+
+def test_a_new_session_opens_all_twelve_models_without_the_rows_set_aside(spark, odd_tables, tmp_path):
+    raw, folder = write_csv_exports(tmp_path / "raw", odd_tables), tmp_path / "out"
+    build_warehouse(Models.from_csv(spark, raw, multiline=True), str(folder))
+    files, reader = sorted(folder.rglob("*")), spark.newSession()
+    assert list(open_warehouse(reader, str(folder))) == [FUNNEL_METRICS, FUNNEL_SEGMENTS, EXPERIMENT_RESULTS]
+    with stored_plans() as written:
+        open_warehouse(reader, str(folder), Models.from_csv(reader, raw, multiline=True))
+    for name in MODELS:
+        assert_rows(reader.sql(f"SELECT * FROM {name}"), spark.table(name).collect())
+    assert not written and sorted(folder.rglob("*")) == files
+    with pytest.raises(FileNotFoundError):
+        open_warehouse(reader, raw)
+
+
+@pytest.mark.parametrize(
+    ("build", "sources"),
+    [(build_warehouse, 7), (marts.build_funnel_metrics, 4), (marts.build_funnel_segments, 5), (marts.build_experiment_results, 2)],
+)
+def test_a_build_parses_each_csv_source_once(csv_models, tmp_path, build, sources):
+    with stored_plans() as plans:
+        build(csv_models(FAULTY_SHOP), str(tmp_path))
+    assert sum(plan.count("FileScan csv") for plan in plans) == sources
+
+
+def test_the_quality_report_computes_each_intermediate_model_once(spark, odd_dir):
+    with stored_plans() as plans:
+        quality_report(spark, odd_dir)
+    assert len(scans(plans, odd_dir)) == len(catalog.WAREHOUSE_SOURCES)
+
+
+def test_a_daily_load_narrows_every_table_before_its_shuffle(models_of, tmp_path):
+    moved = [(3, date(2024, 1, 1), "Mobile", "Male")]
+    models, day = models_of({**SMALL_SHOP, catalog.PROFILES: SMALL_SHOP[catalog.PROFILES] + moved}), date(2024, 1, 2)
+    with stored_plans() as plans:
+        stored = load_daily_funnel(models.steps(), models[USERS], str(tmp_path), 1, day, day)
+    assert_rows(stored, [(day, "mobile", 1, 0, 1, 0, 1)])
+    assert "GreaterThanOrEqual(session_date,2024-01-02)" in plans[0] and plans[0].count("LeftSemi") == 5
