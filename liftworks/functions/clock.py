@@ -28,3 +28,8 @@ def start_of_hour(moment: Column) -> Column:
 def minute_number(moment: Column) -> Column:
     """Whole minutes from the start of 1970 to `moment`."""
     return (F.unix_date(F.to_date(moment)).cast("long") * 24 + F.hour(moment)) * 60 + F.minute(moment)
+
+
+def microsecond_number(moment: Column) -> Column:
+    """Microseconds from the start of 1970 to `moment`."""
+    return minute_number(moment) * 60_000_000 + (F.extract(F.lit("SECOND"), moment) * 1_000_000).cast("long")

@@ -5,29 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftworks.functions.rows import union_all
 from liftworks.operators import cleaning
 from liftworks.operators.diagnostics import hourly_exposures
 from liftworks.operators.staging import stage_experiment
 from liftworks.plans.incremental import update_experiment_mart
 from liftworks.plans.models import EXPERIMENT_RESULTS
-from liftworks.sources.tables import StoredTable
 from liftworks.streaming.job import StreamJob
 from liftworks.streaming.sightings import sightings
 
 
 class ExposureIngest(StreamJob):
-    """Land arriving exposures in a staged table. A resent row is stored once; nothing else is cleaned."""
+    """Land arriving exposures in a staged table. A resent row is stored once; nothing else is cleaned.
+
+    The state holds a SHA-256 digest of each row, not the row. So a batch is its own rows beside those
+    of their digests that are new.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._exposures = StoredTable(spark, f"{folder}/exposures")
+        self._exposures = self.table("exposures")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         rows = stage_experiment(arrivals)
-        return sightings(rows, rows.columns, {"seen": F.lit(True)}).where(~F.col("before.seen")).select(*rows.columns)
+        spelled = F.to_json(F.array(*(F.col(name).cast("string") for name in rows.columns)))
+        keyed = rows.select(F.unhex(F.sha2(spelled, 256)).alias("digest"), F.struct("*").alias("row"))
+        new = sightings(keyed, ["digest"], {"seen": F.lit(True)}).where(~F.col("before.seen"))
+        return union_all([keyed, new.select("digest")])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._exposures.append(batch, version=batch_no)
+        rows, new = batch.dropna().select("digest", "row.*").distinct(), batch.where(F.col("row").isNull())
+        self._exposures.append(rows.join(new, "digest", "left_semi").drop("digest"), version=batch_no)
 
     def read(self) -> DataFrame:
         return self._exposures.read()
@@ -37,19 +45,23 @@ class CleanUsers(StreamJob):
     """Keep the per-user experiment mart current, given the staged list of `countries`.
 
     A late, earlier row replaces a user's outcome, and a row in the other arm deletes the user. The
-    stream's state remembers them, so they never return.
+    stream's state remembers them, so they never return. It also carries each user's country.
     """
 
     def __init__(self, spark: SparkSession, folder: str, countries: DataFrame):
         super().__init__(spark, folder)
         self._countries = countries
-        self._mart = StoredTable(spark, f"{folder}/{EXPERIMENT_RESULTS}")
+        self._mart = self.table(EXPERIMENT_RESULTS)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return cleaning.user_summaries(cleaning.valid_assignments(stage_experiment(arrivals)))
+        valid = cleaning.valid_assignments(stage_experiment(arrivals))
+        rows = self.with_static_rows(valid, cleaning.user_countries(self._countries))
+        exposed = cleaning.user_summaries(rows, carry=["country"]).dropna(subset="in_control")
+        # Spark 4.1 fails to cache a batch that it knows to be sorted by a union's column, and this hides the order.
+        return exposed.withColumn("user_id", F.col("user_id").bitwiseOR(0))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        update_experiment_mart(self._mart, batch, self._countries, version=batch_no)
+        update_experiment_mart(self._mart, batch, version=batch_no)
 
     def read(self) -> DataFrame:
         return self._mart.read()
@@ -63,7 +75,7 @@ class HourlyExposures(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = StoredTable(spark, f"{folder}/hourly_exposures")
+        self._counts = self.table("hourly_exposures")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return hourly_exposures(stage_experiment(arrivals))

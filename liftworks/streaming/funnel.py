@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from liftworks.definitions import DIMENSIONS, FUNNEL, HOME, Step
 from liftworks.operators.funnel import summed_counts
-from liftworks.operators.joins import key_filter
-from liftworks.operators.journey import dated_visitors
-from liftworks.sources.tables import StoredTable
+from liftworks.operators.journey import counting_profiles, fill_unknown
 from liftworks.streaming.job import StreamJob
 from liftworks.streaming.sightings import sightings
 
@@ -18,29 +16,30 @@ class FunnelSegments(StreamJob):
     """Keep step counts per device and gender current, given the staged profiles `users`.
 
     Its input is `journey.step_sightings` of the step feeds, which may arrive independently: a step
-    seen before its visitor's home row counts once that row comes. Each batch adds only what is new
-    to the stored counts.
+    seen before its visitor's home row counts once that row comes. The state carries each visitor's
+    segment, and each batch adds only what is new to the stored counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
         self._users = users
-        self._counts = StoredTable(spark, f"{folder}/funnel_segments")
+        self._counts = self.table("funnel_segments")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         def counts(when: str, step: Step) -> Column:
             return (F.col(f"{when}.{HOME.name}") & F.col(f"{when}.{step.name}")).cast("long")
 
         steps = {step.name: F.col("step_order") == order for order, step in enumerate(FUNNEL, start=1)}
+        gains = ((counts("after", step) - counts("before", step)).alias(step.users) for step in FUNNEL)
+        rows = self.with_static_rows(arrivals, counting_profiles(self._users).drop("session_date"))
         return (
-            sightings(arrivals, ["user_id"], steps)
+            sightings(rows, ["user_id"], steps, carry=DIMENSIONS)
             .where(F.col(f"after.{HOME.name}") & (F.col("after") != F.col("before")))
-            .select("user_id", *((counts("after", step) - counts("before", step)).alias(step.users) for step in FUNNEL))
+            .select(*DIMENSIONS, *gains)
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        profiles = self._users.transform(key_filter(batch.select("user_id")))
-        counts = dated_visitors(batch, profiles).drop("user_id", "session_date")
+        counts = fill_unknown(batch)
         if self._counts.exists(before=batch_no):
             counts = counts.unionByName(self._counts.read(before=batch_no))
         self._counts.replace(summed_counts(counts, by=DIMENSIONS), version=batch_no)

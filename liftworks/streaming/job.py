@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from liftworks.functions.rows import union_all
 from liftworks.session import scoped_settings
+from liftworks.sources.tables import StoredTable
 from liftworks.sources.workspace import cached
 
 # Unless the session says otherwise, state goes to RocksDB, since state per user outgrows the heap.
@@ -31,7 +35,23 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._checkpoint = f"{folder}/checkpoint"
+        self._folder = folder
+        self._tables: list[StoredTable] = []
+
+    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
+        """Declare one of the job's tables."""
+        self._tables.append(StoredTable(self._spark, f"{self._folder}/{name}", partition_by))
+        return self._tables[-1]
+
+    def with_static_rows(self, stream: DataFrame, rows: DataFrame) -> DataFrame:
+        """Let `rows` arrive with the first batch, so that keyed state can carry them and no later batch joins.
+
+        They are stored when the job first starts. Later changes to their source go unnoticed.
+        """
+        table = StoredTable(self._spark, f"{self._folder}/static_rows")
+        if not table.exists():
+            table.replace(rows)
+        return union_all([stream, self._spark.readStream.schema(rows.schema).parquet(*table.current_folders())])
 
     @abstractmethod
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -45,10 +65,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last stored batch."""
 
-    def start(self, arrivals: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self, arrivals: DataFrame, every: str | None = None, partitions: int | None = None, tidy: bool = False
+    ) -> StreamingQuery:
         """Look for new rows at an interval such as '1 minute'; without one, stop once caught up.
 
         `partitions` overrides the session's shuffle partitions. State keeps the number it began with.
+        With `tidy`, this run deletes the table versions that it wrote, one batch after they are
+        superseded; a reader must then finish within that time.
         """
         settings = {key: self._spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
         if partitions:
@@ -56,9 +80,9 @@ class StreamJob(ABC):
         writer = (
             self.transform(arrivals)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._checkpoint)
+            .option("checkpointLocation", f"{self._folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self._on_batch)
+            .foreachBatch(partial(self._on_batch, tidy=tidy))
         )
         with scoped_settings(self._spark, settings):
             return writer.start()
@@ -68,9 +92,11 @@ class StreamJob(ABC):
         self.start(arrivals, partitions=partitions).awaitTermination()
         return self.read()
 
-    def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
+    def _on_batch(self, batch: DataFrame, batch_no: int, tidy: bool) -> None:
         # State is committed by computing the batch, so that happens once and in full, even when
         # `store` reads it twice or finds a replayed batch stored already.
         with cached(batch):
             batch.write.format("noop").mode("append").save()
             self.store(batch, batch_no)
+        for table in self._tables if tidy else ():
+            table.release_unused()

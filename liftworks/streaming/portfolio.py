@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftworks.definitions import ALPHA, ARMS
+from liftworks.functions.clock import microsecond_number
 from liftworks.functions.rows import union_all
 from liftworks.operators import cleaning, experiment, revisions
 from liftworks.operators.experiment import ARM_COUNTS, EFFECT
-from liftworks.operators.joins import key_filter
 from liftworks.plans.models import PER_EXPERIMENT, stage_portfolio
-from liftworks.sources.tables import StoredTable
-from liftworks.sources.workspace import cached
 from liftworks.streaming.job import StreamJob
 from liftworks.streaming.sightings import sightings
 
@@ -24,7 +22,7 @@ class ContaminationAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._alerts = StoredTable(spark, f"{folder}/alerts")
+        self._alerts = self.table("alerts")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         valid = cleaning.valid_assignments(stage_portfolio(arrivals))
@@ -42,32 +40,30 @@ class ContaminationAlerts(StreamJob):
 class PortfolioMonitor(StreamJob):
     """Keep a scoreboard of clean arm sizes, conversions, lift and a split alarm per experiment.
 
-    To withdraw a user, the job must know how they counted before, which a streaming aggregation does
-    not tell. So user summaries are kept in a stored table. Each batch looks up its own users there
-    and adds the net change to the scoreboard; earlier users are never counted again.
+    The stream's state tells how each user of a batch counted before it and after it. The net change
+    is added to the scoreboard, so a user can be withdrawn and earlier users are never read again.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str, alpha: float = ALPHA):
         super().__init__(spark, folder)
         self._alpha = alpha
-        self._users = StoredTable(spark, f"{folder}/user_summaries")
-        self._scoreboard = StoredTable(spark, f"{folder}/scoreboard")
+        self._scoreboard = self.table("scoreboard")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return cleaning.valid_assignments(stage_portfolio(arrivals)).drop("landing_page")
+        valid = cleaning.valid_assignments(stage_portfolio(arrivals))
+        # One number that orders rows as cleaning does, untimed ones last, and whose lowest bit is the outcome.
+        order = F.least(microsecond_number(F.col("event_timestamp")), F.lit(2**61)) * 2 + F.col("converted")
+        seen = sightings(valid, _MEMBER, {f"in_{arm}": cleaning.in_arm(arm) for arm in ARMS}, {"first_row": order})
+        summaries = {
+            when: F.col(when).withField("converted", F.col(when)["first_row"].bitwiseAND(1)).dropFields("first_row")
+            for when in ("before", "after")
+        }
+        return seen.withColumns(summaries).where(F.col("before") != F.col("after"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = cleaning.user_summaries(batch, PER_EXPERIMENT)
-        known, totals = arrived.limit(0), []
-        if batch_no > 0:
-            known = self._users.read(before=batch_no, narrow=key_filter(batch.select(*_MEMBER)))
-            totals = [self._scoreboard.read(before=batch_no)]
-        with cached(revisions.revised_summaries(known, arrived, PER_EXPERIMENT)) as revised:
-            self._users.upsert(revised.select(*_MEMBER, "after.*"), _MEMBER, version=batch_no)
-            counts = union_all([*totals, revisions.arm_count_changes(revised, PER_EXPERIMENT)])
-            self._scoreboard.replace(self._score(counts), version=batch_no)
+        totals = [self._scoreboard.read(before=batch_no)] if batch_no > 0 else []
+        counts = union_all([*totals, revisions.arm_count_changes(batch, PER_EXPERIMENT)])
+        self._scoreboard.replace(self._score(counts), version=batch_no)
 
     def read(self) -> DataFrame:
         return self._scoreboard.read()

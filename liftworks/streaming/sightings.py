@@ -9,28 +9,56 @@ from pyspark.sql import functions as F
 
 from liftworks.functions.rows import is_true, record
 
+# Enough for the milliseconds from 1970 until the year 2109, and for a count of them.
+_TIME_BITS, _COUNT_BITS = 42, 6
 
-def sightings(stream: DataFrame, key: Sequence[str], facts: Mapping[str, Column]) -> DataFrame:
-    """For each key that a batch touches, which facts some row had shown `before` it and `after` it.
 
-    Both are structs with a boolean per fact. Use it in update mode. Unlike `dropDuplicates` or a
-    stateful Python function, an aggregation folds a hot key's rows together before the shuffle and
-    stays in the JVM.
+def sightings(
+    stream: DataFrame,
+    key: Sequence[str],
+    facts: Mapping[str, Column],
+    least: Mapping[str, Column] | None = None,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """For each key that a batch touches, what the rows had shown `before` it and `after` it.
+
+    Both are structs with a boolean per fact, and the minimum of each number in `least`. Of each
+    column in `carry`, the key's one non-null value is remembered and returned beside them. Use it in
+    update mode. Unlike `dropDuplicates` or a stateful Python function, an aggregation folds a hot
+    key's rows together before the shuffle and stays in the JVM. A batch reads only its own keys' state.
 
     Each row is stamped with its batch's time, which Spark records and reuses on a replay. A fact was
     known before exactly if its least or greatest stamp is not this batch's, so the clock need not
-    even run forwards.
+    even run forwards. A minimum is kept in 48 slots, of which each batch writes only some. Every
+    earlier batch has written a slot that this one leaves alone, so those hold the earlier minimum.
     """
-    now = F.current_timestamp()
+    now, least = F.current_timestamp(), least or {}
     stamps = {name: F.when(holds, F.col("_batch_time")) for name, holds in facts.items()}
+    slots = {name: [f"_{name}_{slot}" for slot in range(_TIME_BITS + _COUNT_BITS)] for name in least}
+
+    def is_written(slot: int) -> Column:
+        return F.col("_slots").bitwiseAND(1 << slot) != 0
+
     state = (
-        stream.withColumn("_batch_time", now)
+        stream.withColumns({"_batch_time": now, "_slots": _slots_of(now), **least})
         .groupBy(*key)
         .agg(
             *(F.min(stamp).alias(f"_first_{name}") for name, stamp in stamps.items()),
             *(F.max(stamp).alias(f"_last_{name}") for name, stamp in stamps.items()),
+            *(F.min(F.when(is_written(n), F.col(name))).alias(slot) for name in least for n, slot in enumerate(slots[name])),
+            *(F.min(name).alias(name) for name in carry),
         )
+        .withColumn("_slots", _slots_of(now))
     )
     before = {name: is_true((F.col(f"_first_{name}") != now) | (F.col(f"_last_{name}") != now)) for name in facts}
     after = {name: F.col(f"_first_{name}").isNotNull() for name in facts}
-    return state.select(*key, record(before).alias("before"), record(after).alias("after"))
+    for name, own in slots.items():
+        before[name] = F.least(*(F.when(~is_written(n), F.col(slot)) for n, slot in enumerate(own)))
+        after[name] = F.least(*own)
+    return state.select(*key, *carry, record(before).alias("before"), record(after).alias("after"))
+
+
+def _slots_of(batch_time: Column) -> Column:
+    """A bit per slot: those of the time, then its count of zeros. No such set holds another (Berger, 1961)."""
+    millis = F.unix_millis(batch_time)
+    return F.shiftleft(millis, _COUNT_BITS) + (_TIME_BITS - F.bit_count(millis))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from liftworks.functions.rows import is_true, union_all
 from liftworks.operators.events import PURCHASE, SIGNUP, placed_events
 from liftworks.operators.joins import hot_keys, key_filter, salted_join
-from liftworks.sources.tables import StoredTable
 from liftworks.sources.workspace import cached
 from liftworks.streaming.job import StreamJob
 
@@ -26,15 +26,17 @@ class SignupAbandonment(StreamJob):
     is not past its deadline. So two times per user and day stand in for any number of purchases, and
     signups and purchases are never paired up. An unsettled signup stays stored until a purchase,
     however late, settles it. It is reported once an event later than its deadline has been seen.
+
+    Both tables are partitioned by day, and a batch reads only the days of its own events.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._days = StoredTable(spark, f"{folder}/user_days")
-        self._unsettled = StoredTable(spark, f"{folder}/unsettled_signups")
-        self._clock = StoredTable(spark, f"{folder}/latest_event")
+        self._days = self.table("user_days", partition_by=["day"])
+        self._unsettled = self.table("unsettled_signups", partition_by=["day"])
+        self._clock = self.table("latest_event")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return placed_events(arrivals).withColumn("day", F.to_date("ts"))
@@ -43,7 +45,7 @@ class SignupAbandonment(StreamJob):
         signups, days = _signups_and_days(batch)
         times = batch.select("ts")
         if batch_no > 0:
-            touched = key_filter(days.select(*_USER_DAY))
+            touched = _narrow_to(days)
             signups = union_all([signups, self._unsettled.read(before=batch_no, narrow=touched)])
             days = union_all([days, self._days.read(before=batch_no, narrow=touched)])
             times = union_all([times, self._clock.read(before=batch_no)])
@@ -73,6 +75,12 @@ def _signups_and_days(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return signups.select(*_USER_DAY, time.alias("signup_ts"), is_new), union_all(days).select("*", is_new)
 
 
+def _narrow_to(days: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a table down towards these user-days. One row per date is collected."""
+    dates, of_users = [day for (day,) in days.select("day").distinct().collect()], key_filter(days.select(*_USER_DAY))
+    return lambda rows: of_users(rows.where(F.col("day").isin(dates)))
+
+
 def _touched_days(days: DataFrame) -> DataFrame:
     """All that is known of each user-day with a new row."""
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -19,8 +20,9 @@ from liftworks.sources.tables import StoredTable
 from liftworks.streaming.exposures import CleanUsers, ExposureIngest, HourlyExposures
 from liftworks.streaming.funnel import FunnelSegments
 from liftworks.streaming.portfolio import ContaminationAlerts, PortfolioMonitor
+from liftworks.streaming.sightings import _slots_of
 from liftworks.streaming.signups import SignupAbandonment
-from tests.compare import assert_rows
+from tests.compare import assert_rows, scans, stored_plans
 from tests.made_up import write_rows
 
 NOON, DAY = datetime(2025, 3, 8, 12), timedelta(days=1)
@@ -34,9 +36,11 @@ class Inbox:
         self._folder.mkdir()
         self._files = 0
 
-    def deliver(self, rows):
+    def deliver(self, rows, days_old=0):
         self._files += 1
-        write_rows(self._folder / f"{self._files}.parquet", self._source, rows)
+        path, dated = self._folder / f"{self._files}.parquet", (datetime.now() - days_old * DAY).timestamp()
+        write_rows(path, self._source, rows)
+        os.utime(path, (dated, dated))
 
     def stream(self):
         return scan_arrivals(self._spark, str(self._folder), self._source, files_per_batch=1)
@@ -58,13 +62,13 @@ def _crash_after_storing(job, arrivals):
 
 
 def _follows_batch(spark, folder, new_job, source, rows, batch_result):
-    """Deliver `rows` in three parts, with a restart and a crash on the way, comparing as they come."""
+    """Deliver `rows` in three parts, the last dated a month back, with a restart and a crash on the way."""
     inbox, start_job = Inbox(spark, folder, source), partial(new_job, spark, str(folder))
     inbox.deliver(rows[0::3])
     assert_rows(start_job().catch_up(inbox.stream(), partitions=2), batch_result(inbox.so_far()))
     inbox.deliver(rows[1::3])
     _crash_after_storing(start_job(), inbox.stream())
-    inbox.deliver(rows[2::3])
+    inbox.deliver(rows[2::3], days_old=30)
     assert_rows(start_job().catch_up(inbox.stream(), partitions=2), batch_result(inbox.so_far()))
 
 
@@ -118,7 +122,7 @@ def test_portfolio_monitor(spark, tmp_path, odd_tables):
     _follows_batch(spark, tmp_path, PortfolioMonitor, PORTFOLIO_EXPOSURES, odd_tables[PORTFOLIO_EXPOSURES], _scoreboard)
 
 
-def test_portfolio_monitor_survives_a_crash_between_its_two_tables(spark, tmp_path, monkeypatch):
+def test_portfolio_monitor_survives_a_crash_between_its_state_and_its_table(spark, tmp_path, monkeypatch):
     inbox, job = Inbox(spark, tmp_path, PORTFOLIO_EXPOSURES), PortfolioMonitor(spark, str(tmp_path))
     inbox.deliver([(1, 7, NOON, "control", "old_page", 1), (2, 7, NOON, "control", "old_page", 1)])
     job.catch_up(inbox.stream(), partitions=2)
@@ -165,7 +169,7 @@ def test_funnel_segments_count_steps_that_arrive_before_home(spark, tmp_path, od
     arrivals = journey.step_sightings({step: inbox.stream() for step, inbox in inboxes.items()})
     for part in range(3):
         for step, inbox in inboxes.items():
-            inbox.deliver(odd_tables[STEP_SOURCES[step]][part::3])
+            inbox.deliver(odd_tables[STEP_SOURCES[step]][part::3], days_old=30 * (part == 2))
         job = FunnelSegments(spark, str(tmp_path), users)
         if part == 1:
             _crash_after_storing(job, arrivals)
@@ -185,3 +189,41 @@ def test_a_running_job_stores_each_batch_as_it_comes(spark, tmp_path):
             assert job.read().agg(F.sum("exposures")).first()[0] == delivered
     finally:
         running.stop()
+
+
+def test_every_other_batch_writes_a_slot_that_this_one_leaves_alone(spark):
+    millis = F.explode(F.lit([0, 2**42 - 1, *range(2**40 - 100, 2**40 + 100), *range(1_800_000_000_000, 1_800_000_000_200)]))
+    slots = [mask for (mask,) in spark.range(1).select(millis).select(_slots_of(F.timestamp_millis("col"))).collect()]
+    assert len(set(slots)) == 402 and all(other & ~own for own in slots for other in slots if other != own)
+
+
+def test_a_small_batch_reads_neither_all_state_nor_the_static_table(spark, tmp_path, odd_tables, odd_dir):
+    models, home = Models.from_parquet(spark, odd_dir), next(iter(STEP_SOURCES))
+    jobs = [
+        (partial(CleanUsers, countries=models[USER_COUNTRIES]), EXPOSURES, (1, NOON, "control", "old_page", 0)),
+        (partial(FunnelSegments, users=models[USERS]), STEP_SOURCES[home], (1, "page")),
+        (PortfolioMonitor, PORTFOLIO_EXPOSURES, (1, 1, NOON, "control", "old_page", 0)),
+    ]
+    for new_job, source, row in jobs:
+        inbox, job = Inbox(spark, tmp_path, source), new_job(spark, f"{tmp_path}/{source.name}-job")
+        arrivals = journey.step_sightings({home: inbox.stream()}) if source == STEP_SOURCES[home] else inbox.stream()
+        inbox.deliver(odd_tables[source])
+        job.catch_up(arrivals, partitions=2)
+        inbox.deliver([row])
+        with stored_plans() as plans:
+            query = job.start(arrivals)
+            query.awaitTermination()
+        (progress,) = query.recentProgress
+        assert (progress.numInputRows, progress.stateOperators[0].numRowsUpdated) == (1, 1)
+        assert not scans(plans, "user_id")
+
+
+def test_settling_signups_reads_only_the_days_of_the_batch(spark, tmp_path, odd_tables):
+    inbox, job = Inbox(spark, tmp_path, EVENTS), SignupAbandonment(spark, str(tmp_path))
+    inbox.deliver(odd_tables[EVENTS])
+    job.catch_up(inbox.stream(), partitions=2)
+    inbox.deliver([(1, NOON, "signup")])
+    with stored_plans() as plans:
+        job.catch_up(inbox.stream())
+    state_scans = scans(plans, "unsettled_signups")
+    assert state_scans and all("2025-03-08" in scan.partition("PartitionFilters")[2] for scan in state_scans)
