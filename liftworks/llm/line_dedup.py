@@ -56,20 +56,30 @@ def deduplicate_lines(
 def line_fingerprints(texts: DataFrame) -> DataFrame:
     """From `(doc, text)` to `(doc, line, digest, fingerprint)` for each line, from 0, that has a word.
 
-    The digest is a hash of the normalised line. Votes are counted two bits to a sum, 32 bits apart,
-    in generated code; no text is shuffled.
+    The digest is a hash of the normalised line. No text is shuffled. Votes are counted in generated
+    code, many bits to one addition: those of seven words in 4-bit lanes, and a line's in 32-bit lanes.
     """
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    worded = lines.select("doc", "line", _words(F.col("text")).alias("words"))
-    worded = worded.select("doc", "line", F.xxhash64("words").alias("digest"), F.array_distinct("words").alias("words"))
-    words = worded.select("doc", "line", "digest", F.explode_outer("words").alias("word")).dropna(subset="word")
-    sums = (f"sum((hash >> {bit}) & {2**32 + 1}L) AS votes_{bit}" for bit in range(32))
-    counted = words.withColumn("hash", F.xxhash64("word")).groupBy("doc", "line", "digest")
-    counted = counted.agg(F.count("*").alias("voters"), *map(F.expr, sums))
-    bits = (
-        f"if(2 * ((votes_{bit % 32} >> {bit // 32 * 32}) & {2**32 - 1}L) > voters, 1L << {bit}, 0L)" for bit in range(64)
+    # The partition is in the key so that any number of repeated rows cannot overflow a lane.
+    key = ("partition", "no_id", "id", "digest", "line", "line_digest")
+    nibbles, halves = f"{0x1111_1111_1111_1111}L", f"{2**32 + 1}L"
+    hashes = (f"if(first + {n} < size(words), xxhash64(words[first + {n}]), 0L) AS hash_{n}" for n in range(7))
+    few_votes = (" + ".join(f"((hash_{n} >> {bit}) & {nibbles})" for n in range(7)) + f" AS few_{bit}" for bit in range(4))
+    votes = (f"sum((few_{bit % 4} >> {bit - bit % 4}) & (15 * {halves})) AS votes_{bit}" for bit in range(32))
+    # With the bias added, bit 30 of a lane is set exactly if over half of the words voted for it.
+    bias = f"({2**30 - 1} - (sum(voters) >> 1)) * {halves} AS bias"
+    majorities = " | ".join(f"((((votes_{bit} + bias) >> 30) & {halves}) << {bit})" for bit in range(32))
+    return (
+        texts.select("doc.*", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        .withColumns({"partition": F.spark_partition_id(), "words": _words(F.col("text"))})
+        .withColumns({"line_digest": F.xxhash64("words"), "words": F.array_distinct("words")})
+        .selectExpr(*key, "words", "explode_outer(sequence(0, greatest(size(words) - 1, 0), 7)) AS first")
+        .selectExpr(*key, "least(size(words) - first, 7) AS voters", *hashes)
+        .where(F.col("voters") > 0)
+        .selectExpr(*key, "voters", *few_votes)
+        .groupBy(*key)
+        .agg(*map(F.expr, (bias, *votes)))
+        .selectExpr("struct(no_id, id, digest) AS doc", "line", "line_digest AS digest", f"{majorities} AS fingerprint")
     )
-    return counted.select("doc", "line", "digest", F.expr(" | ".join(bits)).alias("fingerprint"))
 
 
 def close_fingerprints(prints: DataFrame, max_distance: int, agreeing_blocks: int | None = None) -> DataFrame:
