@@ -38,7 +38,7 @@ from liftworks.sources.folders import Folder
 from liftworks.sources.workspace import scratch_tables
 
 _FORMAT_FILE, _INDEX = "format.json", "index"
-_ENCODED = "doc_id long, range int, place long, offset long, n_tokens long, ids binary, counts array<long>"
+_ENCODED = "doc_id long, range int, place long, offset long, n_tokens long, ids binary, counts map<long, long>"
 _INDEXED = "doc_id long, start long, n_tokens long, part string, control_at long, data_at long, data_size long"
 _TEXT_BYTES_AT_ONCE = 20_000_000
 _TOKENS_AT_ONCE = 2_000_000
@@ -110,7 +110,7 @@ def _id_type(id_limit: int) -> str:
 def _tokenize(
     batches: Iterator[pa.RecordBatch], encoder: BatchEncoder, end_id: int, id_limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """Encode one sorted range of documents. The first row of each batch carries the batch's count of every id."""
+    """Encode one sorted range of documents. The first row of each batch carries the batch's count of each id in it."""
     range_number, id_type = TaskContext.get().partitionId(), _id_type(id_limit)
     documents = tokens = 0
     for batch in batches:
@@ -119,9 +119,6 @@ def _tokenize(
             lengths = lists.value_lengths().to_numpy().astype(np.int64)
             ids = np.insert(lists.flatten().to_numpy().astype(id_type), np.cumsum(lengths), end_id)
             ends, size = np.cumsum(lengths + 1), len(lists)
-            counts = np.zeros(id_limit, np.int64)
-            for start in range(0, len(ids), _TOKENS_AT_ONCE):
-                counts += np.bincount(ids[start : start + _TOKENS_AT_ONCE], minlength=id_limit)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][part],
@@ -130,15 +127,21 @@ def _tokenize(
                     "offset": tokens + ends - lengths - 1,
                     "n_tokens": lengths + 1,
                     "ids": [row.tobytes() for row in np.split(ids, ends[:-1])],
-                    "counts": [counts] + [None] * (size - 1),
+                    "counts": pa.array([_counts(ids, id_limit)] + [None] * (size - 1), pa.map_(pa.int64(), pa.int64())),
                 }
             )
             documents, tokens = documents + size, tokens + len(ids)
 
 
+def _counts(ids: np.ndarray, id_limit: int) -> list[tuple[int, int]]:
+    parts = np.array_split(ids, len(ids) // _TOKENS_AT_ONCE + 1)
+    counts = sum(np.bincount(part, minlength=id_limit) for part in parts)
+    return list(zip(np.flatnonzero(counts).tolist(), counts[counts > 0].tolist(), strict=True))
+
+
 def _ids_by_rank(encoded: DataFrame, id_limit: int) -> np.ndarray:
     """All ids, most frequent first and ties to the smaller. One row per id of the vocabulary is collected."""
-    counted = encoded.select(F.posexplode("counts").alias("id", "count")).where(F.col("count") > 0)
+    counted = encoded.select(F.explode("counts").alias("id", "count"))
     totals = counted.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(id_limit, np.int64)
     counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
