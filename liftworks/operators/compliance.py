@@ -33,7 +33,7 @@ def complier_page_effect(
     saw_new = (page == expected_pages[TREATMENT]).cast("int")
     visit = record({"is_untimed": time.isNull(), "time": time, "converted": F.col("converted"), "saw_new": saw_new})
     users = (
-        log.where(is_usable() & page.isin(*expected_pages.values()))
+        log.where(is_usable() & F.col("experiment_group").isin(*ARMS) & page.isin(*expected_pages.values()))
         .groupBy(*by, "user_id")
         .agg(*arms_seen(), F.min(visit).alias("first"))
         .where(is_clean())

@@ -53,9 +53,11 @@ def in_experiment(experiment_id, rows):
 
 
 def test_device_gap(run):
-    tables = payers(("Desktop", "Male", FIRST, 20, 100), ("Mobile", "Male", FIRST, 20, 50), ("Tablet", "Male", FIRST, 0, 9))
+    devices = (("Desktop", 20, 100), ("Mobile", 20, 50), ("Tablet", 0, 9))
+    tables = payers(*((device, "Male", FIRST, *counts) for device, *counts in devices))
     half_width, z = 196 * math.sqrt(0.16 / 100 + 0.24 / 50), 0.2 / math.sqrt(11 / 15 * 4 / 15 * 0.03)
-    assert_rows(run("device_gap_test", tables), [(100, 80, 50, 30, 20.0, 20 - half_width, 20 + half_width, z, two_sided(z))])
+    expected = (100, 80, 50, 30, 20.0, 20 - half_width, 20 + half_width, z, two_sided(z))
+    assert_rows(run("device_gap_test", tables), [expected])
 
 
 def test_mantel_haenszel_on_the_kidney_stone_table(run):
@@ -70,7 +72,7 @@ def test_mantel_haenszel_on_the_kidney_stone_table(run):
 
 
 def test_an_alert_baseline_takes_the_fourteenth_day_back_and_not_the_fifteenth(run):
-    days = [("Mobile", "Male", FIRST + offset * DAY, completers, 100) for offset, completers in ((0, 90), (1, 50), (15, 30))]
+    days = [("Mobile", "Male", FIRST + n * DAY, completers, 100) for n, completers in ((0, 90), (1, 50), (15, 30))]
     assert_rows(
         run("payment_dropoff_alerts", payers(*days)).drop("device", "payers", "completers"),
         [(FIRST, None, None, False), (FIRST + DAY, 0.9, -0.4 / 0.03, True), (FIRST + 15 * DAY, 0.5, -4.0, True)],
@@ -81,7 +83,8 @@ def test_followup_sample_size(run):
     tables = payers(("Desktop", "Male", FIRST, 10, 100), ("Mobile", "Male", FIRST + DAY, 4, 4))
     # 2.8016 ** 2 is 7.84896; times 0.1879 / 0.0001 that is 14748.2, and times 0.1956 / 0.0004 it is 3838.1.
     desktop = [("desktop", 1, 100, 0.1, 14749, 589.96), ("desktop", 2, 100, 0.1, 3839, 153.56)]
-    assert_rows(run("followup_sample_size", tables), desktop + [("mobile", lift, 4, 1.0, None, None) for lift in (1, 2)])
+    mobile = [("mobile", lift, 4, 1.0, None, None) for lift in (1, 2)]
+    assert_rows(run("followup_sample_size", tables), desktop + mobile)
 
 
 def test_segment_gap_and_opportunity(run):
@@ -89,7 +92,8 @@ def test_segment_gap_and_opportunity(run):
     worse, better = (30, 75.0, 96.67, 16.67), (10, 25.0, 80.0, 0.0)
     assert_rows(
         run("segment_gap", tables),
-        [("Device", "desktop", *worse), ("Device", "mobile", *better), ("Gender", "male", *worse), ("Gender", "female", *better)],
+        [("Device", "desktop", *worse), ("Device", "mobile", *better)]
+        + [("Gender", "male", *worse), ("Gender", "female", *better)],
     )
     expected = [("desktop", 30, 0.75, 310_500.0, 6210.0), ("mobile", 10, 0.25, 103_500.0, 2070.0)]
     assert_rows(run("opportunity_size", tables), expected)
@@ -118,7 +122,8 @@ def test_a_purchase_after_midnight_belongs_to_another_user_day(run):
 
 
 def test_path_patterns(run):
-    paths = {"1000": (2, True), "1100": (2, True), "1110": (1, True), "1111": (2, True), "1010": (1, False), "0100": (1, False)}
+    paths = {"1000": (2, True), "1100": (2, True), "1110": (1, True), "1111": (2, True)}
+    paths |= {"1010": (1, False), "0100": (1, False)}
     expected = [(*(bit == "1" for bit in path), n, 100 * n / 9, regular) for path, (n, regular) in paths.items()]
     assert_rows(run("funnel_path_patterns", SMALL_SHOP), expected)
 
@@ -167,7 +172,8 @@ def test_assignment_mismatch(run):
 
 def test_mart_changes(run):
     early, late = datetime(2023, 1, 1), datetime(2025, 1, 1)
-    later = [visit(1, early, CONTROL, 1), visit(2, late, CONTROL), visit(3, late, TREATMENT, 1), visit(4, early, CONTROL)]
+    later = [visit(1, early, CONTROL, 1), visit(2, late, CONTROL)]
+    later += [visit(3, late, TREATMENT, 1), visit(4, early, CONTROL)]
     later += [visit(5, late, TREATMENT, 1), SMALL_SHOP[catalog.EXPOSURES][-2]]
     expected = [(1, "update", CONTROL, 0, 1), (2, "delete", TREATMENT, 1, None), (3, "insert", TREATMENT, None, 1)]
     assert_rows(run("experiment_mart_changes", {**SMALL_SHOP, catalog.LATER_EXPOSURES: later}), expected)
@@ -195,7 +201,7 @@ def test_a_week_ends_exactly_168_hours_after_the_first_row_of_any_kind(run):
 def test_split_check_by_country_and_day(run):
     log = arm_of(range(9), CONTROL, 0) + arm_of((9, 20), TREATMENT, 0) + [visit(21, None, CONTROL)]
     tables = {catalog.EXPOSURES: log, catalog.USER_COUNTRIES: [(user, "MX") for user in range(10)]}
-    expected = [("MX", FIRST, 9, 1, 6.4, two_sided(math.sqrt(6.4)), True), ("Unknown", FIRST, 0, 1, 1.0, two_sided(1), False)]
+    expected = [("MX", FIRST, 9, 1, 6.4, two_sided(6.4**0.5), True), ("Unknown", FIRST, 0, 1, 1.0, two_sided(1), False)]
     assert_rows(run("srm_by_country_day", tables), expected)
 
 
@@ -210,7 +216,8 @@ def test_the_sequential_p_value_waits_for_100_users_and_never_rises(run):
     log = arm_of(range(100), CONTROL, 10) + arm_of(range(100, 199), TREATMENT, 90)
     log += arm_of([199], TREATMENT, 0, MONDAY + DAY) + arm_of(range(200, 900), TREATMENT, 0, MONDAY + 2 * DAY)
     p = math.sqrt(19 / 18) * math.exp(-1e-4 * 0.64 / (2 * 0.0018 * 0.0019))
-    expected = [(7, FIRST, 100, 99, 1.0, False), (7, FIRST + DAY, 100, 100, p, True), (7, FIRST + 2 * DAY, 100, 800, p, True)]
+    days = [(99, 1.0, False), (100, p, True), (800, p, True)]
+    expected = [(7, FIRST + number * DAY, 100, *day) for number, day in enumerate(days)]
     assert_rows(run("portfolio_sequential_test", {catalog.PORTFOLIO_EXPOSURES: in_experiment(7, log)}), expected)
 
 
@@ -240,7 +247,7 @@ def test_a_planted_interaction_is_recovered_in_its_own_direction_only(run):
 
 def test_kaplan_meier_with_censoring_and_the_edge_of_a_day(run):
     log = [visit(user, MONDAY, CONTROL) for user in range(4)] + [visit(4, MONDAY + 4 * DAY, CONTROL)]
-    log += [visit(0, MONDAY + DAY - TICK, CONTROL, 1), visit(1, MONDAY + 2 * DAY, CONTROL, 1), visit(2, None, CONTROL, 1)]
+    log += [visit(user, time, CONTROL, 1) for user, time in enumerate((MONDAY + DAY - TICK, MONDAY + 2 * DAY, None))]
     log += [visit(9, MONDAY, TREATMENT, 1), (None, MONDAY + 5 * DAY, None, None, None)]
     early, late = (20.0, 80 * math.sqrt(1 / 20)), (700 / 15, 800 / 15 * math.sqrt(1 / 20 + 1 / 6))
     control = [(0, 5, 1, 0, *early), (1, 4, 0, 1, *early), (2, 3, 1, 0, *late), (5, 2, 0, 2, *late)]
@@ -251,6 +258,7 @@ def test_kaplan_meier_with_censoring_and_the_edge_of_a_day(run):
 def test_the_page_effect_is_twice_the_lift_when_half_the_treated_see_the_page(run):
     wrongly_served = [(user, MONDAY, TREATMENT, "old_page", int(user < 155)) for user in range(150, 200)]
     log = arm_of(range(100), CONTROL, 10) + arm_of(range(100, 150), TREATMENT, 15) + wrongly_served
+    log.append((99, MONDAY - DAY, "holdout", "new_page", 1))
     # Less the effect of 0.2, both halves of the treated average 0.1, with variances 0.21 and 0.09.
     expected = (1, 100, 100, 50, 10.0, 0.5, 20.0, 200 * math.sqrt((0.09 + 0.15) / 100))
     assert_rows(run("complier_page_effect", {catalog.PORTFOLIO_EXPOSURES: in_experiment(1, log)}), [expected])
