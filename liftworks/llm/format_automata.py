@@ -23,6 +23,7 @@ _TO_SYMBOLS = bytes.maketrans(ALPHABET.encode(), bytes(range(_END)))
 
 # The chance that each state sets aside for symbols it has not seen.
 _SURPRISE = 0.001
+_CELLS_AT_ONCE = 500_000
 
 
 class _State:
@@ -61,24 +62,29 @@ class FormatAutomata:
 
     def __init__(self, automata: Mapping[str, tuple[Sequence, Sequence]]):
         self.names = list(automata)
-        moves = [np.reshape(table, (-1, _SYMBOLS)) for table, _ in automata.values()]
-        self._starts = np.cumsum([0, *map(len, moves)])[:-1]
-        self._moves = np.concatenate([table + start for table, start in zip(moves, self._starts, strict=True)])
-        self._bits = np.concatenate([np.reshape(table, (-1, _SYMBOLS)) for _, table in automata.values()])
+        moves = [np.ravel(table) for table, _ in automata.values()]
+        # A state is kept as the place of its row in the flattened tables.
+        self._starts = np.cumsum([0, *(table.size for table in moves)])[:-1]
+        self._moves = np.concatenate([own * _SYMBOLS + start for own, start in zip(moves, self._starts, strict=True)])
+        self._bits = np.concatenate([np.ravel(table) for _, table in automata.values()])
 
     def bits(self, values: Sequence[str]) -> np.ndarray:
         """Minus the binary log-likelihood of each whole value, by row, under each automaton, by column."""
         symbols = np.frombuffer(b"".join(map(_encode, values)), np.uint8)
-        lengths = np.array([len(value) + 1 for value in values], np.int64)
+        ends = np.cumsum([len(value) + 1 for value in values], dtype=np.int64)
         bits = np.zeros((len(values), len(self.names)))
-        rows, places = np.arange(len(values)), np.cumsum(lengths) - lengths
+        rows, places = np.arange(len(values)), np.append(0, ends)[:-1]
         states = np.tile(self._starts, (len(values), 1))
         while len(rows):
-            symbol = symbols[places]
-            bits[rows] += self._bits[states, symbol[:, None]]
-            goes_on = symbol < _END
-            states = self._moves[states, symbol[:, None]][goes_on]
-            rows, places = rows[goes_on], places[goes_on] + 1
+            # Read on until the shortest value ends, noting the table cells that are passed.
+            steps = min((ends[rows] - places).min(), _CELLS_AT_ONCE // states.size + 1)
+            cells = symbols[places + np.arange(steps)[:, None], None] + np.zeros_like(states)
+            for step in cells:
+                step += states
+                states = self._moves.take(step)
+            bits[rows] += self._bits.take(cells).sum(axis=0)
+            goes_on = places + steps < ends[rows]
+            rows, places, states = rows[goes_on], places[goes_on] + steps, states[goes_on]
         return bits
 
 
