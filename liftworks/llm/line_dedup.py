@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftworks.llm.components import connected_components
-from liftworks.llm.frames import bit_blocks, identity, pack, unpack
+from liftworks.llm.frames import bit_blocks, identity, pack, uniform_draw, unpack
 from liftworks.llm.skew import join_back, summarise
-from liftworks.operators.joins import key_filter
+from liftworks.operators.joins import JoinLimits, hot_keys, key_filter
 from liftworks.sources.workspace import Store, checkpoint_as_table, scratch_tables
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _MAX_AGREEING_BLOCKS = 5
+_STRETCH_WORDS = 250
 
 
 def deduplicate_lines(
@@ -63,7 +64,7 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     key = ("partition", "no_id", "id", "digest", "line", "line_digest")
     nibbles, halves = f"{0x1111_1111_1111_1111}L", f"{2**32 + 1}L"
     hashes = (f"if(first + {n} < size(words), xxhash64(words[first + {n}]), 0L) AS hash_{n}" for n in range(7))
-    few_votes = (" + ".join(f"((hash_{n} >> {bit}) & {nibbles})" for n in range(7)) + f" AS few_{bit}" for bit in range(4))
+    few = (" + ".join(f"((hash_{n} >> {bit}) & {nibbles})" for n in range(7)) + f" AS few_{bit}" for bit in range(4))
     votes = (f"sum((few_{bit % 4} >> {bit - bit % 4}) & (15 * {halves})) AS votes_{bit}" for bit in range(32))
     # With the bias added, bit 30 of a lane is set exactly if over half of the words voted for it.
     bias = f"({2**30 - 1} - (sum(voters) >> 1)) * {halves} AS bias"
@@ -75,33 +76,45 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
         .selectExpr(*key, "words", "explode_outer(sequence(0, greatest(size(words) - 1, 0), 7)) AS first")
         .selectExpr(*key, "least(size(words) - first, 7) AS voters", *hashes)
         .where(F.col("voters") > 0)
-        .selectExpr(*key, "voters", *few_votes)
+        .selectExpr(*key, "voters", *few)
         .groupBy(*key)
         .agg(*map(F.expr, (bias, *votes)))
         .selectExpr("struct(no_id, id, digest) AS doc", "line", "line_digest AS digest", f"{majorities} AS fingerprint")
     )
 
 
-def close_fingerprints(prints: DataFrame, max_distance: int, agreeing_blocks: int | None = None) -> DataFrame:
+def close_fingerprints(
+    prints: DataFrame, max_distance: int, agreeing_blocks: int | None = None, tile_size: int = 4096
+) -> DataFrame:
     """Each pair `(fingerprint, other)` of distinct fingerprints at most `max_distance` bits apart, once.
 
     Any number of `agreeing_blocks` finds the same pairs. More of them mean more copies of each
     fingerprint but wider join keys. By default there are just enough for about one fingerprint a key.
+    A key with over `tile_size` fingerprints is cut into tiles, and each pair of tiles is joined apart.
     """
-    if agreeing_blocks is None:
-        count, choices = prints.count(), range(1, _MAX_AGREEING_BLOCKS)
-        agreeing_blocks = next((n for n in choices if count <= 2 ** (64 * n / (max_distance + n))), _MAX_AGREEING_BLOCKS)
-    masks = F.lit([sum(blocks) for blocks in combinations(bit_blocks(max_distance + agreeing_blocks), agreeing_blocks)])
-    masks = masks.cast("array<long>")
-
-    keyed = prints.select("fingerprint", F.explode(masks).alias("mask"))
-    others = keyed.select(F.col("fingerprint").alias("other"), F.col("mask").alias("other_mask"))
-    own, other, mask, other_mask = map(F.col, ("fingerprint", "other", "mask", "other_mask"))
-    # One number as the key sorts far faster than two.
-    same_key = F.xxhash64(mask, own.bitwiseAND(mask)) == F.xxhash64(other_mask, other.bitwiseAND(other_mask))
-    difference = own.bitwiseXOR(other)
-    pairs = keyed.join(others.hint("merge"), same_key & (own < other) & (F.bit_count(difference) <= max_distance))
-    return pairs.select("fingerprint", "other").distinct()
+    agreeing_blocks = agreeing_blocks or _enough_blocks(prints.count(), max_distance)
+    masks = [sum(blocks) for blocks in combinations(bit_blocks(max_distance + agreeing_blocks), agreeing_blocks)]
+    keyed = prints.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
+    keyed = keyed.select("fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key"))
+
+    # One fingerprint in a hundred is enough to tell the crowded keys. Tiles change no result.
+    probed = keyed.where(uniform_draw(F.col("fingerprint")) < 0.01).groupBy("key").agg(F.sum(F.lit(100)).alias("size"))
+    crowded = F.broadcast(hot_keys(probed, ["key"], "size", JoinLimits(rows_per_salt=tile_size)).toDF("key", "tiles"))
+    tiles, partner = F.coalesce("tiles", F.lit(1)), F.col("partner")
+    tile = F.pmod(F.xxhash64("fingerprint"), tiles)
+    cell = F.xxhash64("key", F.least(tile, partner), F.greatest(tile, partner))
+    tiled = keyed.join(crowded, "key", "left").withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    tiled = tiled.select("fingerprint", cell.alias("cell"))
+
+    own, other = F.col("own.fingerprint"), F.col("other.fingerprint")
+    pairs = tiled.alias("own").join(tiled.alias("other").hint("merge"), "cell")
+    close = pairs.where((own < other) & (F.bit_count(own.bitwiseXOR(other)) <= max_distance))
+    return close.select(own, other.alias("other")).distinct()
+
+
+def _enough_blocks(count: int, max_distance: int) -> int:
+    suffice = (blocks for blocks in range(1, _MAX_AGREEING_BLOCKS) if count <= 2 ** (64 / (max_distance / blocks + 1)))
+    return next(suffice, _MAX_AGREEING_BLOCKS)
 
 
 def _words(line: Column) -> Column:
@@ -137,10 +150,19 @@ def _as_other(lines: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs of lines that few enough edits separate, as links."""
-    length, other_length = F.length("spelling"), F.length("other_spelling")
-    allowed = F.floor((1 - min_similarity) * F.greatest(length, other_length) + 1e-9).cast("int")
-    edits = F.call_function("levenshtein", F.col("spelling"), F.col("other_spelling"), allowed)
-    similar = pairs.where((F.col("node") != F.col("other_node")) & (F.abs(length - other_length) <= allowed) & (edits >= 0))
+    own, other = F.col("spelling"), F.col("other_spelling")
+    longest = F.greatest(F.length(own), F.length(other))
+    allowed = F.floor((1 - min_similarity) * longest + 1e-9).cast("int")
+
+    def add_stretch(edits: Column, start: Column) -> Column:
+        return edits + F.levenshtein(*(F.substring(line, start, _STRETCH_WORDS) for line in (own, other)))
+
+    # Editing stretch by stretch is one way to edit. If that suffices, very long lines skip the quadratic search.
+    in_stretches = F.aggregate(F.sequence(F.lit(1), longest, F.lit(_STRETCH_WORDS)), F.lit(0), add_stretch)
+    is_similar = F.when((longest > 4 * _STRETCH_WORDS) & (in_stretches <= allowed), True).otherwise(
+        F.call_function("levenshtein", own, other, allowed) >= 0
+    )
+    similar = pairs.where((F.col("node") != F.col("other_node")) & is_similar)
     return similar.select("node", F.col("other_node").alias("other"))
 
 

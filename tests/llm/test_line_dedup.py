@@ -51,7 +51,10 @@ def all_pairs_dedup(documents: list[tuple], max_distance: int = 3) -> list[tuple
         doc_id: [line for number, line in enumerate(own) if (doc_id, number) in keepers or not normalised(line)]
         for doc_id, own in lines.items()
     }
-    return [(n, "\n".join(staying[n]) if own else None, len(own), len(own) - len(staying[n])) for n, own in lines.items()]
+    return [
+        (doc_id, "\n".join(staying[doc_id]) if own else None, len(own), len(own) - len(staying[doc_id]))
+        for doc_id, own in lines.items()
+    ]
 
 
 def test_kept_lines_equal_those_of_all_pairs(spark, corpus_dir):
@@ -82,7 +85,21 @@ def test_any_number_of_blocks_finds_every_close_pair_once(spark, max_distance, a
     assert_rows(found, [pair for pair in combinations(prints, 2) if bit_distance(*pair) <= max_distance])
 
 
+def test_a_crowded_key_is_joined_in_tiles_without_losing_a_pair(spark):
+    prints = range(1024)
+    found = close_fingerprints(local_rows(spark, zip(prints), "fingerprint long"), 2, tile_size=100)
+    assert_rows(found, [pair for pair in combinations(prints, 2) if bit_distance(*pair) <= 2])
+
+
+def test_very_long_lines_are_compared_whole(docs_of):
+    rng = random.Random(3)
+    line = words(rng, 3000)
+    variants = [line, line[1:] + line[:1], line[200:] + line[:200], line[:1500] + rng.sample(line[1500:], 1500)]
+    result = deduplicate_lines(docs_of(map(" ".join, variants)))
+    assert_rows(result.select("doc_id", "n_removed"), enumerate([0, 1, 1, 0]))
+
+
 def test_case_punctuation_blank_lines_and_repeated_rows(spark):
-    rows = [(None, "Read more\nOwn"), (2, "READ, more!\r\n\n---\nAgain\nagain\n---"), (3, "Twice\n"), (3, "Twice\n"), (4, None)]
+    rows = [(None, "Read more\nOwn"), (2, "READ, more!\r\n\n---\nAgain\nagain\n---"), *[(3, "Twice\n")] * 2, (4, None)]
     expected = [(None, "Own", 2, 1), (2, "READ, more!\r\n\n---\nAgain\n---", 6, 1), (3, "Twice\n", 2, 0), (3, "", 2, 1)]
     assert_rows(deduplicate_lines(local_rows(spark, rows, "doc_id long, text string")), [*expected, (4, None, 0, 0)])
