@@ -61,7 +61,7 @@ class AdditiveModel:
     @classmethod
     def from_json(cls, text: str) -> AdditiveModel:
         saved = json.loads(text)
-        terms = (Term(tuple(axes), tuple(map(np.array, edges)), np.array(table)) for axes, edges, table in saved["terms"])
+        terms = (Term(tuple(axes), tuple(map(np.array, cuts)), np.array(table)) for axes, cuts, table in saved["terms"])
         return cls(saved["intercept"], tuple(terms))
 
 

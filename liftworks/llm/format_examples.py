@@ -6,6 +6,7 @@ import random
 import string
 from collections.abc import Iterator
 
+_DIGITS = string.digits
 _HEX = "0123456789abcdef"
 _BASE32 = string.ascii_uppercase + "234567"
 _BASE62 = string.ascii_letters + string.digits
@@ -34,7 +35,7 @@ def starter_examples(per_format: int, seed: int = 0) -> Iterator[tuple[str, bool
         return run(string.ascii_lowercase, *range(2, 12))
 
     def number() -> str:
-        return run(string.digits, 1, 2, 3, 4)
+        return run(_DIGITS, 1, 2, 3, 4)
 
     def numbered(word: str) -> str:
         return rng.choice([word, word, word, word.title(), word + number(), number()])
@@ -44,7 +45,7 @@ def starter_examples(per_format: int, seed: int = 0) -> Iterator[tuple[str, bool
         "aws_access_key": lambda: rng.choice(["AKIA", "ASIA"]) + run(_BASE32, 16),
         "github_token": lambda: f"gh{run('pousr', 1)}_{run(_BASE62, 36)}",
         "google_api_key": lambda: "AIza" + run(_BASE62 + "_-", 35),
-        "slack_token": lambda: f"xox{run('bp', 1)}-{run(string.digits, 12)}-{run(string.digits, 13)}-{run(_BASE62, 24)}",
+        "slack_token": lambda: f"xox{run('bp', 1)}-{run(_DIGITS, 12)}-{run(_DIGITS, 13)}-{run(_BASE62, 24)}",
         "stripe_key": lambda: f"{run('sr', 1)}k_{rng.choice(['live', 'test'])}_{run(_BASE62, 24)}",
         "web_token": lambda: f"eyJ{run(_BASE62, 33)}.eyJ{run(_BASE62, 40, 70)}.{run(_BASE62 + '_-', 43)}",
         "hex_key": lambda: run(_HEX, 32, 40, 64),
@@ -52,7 +53,7 @@ def starter_examples(per_format: int, seed: int = 0) -> Iterator[tuple[str, bool
         "base64_key": lambda: run(_BASE62 + rng.choice(["+/", "_-"]), *range(20, 70)) + run("=", 0, 0, 1, 2),
     }
     harmless = {
-        "number": lambda: run(string.digits, *range(16, 70)),
+        "number": lambda: run(_DIGITS, *range(16, 70)),
         "grouped_number": lambda: run(".-/", 1).join(number() for _ in range(rng.randint(4, 7))),
         "uuid": lambda: "-".join(run(_HEX, length) for length in (8, 4, 4, 4, 12)),
         "upper_uuid": lambda: "-".join(run(_HEX.upper(), length) for length in (8, 4, 4, 4, 12)),

@@ -60,7 +60,7 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     word_sets = [(label, set(_words(template))) for label, texts in templates.items() for template in texts]
-    listed = [_Template(label, words, math.ceil(round(threshold * len(words), 9))) for label, words in word_sets if words]
+    listed = [_Template(label, own, math.ceil(round(threshold * len(own), 9))) for label, own in word_sets if own]
     if sum(len(template.words) for template in listed) > _MAX_TEMPLATE_WORDS:
         raise ValueError(f"scan for at most {_MAX_TEMPLATE_WORDS} words of templates at a time")
     vocabulary = sorted({word for template in listed for word in template.words})
@@ -113,7 +113,8 @@ def _scan(docs: DataFrame, vocabulary: list[str], phrases: Mapping[str, str], do
 
 def _mentions(phrase: list[str], label: str) -> Column:
     words = F.col("words")
-    starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda n: F.slice(words, n + 1, len(phrase)) == F.lit(phrase))
+    numbers = F.sequence(F.lit(0), F.size(words) - 1)
+    starts = F.filter(numbers, lambda number: F.slice(words, number + 1, len(phrase)) == F.lit(phrase))
     places = F.transform(starts, lambda start: F.struct(start.cast("long").alias("word"), F.lit(label).alias("label")))
     return F.when(F.col("spaced").contains(" ".join(phrase)), places).otherwise(F.array())
 
@@ -145,8 +146,9 @@ def _containment_join(blocks: DataFrame, listed: Sequence[_Template], order: lis
     )
     # Most blocks are too short for any template or hold no indexed word, and need not even be put in order.
     least_needed = min((template.needed for template in listed), default=1)
-    indexed = {word for _, words, needed in listed for word in sorted(words, key=rank_of.get)[: len(words) - needed + 1]}
-    hopeful = blocks.where((F.size("words") >= least_needed) & F.exists("words", lambda word: word.isin(sorted(indexed))))
+    prefixes = (sorted(words, key=rank_of.get)[: len(words) - needed + 1] for _, words, needed in listed)
+    indexed = sorted(set().union(*prefixes))
+    hopeful = blocks.where((F.size("words") >= least_needed) & F.exists("words", lambda word: word.isin(indexed)))
     ranks = F.sort_array(F.transform("words", lambda word: F.array_position(_literal(order, "array<string>"), word)))
     probes = hopeful.select("doc", "block", ranks.alias("ranks"))
     probes = probes.select("*", prefix("ranks", least_needed).alias("at", "rank"))

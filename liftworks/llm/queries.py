@@ -4,7 +4,8 @@
     benchmark (item_id, text)                          embeddings (vec_id, embedding)
 
 Every query gives the operator's full result, with spans, ids and texts condensed into checksums where
-that makes two runs easy to compare.
+that makes two runs easy to compare. Where plain SQL can state a result, the constant `<NAME>_SQL`
+beside the query does, in DuckDB's dialect.
 """
 
 from __future__ import annotations
@@ -90,6 +91,26 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH worded AS (
+    SELECT is_item, id, regexp_extract_all(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, * FROM benchmark)),
+placed AS (SELECT is_item, id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded),
+ahead AS (
+    SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS run
+    FROM placed),
+windows AS (SELECT id::VARCHAR AS item, len(run) AS size, run FROM ahead WHERE is_item AND len(run) = least(n, 10)),
+hits AS (
+    SELECT id, item, unnest(range(place, place + size)) AS place
+    FROM (SELECT id, place, size, run[:size] AS run FROM ahead, (SELECT DISTINCT size FROM windows) WHERE NOT is_item)
+    JOIN windows USING (size, run))
+SELECT id AS doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM worded LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY id, n_words"""
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, read them back, and give each one's place, length and checksum."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -125,10 +146,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", to_integers(F.col("embedding")).alias("vector"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", to_integers(F.col("embedding")))
     return top_k_search(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding))
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM (SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
+      FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)
+QUALIFY rank <= 5"""
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one, exactly or nearly."""
     return deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -144,5 +175,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, and whether that suffices to keep it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return score_quality(docs, quality_model(spark, docs, data_dir)).select(
-        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
     )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from liftworks.functions.rows import record
 from liftworks.llm.format_automata import ALPHABET, FormatAutomata, learn_automaton
 from liftworks.llm.format_examples import starter_examples
 from liftworks.llm.frames import bounded_slices, broadcast_model, map_texts, pack, unpack
@@ -65,7 +66,7 @@ def label_by_rules(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def learn_formats(examples: DataFrame, max_examples: int = 1000, max_length: int = 200) -> SecretFormats:
-    """Infer an automaton for each of up to 256 formats in `(format, is_secret, value)`, each in its own task.
+    """Infer an automaton for each of up to 256 formats in `(format, is_secret, value)`, as a Spark job.
 
     A format is learned from a sample that bounds the task: at most `max_examples` of its distinct
     values, chosen by hash, among those of at most `max_length` characters. Rows with a null, and
@@ -110,9 +111,9 @@ def redact(text: Column, secrets: Column, placeholder: str = "[SECRET]") -> Colu
     def cover(so_far: Column, span: Column) -> Column:
         before = F.concat(text.substr(so_far["end"] + 1, span["start"] - so_far["end"]), F.lit(placeholder))
         added = F.when(span["start"] >= so_far["end"], before).otherwise("")
-        return F.struct(F.concat(so_far["text"], added).alias("text"), F.greatest(so_far["end"], span["end"]).alias("end"))
+        return record({"text": F.concat(so_far["text"], added), "end": F.greatest(so_far["end"], span["end"])})
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
+    start = record({"text": "", "end": 0})
     return F.aggregate(secrets, start, cover, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
 
 
@@ -136,7 +137,7 @@ def _learn(examples: pa.Table) -> pa.Table:
 
 def _spans(texts: Sequence[str], formats: SecretFormats, min_bits: float) -> list[list[tuple]]:
     spans = [[(*span, None) for span in _rule_spans(text)] for text in texts]
-    candidates = [(found, match) for found, text in zip(spans, texts, strict=True) for match in _CANDIDATE.finditer(text)]
+    candidates = [(own, match) for own, text in zip(spans, texts, strict=True) for match in _CANDIDATE.finditer(text)]
     values = [match[0] for _, match in candidates]
     as_secret = formats.secret.bits(values)
     evidence = formats.harmless.bits(values).min(axis=1) - as_secret.min(axis=1)

@@ -20,6 +20,7 @@ import os
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack
+from functools import partial
 from itertools import accumulate, chain, groupby
 
 import numpy as np
@@ -29,6 +30,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from liftworks.llm.frames import bounded_slices, broadcast_model
 from liftworks.llm.stream_vbyte import control_size, decode, encode
@@ -39,7 +41,10 @@ from liftworks.sources.workspace import scratch_tables
 
 _FORMAT_FILE, _INDEX = "format.json", "index"
 _ENCODED = "doc_id long, range int, place long, offset long, n_tokens long, ids binary, counts map<long, long>"
-_INDEXED = "doc_id long, start long, n_tokens long, part string, control_at long, data_at long, data_size long"
+_INDEXED = pa.schema(
+    (name, pa.string() if name == "part" else pa.int64())
+    for name in ("doc_id", "start", "n_tokens", "part", "control_at", "data_at", "data_size")
+)
 _TEXT_BYTES_AT_ONCE = 20_000_000
 _TOKENS_AT_ONCE = 2_000_000
 _BUFFER_BYTES = 1 << 20
@@ -66,19 +71,20 @@ def write_token_files(
     )
     order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    tokenized = ordered.mapInArrow(lambda batches: _tokenize(batches, shared.value, end_id, id_limit), _ENCODED)
     # A row of ids is some kilobytes, so a default batch of them would be tens of megabytes.
     with scratch_tables(spark) as store, scoped_settings(spark, {"spark.sql.parquet.columnarReaderBatchSize": "512"}):
-        encoded = store(ordered.mapInArrow(lambda batches: _tokenize(batches, shared.value, end_id, id_limit), _ENCODED))
+        encoded = store(tokenized)
         ids_by_rank, starts = _ids_by_rank(encoded, id_limit), _range_starts(encoded)
         folder.create(_FORMAT_FILE, json.dumps({"end_id": end_id, "ids_by_rank": ids_by_rank.tolist()}))
         ranks = np.argsort(ids_by_rank).astype(np.uint32)
-        index = encoded.drop("counts").mapInArrow(lambda batches: _write_parts(batches, uri, ranks, starts), _INDEXED)
-        index.write.parquet(folder.child(_INDEX))
+        write = partial(_write_parts, uri=uri, ranks=ranks, starts=starts)
+        encoded.drop("counts").mapInArrow(write, from_arrow_schema(_INDEXED)).write.parquet(folder.child(_INDEX))
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """The index of a folder of token files. `start` counts the ids of all documents before this one."""
-    return spark.read.schema(_INDEXED).parquet(Folder(spark, path).child(_INDEX))
+    return spark.read.schema(from_arrow_schema(_INDEXED)).parquet(Folder(spark, path).child(_INDEX))
 
 
 def read_token_files(spark: SparkSession, path: str, index: DataFrame | None = None, packed: bool = False) -> DataFrame:
@@ -90,11 +96,10 @@ def read_token_files(spark: SparkSession, path: str, index: DataFrame | None = N
     uri, ids_by_rank = folder.uri, np.array(json.loads(folder.read_text(_FORMAT_FILE))["ids_by_rank"], "<u4")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in (batch[part] for part in bounded_slices(batch["n_tokens"].to_numpy(), _TOKENS_AT_ONCE)):
-                ids = [ids_by_rank.take(ranks) for ranks in _read_ranks(uri, rows.to_pylist())]
-                column = pa.array([row.tobytes() for row in ids]) if packed else pa.array(ids, pa.list_(pa.int32()))
-                yield rows.select(["doc_id", "start"]).append_column("ids", column)
+        for rows in _by_tokens(batches):
+            ids = [ids_by_rank.take(ranks) for ranks in _read_ranks(uri, rows.to_pylist())]
+            column = pa.array([row.tobytes() for row in ids]) if packed else pa.array(ids, pa.list_(pa.int32()))
+            yield rows.select(["doc_id", "start"]).append_column("ids", column)
 
     # The index is small beside what it stands for, so Spark must not size the tasks by it.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -103,6 +108,11 @@ def read_token_files(spark: SparkSession, path: str, index: DataFrame | None = N
     return dealt.mapInArrow(read, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 
+def _by_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[part] for part in bounded_slices(batch["n_tokens"].to_numpy(), _TOKENS_AT_ONCE))
+
+
 def _id_type(id_limit: int) -> str:
     return "<u2" if id_limit <= 1 << 16 else "<u4"
 
@@ -159,8 +169,7 @@ def _write_parts(
 ) -> Iterator[pa.RecordBatch]:
     """Write a pair of files for each unbroken run of documents, and give its index once they are closed."""
     files, root = FileSystem.from_uri(uri)
-    slices = (batch[part] for batch in batches for part in bounded_slices(batch["n_tokens"].to_numpy(), _TOKENS_AT_ONCE))
-    rows = enumerate(chain.from_iterable(rows.to_pylist() for rows in slices))
+    rows = enumerate(chain.from_iterable(batch.to_pylist() for batch in _by_tokens(batches)))
     for _, run in groupby(rows, key=lambda numbered: (numbered[1]["range"], numbered[1]["place"] - numbered[0])):
         index, part, control_at, data_at = [], None, 0, 0
         with ExitStack() as opened:
@@ -176,9 +185,7 @@ def _write_parts(
                 index.append((row["doc_id"], start, row["n_tokens"], part, control_at, data_at, len(data)))
                 control_at += control_file.write(control)
                 data_at += data_file.write(data)
-        names = [field.split()[0] for field in _INDEXED.split(",")]
-        columns = zip(names, zip(*index, strict=True), strict=True)
-        yield pa.record_batch({name: pa.array(values, "string" if name == "part" else "int64") for name, values in columns})
+        yield pa.record_batch(list(zip(*index, strict=True)), schema=_INDEXED)
 
 
 def _read_ranks(uri: str, index: Iterable[Mapping]) -> Iterator[np.ndarray]:

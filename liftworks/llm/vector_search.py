@@ -57,7 +57,8 @@ def top_k_search(
     )
 
     def tiles(side: DataFrame, own: str, other: str, others: int) -> DataFrame:
-        return side.withColumnRenamed("block", own).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+        every_other = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
+        return side.withColumnRenamed("block", own).withColumn(other, every_other)
 
     # A tile is little data and much work, so Spark must not merge tasks by their size.
     tasks = min(vector_blocks * query_blocks, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -59,15 +59,16 @@ def corpus() -> dict[str, list[tuple]]:
         f"{prose(rng, 1)} {' '.join(items[1].split()[3:12])} {prose(rng, 1)} solo",
         prose(rng, 600, 80),
         "x" * 30_000,
-        *(None, None, "", "", " \t\r\n\x0b\x0c", "one", "One two", "a\x00b\x1fc d  e\u0085 f", "日本語 の 文 。"),
+        *(None, None, "", "", " \t\r\n\x0b\x0c", "one", "One two", "a\x00b\x1fc\u00a0d\u2003 e\u0085 f", "日本語 の 文 。"),
         f'😀 é token = "{key}" AKIA{"Q7" * 8} AKIA123 PassWord:abc12 api_key\' : \'ab/cd+ef= {key[:23]}',
-        "token: token: abcdefg, ſecret=abcdefgh, toKen=abcdefgh, secret\t=abcdefgh, APIKEY=password=hunter22",
-        "CC-BY cc by by cc\nby. The Apache License and the MIT-license; GNU General Public\nLicense. xcc by mit licenses",
-        "It's  here <|endoftext|>  <|endoftext|>, don't.\r\n\n  Two.. ,,a,b.c 　 é\n",
+        "token: token: abcdefg, \u017fecret=abcdefgh, to\u212aen=abcdefgh, secret\t=abcdefgh, APIKEY=password=hunter22",
+        "CC-BY cc by by cc\nby. The Apache License and the MIT-license; GNU General Public\nLicense.",
+        "xcc by mit licenses",
+        "It's  here <|endoftext|>  <|endoftext|>, don't.\r\n\n  Two.. ,,a,b.c \u3000 é\n",
     ]
     good = len(texts)
     texts += [junk(rng) for _ in range(60)]
-    sources = ["hot"] * 6 + ["a", "B", "é", "😀", "￿", "", None]
+    sources = ["hot"] * 6 + ["a", "B", "é", "😀", "\uffff", "", None]
     ids = rng.sample(range(-50, 10**4), len(texts) - 1) + [2**62]
     documents = [
         (doc_id, text, rng.choice(["en", "en", "de", None]), rng.choice(sources), text and len(text) or None)

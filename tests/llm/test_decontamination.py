@@ -11,10 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from liftworks.llm.decontamination import MatchLimits, decontaminate, find_contamination
-from liftworks.llm.queries import benchmark_contamination, read_table
+from liftworks.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination, read_table
 from liftworks.llm.suffix_automaton import SuffixAutomaton
 from liftworks.sources.readers import local_rows
-from tests.compare import assert_rows, executed_plan
+from tests.compare import assert_matches_sql, assert_rows, executed_plan
 from tests.llm.brute_force import alphanumeric_words
 from tests.llm.made_up import read_rows, words
 
@@ -50,6 +50,7 @@ def test_hits_equal_a_lookup_of_every_window(spark, corpus_dir):
     result = benchmark_contamination(spark, corpus_dir)
     assert "Exchange" not in executed_plan(result)
     assert_rows(result, expected)
+    assert_matches_sql(result, BENCHMARK_CONTAMINATION_SQL, corpus_dir)
 
 
 def test_a_benchmark_split_over_several_automata_gives_the_same(spark, odd_corpus):

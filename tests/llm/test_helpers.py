@@ -70,7 +70,7 @@ def _benchmark(docs):
     [
         (lambda docs: assign_shards(docs, 3), {"shard", "slot"}),
         (lambda docs: scan_secrets(docs, learn_formats(common_formats(docs.sparkSession, 5))), {"secrets"}),
-        (lambda docs: find_contamination(docs, _benchmark(docs)), {"n_words", "n_hit", "item_ids", "spans", "contaminated"}),
+        (lambda docs: find_contamination(docs, _benchmark(docs)), "n_words n_hit item_ids spans contaminated".split()),
         (lambda docs: decontaminate(docs, _benchmark(docs)), set()),
         (lambda docs: plan_mix(docs, {"web": 1.0}, size="doc_id"), {"source_size", "target", "rate", "copies"}),
         (drop_near_duplicates, set()),

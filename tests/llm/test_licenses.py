@@ -42,7 +42,8 @@ def test_phrases_and_labels_equal_a_direct_search(spark, corpus_dir):
         matches = all_matches(text, LICENSE_TEMPLATES, 0.9)
         labels = [",".join(sorted(found)) for found in (base, base | {label for _, label, _ in matches})]
         score = max((share for _, _, share in matches), default=0.0)
-        expected.append((doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), *labels, score))
+        first, last = min(starts, default=None), max(starts, default=None)
+        expected.append((doc_id, len(words), len(places), first, last, *labels, score))
     assert_rows(document_licenses(spark, corpus_dir), expected)
 
 
@@ -56,7 +57,8 @@ def test_no_filter_loses_a_match(docs_of, threshold):
     templates = {f"label{number}": [sentence(12), sentence(5)] for number in range(10)}
     texts = ["\n\n".join(sentence(25) for _ in range(4)) for _ in range(100)]
     found = scan_licenses(docs_of(texts), templates, threshold).orderBy("doc_id").collect()
-    assert [list(map(tuple, row.matches)) for row in found] == [all_matches(text, templates, threshold) for text in texts]
+    expected = [all_matches(text, templates, threshold) for text in texts]
+    assert [list(map(tuple, row.matches)) for row in found] == expected
     assert any(row.matches for row in found)
 
 

@@ -40,7 +40,8 @@ def totals(rows, column, amount) -> Counter:
 
 
 def test_each_source_gives_about_its_target(spark, corpus_dir):
-    documents = [(*key, len(spaced_words(text))) for *key, text in read_rows(corpus_dir, "documents", "doc_id", "source", "text")]
+    texts = read_rows(corpus_dir, "documents", "doc_id", "source", "text")
+    documents = [(doc_id, source, len(spaced_words(text))) for doc_id, source, text in texts]
     lengths = defaultdict(list)
     for _, source, size in documents:
         lengths[source].append(size)
@@ -59,7 +60,7 @@ def bilingual(spark):
     """The source to be up-weighted is mostly German, so weights alone would shift the languages."""
     rng = random.Random(8)
     shares = [("web", 0.2)] * 5000 + [("books", 0.6)] * 2000 + [(None, 0.4)] * 1000
-    rows = [(n, source, "de" if rng.random() < de else "en", rng.randint(1, 400)) for n, (source, de) in enumerate(shares)]
+    rows = [(n, own, "de" if rng.random() < de else "en", rng.randint(1, 400)) for n, (own, de) in enumerate(shares)]
     return local_rows(spark, rows, SCHEMA)
 
 

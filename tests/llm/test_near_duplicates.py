@@ -25,12 +25,15 @@ def plain_simhash(text: str | None) -> int:
 
 def test_groups_equal_those_of_all_pairs(spark, corpus_dir):
     prints = {doc_id: plain_simhash(text) for doc_id, text in read_rows(corpus_dir, "documents", "doc_id", "text")}
-    roots = smallest_reachable(prints, (pair for pair in combinations(prints, 2) if bit_distance(*map(prints.get, pair)) <= 3))
+    close = (pair for pair in combinations(prints, 2) if bit_distance(*map(prints.get, pair)) <= 3)
+    roots = smallest_reachable(prints, close)
     expected = [(doc_id, f"{value:016x}", roots[doc_id]) for doc_id, value in prints.items()]
     assert_rows(near_duplicate_documents(spark, corpus_dir), expected)
 
 
-@pytest.mark.parametrize(("max_distance", "tile_size"), [(0, 512), (1, 512), (2, 512), (3, 512), (3, 2), (4, 3), (6, 512)])
+@pytest.mark.parametrize(
+    ("max_distance", "tile_size"), [(0, 512), (1, 512), (2, 512), (3, 512), (3, 2), (4, 3), (6, 512)]
+)
 def test_signatures_connect_exactly_the_close_fingerprints(spark, max_distance, tile_size):
     prints = clustered_fingerprints(random.Random(max_distance))
     with scratch_tables(spark) as store:

@@ -31,7 +31,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, odd_corpus):
     benchmark = read_table(spark, odd_corpus, "benchmark")
     leaking = {row.doc_id for row in find_contamination(tables[2], benchmark).where("contaminated").collect()}
     assert leaking and find_contamination(tables[3], benchmark).where("contaminated").isEmpty()
-    assert_rows([row for row in clean if row.doc_id not in leaking], [row for row in unique if row.doc_id not in leaking])
+    assert_rows(*([row for row in rows if row.doc_id not in leaking] for rows in (clean, unique)))
     assert all(row.n_chars == len(row.text) for row in clean if row.doc_id in leaking)
 
     assert set(mixed) <= set(clean) and max(Counter(mixed).values()) == 2
@@ -48,7 +48,8 @@ def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus):
 
 
 def test_stages_take_null_and_repeated_rows_and_clashing_columns(spark, tmp_path):
-    rows = [(None,) * 5, (None, "no id at all here", None, None, None), *[(1, "one text twice over", "en", "a", 19)] * 2]
+    rows = [(None,) * 5, (None, "no id at all here", None, None, None)]
+    rows += [(1, "one text twice over", "en", "a", 19)] * 2
     folder = made_up.write_tables(tmp_path, {"documents": rows})
     docs = read_table(spark, folder, "documents").selectExpr("*", "1 AS row", "2 AS size", "3 AS copies", "4 AS score")
     for _, stage in corpus_pipeline.STAGES:

@@ -32,7 +32,7 @@ def test_held_out_documents_of_both_labels_are_classified_right(spark, corpus_di
 
 def test_held_out_labels_and_other_columns_never_reach_a_score(spark, odd_corpus, tmp_path):
     tables = made_up.corpus()
-    tables["labels"] = [(doc_id, int(not label) if is_held_out(doc_id) else label) for doc_id, label in tables["labels"]]
+    tables["labels"] = [(n, int(not label) if is_held_out(n) else label) for n, label in tables["labels"]]
     tables["documents"] = [(doc_id, text, "xx", "other", 0) for doc_id, text, *_ in reversed(tables["documents"])]
     changed = made_up.write_tables(tmp_path, tables)
     assert_rows(document_quality(spark, changed), document_quality(spark, odd_corpus).collect())

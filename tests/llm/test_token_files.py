@@ -24,7 +24,7 @@ from liftworks.sources.readers import local_rows
 from tests.compare import assert_rows
 from tests.llm.made_up import read_rows
 
-FRAGMENTS = [*" \n\t\r.,'!a1Zé×日😀 \u0085 　\x00\x1f", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'!a1Zé×日😀\u00a0\u0085\u2003\u3000\x00\x1f", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

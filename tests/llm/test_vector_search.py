@@ -11,10 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from liftworks.llm.impact_index import ImpactIndex
-from liftworks.llm.queries import nearest_vectors
+from liftworks.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
 from liftworks.llm.vector_search import top_k_search
 from liftworks.sources.readers import local_rows
-from tests.compare import assert_rows, executed_plan
+from tests.compare import assert_matches_sql, assert_rows, executed_plan
 from tests.llm.made_up import read_rows
 
 
@@ -39,9 +39,16 @@ def test_nearest_vectors_equal_scoring_every_pair(spark, corpus_dir):
     result = nearest_vectors(spark, corpus_dir)
     assert "Broadcast" not in executed_plan(result) and "Cartesian" not in executed_plan(result)
     assert_rows(result, all_pairs_top(vectors, [row for row in vectors if row[0] % 50 == 0], 5))
+    assert_matches_sql(result, NEAREST_VECTORS_SQL, corpus_dir)
 
 
-@given(st.integers(0, 10**6), st.integers(1, 200), st.integers(0, 6), st.sampled_from([1, 3, 300, 10**9]), st.integers(1, 7))
+@given(
+    seed=st.integers(0, 10**6),
+    rows=st.integers(1, 200),
+    width=st.integers(0, 6),
+    largest=st.sampled_from([1, 3, 300, 10**9]),
+    k=st.integers(1, 7),
+)
 @settings(max_examples=200, deadline=None, database=None)
 def test_the_index_is_exact_for_any_block(seed, rows, width, largest, k):
     rng = np.random.default_rng(seed)
@@ -66,8 +73,10 @@ def test_tiles_merge_to_the_same_result_with_ties_repeats_and_ragged_rows(spark,
     rng = np.random.default_rng(1)
     vectors = [(n, rng.integers(-2, 3, rng.integers(0, 4)).tolist()) for n in range(60)]
     unusable = [(None, [9, 9]), (90, None), (91, [9, None])]
-    rows = local_rows(spark, vectors + vectors[:9] + unusable, "vec_id long, vector array<long>").selectExpr("*", "1 AS block")
-    assert_rows(top_k_search(rows, rows, k, exclude_self, block_rows=16), all_pairs_top(vectors, vectors, k, exclude_self))
+    rows = local_rows(spark, vectors + vectors[:9] + unusable, "vec_id long, vector array<long>")
+    rows = rows.selectExpr("*", "1 AS block", "2 AS score")
+    expected = all_pairs_top(vectors, vectors, k, exclude_self)
+    assert_rows(top_k_search(rows, rows, k, exclude_self, block_rows=16), expected)
 
 
 def test_scores_that_could_overflow_are_refused():
