@@ -139,7 +139,8 @@ def passing_rows(rows: DataFrame, checks: Sequence[Check], set_aside: Callable[[
     for check in checks:
         if check.kind == UNIQUE:
             key, repeated = [*check.within, check.column], check_unique(set_aside(check), check.column, check.within)
-            rows = salted_join(rows, repeated, key, hot_keys(repeated, key, "n_records"), "left_anti").select(rows.columns)
+            hot = hot_keys(repeated, key, "n_records")
+            rows = salted_join(rows, repeated, key, hot, "left_anti").select(rows.columns)
         else:
             rows = rows.where(~_breaks_alone(rows, check))
     return rows
@@ -155,7 +156,8 @@ def sift_rows(rows: DataFrame, checks: Sequence[Check], repeats: Mapping[Check,
         if check.kind == UNIQUE:
             copies = f"_copies_{index}"
             repeated = (repeats or {}).get(check) or check_unique(rows, check.column, check.within)
-            counted = CountedKeys(repeated.withColumnRenamed("n_records", copies), [*check.within, check.column], copies)
+            key = [*check.within, check.column]
+            counted = CountedKeys(repeated.withColumnRenamed("n_records", copies), key, copies)
             marked = counted.join(marked, "left", add=[copies])
             breaks.append(F.col(copies).isNotNull())
         else:

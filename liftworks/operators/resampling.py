@@ -119,7 +119,7 @@ def probability_to_beat(counts: DataFrame, threshold_pp: float = PRACTICAL_LIFT_
 
     @F.pandas_udf("better double, meaningful double")
     def integrate(rows: pd.DataFrame) -> pd.DataFrame:
-        control, treatment = (posterior(rows[[f"n_{arm}"]].to_numpy(), rows[[f"conv_{arm}"]].to_numpy()) for arm in ARMS)
+        control, treatment = (posterior(rows[[f"n_{arm}"]].values, rows[[f"conv_{arm}"]].values) for arm in ARMS)
         is_narrower = (treatment[0] <= control[0]).ravel()
         chances = {
             name: np.where(is_narrower, exceeds(treatment, control, margin), 1 - exceeds(control, treatment, -margin))

@@ -140,7 +140,8 @@ def time_to_conversion(log: DataFrame) -> DataFrame:
     arm, at_risk, conversions = Window.partitionBy("experiment_group"), F.col("at_risk"), F.col("conversions")
     surviving = F.product(1 - conversions / at_risk).over(arm.orderBy("day_no"))
     spread = F.sum(F.try_divide(conversions / at_risk, at_risk - conversions)).over(arm.orderBy("day_no"))
-    return days.withColumn("at_risk", F.sum(conversions + F.col("censored")).over(arm.orderBy(F.desc("day_no")))).select(
+    still_observed = F.sum(conversions + F.col("censored")).over(arm.orderBy(F.desc("day_no")))
+    return days.withColumn("at_risk", still_observed).select(
         "experiment_group",
         "day_no",
         "at_risk",

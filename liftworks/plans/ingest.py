@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from liftworks.operators import staging
 from liftworks.operators.deliveries import parse_records
-from liftworks.sources.catalog import EXPOSURES, PROFILES, STEP_SOURCES, USER_COUNTRIES, USER_ID, WAREHOUSE_SOURCES, Source
+from liftworks.sources.catalog import (
+    EXPOSURES,
+    PROFILES,
+    STEP_SOURCES,
+    USER_COUNTRIES,
+    USER_ID,
+    WAREHOUSE_SOURCES,
+    Source,
+)
 from liftworks.sources.tables import StoredTable
 
 ACCEPTED, REJECTED = "accepted", "rejected"

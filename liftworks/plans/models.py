@@ -114,7 +114,8 @@ class Models(dict[str, DataFrame]):
         if not self._is_text:
             return self
         parsed = Models(self.spark, lambda source: self[source.name])
-        parsed.update(zip(names, run_together(self.spark, (partial(self._stored, n, store) for n in names)), strict=True))
+        stored = run_together(self.spark, (partial(self._stored, name, store) for name in names))
+        parsed.update(zip(names, stored, strict=True))
         return parsed
 
     def _stored(self, name: str, store: Store) -> DataFrame:

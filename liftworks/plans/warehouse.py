@@ -157,6 +157,7 @@ def open_warehouse(spark: SparkSession, output_dir: str, sources: Models | None
         if status.exists() and status.note()["set_aside"]:
             applied = (Check(*names, tuple(values), tuple(within)) for *names, values, within in set_aside.note())
             failing = set_aside.read()
-            models.update({name: without_set_aside(models, name, own, failing) for name, own in by_model(applied).items()})
+            for name, its_checks in by_model(applied).items():
+                models[name] = without_set_aside(models, name, its_checks, failing)
         views = {model.name: models[model.name] for model in (*STAGING, *INTERMEDIATE)} | views
     return {name: publish_view(rows, name) for name, rows in views.items()}

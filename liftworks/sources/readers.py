@@ -61,8 +61,10 @@ def scan_delivered_files(spark: SparkSession, root: str) -> DataFrame:
     skip files of no bytes, so those are added from a listing, with an empty text.
     """
     pattern, path = "*/*.csv", F.col("path")
-    texts = spark.read.text(f"{root}/{pattern}", wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
-    empty = local_rows(spark, ((uri, "") for uri in Folder(spark, root).empty_files(pattern)), "path string, value string")
+    files = spark.read.text(f"{root}/{pattern}", wholetext=True)
+    texts = files.select(F.col("_metadata.file_path").alias("path"), "value")
+    skipped = [(uri, "") for uri in Folder(spark, root).empty_files(pattern)]
+    empty = local_rows(spark, skipped, "path string, value string")
     return texts.unionByName(empty).select(
         F.xxhash64(path).alias("file_id"),
         F.element_at(F.split(path, "/"), -2).alias("source_name"),

@@ -18,6 +18,7 @@ import math
 import re
 import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -181,7 +182,7 @@ class StoredTable:
         """The last version that was published, or the last before the given one."""
         limit = math.inf if before is None else before
         hundreds = (name for name in sorted(self._folder.names_in(_MARKERS), reverse=True) if int(name) * 100 < limit)
-        listed = (version for name in hundreds for version in _newest_first(self._folder.names_in(f"{_MARKERS}/{name}")))
+        listed = chain.from_iterable(_newest_first(self._folder.names_in(f"{_MARKERS}/{name}")) for name in hundreds)
         return next((version for version in listed if version.number < limit), None)
 
     def _next_number(self) -> int:
@@ -225,7 +226,8 @@ class StoredTable:
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         layout = self._layout(versions[-1])
-        schema, folders = StructType.fromJson(layout["schema"]), [self._folder.child(version.name) for version in versions]
+        schema = StructType.fromJson(layout["schema"])
+        folders = [self._folder.child(version.name) for version in versions]
         if not layout.get("partition_by"):
             return self._spark.read.schema(schema).parquet(*folders)
         # Spark finds partitions under one root at a time, and puts their columns last.

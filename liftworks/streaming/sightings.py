@@ -45,7 +45,11 @@ def sightings(
         .agg(
             *(F.min(stamp).alias(f"_first_{name}") for name, stamp in stamps.items()),
             *(F.max(stamp).alias(f"_last_{name}") for name, stamp in stamps.items()),
-            *(F.min(F.when(is_written(n), F.col(name))).alias(slot) for name in least for n, slot in enumerate(slots[name])),
+            *(
+                F.min(F.when(is_written(number), F.col(name))).alias(slot)
+                for name, own in slots.items()
+                for number, slot in enumerate(own)
+            ),
             *(F.min(name).alias(name) for name in carry),
         )
         .withColumn("_slots", _slots_of(now))

@@ -224,11 +224,16 @@ def test_marts_from_deliveries_equal_those_of_the_accepted_records(spark, data_d
         records = [values for file_id, _, values in _read_files(data_dir, source.name, fields) if file_id not in resent]
         tables[source] = [(*values, None)[: len(source.fields)] for values in records if values]
         counts = len(tables[source]), records.count(None), list(resent.values()).count(source.name)
-        expected += [(model.name, "all", "all", *pair) for pair in zip(("accepted", "rejected", "resent_files"), counts)]
+        metrics = zip(("accepted", "rejected", "resent_files"), counts, strict=True)
+        expected += [(model.name, "all", "all", *metric) for metric in metrics]
 
     folder, accepted = str(tmp_path / "out"), write_tables(tmp_path / "accepted", tables)
     account = build_from_deliveries(scan_parquet(spark, data_dir, catalog.CSV_FILES), folder)
-    marts = {FUNNEL_METRICS: FUNNEL_METRICS_SQL, FUNNEL_SEGMENTS: FUNNEL_SEGMENTS_SQL, EXPERIMENT_RESULTS: EXPERIMENT_RESULTS_SQL}
+    marts = {
+        FUNNEL_METRICS: FUNNEL_METRICS_SQL,
+        FUNNEL_SEGMENTS: FUNNEL_SEGMENTS_SQL,
+        EXPERIMENT_RESULTS: EXPERIMENT_RESULTS_SQL,
+    }
     for name, sql in marts.items():
         assert_matches_sql(read_mart(spark, f"{folder}/{name}"), sql, accepted)
     assert read_mart(spark, f"{folder}/quality_report").count() == 43
@@ -236,8 +241,9 @@ def test_marts_from_deliveries_equal_those_of_the_accepted_records(spark, data_d
     for step, _, users, *_ in run_sql(FUNNEL_METRICS_SQL, accepted).fetchall():
         expected.append((FUNNEL_METRICS, step, "all", "users", users))
     for row in run_sql(FUNNEL_SEGMENTS_SQL, accepted).fetchall():
-        expected += [(FUNNEL_SEGMENTS, *row[:2], step.users, users) for step, users in zip(FUNNEL, row[2:6], strict=True)]
+        expected += [(FUNNEL_SEGMENTS, *row[:2], step.users, n) for step, n in zip(FUNNEL, row[2:6], strict=True)]
     cohorts = f"SELECT experiment_group, country, count(*), sum(converted) FROM ({EXPERIMENT_RESULTS_SQL}) GROUP BY ALL"
     for *cohort, users, conversions in run_sql(cohorts, accepted).fetchall():
-        expected += [(EXPERIMENT_RESULTS, *cohort, "users", users), (EXPERIMENT_RESULTS, *cohort, "conversions", conversions)]
+        expected.append((EXPERIMENT_RESULTS, *cohort, "users", users))
+        expected.append((EXPERIMENT_RESULTS, *cohort, "conversions", conversions))
     assert_rows(account, expected)

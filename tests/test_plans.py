@@ -155,7 +155,8 @@ def test_funnel_reports_deliver_their_side_tables_in_order(spark, models_of, tmp
     assert all(str(tmp_path) in file for rows in tables.values() for file in rows.inputFiles())
 
     with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        stored = {name: read_mart(spark, f"{tmp_path}/{name}") for name in reports.deliver(spark, tables, str(tmp_path))}
+        reports.deliver(spark, tables, str(tmp_path))
+    stored = {name: read_mart(spark, f"{tmp_path}/{name}") for name in tables}
     assert len(stored["dropoff_table"].inputFiles()) > 1
     assert [row["Users"] for row in stored["dropoff_table"].collect()] == [8, 5, 4, 2]
     assert [row.gender for row in stored["gender_choices"].collect()] == ["female", "male"]
@@ -188,7 +189,8 @@ def test_an_export_replaces_the_one_before(spark, models_of, tmp_path):
     results, path = models_of(SMALL_SHOP)[EXPERIMENT_RESULTS], str(tmp_path)
     (tmp_path / "_notes.txt").write_text("not the export's")
     exports.export_arm_cohort(results, path, "control")
-    returned, expected = exports.export_arm_cohort(results, path, "treatment", "UK"), [(2, "treatment", "new_page", 1, "UK")]
+    returned = exports.export_arm_cohort(results, path, "treatment", "UK")
+    expected = [(2, "treatment", "new_page", 1, "UK")]
     for rows in (returned, spark.read.parquet(path), spark.read.parquet(path, recursiveFileLookup=True)):
         assert_rows(rows, expected)
     assert pq.read_table(path).num_rows == 1 and (tmp_path / "_notes.txt").exists()
@@ -241,7 +243,12 @@ def test_a_new_session_opens_all_twelve_models_without_the_rows_set_aside(spark,
 
 @pytest.mark.parametrize(
     ("build", "sources"),
-    [(build_warehouse, 7), (marts.build_funnel_metrics, 4), (marts.build_funnel_segments, 5), (marts.build_experiment_results, 2)],
+    [
+        (build_warehouse, 7),
+        (marts.build_funnel_metrics, 4),
+        (marts.build_funnel_segments, 5),
+        (marts.build_experiment_results, 2),
+    ],
 )
 def test_a_build_parses_each_csv_source_once(csv_models, tmp_path, build, sources):
     with stored_plans() as plans:

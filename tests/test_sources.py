@@ -111,7 +111,8 @@ def test_a_numbered_version_is_written_once(spark, tmp_path):
 @pytest.mark.parametrize("partition_by", [(), ["key"]])
 def test_upserts_follow_a_dict_through_compactions(spark, tmp_path, partition_by):
     table, expected = StoredTable(spark, tmp_path, partition_by, fan_in=2), {}
-    loads = ({1: "a", 2: "b", 9: None}, {2: "c", 3: "d"}, {1: None, 2: "e"}, {1: "f", 3: None}, {}, {2: None}, {3: "g"}, {1: None})
+    loads = [{1: "a", 2: "b", 9: None}, {2: "c", 3: "d"}, {1: None, 2: "e"}, {1: "f", 3: None}, {}, {2: None}]
+    loads += [{3: "g"}, {1: None}]
     for changes in loads:
         rows = local_rows(spark, changes.items(), "key long, value string")
         table.upsert(rows, ["key"], delete_where=F.col("value").isNull())

@@ -192,7 +192,8 @@ def test_a_running_job_stores_each_batch_as_it_comes(spark, tmp_path):
 
 
 def test_every_other_batch_writes_a_slot_that_this_one_leaves_alone(spark):
-    millis = F.explode(F.lit([0, 2**42 - 1, *range(2**40 - 100, 2**40 + 100), *range(1_800_000_000_000, 1_800_000_000_200)]))
+    moments = [0, 2**42 - 1, *range(2**40 - 100, 2**40 + 100), *range(1_800_000_000_000, 1_800_000_000_200)]
+    millis = F.explode(F.lit(moments))
     slots = [mask for (mask,) in spark.range(1).select(millis).select(_slots_of(F.timestamp_millis("col"))).collect()]
     assert len(set(slots)) == 402 and all(other & ~own for own in slots for other in slots if other != own)
 
