@@ -27,10 +27,12 @@ def unpack(packed: DataFrame, /, **outputs: Column) -> DataFrame:
     return packed.select(*columns.values())
 
 
-def identity(id_column: str, text_column: str) -> Column:
+def identity(docs: DataFrame, id_column: str, text_column: str) -> Column:
     """A key that is never null, orders documents by id with nulls last, and tells apart texts under one id."""
-    doc_id = F.col(id_column)
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), F.xxhash64(text_column).alias("digest"))
+    doc_id, ((_, id_type),) = F.col(id_column), docs.select(id_column).dtypes
+    # This is the type that it has after a trip through Parquet. A join that had to cast it would shuffle twice.
+    stored_type = f"struct<no_id: boolean, id: {id_type}, digest: long>"
+    return F.struct(doc_id.isNull(), doc_id, F.xxhash64(text_column)).cast(stored_type)
 
 
 def uniform_draw(*values: Column) -> Column:

@@ -42,7 +42,7 @@ def deduplicate_lines(
     """
     if not 0 <= max_distance < 32 or not 0 <= min_similarity <= 1:
         raise ValueError("max_distance must lie between 0 and 31, and min_similarity between 0 and 1")
-    texts = docs.select(identity(doc_id, text).alias("doc"), F.col(text).alias("text"))
+    texts = docs.select(identity(docs, doc_id, text).alias("doc"), F.col(text).alias("text"))
     with scratch_tables(docs.sparkSession) as store:
         lines = store(_distinct_lines(texts))
         prints = store(lines.groupBy("fingerprint").count())
@@ -200,7 +200,7 @@ def _untried_pairs(grouped: DataFrame, close: DataFrame) -> DataFrame:
 
 def _rewrite(docs: DataFrame, kept: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Put each text together again from its `kept` lines and those without words."""
-    joined = pack(docs, doc=identity(doc_id, text)).join(kept, "doc", "left")
+    joined = pack(docs, doc=identity(docs, doc_id, text)).join(kept, "doc", "left")
     is_first_copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc")) == 1
     lines, nothing = F.col("lines"), F.array().cast("array<int>")
     wordless = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(_WORD), number)))

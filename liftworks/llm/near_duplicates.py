@@ -73,7 +73,7 @@ def drop_near_duplicates(
         prints = store(_fingerprints(docs, shingle_words, doc_id, text))
         kept = _keepers(prints, max_distance, store).where(F.col("first") == F.col("keeper"))
         kept = checkpoint_as_table(kept.select(F.col("keeper").alias("doc")))
-    return unpack(pack(docs, doc=identity(doc_id, text)).dropDuplicates(["doc"]).join(kept, "doc", "left_semi"))
+    return unpack(pack(docs, doc=identity(docs, doc_id, text)).dropDuplicates(["doc"]).join(kept, "doc", "left_semi"))
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, store: Store, tile_size: int = 512) -> DataFrame:
@@ -106,7 +106,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, store: Store,
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int, doc_id: str, text: str) -> DataFrame:
-    return docs.select(identity(doc_id, text).alias("doc"), simhash(F.col(text), shingle_words).alias("fingerprint"))
+    fingerprint = simhash(F.col(text), shingle_words)
+    return docs.select(identity(docs, doc_id, text).alias("doc"), fingerprint.alias("fingerprint"))
 
 
 def _keepers(prints: DataFrame, max_distance: int, store: Store) -> DataFrame:

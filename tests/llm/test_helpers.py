@@ -22,6 +22,7 @@ from liftworks.llm.skew import with_group_totals
 from liftworks.session import scoped_settings
 from liftworks.sources.readers import local_rows
 from liftworks.sources.workspace import scratch_tables
+from tests.compare import executed_plan
 from tests.llm.brute_force import smallest_reachable
 
 CLASHING = "row doc block position shift salt found lines kept draw score slot copies n_words a.b".split()
@@ -61,6 +62,13 @@ def test_blocks_hold_every_bit_once(count):
     assert sum(mask % 2**64 for mask in bit_blocks(count)) == 2**64 - 1
 
 
+@pytest.mark.parametrize("operator", [drop_near_duplicates, deduplicate_lines])
+def test_removing_repeats_shuffles_the_texts_once(spark, docs_of, operator):
+    result = operator(docs_of(["some text", "some text"]).repartition(2))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert executed_plan(result).count("Exchange hashpartitioning") == 2
+
+
 def _benchmark(docs):
     return local_rows(docs.sparkSession, [(1, "unrelated item")], "item_id long, text string")
 
