@@ -5,7 +5,7 @@ Nothing else in the library imports this package. Its operators share these rule
 - A null text is an empty text, and every text is processed whole.
 - Columns that an operator does not name pass through it untouched, whatever they are called. A
   column that has the name of an output is replaced by that output.
-- Results do not depend on how the input is partitioned.
+- Results do not depend on how the input is partitioned, except among rows that share an id.
 """
 
 import sys

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from liftworks.functions.rows import total
 from liftworks.llm.frames import pack, uniform_draw, unpack
 from liftworks.llm.skew import with_position
-from liftworks.operators.joins import CountedKeys
+from liftworks.operators.joins import CountedKeys, busiest_keys
 from liftworks.sources.readers import local_rows
 from liftworks.sources.workspace import checkpoint_as_table, scratch_tables
 
@@ -102,6 +102,7 @@ def plan_mix(
         source=_label(F.col(source)),
         traits=F.array(*(_label(F.lit(name), F.col(name)) for name in mix.keep_shares)).cast("array<string>"),
         size=F.greatest(F.col(size).cast("long"), F.lit(0)),
+        id_hash=F.xxhash64(doc_id),
         draw=uniform_draw(F.lit(mix.seed), F.col(doc_id), F.col(size)),
     )
     weights = weights.groupBy(_label(F.col("source")).alias("source")).agg(F.sum("weight").alias("weight"))
@@ -119,7 +120,7 @@ def plan_mix(
     tilt_of = F.lit([0.0, *tilts.tolist()])
     tilt = F.aggregate(_numbered(list(traits)), F.lit(0.0), lambda so_far, number: so_far + tilt_of[number])
     rate = F.when(F.col("size") > 0, F.least(F.col("scale") * F.exp(tilt), F.lit(float(mix.max_copies)))).otherwise(0.0)
-    rounded = _with_copies(joined.withColumn("rate", rate).drop("traits", "scale"))
+    rounded = _with_copies(joined.withColumn("rate", rate).drop("traits", "scale"), busiest_keys(packed, ["id_hash"]))
     return unpack(rounded, **{name: F.col(name) for name in ("source_size", "target", "rate", "copies")})
 
 
@@ -241,12 +242,20 @@ def _solve_dual(sources: DataFrame, wanted: np.ndarray, mix: Mix) -> np.ndarray:
     return tilts.round(8)
 
 
-def _with_copies(rated: DataFrame) -> DataFrame:
-    """Round rates in blocks of about a thousand documents of one source, so that a hot source is split."""
-    block = F.pmod(F.xxhash64("draw"), F.ceil(F.col("docs") / _ROUNDING_BLOCK))
-    # Repeats of one row all fall into the same block, which is therefore cut again before Python sees it.
+def _with_copies(rated: DataFrame, hot_ids: DataFrame) -> DataFrame:
+    """Round rates in blocks of about a thousand documents of one source, so that a hot source is split.
+
+    The rows of an id that repeats thousands of times might all hash to one block. They are dealt by
+    where they were read instead, and any block that is still too large is cut before Python sees it.
+    """
+    marked = rated.join(F.broadcast(hot_ids.select("id_hash", F.lit(True).alias("is_hot"))), "id_hash", "left")
+    by_hash = F.pmod(F.xxhash64("draw"), F.ceil(F.col("docs") / _ROUNDING_BLOCK))
+    block = F.when(F.col("is_hot"), -1 - F.spark_partition_id()).otherwise(by_hash)
+    # Such blocks are alike, and with one draw would all round the same way. Golden-ratio steps even that out.
+    draw = F.when(F.col("is_hot"), (F.col("draw") + 0.618034 * F.spark_partition_id()) % 1).otherwise(F.col("draw"))
     place = F.row_number().over(Window.partitionBy("source", "block").orderBy("draw"))
-    blocks = rated.withColumn("block", block).withColumn("piece", F.floor(place / (2 * _ROUNDING_BLOCK)))
+    blocks = marked.withColumns({"block": block, "draw": draw})
+    blocks = blocks.withColumn("piece", F.floor(place / (2 * _ROUNDING_BLOCK)))
     schema = blocks.withColumn("copies", F.lit(None).cast("int")).schema
     return blocks.groupBy("source", "block", "piece").applyInArrow(_round_block, schema)
 

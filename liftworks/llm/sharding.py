@@ -16,24 +16,32 @@ from pyspark.sql import functions as F
 
 from liftworks.llm.frames import pack, uniform_draw, unpack
 from liftworks.llm.skew import with_position
+from liftworks.operators.joins import DEFAULT_LIMITS, JoinLimits, busiest_keys
+from liftworks.sources.workspace import checkpoint, checkpoint_as_table
 
 # A number of equal shards, numbered from 0, or the weight of each shard by its number.
 Shards = int | Mapping[int, float]
 
 _BLOCKS_PER_PARTITION = 16
+_LAST_BLOCKS = 1024
 
 
 def assign_shards(
-    rows: DataFrame, shards: Shards, key: str = "doc_id", spread_by: Sequence[str] = (), seed: int = 0
+    rows: DataFrame,
+    shards: Shards,
+    key: str = "doc_id",
+    spread_by: Sequence[str] = (),
+    seed: int = 0,
+    limits: JoinLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Add each row's `shard`, and its `slot` there, gapless from 0.
 
     The key's text, the shards and the seed alone decide the shard. Slots follow a hash of the key, so
     a shard read in slot order is shuffled. No shard is ever sorted by one task.
 
-    Rows with the same key, or with a null key, share a shard. Where a key can be very frequent, name
-    columns that tell its rows apart in `spread_by`: they are then numbered by many tasks, and lie
-    scattered in the shard. Rows alike in all these columns take consecutive slots.
+    Rows with the same key, or with a null key, share a shard. They lie scattered in it as far as the
+    `spread_by` columns tell them apart, and otherwise take consecutive slots in any order. Where over
+    `limits.rows_per_salt` rows are that alike, they come last in their shard, numbered by many tasks.
     """
     blocks = _BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(name).cast("string") for name in (key, *spread_by)]
@@ -46,6 +54,13 @@ def assign_shards(
         # A shard is cut in proportion to its weight, which makes at most `blocks` plus one block per shard.
         {"shard": F.col("winner.shard"), "block": F.floor(F.col("draw") * F.col("winner.share") * blocks)}
     )
+    hot = checkpoint(busiest_keys(placed, ["draw"], limits))
+    if not hot.isEmpty():
+        # Only their place tells these rows apart. Storing them fixes it for both passes of the numbering.
+        last_block = blocks + F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_LAST_BLOCKS))
+        block = F.when(F.col("is_hot"), last_block).otherwise(F.col("block"))
+        marked = placed.join(F.broadcast(hot.select("draw", F.lit(True).alias("is_hot"))), "draw", "left")
+        placed = checkpoint_as_table(marked.withColumn("block", block))
     numbered = with_position(placed, ["shard"], "block", [F.col("draw"), F.col("order")])
     return unpack(numbered, shard=F.col("shard"), slot=F.col("position"))
 

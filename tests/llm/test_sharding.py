@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from liftworks.llm.queries import document_shards
 from liftworks.llm.sharding import assign_shards, plan_moves, write_shards
+from liftworks.operators.joins import JoinLimits
 from liftworks.session import scoped_settings
 from liftworks.sources.readers import local_rows
 from tests.llm.made_up import read_rows
@@ -75,6 +76,16 @@ def test_repeated_and_null_keys_share_a_shard(spark, spread_by):
     assert_gapless(placed)
 
 
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark):
+    rows = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        placed = assign_shards(rows, 4, "key", limits=JoinLimits(rows_per_salt=100))
+        placed = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert len(placed) == 30_000 and len({row.shard for row in placed if row.key is None}) == 1
+    assert max(Counter(row.task for row in placed).values()) < 6_000
+    assert_gapless(placed)
+
+
 def test_written_shards_read_back_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(300), 3, "id"), str(tmp_path / "out"))
     files = sorted((tmp_path / "out" / "shard=1").glob("*.parquet"))
