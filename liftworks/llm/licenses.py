@@ -1,10 +1,12 @@
 """License detection as an exact set-similarity join, in DataFrame operations alone.
 
-A text block matches a template when it contains enough of the template's distinct words. Words are
-ordered by how many blocks of the whole corpus hold them, rarest first. A block that lacks all of a
-template's first few words cannot reach the threshold, so only those are indexed (the prefix filter).
-Length and positional filters discard more, and what is left is verified (Xiao et al., 2008). No
-filter loses a match.
+A text block matches a template when it contains enough of the template's distinct tokens. By default
+a token is two adjacent words, so that a notice's words scattered over a paragraph do not match it.
+
+Tokens are ordered by how many blocks of the whole corpus hold them, rarest first. A block that lacks
+all of a template's first few tokens cannot reach the threshold, so only those are indexed (the prefix
+filter). Length and positional filters discard more, and what is left is verified (Xiao et al., 2008).
+No filter loses a match.
 
 Words are runs of ASCII letters, digits and any non-ASCII characters, with A-Z lower-cased. A block
 ends at a blank line, or at a line break after the end of a sentence, so wrapped sentences stay whole.
@@ -29,20 +31,21 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _BLOCK_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)"
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
-# The templates are broadcast, and a count is collected for each of their words.
-_MAX_TEMPLATE_WORDS = 1_000_000
+# The templates are broadcast, and a count is collected for each of their tokens.
+_MAX_TEMPLATE_TOKENS = 1_000_000
 
 
 class _Template(NamedTuple):
     label: str
-    words: set[str]
+    tokens: set[str]
     needed: int
 
 
 def scan_licenses(
     docs: DataFrame,
     templates: Mapping[str, Sequence[str]] = LICENSE_TEMPLATES,
-    threshold: float = 0.9,
+    threshold: float = 0.8,
+    token_words: int = 2,
     phrases: Mapping[str, str] = LICENSE_PHRASES,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -56,17 +59,19 @@ def scan_licenses(
     - `labels`: those of both, distinct and sorted; `score`: the best match's containment, or 0.
 
     A text without words has empty lists. Rows with repeated or null ids each get their own result.
+    A template of fewer than `token_words` words has no tokens, and matches nothing.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    word_sets = [(label, set(_words(template))) for label, texts in templates.items() for template in texts]
-    listed = [_Template(label, own, math.ceil(round(threshold * len(own), 9))) for label, own in word_sets if own]
-    if sum(len(template.words) for template in listed) > _MAX_TEMPLATE_WORDS:
-        raise ValueError(f"scan for at most {_MAX_TEMPLATE_WORDS} words of templates at a time")
-    vocabulary = sorted({word for template in listed for word in template.words})
-    scanned = checkpoint_as_table(_scan(docs, vocabulary, phrases, doc_id, text))
-
-    blocks = scanned.select("doc", F.posexplode("blocks").alias("block", "words"))
+    if not 0 < threshold <= 1 or token_words < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and token_words positive")
+    token_sets = [(label, _tokens(one, token_words)) for label, texts in templates.items() for one in texts]
+    listed = [_Template(label, own, math.ceil(round(threshold * len(own), 9))) for label, own in token_sets if own]
+    if sum(len(template.tokens) for template in listed) > _MAX_TEMPLATE_TOKENS:
+        raise ValueError(f"scan for at most {_MAX_TEMPLATE_TOKENS} tokens of templates at a time")
+    vocabulary = sorted({token for template in listed for token in template.tokens})
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    scanned = checkpoint_as_table(_scan(texts, vocabulary, token_words, phrases))
+
+    blocks = scanned.select("doc", F.posexplode("blocks").alias("block", "tokens"))
     matches = _containment_join(blocks, listed, _rarest_first(blocks, vocabulary))
     match = F.struct("block", "label", "containment")
     per_doc = matches.groupBy("doc").agg(F.sort_array(F.collect_list(match)).alias("matches"))
@@ -86,28 +91,38 @@ def _words(text: str) -> list[str]:
     return re.findall(_WORD, text.translate(_ASCII_LOWER))
 
 
+def _tokens(text: str, token_words: int) -> set[str]:
+    words = _words(text)
+    return {" ".join(words[start : start + token_words]) for start in range(len(words) - token_words + 1)}
+
+
 def _literal(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def _scan(docs: DataFrame, vocabulary: list[str], phrases: Mapping[str, str], doc_id: str, text: str) -> DataFrame:
-    """Count words, find the phrases, and keep of each block only the words that some template has."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+def _scan(texts: DataFrame, vocabulary: list[str], token_words: int, phrases: Mapping[str, str]) -> DataFrame:
+    """Count words, find the phrases, and keep of each block only the tokens that some template has."""
+    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     blocks = F.transform(F.split(lowered, _BLOCK_END), lambda block: F.regexp_extract_all(block, F.lit(_WORD), 0))
-    split = docs.select(F.col(doc_id).alias("id"), blocks.alias("blocks")).withColumn("words", F.flatten("blocks"))
+    split = texts.select("id", blocks.alias("blocks")).withColumn("words", F.flatten("blocks"))
     split = split.withColumn("spaced", F.array_join("words", " "))
     found = [_mentions(words, label) for phrase, label in phrases.items() if (words := _words(phrase))]
     mentions = F.concat(_literal([], "array<struct<word: long, label: string>>"), *found)
+    first_words = sorted({token.split(" ")[0] for token in vocabulary})
+
+    def template_tokens(block: Column) -> Column:
+        def token_at(word: Column, start: Column) -> Column:
+            rest = (F.get(block, start + later) for later in range(1, token_words))
+            return F.when(word.isin(first_words), F.concat_ws(" ", word, *rest))
 
-    def template_words(block: Column) -> Column:
-        return F.array_distinct(F.filter(block, lambda word: word.isin(vocabulary)))
+        return F.array_distinct(F.filter(F.transform(block, token_at), lambda token: token.isin(vocabulary)))
 
     return split.select(
         F.monotonically_increasing_id().alias("doc"),
         "id",
         F.size("words").cast("long").alias("n_words"),
         F.sort_array(mentions).alias("mentions"),
-        F.transform("blocks", template_words).alias("blocks"),
+        F.transform("blocks", template_tokens).alias("blocks"),
     )
 
 
@@ -120,17 +135,17 @@ def _mentions(phrase: list[str], label: str) -> Column:
 
 
 def _rarest_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
-    """The templates' words, by the number of blocks that hold them."""
-    counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
-    return sorted(vocabulary, key=lambda word: counts.get(word, 0))
+    """The templates' tokens, by the number of blocks that hold them."""
+    counts = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
+    return sorted(vocabulary, key=lambda token: counts.get(token, 0))
 
 
 def _containment_join(blocks: DataFrame, listed: Sequence[_Template], order: list[str]) -> DataFrame:
-    """All `(doc, block, label, containment)` where a block has the `needed` number of a template's words."""
-    rank_of = {word: rank for rank, word in enumerate(order, 1)}
+    """All `(doc, block, label, containment)` where a block has the `needed` number of a template's tokens."""
+    rank_of = {token: rank for rank, token in enumerate(order, 1)}
     rows = [
-        {"template": number, "label": label, "needed": needed, "template_ranks": sorted(map(rank_of.get, words))}
-        for number, (label, words, needed) in enumerate(listed)
+        {"template": number, "label": label, "needed": needed, "template_ranks": sorted(map(rank_of.get, tokens))}
+        for number, (label, tokens, needed) in enumerate(listed)
     ]
     layout = "array<struct<template: int, label: string, needed: int, template_ranks: array<long>>>"
     templates = blocks.sparkSession.range(1, numPartitions=1).select(F.inline(_literal(rows, layout)))
@@ -144,23 +159,23 @@ def _containment_join(blocks: DataFrame, listed: Sequence[_Template], order: lis
         F.size("template_ranks").alias("template_size"),
         prefix("template_ranks", F.col("needed")).alias("template_at", "rank"),
     )
-    # Most blocks are too short for any template or hold no indexed word, and need not even be put in order.
+    # Most blocks are too short for any template or hold no indexed token, and need not even be put in order.
     least_needed = min((template.needed for template in listed), default=1)
-    prefixes = (sorted(words, key=rank_of.get)[: len(words) - needed + 1] for _, words, needed in listed)
+    prefixes = (sorted(tokens, key=rank_of.get)[: len(tokens) - needed + 1] for _, tokens, needed in listed)
     indexed = sorted(set().union(*prefixes))
-    hopeful = blocks.where((F.size("words") >= least_needed) & F.exists("words", lambda word: word.isin(indexed)))
-    ranks = F.sort_array(F.transform("words", lambda word: F.array_position(_literal(order, "array<string>"), word)))
+    hopeful = blocks.where((F.size("tokens") >= least_needed) & F.exists("tokens", lambda token: token.isin(indexed)))
+    ranks = F.sort_array(F.transform("tokens", lambda token: F.array_position(_literal(order, "array<string>"), token)))
     probes = hopeful.select("doc", "block", ranks.alias("ranks"))
     probes = probes.select("*", prefix("ranks", least_needed).alias("at", "rank"))
 
     block_rest, template_rest = F.size("ranks") - F.col("at") - 1, F.col("template_size") - F.col("template_at") - 1
     candidates = (
         probes.join(F.broadcast(index), "rank")
-        # Length filter: from this word on, the block must still have as many words as this template needs.
+        # Length filter: from this token on, the block must still have as many tokens as this template needs.
         .where(1 + block_rest >= F.col("needed"))
         .groupBy("doc", "block", "ranks", "template", "needed")
         .agg(F.count("*").alias("shared"), F.min(F.least(block_rest, template_rest)).alias("rest"))
-        # Positional filter: after the last shared prefix word, only the shorter remainder can still be shared.
+        # Positional filter: after the last shared prefix token, only the shorter remainder can still be shared.
         .where(F.col("shared") + F.col("rest") >= F.col("needed"))
     )
     overlap = F.size(F.array_intersect("ranks", "template_ranks"))

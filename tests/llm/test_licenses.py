@@ -17,14 +17,18 @@ from tests.llm.brute_force import alphanumeric_words
 from tests.llm.made_up import read_rows
 
 
-def all_matches(text: str | None, templates: dict, threshold: float) -> list[tuple]:
+def all_matches(text: str | None, templates: dict, threshold: float, token_words: int = 2) -> list[tuple]:
+    def tokens(part: str) -> set[tuple]:
+        words = alphanumeric_words(part)
+        return set(zip(*(words[skip:] for skip in range(token_words)), strict=False))
+
     blocks = re.split(r"(?<=[.!?])\r?\n|\n[ \t\r]*\n", text or "")
-    wanted = [(label, set(alphanumeric_words(one))) for label, texts in templates.items() for one in texts]
+    wanted = [(label, tokens(one)) for label, texts in templates.items() for one in texts]
     return sorted(
-        (number, label, len(words & block) / len(words))
-        for number, block in enumerate(set(alphanumeric_words(block)) for block in blocks)
-        for label, words in wanted
-        if words and Fraction(len(words & block), len(words)) >= Fraction(str(threshold))
+        (number, label, len(own & block) / len(own))
+        for number, block in enumerate(map(tokens, blocks))
+        for label, own in wanted
+        if own & block and Fraction(len(own & block), len(own)) >= Fraction(str(threshold))
     )
 
 
@@ -39,7 +43,7 @@ def test_phrases_and_labels_equal_a_direct_search(spark, corpus_dir):
             if words[start : start + len(phrase)] == phrase
         ]
         starts, base = [start for start, _ in places], {label for _, label in places}
-        matches = all_matches(text, LICENSE_TEMPLATES, 0.9)
+        matches = all_matches(text, LICENSE_TEMPLATES, 0.8)
         labels = [",".join(sorted(found)) for found in (base, base | {label for _, label, _ in matches})]
         score = max((share for _, _, share in matches), default=0.0)
         first, last = min(starts, default=None), max(starts, default=None)
@@ -47,8 +51,8 @@ def test_phrases_and_labels_equal_a_direct_search(spark, corpus_dir):
     assert_rows(document_licenses(spark, corpus_dir), expected)
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
-def test_no_filter_loses_a_match(docs_of, threshold):
+@pytest.mark.parametrize(("threshold", "token_words"), [(0.3, 1), (0.7, 1), (1.0, 1), (0.4, 2), (0.1, 3)])
+def test_no_filter_loses_a_match(docs_of, threshold, token_words):
     rng = random.Random(threshold)
 
     def sentence(longest: int) -> str:
@@ -56,8 +60,8 @@ def test_no_filter_loses_a_match(docs_of, threshold):
 
     templates = {f"label{number}": [sentence(12), sentence(5)] for number in range(10)}
     texts = ["\n\n".join(sentence(25) for _ in range(4)) for _ in range(100)]
-    found = scan_licenses(docs_of(texts), templates, threshold).orderBy("doc_id").collect()
-    expected = [all_matches(text, templates, threshold) for text in texts]
+    found = scan_licenses(docs_of(texts), templates, threshold, token_words).orderBy("doc_id").collect()
+    expected = [all_matches(text, templates, threshold, token_words) for text in texts]
     assert [list(map(tuple, row.matches)) for row in found] == expected
     assert any(row.matches for row in found)
 
@@ -69,5 +73,9 @@ def test_a_wrapped_and_reworded_notice_is_recognised_in_every_repeated_row(spark
     assert_rows(scan_licenses(docs).select("doc_id", "labels"), [(1, ["bsd"]), (1, ["bsd"]), (None, [])])
 
 
+def test_a_notices_words_in_another_order_match_nothing(docs_of):
+    assert scan_licenses(docs_of(["The rights of all who reserved a seat."])).first().labels == []
+
+
 def test_nothing_to_look_for_finds_nothing(docs_of):
     assert_rows(scan_licenses(docs_of(["MIT License"]), {}, phrases={}), [(0, 2, [], [], [], 0.0)])
