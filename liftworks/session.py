@@ -20,6 +20,9 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
         .config("spark.ui.enabled", "false")
         # Recording a Python call site for every column expression triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Jobs of many short queries otherwise spend much of their time compiling and describing plans again.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(settings or {}))
     )

@@ -1,4 +1,4 @@
-"""Comparing Spark results with expected rows and with SQL run by DuckDB."""
+"""Comparing Spark results with expected rows and with SQL run by DuckDB, and looking at how they came about."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 _SQL_TYPES = {
@@ -93,3 +93,11 @@ def scans(plans: Iterable[str], of: str) -> list[str]:
             cache_depth = depth if "InMemoryRelation" in line else math.inf
             found += [line] * ("FileScan" in line and of in line)
     return found
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Drop all shuffle output and cached blocks, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for blocks in spark._jsc.getPersistentRDDs().values():
+        blocks.unpersist(True)

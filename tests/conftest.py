@@ -20,9 +20,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # On tables this small, most time goes into compiling and describing plans.
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.maxMetadataStringLength": "1000",
         # No result may depend on the session's zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",

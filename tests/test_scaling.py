@@ -12,7 +12,7 @@ from liftworks.queries.cleaning import HEAVY_USER_REPORT_SQL, heavy_user_report
 from liftworks.queries.portfolio import PORTFOLIO_OVERLAP_SQL, portfolio_overlap
 from liftworks.session import scoped_settings
 from liftworks.sources.readers import local_rows
-from tests.compare import assert_matches_sql, assert_rows, executed_plan
+from tests.compare import assert_matches_sql, assert_rows, executed_plan, lose_executor_data
 
 NO_BROADCAST = JoinLimits(broadcast_rows=0, rows_per_salt=100)
 
@@ -76,10 +76,7 @@ def test_scans_read_only_the_columns_and_tables_in_use(spark, odd_dir, large_inp
 )
 def test_a_half_computed_result_survives_the_loss_of_all_that_executors_hold(spark, odd_dir, query, sql):
     result = query(spark, odd_dir)
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for blocks in spark._jsc.getPersistentRDDs().values():
-        blocks.unpersist(True)
+    lose_executor_data(spark)
     assert_matches_sql(result, sql, odd_dir)
 
 

@@ -136,12 +136,19 @@ def test_appends_are_compacted_and_what_this_run_superseded_can_be_released(spar
     assert table.unused_folders() == [str(of_another_run)]
 
 
-def test_scratch_tables_and_the_workspace_are_released_but_nothing_beside_them(spark):
+@pytest.fixture
+def own_shared_folder(spark, tmp_path):
+    with scoped_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with scoped_settings(spark, {"spark.checkpoint.dir": tmp_path.as_uri()}):
+            yield tmp_path
+
+
+def test_scratch_tables_and_the_workspace_are_released_but_nothing_beside_them(spark, own_shared_folder):
     def folder_of(rows):
         return Path(urlsplit(rows.inputFiles()[0]).path).parent
 
-    kept, foreign = folder_of(workspace.checkpoint_as_table(spark.range(1))), "liftworks/run-of-another-process"
-    foreign = Path(urlsplit(workspace.shared_folder(spark)).path, foreign)
+    kept = folder_of(workspace.checkpoint_as_table(spark.range(1)))
+    foreign = own_shared_folder / "liftworks" / "run-of-another-process"
     foreign.mkdir()
     with workspace.scratch_tables(spark) as store:
         passing = folder_of(store(spark.range(1)))
@@ -162,11 +169,9 @@ def test_output_goes_to_the_folder_that_the_session_names():
     assert workspace.new_folder(session, "marts").startswith(f"hdfs:///shared/liftworks/run-{workspace.RUN_ID}/marts-")
 
 
-def test_checkpoints_follow_a_folder_that_is_named_after_start_up(spark, tmp_path):
-    with scoped_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with scoped_settings(spark, {"spark.checkpoint.dir": tmp_path.as_uri()}):
-            workspace.checkpoint(spark.range(3))
-    assert list(tmp_path.glob("*/rdd-*"))
+def test_checkpoints_follow_a_folder_that_is_named_after_start_up(spark, own_shared_folder):
+    workspace.checkpoint(spark.range(3))
+    assert list(own_shared_folder.glob("*/rdd-*"))
 
 
 def test_a_cluster_must_name_a_shared_folder():
