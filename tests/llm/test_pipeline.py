@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import DataFrameWriter
+
 import corpus_pipeline
 from liftworks.llm.decontamination import find_contamination
 from liftworks.llm.near_duplicates import near_duplicate_groups
 from liftworks.llm.queries import document_quality, read_table
 from liftworks.sources.workspace import checkpoint_as_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, lose_executor_data
 from tests.llm import made_up
 from tests.llm.brute_force import spaced_words
 from tests.llm.test_sharding import assert_gapless
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, odd_corpus):
+def test_every_stage_acts_on_what_the_one_before_kept(spark, odd_corpus, monkeypatch):
     tables = [read_table(spark, odd_corpus, "documents")]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(checkpoint_as_table(stage(spark, tables[-1], odd_corpus)))
@@ -39,6 +41,12 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, odd_corpus):
     assert abs(sum(after) - 1.5 * sum(before)) < max(before)
     assert_rows([row[:5] for row in sharded], mixed)
     assert_gapless(sharded)
+
+    def write_after_a_loss(writer, *args, write=DataFrameWriter.parquet, **options):
+        lose_executor_data(spark)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_loss)
     assert_rows(corpus_pipeline.run(spark, odd_corpus), sharded)
 
 
@@ -55,3 +63,10 @@ def test_stages_take_null_and_repeated_rows_and_clashing_columns(spark, tmp_path
     for _, stage in corpus_pipeline.STAGES:
         docs = checkpoint_as_table(stage(spark, docs, folder))
     assert {tuple(row[:9]) for row in docs.collect()} == {(*row, 1, 2, 3, 4) for row in rows[1:]}
+
+
+def test_the_script_writes_shards(spark, tmp_path, monkeypatch):
+    folder = made_up.write_tables(tmp_path, {"documents": [(n, f"text {n} {n * n}", "en", "a", 9) for n in range(20)]})
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, f"{folder}/shards"])
+    corpus_pipeline.main()
+    assert spark.read.parquet(f"{folder}/shards").count() == 30
