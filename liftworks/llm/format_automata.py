@@ -24,6 +24,8 @@ _TO_SYMBOLS = bytes.maketrans(ALPHABET.encode(), bytes(range(_END)))
 # The chance that each state sets aside for symbols it has not seen.
 _SURPRISE = 0.001
 _CELLS_AT_ONCE = 500_000
+_LANES = 64
+_STRETCH = 256 * _LANES
 
 
 class _State:
@@ -75,18 +77,41 @@ class FormatAutomata:
         bits = np.zeros((len(values), len(self.names)))
         rows, places = np.arange(len(values)), np.append(0, ends)[:-1]
         states = np.tile(self._starts, (len(values), 1))
+        for row in np.flatnonzero(ends - places > _STRETCH):
+            while ends[row] - places[row] > _STRETCH:
+                cost, states[row] = self._read_in_lanes(symbols[places[row] :][:_STRETCH], states[row])
+                bits[row] += cost
+                places[row] += _STRETCH
         while len(rows):
-            # Read on until the shortest value ends, noting the table cells that are passed.
+            # Read on until the shortest value ends.
             steps = min((ends[rows] - places).min(), _CELLS_AT_ONCE // states.size + 1)
-            cells = symbols[places + np.arange(steps)[:, None], None] + np.zeros_like(states)
-            for step in cells:
-                step += states
-                states = self._moves.take(step)
+            cells, states = self._walk(symbols[places + np.arange(steps)[:, None]], states)
             bits[rows] += self._bits.take(cells).sum(axis=0)
             goes_on = places + steps < ends[rows]
             rows, places, states = rows[goes_on], places[goes_on] + steps, states[goes_on]
         return bits
 
+    def _walk(self, symbols: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read each column of symbols from its row of states: the table cells passed, and the states reached."""
+        cells = symbols[:, :, None] + np.zeros_like(states)
+        for step in cells:
+            step += states
+            states = self._moves.take(step)
+        return cells, states
+
+    def _read_in_lanes(self, stretch: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of a stretch of one long value, such as an embedded image, and the states after it.
+
+        Its lanes are read in step from guessed states, until each starts where the one before it ends.
+        Every round settles at least one more lane. Automata soon forget their start, so two mostly do.
+        """
+        lanes, starts = stretch.reshape(_LANES, -1).T.copy(), np.tile(states, (_LANES, 1))
+        while True:
+            cells, reached = self._walk(lanes, starts)
+            if np.array_equal(starts[1:], reached[:-1]):
+                return self._bits.take(cells).sum(axis=0).sum(axis=0), reached[-1]
+            starts[1:] = reached[:-1]
+
 
 def _encode(value: str) -> bytes:
     return value.encode().translate(_TO_SYMBOLS) + bytes([_END + min(len(value), _LONGEST_TOLD)])

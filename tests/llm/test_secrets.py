@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from liftworks.llm import format_automata
 from liftworks.llm.format_automata import FormatAutomata, learn_automaton
 from liftworks.llm.queries import document_secrets
 from liftworks.llm.secrets import common_formats, label_by_rules, learn_formats, redact, scan_secrets
@@ -65,6 +66,18 @@ def test_merging_keeps_a_fixed_prefix_and_folds_the_rest_into_a_loop():
     assert costs[0] == pytest.approx(20 * 3, abs=7) and min(costs[1:]) > costs[0] + 10
 
 
+def test_long_values_cost_the_same_in_lanes_as_symbol_by_symbol(monkeypatch):
+    rng = random.Random(4)
+    moves, bits = learn_automaton("key_" + random_text(rng, 20, "01234567") for _ in range(400))
+    # This one counts its symbols in a circle, and so never forgets where it started.
+    counting = np.zeros_like(moves) + np.roll(np.arange(len(moves)), -1)[:, None]
+    automata = FormatAutomata({"key": (moves, bits), "counting": (counting, bits)})
+    values = ["key_" + random_text(rng, length - 4, "01234567key_") for length in (24, 16_383, 16_384, 16_385, 50_000)]
+    in_lanes = automata.bits(values)
+    monkeypatch.setattr(format_automata, "_STRETCH", 10**9)
+    assert in_lanes == pytest.approx(automata.bits(values), rel=1e-10)
+
+
 def test_unannounced_credentials_are_found_by_their_format(docs_of, formats):
     rng = random.Random(99)
     shapes = {
