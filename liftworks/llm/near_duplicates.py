@@ -60,7 +60,7 @@ def near_duplicate_groups(
     """
     with scratch_tables(docs.sparkSession) as store:
         prints = store(_fingerprints(docs, shingle_words, doc_id, text))
-        grouped = join_back(prints, _keepers(prints, max_distance, store), ["fingerprint"], "doc")
+        grouped = join_back(prints, _keepers(prints, max_distance, store), ["fingerprint"], "place")
         named = grouped.select(F.col("doc.id").alias(doc_id), "fingerprint", F.col("keeper.id").alias("component_id"))
         return checkpoint_as_table(named)
 
@@ -106,13 +106,17 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, store: Store,
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int, doc_id: str, text: str) -> DataFrame:
-    fingerprint = simhash(F.col(text), shingle_words)
-    return docs.select(identity(docs, doc_id, text).alias("doc"), fingerprint.alias("fingerprint"))
+    """`(doc, fingerprint, place)`. Once stored, the place tells even repeated rows apart."""
+    return docs.select(
+        identity(docs, doc_id, text).alias("doc"),
+        simhash(F.col(text), shingle_words).alias("fingerprint"),
+        F.monotonically_increasing_id().alias("place"),
+    )
 
 
 def _keepers(prints: DataFrame, max_distance: int, store: Store) -> DataFrame:
     """Per distinct fingerprint: its `first` document, and the first of its whole component as `keeper`."""
-    distinct = store(summarise(prints, ["fingerprint"], "doc", first=F.min("doc")))
+    distinct = store(summarise(prints, ["fingerprint"], "place", first=F.min("doc")))
     roots = connected_components(fingerprint_links(distinct, max_distance, store), store)
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))

@@ -7,9 +7,11 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from liftworks.llm.near_duplicates import drop_near_duplicates, fingerprint_links
+from liftworks.llm.near_duplicates import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from liftworks.llm.queries import near_duplicate_documents
+from liftworks.session import scoped_settings
 from liftworks.sources.readers import local_rows
 from liftworks.sources.workspace import scratch_tables
 from tests.compare import assert_rows
@@ -56,3 +58,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = [(2, copied.replace("b", "B") + " more"), (5, first), (5, second), (None, nameless), (8, None)]
     rows = [*kept, (4, copied), (None, copied), (5, first), (None, nameless), (9, ""), (10, " ")]
     assert_rows(drop_near_duplicates(local_rows(spark, rows, "doc_id long, text string")), kept)
+
+
+def test_a_row_that_fills_the_table_is_grouped_by_many_tasks(spark):
+    docs = spark.range(4000, numPartitions=2).selectExpr("7L AS doc_id", "'page not found' AS text")
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        per_task = near_duplicate_groups(docs).groupBy(F.input_file_name(), "component_id").count().collect()
+    assert sum(row["count"] for row in per_task) == 4000
+    assert all(row.component_id == 7 and row["count"] < 1000 for row in per_task)
