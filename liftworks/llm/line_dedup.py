@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from liftworks.llm.components import connected_components
 from liftworks.llm.frames import bit_blocks, identity, pack, uniform_draw, unpack
-from liftworks.llm.skew import join_back, summarise
-from liftworks.operators.joins import JoinLimits, hot_keys, key_filter
-from liftworks.sources.workspace import Store, checkpoint_as_table, scratch_tables
+from liftworks.llm.skew import join_back, summarise, with_group_totals
+from liftworks.operators.joins import JoinLimits, busiest_keys, hot_keys, key_filter
+from liftworks.sources.workspace import Store, checkpoint, checkpoint_as_table, scratch_tables
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _MAX_AGREEING_BLOCKS = 5
@@ -198,16 +198,36 @@ def _untried_pairs(grouped: DataFrame, close: DataFrame) -> DataFrame:
     return join_back(_as_other(grouped), half, ["other", "other_root"], "other_node")
 
 
+def _with_kept_lines(docs: DataFrame, kept: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """`(row, kept)`, where only one of the rows with the same id and text has any lines `kept`.
+
+    Such rows meet in one task. Those of a very frequent id are therefore thinned to one beforehand.
+    """
+
+    def joined(rows: DataFrame) -> DataFrame:
+        is_first_copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc")) == 1
+        return rows.join(kept, "doc", "left").select("row", F.when(is_first_copy, F.col("kept")).alias("kept"))
+
+    packed = pack(docs, doc=identity(docs, doc_id, text), id_hash=F.xxhash64(doc_id))
+    hot = checkpoint(busiest_keys(packed, ["id_hash"]))
+    if hot.isEmpty():
+        return joined(packed)
+    frequent, others = (packed.join(F.broadcast(hot), "id_hash", how) for how in ("left_semi", "left_anti"))
+    numbered = checkpoint_as_table(frequent.withColumn("place", F.monotonically_increasing_id()))
+    marked = with_group_totals(numbered, ["doc"], "place", first=F.min("place"))
+    is_first = F.col("place") == F.col("first")
+    thinned = others.unionByName(marked.where(is_first).select(*others.columns))
+    return joined(thinned).unionByName(marked.where(~is_first).select("row"), allowMissingColumns=True)
+
+
 def _rewrite(docs: DataFrame, kept: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Put each text together again from its `kept` lines and those without words."""
-    joined = pack(docs, doc=identity(docs, doc_id, text)).join(kept, "doc", "left")
-    is_first_copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc")) == 1
     lines, nothing = F.col("lines"), F.array().cast("array<int>")
     wordless = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(_WORD), number)))
     split = (
-        joined.select("row", F.coalesce(F.when(is_first_copy, F.col("kept")), nothing).alias("kept"))
+        _with_kept_lines(docs, kept, doc_id, text)
         .withColumn("lines", F.split(F.col("row")[text], "\n"))
-        .withColumn("staying", F.sort_array(F.concat("kept", wordless)))
+        .withColumn("staying", F.sort_array(F.concat(F.coalesce("kept", nothing), wordless)))
     )
     n_lines, n_staying = (F.coalesce(F.array_size(name), F.lit(0)).cast("long") for name in ("lines", "staying"))
     rewritten = F.array_join(F.transform("staying", lambda number: lines[number]), "\n")

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
 from liftworks.llm.line_dedup import close_fingerprints, deduplicate_lines
 from liftworks.llm.queries import deduplicated_lines
+from liftworks.session import scoped_settings
 from liftworks.sources.readers import local_rows
 from tests.compare import assert_rows
 from tests.llm.brute_force import bit_distance, majority_bits, smallest_reachable
@@ -103,3 +106,19 @@ def test_case_punctuation_blank_lines_and_repeated_rows(spark):
     rows = [(None, "Read more\nOwn"), (2, "READ, more!\r\n\n---\nAgain\nagain\n---"), *[(3, "Twice\n")] * 2, (4, None)]
     expected = [(None, "Own", 2, 1), (2, "READ, more!\r\n\n---\nAgain\n---", 6, 1), (3, "Twice\n", 2, 0), (3, "", 2, 1)]
     assert_rows(deduplicate_lines(local_rows(spark, rows, "doc_id long, text string")), [*expected, (4, None, 0, 0)])
+
+
+def test_a_row_that_is_a_third_of_the_table_is_rewritten_by_many_tasks(spark):
+    docs = spark.range(6000, numPartitions=4).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id",
+        "if(id % 3 = 0 AND id > 0, 'Page not found\\n--', concat('line', id)) AS text",
+        "id AS place",
+    )
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    result = deduplicate_lines(docs)
+    with scoped_settings(spark, settings):
+        rows = result.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.place for row in rows) == list(range(6000))
+    repeated = Counter(row.text for row in rows if row.text != f"line{row.place}")
+    assert repeated == {"Page not found\n--": 1, "--": 1998}
+    assert max(Counter(row.task for row in rows).values()) < 1000
