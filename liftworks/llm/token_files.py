@@ -70,7 +70,9 @@ def write_token_files(
         F.col(doc_id).cast("long").alias("doc_id"), F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias("text")
     )
     order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Repeated rows differ only in where they were read, which lets a range end among them.
+    ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    ordered = ranges.drop("origin").sortWithinPartitions(*order)
     tokenized = ordered.mapInArrow(lambda batches: _tokenize(batches, shared.value, end_id, id_limit), _ENCODED)
     # A row of ids is some kilobytes, so a default batch of them would be tens of megabytes.
     with scratch_tables(spark) as store, scoped_settings(spark, {"spark.sql.parquet.columnarReaderBatchSize": "512"}):

@@ -99,3 +99,12 @@ def test_the_folder_is_ranked_ordered_and_readable_in_part(spark, tmp_path, byte
     assert [row.ids for row in read_token_files(spark, str(folder), some).orderBy("start").collect()] == expected[1::3]
     with pytest.raises(FileExistsError):
         write_token_files(docs, str(folder), byte_bpe, end_id=2)
+
+
+def test_a_row_that_fills_the_table_is_encoded_by_many_tasks(spark, tmp_path, byte_bpe):
+    docs = spark.range(4000, numPartitions=16).selectExpr("7L AS doc_id", "'page not found' AS text")
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(docs, str(tmp_path), byte_bpe, end_id=2)
+    ids = [*plain_ids(Tokenizer.from_file(byte_bpe), "page not found"), 2]
+    assert_rows(read_token_files(spark, str(tmp_path)), [(7, copy * len(ids), ids) for copy in range(4000)])
+    assert all(count <= 1000 for _, count in token_index(spark, str(tmp_path)).groupBy("part").count().collect())
