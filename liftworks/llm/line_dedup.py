@@ -63,7 +63,10 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     # The partition is in the key so that any number of repeated rows cannot overflow a lane.
     key = ("partition", "no_id", "id", "digest", "line", "line_digest")
     nibbles, halves = f"{0x1111_1111_1111_1111}L", f"{2**32 + 1}L"
-    hashes = (f"if(first + {n} < size(words), xxhash64(words[first + {n}]), 0L) AS hash_{n}" for n in range(7))
+    # The hashes are sorted, so a word votes once if it differs from the one before it.
+    is_new = (f"coalesce(word_{n + 1} != word_{n}, word_{n + 1} IS NOT NULL) AS new_{n}" for n in range(7))
+    voters = " + ".join(f"int(new_{n})" for n in range(7)) + " AS voters"
+    hashes = (f"if(new_{n}, word_{n + 1}, 0L) AS hash_{n}" for n in range(7))
     few = (" + ".join(f"((hash_{n} >> {bit}) & {nibbles})" for n in range(7)) + f" AS few_{bit}" for bit in range(4))
     votes = (f"sum((few_{bit % 4} >> {bit - bit % 4}) & (15 * {halves})) AS votes_{bit}" for bit in range(32))
     # With the bias added, bit 30 of a lane is set exactly if over half of the words voted for it.
@@ -71,11 +74,13 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     majorities = " | ".join(f"((((votes_{bit} + bias) >> 30) & {halves}) << {bit})" for bit in range(32))
     return (
         texts.select("doc.*", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .withColumns({"partition": F.spark_partition_id(), "words": _words(F.col("text"))})
-        .withColumns({"line_digest": F.xxhash64("words"), "words": F.array_distinct("words")})
+        .withColumns({"partition": F.spark_partition_id(), "words": _word_hashes(F.col("text"))})
+        .withColumns({"line_digest": F.xxhash64("words"), "words": F.sort_array("words")})
         .selectExpr(*key, "words", "explode_outer(sequence(0, greatest(size(words) - 1, 0), 7)) AS first")
-        .selectExpr(*key, "least(size(words) - first, 7) AS voters", *hashes)
-        .where(F.col("voters") > 0)
+        .where(F.col("first") < F.size("words"))
+        .selectExpr(*key, *(f"get(words, first + {n - 1}) AS word_{n}" for n in range(8)))
+        .selectExpr("*", *is_new)
+        .selectExpr(*key, voters, *hashes)
         .selectExpr(*key, "voters", *few)
         .groupBy(*key)
         .agg(*map(F.expr, (bias, *votes)))
@@ -117,13 +122,13 @@ def _enough_blocks(count: int, max_distance: int) -> int:
     return next(suffice, _MAX_AGREEING_BLOCKS)
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+def _word_hashes(line: Column) -> Column:
+    return F.transform(F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
 
 
 def _spelling(line: Column) -> Column:
     """A line with one character for each word, of a million, so that `levenshtein` counts edits of words."""
-    codes = F.transform(_words(line), lambda word: F.lpad(F.hex(F.pmod(F.hash(word), F.lit(2**20)) + 2**16), 8, "0"))
+    codes = F.transform(_word_hashes(line), lambda word: F.lpad(F.hex(F.pmod(word, F.lit(2**20)) + 2**16), 8, "0"))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
 
