@@ -16,6 +16,7 @@ from liftworks.llm.frames import bounded_slices
 
 _ID_LISTS = pa.list_(pa.uint32())
 _BYTES_PER_CALL = 4_000
+_REMEMBERED_BYTES = 32_000_000
 
 
 class BatchEncoder:
@@ -23,7 +24,8 @@ class BatchEncoder:
 
     A byte-level BPE tokenizer never lets a token reach from a word into the white space after it, nor
     from a letter into a full stop or comma. Texts are cut there, the distinct pieces are encoded, and
-    their ids are put together again. Any other tokenizer is given whole texts.
+    their ids are put together again. The first batches' pieces are remembered for later ones, up to a
+    fixed size. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, path: str):
@@ -33,6 +35,7 @@ class BatchEncoder:
         vocabulary = tokenizer.get_vocab()
         self.id_limit = max(vocabulary.values()) + 1
         self._can_cut = _is_plain_byte_level(json.loads(tokenizer.to_str()))
+        self._remembered = pa.array([], pa.string()), pa.array([], _ID_LISTS)
         # A byte-level vocabulary spells each byte as one character; added tokens are spelled as they are.
         self._token_bytes = np.zeros(self.id_limit, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -49,9 +52,18 @@ class BatchEncoder:
 
         pieces, first_pieces = _cut(texts)
         coded = pieces.dictionary_encode()
-        ids = self._encode_pieces(coded.dictionary).take(coded.indices)
+        ids = self._recall_or_encode(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
+    def _recall_or_encode(self, pieces: pa.Array) -> pa.ListArray:
+        known, known_ids = self._remembered
+        # A dictionary is in order of first appearance, so it begins with the known pieces.
+        coded = pa.concat_arrays([known, pieces]).dictionary_encode()
+        ids = pa.concat_arrays([known_ids, self._encode_pieces(coded.dictionary[len(known) :])])
+        if coded.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = coded.dictionary, ids
+        return ids.take(coded.indices[len(known) :])
+
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
