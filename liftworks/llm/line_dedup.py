@@ -1,13 +1,16 @@
 """Removing repeated and nearly repeated lines from a corpus, in DataFrame operations alone.
 
-A line is normalised to its lower-cased runs of letters and digits. Two lines are linked when the
-SimHash fingerprints of their distinct words are a few bits apart at most, and few of their words
-must be edited to turn one into the other. Each connected group keeps its first occurrence.
-
-Copies collapse into one row before anything is joined. Close fingerprints are found by the
-pigeonhole principle: if d bits differ among b blocks, then b - d whole blocks agree. Edit distances
-are then taken sparingly. Each fingerprint's first line stands in for the others, and only lines that
-this leaves in different groups are compared directly, so no link is lost.
+A line is normalised to its lower-cased runs of letters and digits. Two lines are linked when few of
+their words must be edited to turn one into the other. Each connected group keeps its first occurrence.
+
+Copies collapse into one row before anything is joined. Lines that may be similar share a key, as
+`line_candidates` explains. Edit distances are then taken sparingly. One line of each key stands in
+for the others, and only lines that this leaves in different groups are compared directly, so no link
+is lost.
+
+A caller may also demand that the SimHash fingerprints of the lines' distinct words be a few bits
+apart at most. The fingerprints are then the keys, and close ones are found by the pigeonhole
+principle: if d bits differ among b blocks, then b - d whole blocks agree.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from liftworks.llm.components import connected_components
 from liftworks.llm.frames import bit_blocks, identity, pack, uniform_draw, unpack
+from liftworks.llm.line_candidates import allowed_edits, divided_keys, leader_pairs, remaining_pairs, with_leaders
 from liftworks.llm.skew import join_back, summarise, with_group_totals
 from liftworks.operators.joins import JoinLimits, busiest_keys, hot_keys, key_filter
 from liftworks.sources.workspace import Store, checkpoint, checkpoint_as_table, scratch_tables
@@ -29,27 +33,32 @@ _STRETCH_WORDS = 250
 
 
 def deduplicate_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    max_distance: int | None = None,
+    min_similarity: float = 0.8,
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Every document with its repeated lines taken out of its text, and its `n_lines` and `n_removed`.
 
-    Lines link at up to `max_distance` differing bits of 64, if one minus their edit distance in words,
-    over the longer one's words, is at least `min_similarity`. The occurrence that stays is that with
-    the smallest id, nulls last, and then the earliest line; of repeated rows, one keeps its lines.
+    Lines link whenever one minus their edit distance in words, over the longer one's words, is at least
+    `min_similarity`. The occurrence that stays is that with the smallest id, nulls last, and then the
+    earliest line; of repeated rows, one keeps its lines.
+
+    With a `max_distance`, linked lines' fingerprints must also differ in at most that many bits of 64.
+    A small one is quicker, but leaves many similar lines in, short ones above all.
 
     Lines end at a line feed. Those without a letter or digit always stay. A null text stays null and
     has no lines. A document that loses all its lines stays, with an empty text.
     """
-    if not 0 <= max_distance < 32 or not 0 <= min_similarity <= 1:
+    if not 0 <= (max_distance or 0) < 32 or not 0 <= min_similarity <= 1:
         raise ValueError("max_distance must lie between 0 and 31, and min_similarity between 0 and 1")
     texts = docs.select(identity(docs, doc_id, text).alias("doc"), F.col(text).alias("text"))
     with scratch_tables(docs.sparkSession) as store:
-        lines = store(_distinct_lines(texts))
-        prints = store(lines.groupBy("fingerprint").count())
-        close = store(close_fingerprints(prints.select("fingerprint"), max_distance))
-        suspects = store(_suspects(texts, lines, prints, close))
-        repeats = _linked_groups(suspects, close, min_similarity, store)
-        firsts = lines.select("node").join(repeats, "node", "left_anti")
+        if max_distance is None:
+            firsts = _firsts_of_similar(texts, min_similarity, store)
+        else:
+            firsts = _firsts_of_close(texts, max_distance, min_similarity, store)
         kept = checkpoint_as_table(firsts.groupBy("node.doc").agg(F.collect_list("node.line").alias("kept")))
     return _rewrite(docs, kept, doc_id, text)
 
@@ -117,13 +126,57 @@ def close_fingerprints(
     return close.select(own, other.alias("other")).distinct()
 
 
+def _firsts_of_similar(texts: DataFrame, min_similarity: float, store: Store) -> DataFrame:
+    """The first occurrence `(doc, line)`, as `node`, of each group of similar lines."""
+    lines = store(_normalised_lines(texts))
+
+    def links(candidates: DataFrame) -> DataFrame:
+        pairs = store(candidates)
+        paired = pairs.select(F.explode(F.array("node", "other_node")).alias("node")).distinct()
+        wanted = lines.transform(key_filter(paired)).join(paired, "node", "left_semi")
+        spelled = store(wanted.select("node", _spelling(F.col("words")).alias("spelling")))
+        return store(_similar(pairs.join(spelled, "node").join(_as_other(spelled), "other_node"), min_similarity))
+
+    led = store(with_leaders(lines, min_similarity))
+    roots = connected_components(links(leader_pairs(led, min_similarity)), store)
+    missed = links(remaining_pairs(store(divided_keys(led, roots)), min_similarity))
+    if not missed.isEmpty():
+        roots = connected_components(missed.unionByName(roots.withColumnRenamed("root", "other")), store)
+    groups = lines.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
+    return groups.agg(F.min("first").alias("node")).select("node")
+
+
+def _firsts_of_close(texts: DataFrame, max_distance: int, min_similarity: float, store: Store) -> DataFrame:
+    """`_firsts_of_similar`, where only lines with close fingerprints link."""
+    lines = store(_distinct_lines(texts))
+    prints = store(lines.groupBy("fingerprint").count())
+    close = store(close_fingerprints(prints.select("fingerprint"), max_distance))
+    suspects = store(_suspects(texts, lines, prints, close))
+    repeats = _linked_groups(suspects, close, min_similarity, store)
+    return lines.select("node").join(repeats, "node", "left_anti")
+
+
+def _normalised_lines(texts: DataFrame) -> DataFrame:
+    """Each distinct line's `words` and their `size`, its `first` occurrence, and a number as `node`."""
+    split = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    spaced = split.select(F.array_join(_words(F.col("text")), " ").alias("words"), "doc", "line")
+    distinct = spaced.groupBy("words").agg(F.min(F.struct("doc", "line")).alias("first"))
+    # Numbering first keeps the filter from being pushed down, where it would find every line's words again.
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id()).where(F.col("words") != "")
+    return numbered.withColumn("size", F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "))) + 1)
+
+
 def _enough_blocks(count: int, max_distance: int) -> int:
     suffice = (blocks for blocks in range(1, _MAX_AGREEING_BLOCKS) if count <= 2 ** (64 / (max_distance / blocks + 1)))
     return next(suffice, _MAX_AGREEING_BLOCKS)
 
 
+def _words(line: Column) -> Column:
+    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+
+
 def _word_hashes(line: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
+    return F.transform(_words(line), lambda word: F.xxhash64(word))
 
 
 def _spelling(line: Column) -> Column:
@@ -157,7 +210,7 @@ def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs of lines that few enough edits separate, as links."""
     own, other = F.col("spelling"), F.col("other_spelling")
     longest = F.greatest(F.length(own), F.length(other))
-    allowed = F.floor((1 - min_similarity) * longest + 1e-9).cast("int")
+    allowed = allowed_edits(longest, min_similarity)
 
     def add_stretch(edits: Column, start: Column) -> Column:
         return edits + F.levenshtein(*(F.substring(line, start, _STRETCH_WORDS) for line in (own, other)))

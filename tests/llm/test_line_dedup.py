@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -12,6 +13,7 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
+from liftworks.llm import line_candidates
 from liftworks.llm.line_dedup import close_fingerprints, deduplicate_lines
 from liftworks.llm.queries import deduplicated_lines
 from liftworks.session import scoped_settings
@@ -34,20 +36,41 @@ def edit_similarity(first: tuple, second: tuple) -> float:
     return 1 - costs[-1] / max(len(first), len(second))
 
 
-def all_pairs_dedup(documents: list[tuple], max_distance: int = 3) -> list[tuple]:
+def sharing_enough_words(lines: list[tuple], min_similarity: float) -> Iterator[tuple[int, int]]:
+    """Of all pairs, those left by the fact that each word which the other line lacks takes an edit."""
+    holders, sizes = defaultdict(list), np.array([len(line) for line in lines])
+    for place, line in enumerate(lines):
+        shared = np.zeros(place)
+        for word, count in Counter(line).items():
+            for repeat in range(count):
+                shared[holders[word, repeat]] += 1
+                holders[word, repeat].append(place)
+        enough = shared >= min_similarity * np.maximum(sizes[:place], len(line)) - 1e-6
+        yield from ((place, other) for other in np.flatnonzero(enough))
+
+
+def with_close_fingerprints(lines: list[tuple], max_distance: int) -> Iterator[tuple[int, int]]:
+    hashed = ([xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line)] for line in lines)
+    prints = np.array([majority_bits(hashes) for hashes in hashed], np.uint64)
+    for place, own in enumerate(prints):
+        yield from ((place, other) for other in np.flatnonzero(np.bitwise_count(prints[:place] ^ own) <= max_distance))
+
+
+def all_pairs_dedup(documents: list[tuple], max_distance: int | None = None, similarity: float = 0.8) -> list[tuple]:
     lines = {doc_id: [] if text is None else text.split("\n") for doc_id, text in sorted(documents)}
     first = {}
     for doc_id, own in lines.items():
         for number, line in enumerate(own):
             first.setdefault(normalised(line), (doc_id, number))
     distinct = [line for line in first if line]
-    hashed = ([xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line)] for line in distinct)
-    prints = np.array([majority_bits(hashes) for hashes in hashed], np.uint64)
+    if max_distance is None:
+        pairs = sharing_enough_words(distinct, similarity)
+    else:
+        pairs = with_close_fingerprints(distinct, max_distance)
     links = [
-        (first[line], first[distinct[other]])
-        for place, line in enumerate(distinct)
-        for other in np.flatnonzero(np.bitwise_count(prints[:place] ^ prints[place]) <= max_distance)
-        if edit_similarity(line, distinct[other]) >= 0.8 - 1e-12
+        (first[distinct[place]], first[distinct[other]])
+        for place, other in pairs
+        if edit_similarity(distinct[place], distinct[other]) >= similarity - 1e-12
     ]
     keepers = set(smallest_reachable(map(first.get, distinct), links).values())
     staying = {
@@ -65,6 +88,35 @@ def test_kept_lines_equal_those_of_all_pairs(spark, corpus_dir):
     assert_rows(deduplicated_lines(spark, corpus_dir), expected)
 
 
+def test_a_line_with_up_to_a_fifth_of_its_words_changed_goes_at_every_length(docs_of):
+    texts, expected = [], []
+    for size in (5, 6, 9, 10, 14, 15, 20, 39, 40, 80, 111):
+        for changes in {1, size // 5, size // 5 + 1}:
+            line = [f"w{len(texts)}x{place}" for place in range(size)]
+            places = [*range(2, size, 5), 0][:changes]
+            texts += [" ".join(line), " ".join("other" if n in places else word for n, word in enumerate(line))]
+            expected += [0, int(changes <= size // 5)]
+    assert_rows(deduplicate_lines(docs_of(texts)).select("doc_id", "n_removed"), enumerate(expected))
+
+
+@pytest.mark.parametrize("similarity", [0, 0.4, 0.6, 0.8, 1])
+def test_edit_similarity_alone_decides_which_lines_link(docs_of, monkeypatch, similarity):
+    monkeypatch.setattr(line_candidates, "_TILE_LINES", 4)
+    rng, lines = random.Random(5), []
+    vocabulary = ["w" * rng.randint(1, 5) + str(number) for number in range(25)]
+    for _ in range(60):
+        original = rng.choices(vocabulary, k=rng.randint(1, 26))
+        for _ in range(6):
+            line = list(original)
+            for _ in range(rng.randint(1, len(line) // 4 + 1)):
+                place = rng.randint(0, len(line))
+                line[place : place + rng.randint(0, 1)] = rng.choices(vocabulary, k=rng.randint(0, 1))
+            lines.append(" ".join(line))
+    rng.shuffle(lines)
+    expected = all_pairs_dedup(list(enumerate(lines)), similarity=similarity)
+    assert_rows(deduplicate_lines(docs_of(lines), min_similarity=similarity), expected)
+
+
 def test_no_link_is_lost_behind_a_dissimilar_first_line(docs_of):
     """Reordered lines share a fingerprint without being similar, so their first cannot stand in for them."""
     rng, lines = random.Random(7), []
