@@ -10,9 +10,21 @@ LICENSE_PHRASES = {
     "mit license": "mit",
 }
 
+
+def _by_short_name(*names: str) -> list[str]:
+    leads = ("GNU", "under", "under a", "under the", "terms of the", "License:", "SPDX-License-Identifier:")
+    return [f"{lead} {name}" for name in names for lead in leads]
+
+
 # Telling sentences from the public texts of common licenses and from their customary notices.
+# Related licenses' notices differ in a word or two, so those are given by a part short enough to be needed whole.
 LICENSE_TEMPLATES = {
-    "agpl": ("under the GNU Affero General Public License",),
+    "agpl": (
+        "under the GNU Affero General Public License",
+        "Affero General Public",
+        "Affero GPL",
+        *_by_short_name("AGPL", "AGPLv3"),
+    ),
     "all-rights-reserved": ("All rights reserved",),
     "apache": (
         "Licensed under the Apache License, Version 2.0",
@@ -26,24 +38,56 @@ LICENSE_TEMPLATES = {
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the"
         " following disclaimer",
     ),
-    "cc-by": ("licensed under a Creative Commons Attribution License",),
-    "cc-by-nc": ("Licensed under CC BY-NC", "Creative Commons Attribution-NonCommercial"),
-    "cc-by-nd": ("Licensed under CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
-    "cc-by-sa": ("Licensed under CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "cc-by": (
+        "licensed under a Creative Commons Attribution License",
+        *(f"Creative Commons Attribution {end}" for end in ("License", "Licence", "1.0", "2.0", "2.5", "3.0", "4.0")),
+        "Creative Commons Attribution (CC BY)",
+    ),
+    "cc-by-nc": (
+        "Licensed under CC BY-NC",
+        "Creative Commons Attribution-NonCommercial",
+        "Creative Commons Attribution Non-Commercial",
+        "CC BY-NC",
+    ),
+    "cc-by-nd": (
+        "Licensed under CC BY-ND",
+        "Creative Commons Attribution-NoDerivatives",
+        "Creative Commons Attribution-NoDerivs",
+        "Creative Commons Attribution-No Derivatives",
+        "Attribution-No Derivative Works",
+        "CC BY-ND",
+    ),
+    "cc-by-sa": (
+        "Licensed under CC BY-SA",
+        "Creative Commons Attribution-ShareAlike",
+        "Creative Commons Attribution-Share Alike",
+        "CC BY-SA",
+    ),
     "cc0": (
         "CC0 1.0 Universal Public Domain Dedication",
         "To the extent possible under law, has waived all copyright and related or neighboring rights to this work",
+        "Creative Commons Zero",
+        "Creative Commons CC0",
+        "CC0 1.0",
+        *_by_short_name("CC0"),
     ),
     "gpl": (
         "licensed under the GNU General Public License",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
         " Public License as published by the Free Software Foundation",
+        *_by_short_name("GPL", "GPLv2", "GPLv3"),
     ),
     "isc": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
         " hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ),
-    "lgpl": ("under the GNU Lesser General Public License",),
+    "lgpl": (
+        "under the GNU Lesser General Public License",
+        "Lesser General Public",
+        "Library General Public",
+        "GNU Lesser GPL",
+        *_by_short_name("LGPL", "LGPLv2", "LGPLv3"),
+    ),
     "mit": (
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
@@ -51,6 +95,10 @@ LICENSE_TEMPLATES = {
         " without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"
         " copies of the Software",
     ),
-    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "mpl": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Mozilla Public License",
+        *_by_short_name("MPL"),
+    ),
     "unlicense": ("This is free and unencumbered software released into the public domain",),
 }

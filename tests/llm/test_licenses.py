@@ -73,6 +73,34 @@ def test_a_wrapped_and_reworded_notice_is_recognised_in_every_repeated_row(spark
     assert_rows(scan_licenses(docs).select("doc_id", "labels"), [(1, ["bsd"]), (1, ["bsd"]), (None, [])])
 
 
+def test_customary_notices_get_their_own_label_and_no_relative(docs_of):
+    notices = {
+        "cc-by": "This work is licensed under the Creative Commons Attribution 4.0 International License",
+        "cc-by-nc": "Photo: CC BY-NC 2.0",
+        "cc-by-nd": "Available under the Creative Commons Attribution-NoDerivs 3.0 Unported License",
+        "cc-by-sa": "This file is licensed under the Creative Commons Attribution-Share Alike 3.0 Unported license",
+        "agpl": "SPDX-License-Identifier: AGPL-3.0-or-later",
+    }
+    found = scan_licenses(docs_of(notices.values())).orderBy("doc_id").collect()
+    assert [{match.label for match in row.matches} for row in found] == [{label} for label in notices]
+
+
+def test_notices_of_published_packages_are_recognised(docs_of):
+    """These are quoted from packages' copyright files. No template was written from them."""
+    notices = [
+        ("cc-by", "and is licensed under the Creative Commons Attribution 3.0 license (CC-BY-3.0)."),
+        ("cc0", "A Work made available under CC0 may be protected by copyright and related or neighboring rights"),
+        ("lgpl", "Parts of this work are licensed under the terms of the GNU Library General Public License."),
+        ("lgpl", "including gutf8.c and gunidecomp.c, all licensed under LGPL and copyright hold by:"),
+        ("gpl", "The documentation is licensed under the GPLv2 (or later), see below."),
+        ("mpl", "except where explicitly noted otherwise is released under the Mozilla Public License v 2.0."),
+        ("mpl", "The Source Code of this file is available under the Mozilla Public License, v. 2.0"),
+    ]
+    found = scan_licenses(docs_of(text for _, text in notices)).orderBy("doc_id").collect()
+    for (label, text), row in zip(notices, found, strict=True):
+        assert label in {match.label for match in row.matches}, text
+
+
 def test_a_notices_words_in_another_order_match_nothing(docs_of):
     assert scan_licenses(docs_of(["The rights of all who reserved a seat."])).first().labels == []
 
