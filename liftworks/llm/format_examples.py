@@ -63,6 +63,12 @@ def starter_examples(per_format: int, seed: int = 0) -> Iterator[tuple[str, bool
         "camel_case": lambda: rng.choice(["", *_WORDS]) + "".join(word.title() for word in words()),
         "constant": lambda: "_".join(map(numbered, words())).upper(),
         "path": lambda: "".join(numbered(word) + run("/._-", 1) for word in words()) + rng.choice(_WORDS),
+        # An automaton knows its examples' lengths, so short credentials need short strings to be told from.
+        "short_number": lambda: run(_DIGITS, *range(6, 16)),
+        "short_grouped_number": lambda: run(".-/", 1).join(number() for _ in range(rng.randint(2, 4))),
+        "short_name": lambda: numbered(any_word()) + run("/._-", 0, 1, 1) + numbered(any_word()[:5]),
+        "short_camel_case": lambda: rng.choice([str.lower, str.title])(any_word()[:6]) + any_word().title(),
+        "short_constant": lambda: (any_word()[:7] + run("_-", 0, 1) + numbered(any_word()[:5])).upper(),
     }
     for is_secret, formats in ((True, secret), (False, harmless)):
         for name, draw in formats.items():

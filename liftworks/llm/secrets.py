@@ -1,8 +1,9 @@
 """Finding credentials in text, by fixed rules and by learned formats.
 
 The rules catch what announces itself. For the rest, a probabilistic automaton is inferred for each
-labelled format, secret or harmless. Every long token of a text is then a candidate, and is a secret
-if some secret format explains it far better than any harmless one.
+labelled format, secret or harmless. Every long token of a text is then a candidate, and so is every
+shorter one, down to the shortest secret learned, that is not spelled like a plain word. A candidate is
+a secret if some secret format explains it far better than any harmless one.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ _RULES = {
 }
 RULE_KINDS = tuple(_RULES)
 
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9]={0,2}")
+_LONG_TOKEN = 16
 _PLAIN_WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "bits": pa.float64()}))
 _BYTES_AT_ONCE = 2_000_000
@@ -44,10 +45,11 @@ _MAX_FORMATS = 256
 
 @dataclass(frozen=True)
 class SecretFormats:
-    """What `learn_formats` has learned."""
+    """What `learn_formats` has learned. `shortest` is the length of the shortest secret among its examples."""
 
     secret: FormatAutomata
     harmless: FormatAutomata
+    shortest: int = _LONG_TOKEN
 
 
 def common_formats(spark: SparkSession, per_format: int = 500) -> DataFrame:
@@ -58,8 +60,8 @@ def common_formats(spark: SparkSession, per_format: int = 500) -> DataFrame:
 def label_by_rules(docs: DataFrame, text: str = "text") -> DataFrame:
     """Labelled examples from the corpus itself, so that its own formats are found where no rule fires.
 
-    Candidates that a rule marks are secrets of the format `<rule>_value`. Those that are spelled like
-    a plain word are harmless, whatever precedes them.
+    Tokens that a rule marks, however short, are secrets of the format `<rule>_value`. Those that are
+    spelled like a plain word are harmless, whatever precedes them.
     """
     examples = "array<struct<format: string, is_secret: boolean, value: string>>"
     return docs.select(map_texts(_labelled, examples, F.col(text)).alias("found")).select(F.inline("found"))
@@ -76,13 +78,13 @@ def learn_formats(examples: DataFrame, max_examples: int = 1000, max_length: int
     usable = usable.where(F.col("value").rlike(rf"\A[{re.escape(ALPHABET)}]{{1,{max_length}}}\z")).distinct()
     place = F.row_number().over(Window.partitionBy("format", "is_secret").orderBy(F.xxhash64("value"), "value"))
     sample = usable.withColumn("place", place).where(F.col("place") <= max_examples)
-    tables = "format string, is_secret boolean, moves array<int>, bits array<double>"
+    tables = "format string, is_secret boolean, shortest long, moves array<int>, bits array<double>"
     learned = sample.groupBy("format", "is_secret").applyInArrow(_learn, tables)
     rows = learned.orderBy("format").limit(_MAX_FORMATS + 1).collect()
     if len(rows) > _MAX_FORMATS or {row.is_secret for row in rows} != {True, False}:
         raise ValueError(f"the examples must hold secret and harmless formats, at most {_MAX_FORMATS} in all")
     sides = ({row["format"]: (row.moves, row.bits) for row in rows if row.is_secret == side} for side in (True, False))
-    return SecretFormats(*map(FormatAutomata, sides))
+    return SecretFormats(*map(FormatAutomata, sides), min(row.shortest for row in rows if row.is_secret))
 
 
 def scan_secrets(docs: DataFrame, formats: SecretFormats, min_bits: float = 8.0, text: str = "text") -> DataFrame:
@@ -122,22 +124,40 @@ def _rule_spans(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *match.span(group)) for match in pattern.finditer(text) if len(match[group]) >= min_length)
 
 
+def _candidates(shortest: int) -> re.Pattern:
+    """A pattern for long tokens, and for those of `shortest` or more characters before padding that are no word."""
+    edge, inner, short = "[A-Za-z0-9]", "[A-Za-z0-9+/_.-]", _LONG_TOKEN - 1
+    short_word = rf"(?:[A-Za-z][a-z]{{,{short - 1}}}|[A-Z]{{1,{short}}})(?![+/_.-]*{edge})"
+    unless = f"(?!{short_word})" if shortest < _LONG_TOKEN else ""
+    between = max(min(shortest, _LONG_TOKEN) - 2, 0)
+    return re.compile(rf"(?<!{edge}){unless}{edge}{inner}{{{between},}}{edge}={{0,2}}")
+
+
+_LONG_CANDIDATE, _ANY_CANDIDATE = _candidates(_LONG_TOKEN), _candidates(0)
+
+
 def _labelled(raw: bytes) -> list[tuple[str, bool, str]]:
     text = raw.decode(errors="replace")
-    marked = ((kind, value) for kind, start, end in _rule_spans(text) for value in _CANDIDATE.findall(text[start:end]))
+    spans = _rule_spans(text)
+    marked = ((kind, value) for kind, start, end in spans for value in _ANY_CANDIDATE.findall(text[start:end]))
     secret = {(f"{kind}_value", True, value) for kind, value in marked if not _PLAIN_WORD.fullmatch(value)}
-    return list(secret | {("word", False, value) for value in _CANDIDATE.findall(text) if _PLAIN_WORD.fullmatch(value)})
+    harmless = {("word", False, value) for value in _LONG_CANDIDATE.findall(text) if _PLAIN_WORD.fullmatch(value)}
+    return list(secret | harmless)
 
 
 def _learn(examples: pa.Table) -> pa.Table:
-    moves, bits = learn_automaton(examples["value"].to_pylist())
+    values = examples["value"].to_pylist()
+    moves, bits = learn_automaton(values)
     learned = examples.select(["format", "is_secret"]).slice(0, 1)
+    shortest = min(len(value.rstrip("=")) for value in values)
+    learned = learned.append_column("shortest", pa.array([shortest]))
     return learned.append_column("moves", pa.array([moves.ravel()])).append_column("bits", pa.array([bits.ravel()]))
 
 
 def _spans(texts: Sequence[str], formats: SecretFormats, min_bits: float) -> list[list[tuple]]:
     spans = [[(*span, None) for span in _rule_spans(text)] for text in texts]
-    candidates = [(own, match) for own, text in zip(spans, texts, strict=True) for match in _CANDIDATE.finditer(text)]
+    pattern = _candidates(formats.shortest)
+    candidates = [(own, match) for own, text in zip(spans, texts, strict=True) for match in pattern.finditer(text)]
     values = [match[0] for _, match in candidates]
     as_secret = formats.secret.bits(values)
     evidence = formats.harmless.bits(values).min(axis=1) - as_secret.min(axis=1)

@@ -113,6 +113,22 @@ def test_a_format_is_learned_from_the_corpus_itself(spark, docs_of, formats):
     assert tuple(span[:3]) == ("format_assign_value", 4, 21)
 
 
+@pytest.mark.parametrize("length", [6, 15])
+def test_a_short_format_is_learned_and_found_without_its_keyword(spark, docs_of, length):
+    rng = random.Random(length)
+    # Made up for the test.
+    values = [f"k7Q{random_text(rng, length - 3)}" for _ in range(340)]
+    labelled = label_by_rules(docs_of(f"password: {value}" for value in values[40:]))
+    assert {row.value for row in labelled.collect() if row.is_secret} == set(values[40:])
+
+    ordinary = "Several well-known words, 123456 of them, on 2024-03-05 in README.md and 10.0.0.12, getName or Windows11"
+    texts = [f"try {value} first" for value in values[:40]] + [ordinary, *HARMLESS]
+    rows = scan_secrets(docs_of(texts), learn_formats(labelled.union(common_formats(spark)))).collect()
+    found = [[tuple(span[:3]) for span in row.secrets] for row in rows]
+    assert found[:40].count([("format_assign_value", 4, 4 + length)]) >= 38
+    assert not any(found[40:])
+
+
 def test_redaction_covers_overlapping_spans_once(docs_of, formats):
     key = random_text(random.Random(4), 40, "0123456789abcdef")
     scanned = scan_secrets(docs_of([f"é token={key} and passwd: letmein!", key, "clean", None]), formats)
