@@ -4,25 +4,33 @@ Test items go into a generalised suffix automaton. Each document's words stream
 which gives the longest benchmark match that ends at every word. A match counts when it exceeds the
 length limit, or covers enough of a short item.
 
+Tasks build the automata and store them in the shared folder. A scanning task loads only the one it needs.
+
 Words are runs of ASCII letters, digits and any non-ASCII characters, with A-Z lower-cased.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftworks.functions.rows import union_all
 from liftworks.llm.frames import broadcast_model, map_texts, pack, unpack
 from liftworks.llm.suffix_automaton import SuffixAutomaton
-from liftworks.sources.workspace import checkpoint_as_table
+from liftworks.sources.folders import Folder
+from liftworks.sources.workspace import checkpoint_as_table, new_folder
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 # The same words by way of bytes: a table that lower-cases A-Z and turns all that is no word into spaces.
@@ -32,13 +40,15 @@ _FINDINGS = """
     n_words long, n_hit long, item_ids array<string>, word_ranges array<array<int>>,
     spans array<struct<start: int, end: int>>, remainder string, remainder_is_hit boolean
 """
+_ITEM_BLOCKS = 256
+_PIECE_BYTES = 250_000
 
 
 @dataclass(frozen=True)
 class MatchLimits:
     """When a match counts: at `min_words` consecutive words, or at `item_coverage` of the item's words.
 
-    `automaton_bytes` bounds the item text behind one broadcast automaton, which takes about 70 times
+    `automaton_bytes` bounds the item text behind one automaton, which takes about 70 times
     that in each Python worker. A larger benchmark costs one more scan per automaton, with the same result.
     """
 
@@ -166,22 +176,71 @@ def _findings(matcher: _Matcher, text: bytes, earlier: dict | None = None) -> tu
     return len(words), n_hit, sorted(item_ids), ranges, spans, remainder, bool(still_hit)
 
 
-def _item_groups(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
-    """At least one group of items, each of at most `max_bytes` of text or else of a single item."""
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna(subset="text")
-    group, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if group and size + len(text) > max_bytes:
-            yield group
-            group, size = [], 0
-        group.append((item_id, _words(bytes(text))))
-        size += len(text)
-    yield group
+def _item_groups(benchmark: DataFrame, max_bytes: int) -> DataFrame:
+    """`(item_id, text, group)`, where a group is of at most `max_bytes` of text or else of a single item."""
+    size, block = F.octet_length("text"), F.pmod(F.hash("item_id", "text"), F.lit(_ITEM_BLOCKS))
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
+    items = items.where(size > 0).withColumn("block", block)
+    totals, largest = [0] * _ITEM_BLOCKS, 0
+    for number, total, most in items.groupBy("block").agg(F.sum(size), F.max(size)).collect():
+        totals[number], largest = total, max(largest, most)
+
+    # Items are laid end to end and cut at a stride that leaves room for a group's last item, or else sets it apart.
+    stride = max(max_bytes if sum(totals) <= max_bytes else max_bytes - largest, max_bytes // 2, 1)
+    so_far = Window.partitionBy("block").orderBy("item_id", "text").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.lit([0, *accumulate(totals)])[F.col("block")] + F.sum(size).over(so_far)
+    start = F.col("end") - size
+    cut = start - start % stride
+    group = F.when(F.col("end") - cut <= max_bytes, cut).otherwise(start)
+    return items.withColumn("end", end).select("item_id", "text", group.alias("group"))
 
 
 def _matchers(benchmark: DataFrame, limits: MatchLimits) -> list[Broadcast]:
-    groups = _item_groups(benchmark, limits.automaton_bytes)
-    return [broadcast_model(benchmark.sparkSession, _Matcher(group, limits)) for group in groups]
+    """At least one matcher, and one for each group of items."""
+
+    def build(group: pa.Table) -> pa.Table:
+        items = zip(group["item_id"].to_pylist(), map(_words, group["text"].to_pylist()), strict=True)
+        pickled = cloudpickle.dumps(_Matcher(list(items), limits))
+        starts = range(0, len(pickled), _PIECE_BYTES)
+        pieces = [pickled[start : start + _PIECE_BYTES] for start in starts]
+        return pa.table({"group": [group["group"][0].as_py()] * len(pieces), "start": starts, "piece": pieces})
+
+    spark = benchmark.sparkSession
+    folder = Folder(spark, new_folder(spark, "automata"))
+    groups = _item_groups(benchmark, limits.automaton_bytes).groupBy("group")
+    built = groups.applyInArrow(build, "group long, start long, piece binary")
+    built.write.partitionBy("group").parquet(folder.path, compression="zstd")
+    stored = [folder.child(name) for name in sorted(folder.names_in(".")) if name.startswith("group=")]
+    return [_share(spark, path) for path in stored] or [broadcast_model(spark, _Matcher([], limits))]
+
+
+def _assemble(pieces: pa.Table) -> _Matcher:
+    return pickle.loads(b"".join(pieces.sort_by("start")["piece"].to_pylist()))
+
+
+def _load(uri: str) -> _Matcher:
+    files, path = FileSystem.from_uri(uri)
+    return _assemble(pq.read_table(path, filesystem=files, partitioning=None, use_threads=False))
+
+
+class _OnArrival:
+    """A call that is made where it is unpickled, so that a worker holds its result as the broadcast's value."""
+
+    def __init__(self, function: Callable, *arguments: object):
+        self._call = function, arguments
+
+    def __reduce__(self) -> tuple:
+        return self._call
+
+
+def _share(spark: SparkSession, path: str) -> Broadcast:
+    """Broadcast a stored matcher's address, or its bytes if it lies on a file system that only Spark can read."""
+    uri = Folder(spark, path).uri
+    try:
+        FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError):
+        return broadcast_model(spark, _OnArrival(_assemble, spark.read.parquet(path).toArrow()))
+    return broadcast_model(spark, _OnArrival(_load, uri))
 
 
 def _found_by(matcher: Broadcast, *earlier: Column) -> Column:

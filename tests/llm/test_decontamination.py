@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 from collections import defaultdict
 
@@ -10,9 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from liftworks.llm import decontamination
 from liftworks.llm.decontamination import MatchLimits, decontaminate, find_contamination
 from liftworks.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination, read_table
 from liftworks.llm.suffix_automaton import SuffixAutomaton
+from liftworks.sources.folders import Folder
 from liftworks.sources.readers import local_rows
 from tests.compare import assert_matches_sql, assert_rows, executed_plan
 from tests.llm.brute_force import alphanumeric_words
@@ -60,6 +63,36 @@ def test_a_benchmark_split_over_several_automata_gives_the_same(spark, odd_corpu
     assert_rows(split, whole.collect())
 
 
+def test_items_are_not_gathered_and_automata_are_not_broadcast(spark, docs_of, monkeypatch):
+    items = [" ".join(f"i{item}w{word}" for word in range(100)) for item in range(200)]
+    benchmark, sizes = benchmark_of(spark, *items), []
+
+    def measured(value, broadcast=spark.sparkContext.broadcast):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    monkeypatch.setattr(type(benchmark), "toLocalIterator", lambda *_: pytest.fail("the items left the executors"))
+    found = find_contamination(docs_of(items), benchmark, MatchLimits(automaton_bytes=60_000))
+    assert_rows(found.select("doc_id", "n_hit", "item_ids"), [(item, 100, [str(item)]) for item in range(200)])
+    assert len(sizes) == 3 and max(sizes) < 10_000
+
+
+def test_groups_keep_to_their_size_and_lose_no_item(spark):
+    sizes = [*range(1, 130), 700, 700]
+    rows = decontamination._item_groups(benchmark_of(spark, *("x" * size for size in sizes)), 100).collect()
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row.group].append(len(row.text))
+    assert sorted(len(row.text) for row in rows) == sizes
+    assert all(sum(group) <= 100 or len(group) == 1 for group in groups.values())
+
+
+def test_a_shared_folder_that_only_spark_can_read_serves_too(spark, docs_of, monkeypatch):
+    monkeypatch.setattr(Folder, "uri", "unknown://folder")
+    assert find_contamination(docs_of(["so one two three"]), benchmark_of(spark, "one two three")).first().n_hit == 3
+
+
 @pytest.mark.parametrize("automaton_bytes", [10**6, 1])
 def test_passages_are_cut_and_clean_documents_stay(spark, docs_of, automaton_bytes):
     first, second = (" ".join(f"{name}{n}" for n in range(12)) for name in "qz")
