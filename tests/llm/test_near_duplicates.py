@@ -73,3 +73,10 @@ def test_dropping_near_duplicates_broadcasts_nothing_that_grows_with_the_corpus(
         kept = drop_near_duplicates(docs_of(["one two three", "One two three", "four five six"]))
     assert not [plan for plan in (*plans, executed_plan(kept)) if "BroadcastExchange" in plan]
     assert_rows(kept.select("doc_id"), [(0,), (2,)])
+
+
+def test_grouping_broadcasts_neither_signatures_nor_salted_groups(docs_of):
+    with stored_plans() as plans:
+        groups = near_duplicate_groups(docs_of(["one two three", "One two three", "four five six"]))
+    assert plans and not [plan for plan in plans if "BroadcastExchange" in plan]
+    assert_rows(groups.select("doc_id", "component_id"), [(0, 0), (1, 0), (2, 2)])
