@@ -62,7 +62,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, by the rules and by formats learned from the corpus and common ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scanned = scan_secrets(docs, learn_formats(label_by_rules(docs).unionByName(common_formats(spark))))
+    formats = learn_formats(label_by_rules(docs).unionByName(common_formats(spark)))
+    scanned = scan_secrets(docs, formats, whole_matches=True)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

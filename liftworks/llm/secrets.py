@@ -87,20 +87,26 @@ def learn_formats(examples: DataFrame, max_examples: int = 1000, max_length: int
     return SecretFormats(*map(FormatAutomata, sides), min(row.shortest for row in rows if row.is_secret))
 
 
-def scan_secrets(docs: DataFrame, formats: SecretFormats, min_bits: float = 8.0, text: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, formats: SecretFormats, min_bits: float = 8.0, text: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add `secrets`: spans `(kind, start, end, bits)` in code points, end exclusive, in order of their start.
 
     Each rule gives its leftmost matches that do not overlap, under its own name and without `bits`.
     A candidate gives `format_<name>` of its likeliest secret format, if that is `min_bits` or more
     bits likelier than every harmless one. Spans of different kinds may overlap; at one start the
     rules come first. A null or empty text has an empty list.
+
+    The span of an assignment is its value, which is what `redact` should hide. With `whole_matches`
+    it starts at the keyword.
     """
     shared = broadcast_model(docs.sparkSession, formats)
 
     def scan(texts: pa.Array) -> pa.Array:
         found = []
         for part in bounded_slices(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
-            found += _spans([raw.decode(errors="replace") for raw in texts[part].to_pylist()], shared.value, min_bits)
+            decoded = [raw.decode(errors="replace") for raw in texts[part].to_pylist()]
+            found += _spans(decoded, shared.value, min_bits, whole_matches)
         return pa.array(found, _SPANS)
 
     secrets = F.arrow_udf(scan, from_arrow_type(_SPANS))(F.coalesce(text, F.lit("")).cast("binary"))
@@ -119,9 +125,10 @@ def redact(text: Column, secrets: Column, placeholder: str = "[SECRET]") -> Colu
     return F.aggregate(secrets, start, cover, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
 
 
-def _rule_spans(text: str) -> Iterator[tuple[str, int, int]]:
+def _rule_spans(text: str, whole_matches: bool = False) -> Iterator[tuple[str, int, int]]:
     for kind, (pattern, group, min_length) in _RULES.items():
-        yield from ((kind, *match.span(group)) for match in pattern.finditer(text) if len(match[group]) >= min_length)
+        matches = (match for match in pattern.finditer(text) if len(match[group]) >= min_length)
+        yield from ((kind, *match.span(0 if whole_matches else group)) for match in matches)
 
 
 def _candidates(shortest: int) -> re.Pattern:
@@ -154,8 +161,8 @@ def _learn(examples: pa.Table) -> pa.Table:
     return learned.append_column("moves", pa.array([moves.ravel()])).append_column("bits", pa.array([bits.ravel()]))
 
 
-def _spans(texts: Sequence[str], formats: SecretFormats, min_bits: float) -> list[list[tuple]]:
-    spans = [[(*span, None) for span in _rule_spans(text)] for text in texts]
+def _spans(texts: Sequence[str], formats: SecretFormats, min_bits: float, whole_matches: bool) -> list[list[tuple]]:
+    spans = [[(*span, None) for span in _rule_spans(text, whole_matches)] for text in texts]
     pattern = _candidates(formats.shortest)
     candidates = [(own, match) for own, text in zip(spans, texts, strict=True) for match in pattern.finditer(text)]
     values = [match[0] for _, match in candidates]

@@ -41,7 +41,7 @@ def test_rule_matches_equal_plain_regular_expressions(spark, corpus_dir):
     assert len(found) == len(documents)
     for doc_id, text in documents:
         spans = sorted(
-            (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, group, least) in enumerate(RULES)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -53,6 +53,13 @@ def test_rule_matches_equal_plain_regular_expressions(spark, corpus_dir):
         assert base or not row.spans
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, docs_of, tmp_path):
+    # Made up for the test.
+    docs_of([f"😀 Token = '{'0a' * 12}' secret: short"]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = document_secrets(spark, str(tmp_path)).collect()
+    assert row[1:5] == (1, 0, 1, hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest())
+
+
 def test_merging_keeps_a_fixed_prefix_and_folds_the_rest_into_a_loop():
     rng = random.Random(2)
     examples = ["key_" + random_text(rng, 20, "01234567") for _ in range(400)]
