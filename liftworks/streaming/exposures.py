@@ -53,6 +53,9 @@ class CleanUsers(StreamJob):
         self._countries = countries
         self._mart = self.table(EXPERIMENT_RESULTS)
 
+    def partitions_for(self, rows: int) -> int:
+        return super().partitions_for(rows + self._countries.count())
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         valid = cleaning.valid_assignments(stage_experiment(arrivals))
         rows = self.with_static_rows(valid, cleaning.user_countries(self._countries))

@@ -23,6 +23,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A task folds together all the rows that it reads, and their state is many times their size in a file.
+_SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live together in one folder.
@@ -32,6 +35,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "update"
+    # A task holds its partition's keys of one batch in memory: a few hundred megabytes at this many rows.
+    rows_per_partition = 2_000_000
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -65,26 +70,33 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last stored batch."""
 
+    def partitions_for(self, rows: int) -> int:
+        """The `partitions` for a stream that will bring about so many rows: a multiple of the cores."""
+        cores = self._spark.sparkContext.defaultParallelism
+        return cores * max(-(-rows // (cores * self.rows_per_partition)), 1)
+
     def start(
         self, arrivals: DataFrame, every: str | None = None, partitions: int | None = None, tidy: bool = False
     ) -> StreamingQuery:
         """Look for new rows at an interval such as '1 minute'; without one, stop once caught up.
 
-        `partitions` overrides the session's shuffle partitions. State keeps the number it began with.
+        `partitions` overrides the session's shuffle partitions. State keeps the number it began with,
+        so take it from `partitions_for`.
         With `tidy`, this run deletes the table versions that it wrote, one batch after they are
         superseded; a reader must then finish within that time.
         """
         settings = {key: self._spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with scoped_settings(self._spark, _SMALL_SCANS):
+            stream = self.transform(arrivals)
         writer = (
-            self.transform(arrivals)
-            .writeStream.outputMode(self.output_mode)
+            stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(partial(self._on_batch, tidy=tidy))
         )
-        with scoped_settings(self._spark, settings):
+        with scoped_settings(self._spark, settings | _SMALL_SCANS):
             return writer.start()
 
     def catch_up(self, arrivals: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -228,3 +228,10 @@ def test_settling_signups_reads_only_the_days_of_the_batch(spark, tmp_path, odd_
         job.catch_up(inbox.stream())
     state_scans = scans(plans, "unsettled_signups")
     assert state_scans and all("2025-03-08" in scan.partition("PartitionFilters")[2] for scan in state_scans)
+
+
+def test_clean_users_spreads_its_state_by_the_exposures_and_the_countries(spark, tmp_path):
+    cores, most = spark.sparkContext.defaultParallelism, CleanUsers.rows_per_partition
+    countries = spark.range(2 * cores * most).selectExpr("id AS user_id", "'US' AS country")
+    job = CleanUsers(spark, str(tmp_path), countries)
+    assert [job.partitions_for(rows) for rows in (0, 1, 60 * cores * most)] == [2 * cores, 3 * cores, 62 * cores]
