@@ -44,6 +44,9 @@ class PortfolioMonitor(StreamJob):
     is added to the scoreboard, so a user can be withdrawn and earlier users are never read again.
     """
 
+    # A member's state is 52 numbers wide.
+    rows_per_partition = 500_000
+
     def __init__(self, spark: SparkSession, folder: str, alpha: float = ALPHA):
         super().__init__(spark, folder)
         self._alpha = alpha

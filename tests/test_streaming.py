@@ -235,3 +235,10 @@ def test_clean_users_spreads_its_state_by_the_exposures_and_the_countries(spark,
     countries = spark.range(2 * cores * most).selectExpr("id AS user_id", "'US' AS country")
     job = CleanUsers(spark, str(tmp_path), countries)
     assert [job.partitions_for(rows) for rows in (0, 1, 60 * cores * most)] == [2 * cores, 3 * cores, 62 * cores]
+
+
+def test_the_wide_state_of_the_portfolio_monitor_gets_more_partitions(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    monitor, alerts = (job(spark, str(tmp_path)) for job in (PortfolioMonitor, ContaminationAlerts))
+    assert monitor.partitions_for(0) == cores
+    assert [job.partitions_for(cores * 12_000_000) for job in (monitor, alerts)] == [24 * cores, 6 * cores]
