@@ -25,6 +25,9 @@ class FunnelSegments(StreamJob):
         self._users = users
         self._counts = self.table("funnel_segments")
 
+    def partitions_for(self, rows: int) -> int:
+        return super().partitions_for(rows + self._users.count())
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         def counts(when: str, step: Step) -> Column:
             return (F.col(f"{when}.{HOME.name}") & F.col(f"{when}.{step.name}")).cast("long")

@@ -242,3 +242,9 @@ def test_the_wide_state_of_the_portfolio_monitor_gets_more_partitions(spark, tmp
     monitor, alerts = (job(spark, str(tmp_path)) for job in (PortfolioMonitor, ContaminationAlerts))
     assert monitor.partitions_for(0) == cores
     assert [job.partitions_for(cores * 12_000_000) for job in (monitor, alerts)] == [24 * cores, 6 * cores]
+
+
+def test_funnel_segments_spreads_its_state_by_the_steps_and_the_profiles(spark, tmp_path):
+    cores, most = spark.sparkContext.defaultParallelism, FunnelSegments.rows_per_partition
+    job = FunnelSegments(spark, str(tmp_path), spark.range(3 * cores * most).toDF("user_id"))
+    assert [job.partitions_for(rows) for rows in (0, 10 * cores * most)] == [3 * cores, 13 * cores]
