@@ -13,12 +13,13 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
-from liftworks.llm import line_candidates
+from liftworks.llm import line_candidates, line_dedup
 from liftworks.llm.line_dedup import close_fingerprints, deduplicate_lines
 from liftworks.llm.queries import deduplicated_lines
 from liftworks.session import scoped_settings
 from liftworks.sources.readers import local_rows
-from tests.compare import assert_rows
+from liftworks.sources.workspace import scratch_tables
+from tests.compare import assert_rows, stored_plans
 from tests.llm.brute_force import bit_distance, majority_bits, smallest_reachable
 from tests.llm.made_up import clustered_fingerprints, edited, read_rows, words
 
@@ -117,6 +118,40 @@ def test_edit_similarity_alone_decides_which_lines_link(docs_of, monkeypatch, si
     assert_rows(deduplicate_lines(docs_of(lines), min_similarity=similarity), expected)
 
 
+def _lines_of(spark, texts: list[str]):
+    rows = [(node, len(text.split()), text) for node, text in enumerate(texts)]
+    return local_rows(spark, rows, "node long, size int, words string")
+
+
+@pytest.mark.parametrize("sizes", [[20] * 50, [10] * 60 + [30] * 20 + [100] * 10])
+def test_no_pass_shuffles_two_thirds_of_the_keys(spark, sizes):
+    lines = _lines_of(spark, [" ".join(f"w{n}x{place}" for place in range(size)) for n, size in enumerate(sizes)])
+    counts = [keys.count() for keys in line_candidates._key_passes(lines, 0.8)]
+    assert 1.5 * max(counts) < line_candidates._keys(lines, 0.8).count() <= sum(counts)
+
+
+def test_lines_that_share_only_three_words_are_not_paired(spark):
+    lines = _lines_of(spark, [f"a{n} b{n} c{n} kind{n // 3} regards everybody d{n} e{n} f{n} g{n}" for n in range(30)])
+    with scratch_tables(spark) as store:
+        assert line_candidates.with_leaders(lines, 0.8, store).isEmpty()
+
+
+def test_no_link_is_lost_between_passes(docs_of, monkeypatch):
+    monkeypatch.setattr(line_candidates, "_MAX_PASS_SHARE", 1)
+    monkeypatch.setattr(line_dedup, "_MIN_PASS_WORDS", 1)
+    lines = [
+        " ".join(f"w{size}x{place}" for place in range(cut, size))
+        for size in range(10, 60)
+        for cut in (0, 1, size // 5)
+    ]
+    passage = " ".join(f"quotation{place}" for place in range(14))
+    lines += [" ".join([passage, *(f"v{n // 2}x{place}" for place in range(8)), f"u{n}"]) for n in range(30)]
+    with stored_plans() as plans:
+        result = deduplicate_lines(docs_of(lines))
+    assert sum("levenshtein" in plan for plan in plans) > 2
+    assert_rows(result, all_pairs_dedup(list(enumerate(lines))))
+
+
 def test_no_link_is_lost_behind_a_dissimilar_first_line(docs_of):
     """Reordered lines share a fingerprint without being similar, so their first cannot stand in for them."""
     rng, lines = random.Random(7), []
