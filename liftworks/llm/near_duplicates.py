@@ -28,10 +28,16 @@ from pyspark.sql import functions as F
 from liftworks.llm.components import connected_components
 from liftworks.llm.frames import bit_blocks, bounded_slices, identity, map_texts, pack, unpack
 from liftworks.llm.skew import join_back, summarise, with_group_totals
+from liftworks.session import scoped_settings
 from liftworks.sources.workspace import Store, checkpoint_as_table, scratch_tables
 
 _SHINGLE_SEED = 42
 _COMPARISONS_AT_ONCE = 500_000
+# Every task holds a batch of whole texts outside the memory that Spark manages, in local mode all in one process.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+}
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -62,7 +68,7 @@ def near_duplicate_groups(
     without words are linked like any others, and so are all in one group.
     """
     with scratch_tables(docs.sparkSession) as store:
-        prints = store(_fingerprints(docs, shingle_words, doc_id, text))
+        prints = _fingerprints(docs, shingle_words, doc_id, text, store)
         grouped = join_back(prints, _keepers(prints, max_distance, store), ["fingerprint"], "place")
         named = grouped.select(F.col("doc.id").alias(doc_id), "fingerprint", F.col("keeper.id").alias("component_id"))
         return checkpoint_as_table(named)
@@ -73,7 +79,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group: that with the smallest id, nulls last, also when rows or ids repeat."""
     with scratch_tables(docs.sparkSession) as store:
-        prints = store(_fingerprints(docs, shingle_words, doc_id, text))
+        prints = _fingerprints(docs, shingle_words, doc_id, text, store)
         kept = _keepers(prints, max_distance, store).where(F.col("first") == F.col("keeper"))
         kept = checkpoint_as_table(kept.select(F.col("keeper").alias("doc")))
     distinct = pack(docs, doc=identity(docs, doc_id, text)).dropDuplicates(["doc"])
@@ -109,13 +115,15 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, store: Store,
     return tile_pairs.mapInArrow(lambda batches: _verify(batches, max_distance), "node long, other long")
 
 
-def _fingerprints(docs: DataFrame, shingle_words: int, doc_id: str, text: str) -> DataFrame:
-    """`(doc, fingerprint, place)`. Once stored, the place tells even repeated rows apart."""
-    return docs.select(
+def _fingerprints(docs: DataFrame, shingle_words: int, doc_id: str, text: str, store: Store) -> DataFrame:
+    """`(doc, fingerprint, place)`, stored. The place tells even repeated rows apart."""
+    prints = docs.select(
         identity(docs, doc_id, text).alias("doc"),
         simhash(F.col(text), shingle_words).alias("fingerprint"),
         F.monotonically_increasing_id().alias("place"),
     )
+    with scoped_settings(docs.sparkSession, _SMALL_BATCHES):
+        return store(prints)
 
 
 def _keepers(prints: DataFrame, max_distance: int, store: Store) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from liftworks.llm.near_duplicates import drop_near_duplicates, fingerprint_links, near_duplicate_groups
@@ -80,3 +81,18 @@ def test_grouping_broadcasts_neither_signatures_nor_salted_groups(docs_of):
         groups = near_duplicate_groups(docs_of(["one two three", "One two three", "four five six"]))
     assert plans and not [plan for plan in plans if "BroadcastExchange" in plan]
     assert_rows(groups.select("doc_id", "component_id"), [(0, 0), (1, 0), (2, 2)])
+
+
+def test_texts_are_read_and_fingerprinted_in_small_batches(spark, docs_of, monkeypatch):
+    settings = ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")
+    before, during, write = [spark.conf.get(name) for name in settings], [], DataFrameWriter.parquet
+
+    def noting_write(writer, *args, **options):
+        if "ArrowEvalPython" in executed_plan(writer._df):
+            during.extend(int(spark.conf.get(name)) for name in settings)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    groups = near_duplicate_groups(docs_of(["one two three", "four five six"] * 600))
+    assert during and max(during) <= 512 and [spark.conf.get(name) for name in settings] == before
+    assert_rows(groups.select("doc_id", "component_id"), [(n, n % 2) for n in range(1200)])
