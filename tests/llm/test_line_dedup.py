@@ -209,3 +209,36 @@ def test_a_row_that_is_a_third_of_the_table_is_rewritten_by_many_tasks(spark):
     repeated = Counter(row.text for row in rows if row.text != f"line{row.place}")
     assert repeated == {"Page not found\n--": 1, "--": 1998}
     assert max(Counter(row.task for row in rows).values()) < 1000
+
+
+def test_lines_that_quote_one_passage_are_not_all_compared(docs_of, monkeypatch):
+    passage = [f"quotation{place}" for place in range(30)]
+    lines = [" ".join([*passage, *(f"v{n // 2}x{place}" for place in range(19)), f"u{n}"]) for n in range(200)]
+    compared, similar = [], line_dedup._similar
+
+    def counting(pairs, min_similarity):
+        compared.append(pairs.count())
+        return similar(pairs, min_similarity)
+
+    monkeypatch.setattr(line_dedup, "_similar", counting)
+    assert_rows(deduplicate_lines(docs_of(lines)).select("doc_id", "n_removed"), [(n, n % 2) for n in range(200)])
+    assert sum(compared) < 10 * len(lines)
+
+
+@pytest.mark.parametrize(("crowd_lines", "similarity"), [(0, 0.8), (4, 0.8), (6, 0.6)])
+def test_no_link_is_lost_in_or_between_crowds(docs_of, monkeypatch, crowd_lines, similarity):
+    monkeypatch.setattr(line_candidates, "_CROWD_LINES", crowd_lines)
+    rng, lines = random.Random(11), []
+    vocabulary = ["w" * rng.randint(1, 5) + str(number) for number in range(150)]
+    passages = [rng.choices(vocabulary, k=rng.randint(4, 25)) for _ in range(8)]
+    for _ in range(150):
+        parts = [*rng.sample(passages, rng.randint(1, 2)), rng.choices(vocabulary, k=rng.randint(0, 20))]
+        line = [word for part in rng.sample(parts, len(parts)) for word in part]
+        for _ in range(3):
+            lines.append(" ".join(line))
+            for _ in range(round(len(line) * (1 - similarity))):
+                place, (cut, added) = rng.randrange(len(line)), rng.choice([(1, 1), (0, 1), (1, 0)])
+                line[place : place + cut] = rng.choices(vocabulary, k=added)
+    rng.shuffle(lines)
+    expected = all_pairs_dedup(list(enumerate(lines)), similarity=similarity)
+    assert_rows(deduplicate_lines(docs_of(lines), min_similarity=similarity), expected)
