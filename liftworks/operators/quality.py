@@ -221,19 +221,48 @@ def key_coverage(tables: Mapping[str, DataFrame], pairs: Sequence[tuple[str, str
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each column of each table: its rows, its nulls and its exact number of other values. One scan each."""
-    return union_all(
-        aggregate_into_rows(
-            rows,
-            (
-                {
-                    "model": model,
-                    "column_name": column,
-                    "row_count": F.count("*"),
-                    "null_rows": F.count("*") - F.count(column),
-                    "distinct_values": F.count_distinct(column),
-                }
-                for column in rows.columns
-            ),
-        )
-        for model, rows in tables.items()
+    return union_all(_profile(model, rows) for model, rows in tables.items())
+
+
+def _profile(model: str, rows: DataFrame) -> DataFrame:
+    """Distinct counts would copy every row once for each column, so the rows are folded into groups first.
+
+    Ids and times tend to differ in every row, and each such column is a grouping set of its own. Ids
+    are grouped 64 neighbours at a time, with a bit for each. All other columns share one grouping set.
+    """
+    kinds = dict(rows.dtypes)
+    key = {column: f"key_{index}" for index, column in enumerate(kinds)}
+    ids = [column for column, kind in kinds.items() if kind == "bigint"]
+    apart = [*ids, *(column for column, kind in kinds.items() if kind.startswith("timestamp"))]
+    together = [column for column in kinds if column not in apart]
+    sets = [[key[column] for column in own] for own in (*zip(apart), together) if own]
+
+    def bit(column: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.col(column).bitwiseAND(63).cast("int"))
+
+    keyed = rows.select(
+        *((F.shiftright(column, 6) if column in ids else F.col(column)).alias(key[column]) for column in kinds),
+        *(bit(column).alias(f"{key[column]}_bits") for column in ids),
     )
+    groups = keyed.groupingSets(sets, *key.values()).agg(
+        F.count("*").alias("rows"),
+        (F.grouping(sets[0][0]) == 0).alias("in_first_set"),
+        *(F.bit_or(f"{key[column]}_bits").alias(f"{key[column]}_bits") for column in ids),
+    )
+    row_count = total(F.when(F.col("in_first_set"), F.col("rows")))
+
+    def counts(column: str) -> dict[str, object]:
+        has_value = F.col(key[column]).isNotNull()
+        if column in ids:
+            distinct = total(F.when(has_value, F.bit_count(f"{key[column]}_bits")))
+        else:
+            distinct = F.count(key[column]) if column in apart else F.count_distinct(key[column])
+        return {
+            "model": model,
+            "column_name": column,
+            "row_count": row_count,
+            "null_rows": row_count - total(F.when(has_value, F.col("rows"))),
+            "distinct_values": distinct,
+        }
+
+    return aggregate_into_rows(groups, map(counts, kinds))

@@ -6,10 +6,11 @@ from collections import Counter
 
 import pytest
 
+from liftworks.operators import quality
 from liftworks.operators.quality import ACCEPTED_VALUES, NOT_NULL, UNIQUE, Check, quality_report, sift_rows
 from liftworks.plans.checks import DECLARED_CHECKS, FailedChecks, parse_checks, require_checks
 from liftworks.sources.readers import local_rows
-from tests.compare import assert_rows
+from tests.compare import assert_rows, executed_plan
 
 CHECKS = parse_checks("""
 [users]
@@ -62,3 +63,20 @@ def test_uniqueness_within_other_columns(users):
     require_checks(users.distinct(), per_device)
     with pytest.raises(FailedChecks, match="unique on users.user_id has 1 failures"):
         require_checks(users, per_device)
+
+
+def test_a_profile_is_exact_without_a_copy_of_each_row_for_each_column(spark):
+    rows = spark.range(-200, 200).selectExpr(
+        "CASE WHEN id % 10 = 0 THEN NULL WHEN id = 1 THEN -9223372036854775808 ELSE id DIV 2 END AS user_id",
+        "if(id < 0, NULL, timestamp_seconds(id % 150)) AS seen",
+        "if(id % 4 = 0, NULL, string(abs(id) % 3)) AS label",
+        "id > 0 AS flag",
+        "int(NULL) AS unknown",
+    )
+    counts = [("user_id", 40, 200), ("seen", 200, 150), ("label", 100, 3), ("flag", 0, 2), ("unknown", 400, 0)]
+    expected = [("full", column, 400, nulls, distinct) for column, nulls, distinct in counts]
+    expected += [("empty", column, 0, 0, 0) for column in rows.columns]
+    assert_rows(quality.column_profile({"full": rows, "empty": rows.where("flag IS NULL")}), expected)
+    plan = executed_plan(quality.column_profile({"full": rows}))
+    copies = [line for line in plan.splitlines() if "Expand [[" in line][-1].partition("]]")[0].split("], [")
+    assert len(copies) < len(rows.columns)
