@@ -242,3 +242,45 @@ def test_no_link_is_lost_in_or_between_crowds(docs_of, monkeypatch, crowd_lines,
     rng.shuffle(lines)
     expected = all_pairs_dedup(list(enumerate(lines)), similarity=similarity)
     assert_rows(deduplicate_lines(docs_of(lines), min_similarity=similarity), expected)
+
+
+def _quoting_many_passages() -> list[str]:
+    """Made-up lines: twelve passages, each with a crowd of short lines, and pairs of long lines that quote all."""
+    passages = [[f"passage{n}x{place}" for place in range(20)] for n in range(12)]
+    lines = [
+        [*passages[n % 12], *(f"m{n % 12}x{place}" for place in range(8)), *(f"v{n}x{place}" for place in range(12))]
+        for n in range(480)
+    ]
+    quoted = [word for passage in passages for word in passage]
+    lines += [[f"u{n}", *quoted, *(f"w{n // 2}x{place}" for place in range(100))] for n in range(10)]
+    return [" ".join(line) for line in lines]
+
+
+def test_a_line_is_split_into_words_a_few_times_however_many_passages_it_quotes(docs_of, monkeypatch):
+    splits, word_keys = Counter(), line_candidates._word_keys
+
+    def counting(crowds, min_similarity):
+        splits.update(row.node for row in crowds.select("node").collect())
+        return word_keys(crowds, min_similarity)
+
+    monkeypatch.setattr(line_candidates, "_word_keys", counting)
+    result = deduplicate_lines(docs_of(_quoting_many_passages()))
+    assert_rows(result.select("doc_id", "n_removed"), [(n, n % 2 if n >= 480 else 0) for n in range(490)])
+    assert max(splits.values()) <= 4
+
+
+@pytest.mark.parametrize("sizes", [[20] * 20, range(5, 60)])
+def test_only_lines_that_share_too_few_runs_are_set_aside(spark, monkeypatch, sizes):
+    monkeypatch.setattr(line_candidates, "_BUCKET_RUNS", 5)
+    monkeypatch.setattr(line_candidates, "_TASK_RUNS", 500)
+    similar, lone = [], []
+    for n, size in enumerate(sizes):
+        changed, cut, copied, own = ([f"{name}{n}x{place}" for place in range(size)] for name in "abcd")
+        places = range(2, size - 2, 5)
+        similar += [changed, ["other" if place in places else word for place, word in enumerate(changed)]]
+        similar += [cut, [word for place, word in enumerate(cut) if place not in places]]
+        similar += [[*copied[:-1], f"copy{number}"] for number in range(5)]
+        lone.append([changed[0], *own[1:]])
+    lines = _lines_of(spark, [" ".join(line) for line in similar + lone])
+    with scratch_tables(spark) as store:
+        assert_rows(line_candidates.without_loners(lines, 0.8, store).select("node"), zip(range(len(similar))))
